@@ -1,0 +1,55 @@
+"""Live tables of activity per zone, kept current by ``ingest.ingest_trips``."""
+
+from collections.abc import Callable, Collection
+from datetime import date, timedelta
+
+from pyspark.sql import DataFrame
+
+from ridemart.functions import periods
+from ridemart.operators import activity
+from ridemart.warehouse.catalog import Warehouse
+from ridemart.warehouse.incremental import stored_trips
+from ridemart.warehouse.tables import BUSY_SPELLS, CLEAN_TRIPS, DAILY_SPELLS, DEMAND_WINDOWS, Table
+
+_ONE_DAY = timedelta(days=1)
+
+
+def update_demand_windows(warehouse: Warehouse, days: Collection[date]) -> None:
+    """Republish the sliding windows that trips picked up on ``days`` can belong to."""
+    # A window is filed under the day on which it starts, and may reach into the next.
+    starts = {*days, *(day - _ONE_DAY for day in days if day > date.min)}
+    reached = {*starts, *(day + _ONE_DAY for day in days if day < date.max)}
+    _renew(warehouse, DEMAND_WINDOWS, activity.demand_windows, "window_start", starts, reached)
+
+
+def update_busy_spells(warehouse: Warehouse, days: Collection[date]) -> None:
+    """Republish the busy spells after trips picked up on ``days`` have arrived.
+
+    A busy zone's spell can last for months, and a late trip may join two of them. Spells are
+    therefore also kept cut at midnight: only the pieces of ``days`` are recomputed from trips, and
+    the published spells are stitched together from the pieces.
+    """
+    _renew(warehouse, DAILY_SPELLS, activity.daily_spells, "spell_start", days, days)
+    warehouse.write(BUSY_SPELLS, activity.join_spells(warehouse.read(DAILY_SPELLS)))
+
+
+def _renew(
+    warehouse: Warehouse,
+    table: Table,
+    summarise: Callable[[DataFrame], DataFrame],
+    filed_by: str,
+    days: Collection[date],
+    trip_days: Collection[date],
+) -> None:
+    """Replace the rows filed under ``days`` by a summary of the trips of ``trip_days``.
+
+    Only the months of those days are rewritten. A table without rows is built from all trips.
+    """
+    stored = warehouse.read_or_empty(table)
+    if stored.isEmpty():
+        rows = periods.with_day_columns(summarise(warehouse.read(CLEAN_TRIPS)), filed_by)
+    else:
+        renewed = periods.with_day_columns(summarise(stored_trips(warehouse, trip_days)), filed_by)
+        others = stored.where(periods.in_months_of(days) & ~periods.on_days(days))
+        rows = others.unionByName(renewed.where(periods.on_days(days)))
+    warehouse.replace_partitions(table, rows)
