@@ -5,15 +5,16 @@ from ridemart.rules import CleaningRules
 from ridemart.sources.conform import conform
 from ridemart.sources.files import TripFiles
 from ridemart.warehouse.catalog import Warehouse
-from ridemart.warehouse.refresh import Refresh, bootstrap
+from ridemart.warehouse.publish import bootstrap
+from ridemart.warehouse.refresh import refresh
 
 __all__ = [
     "CleaningRules",
-    "Refresh",
     "TripFiles",
     "Warehouse",
     "bootstrap",
     "clean_trips",
     "cleaning_funnel",
     "conform",
+    "refresh",
 ]

@@ -13,23 +13,17 @@ HOUR = 3600
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
 
-def _epoch_seconds_sql(time: str) -> str:
-    # unix_timestamp is the cheap way, but it cuts toward zero, which is upward before 1970.
-    floored = f"CAST(floor(CAST({time} - {_EPOCH} AS DECIMAL(18, 6))) AS BIGINT)"
-    return f"if({time} >= {_EPOCH}, unix_timestamp({time}), {floored})"
-
-
-# Whole seconds never lie halfway between two hundredths of a minute, so rint gives the same
-# result as round(seconds / 60, 2) without building a BigDecimal for every row.
-TRIP_MINUTES_SQL = (
-    f"(rint(({_epoch_seconds_sql('dropoff_datetime')} - {_epoch_seconds_sql('pickup_datetime')})"
-    " * 100 / 60) / 100)"
-)
-
-
 def trip_minutes() -> Column:
     """Dropoff minus pickup, each cut to whole seconds, in minutes rounded to two decimals."""
-    return F.expr(TRIP_MINUTES_SQL)
+    duration = epoch_seconds("dropoff_datetime") - epoch_seconds("pickup_datetime")
+    # Whole seconds never lie halfway between two hundredths of a minute, so rint gives the same
+    # result as round(seconds / 60, 2) without building a BigDecimal for every row.
+    return F.rint(duration * 100 / MINUTE) / 100
+
+
+def day_columns(time: str) -> dict[str, Column]:
+    """The ``trip_year``, ``trip_month`` and ``trip_day`` of column ``time``."""
+    return {"trip_year": F.year(time), "trip_month": F.month(time), "trip_day": F.day(time)}
 
 
 def pickup_date() -> Column:
@@ -49,7 +43,9 @@ def seconds(count: int) -> Column:
 
 def epoch_seconds(time: str) -> Column:
     """Whole wall-clock seconds from the start of 1970 to column ``time``."""
-    return F.expr(_epoch_seconds_sql(time))
+    # unix_timestamp is the cheap way, but it cuts toward zero, which is upward before 1970.
+    floored = f"CAST(floor(CAST({time} - {_EPOCH} AS DECIMAL(18, 6))) AS BIGINT)"
+    return F.expr(f"if({time} >= {_EPOCH}, unix_timestamp({time}), {floored})")
 
 
 def from_epoch_seconds(count: Column) -> Column:

@@ -1,50 +1,53 @@
 """Filters for sets of days and months, in a form that Spark can prune files with."""
 
-from collections import defaultdict
-from collections.abc import Iterable
+from calendar import monthrange
+from collections.abc import Collection, Iterable
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def with_day_columns(rows: DataFrame, time: str) -> DataFrame:
-    """Add the ``trip_year``, ``trip_month`` and ``trip_day`` of column ``time``."""
-    return rows.selectExpr("*", *(f"{p}({time}) AS trip_{p}" for p in ("year", "month", "day")))
+def on_days(days: Collection[date]) -> Column:
+    """Rows whose ``trip_year``, ``trip_month`` and ``trip_day`` are one of ``days``.
 
-
-def on_days(days: Iterable[date]) -> Column:
-    """Rows whose ``trip_year``, ``trip_month`` and ``trip_day`` are one of ``days``."""
-    by_month = defaultdict(list)
-    for day in sorted(set(days)):
-        by_month[day.replace(day=1)].append(str(day.day))
-    return _any_of(
-        f"{_in_month(month)} AND trip_day IN ({', '.join(numbers)})"
-        for month, numbers in by_month.items()
+    The last test alone decides. The first lets Spark skip partitions, and the second row groups.
+    """
+    return (
+        in_months_of(days)
+        & _one_of("trip_day", {str(day.day) for day in days})
+        & _one_of("make_date(trip_year, trip_month, trip_day)", {f"DATE '{day}'" for day in days})
     )
 
 
 def in_months_of(days: Iterable[date]) -> Column:
     """Rows whose ``trip_year`` and ``trip_month`` are those of one of ``days``."""
-    return _any_of(map(_in_month, _months_of(days)))
+    months = [f"DATE '{month}'" for month in _months_of(days)]
+    return _one_of("make_date(trip_year, trip_month, 1)", months)
 
 
 def picked_up_in_months_of(days: Iterable[date]) -> Column:
     """Like :func:`in_months_of` for records, which have no calendar columns yet."""
-    return _any_of(
-        f"pickup_datetime >= TIMESTAMP_NTZ '{month}'"
-        f" AND pickup_datetime < TIMESTAMP_NTZ '{month}' + INTERVAL 1 MONTH"
+    ranges = [
+        f"(pickup_datetime >= TIMESTAMP_NTZ '{month}'"
+        f" AND pickup_datetime < TIMESTAMP_NTZ '{month}' + INTERVAL 1 MONTH)"
         for month in _months_of(days)
-    )
+    ]
+    return F.expr(" OR ".join(ranges) or "false")
 
 
-def _months_of(days: Iterable[date]) -> list[date]:
-    return sorted({day.replace(day=1) for day in days})
+def days_of(months: Iterable[date]) -> set[date]:
+    """Every day of the given months."""
+    return {
+        month.replace(day=day + 1)
+        for month in months
+        for day in range(monthrange(month.year, month.month)[1])
+    }
 
 
-def _in_month(month: date) -> str:
-    return f"trip_year = {month.year} AND trip_month = {month.month}"
+def _months_of(days: Iterable[date]) -> list[date]:
+    return sorted({day.replace(day=1) for day in days})
 
 
-def _any_of(tests: Iterable[str]) -> Column:
-    return F.expr(" OR ".join(f"({test})" for test in tests) or "false")
+def _one_of(value: str, literals: Collection[str]) -> Column:
+    return F.expr(f"{value} IN ({', '.join(sorted(literals))})" if literals else "false")

@@ -1,14 +1,17 @@
 """Service areas: groups of zones that exchange more trips than their sizes would suggest.
 
 The search raises weighted modularity with the two moves of the Louvain method (Blondel et al.,
-2008): a zone changes its group, or a whole group joins another. Moves made at the same time can undo
-each other, so a pass ranks its proposals, works out what each gains once all better ones have been
-made, and applies the best leading part of that list. Modularity therefore rises with every pass.
+2008): a zone changes its group, or a whole group joins another. Moves made at the same time can
+undo each other, so a pass ranks its proposals, works out what each gains once all better ones have
+been made, and applies the best leading part of that list. Modularity rises with every pass.
+
+A *unit* is what moves, a zone or a group. Its ``volume`` is the weight of all its links, its
+``home`` is the group it is in, and ``home_volume`` is the volume of that group.
 """
 
 from itertools import cycle
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridemart.operators.routes import route_counts
@@ -23,21 +26,21 @@ def service_areas(trips: DataFrame, tolerance: float = 0.002) -> DataFrame:
     links = materialize(
         route_counts(trips)
         .where("origin != target")
-        .selectExpr("stack(2, origin, target, target, origin) AS (unit, other)", "trips")
-        .groupBy("unit", "other")
-        .agg(F.sum("trips").alias("weight"))
+        .selectExpr("stack(2, origin, target, target, origin) AS (unit, other)", "trips AS weight")
     )
     volumes = links.groupBy("unit").agg(F.sum("weight").alias("volume"))
     zones = materialize(volumes.selectExpr("*", "unit AS home", "volume AS home_volume"))
     total = float(zones.agg(F.sum("volume")).first()[0] or 1)
 
-    idle_passes = 0
-    for improve in cycle((_move_zones, _merge_groups)):
-        moved = materialize(_with_home_volume(improve(zones, links, total)))
-        if not moved.where(F.col("pass_gain") > tolerance).isEmpty():
+    home_volume = F.sum("volume").over(Window.partitionBy("home"))
+    passes, idle_passes = cycle((_move_units, _merge_groups)), 0
+    while idle_passes < 2:
+        improve = next(passes)
+        moved = materialize(improve(zones, links, total).withColumn("home_volume", home_volume))
+        if moved.where(F.col("pass_gain") > tolerance).isEmpty():
+            idle_passes += 1
+        else:
             zones, idle_passes = moved.drop("pass_gain"), 0
-        elif (idle_passes := idle_passes + 1) == 2:
-            break
 
     return zones.select(
         F.col("unit").alias("location_id"),
@@ -46,13 +49,9 @@ def service_areas(trips: DataFrame, tolerance: float = 0.002) -> DataFrame:
     )
 
 
-def _with_home_volume(zones: DataFrame) -> DataFrame:
-    return zones.withColumn("home_volume", F.sum("volume").over(Window.partitionBy("home")))
-
-
-def _move_zones(zones: DataFrame, links: DataFrame, total: float) -> DataFrame:
+def _move_units(units: DataFrame, links: DataFrame, total: float) -> DataFrame:
     """One pass: every unit's ``home`` afterwards, and the modularity gained as ``pass_gain``."""
-    proposals = materialize(_proposals(zones, links, total))
+    proposals = materialize(_proposals(units, links, total))
     return _apply_best_prefix(_with_link_gain(proposals, links), total)
 
 
@@ -60,11 +59,13 @@ def _merge_groups(zones: DataFrame, links: DataFrame, total: float) -> DataFrame
     """The same pass on the graph in which each group has shrunk to a single unit."""
     groups = zones.selectExpr("home AS unit", "home_volume AS volume", "home", "home_volume")
     group_links = (
-        links.join(zones.selectExpr("unit", "home"), "unit")
+        links.join(zones.select("unit", "home"), "unit")
         .join(zones.selectExpr("unit AS other", "home AS other_home"), "other")
-        .selectExpr("home AS unit", "other_home AS other", "if(home = other_home, 0, weight) weight")
+        .selectExpr(
+            "home AS unit", "other_home AS other", "if(home = other_home, 0, weight) AS weight"
+        )
     )
-    merged = _move_zones(groups.distinct(), group_links, total)
+    merged = _move_units(groups.distinct(), group_links, total)
     new_homes = merged.selectExpr("unit AS old_home", "home", "pass_gain")
     members = zones.selectExpr("unit", "volume", "home AS old_home")
     return members.join(new_homes, "old_home").drop("old_home")
@@ -72,17 +73,25 @@ def _merge_groups(zones: DataFrame, links: DataFrame, total: float) -> DataFrame
 
 def _proposals(units: DataFrame, links: DataFrame, total: float) -> DataFrame:
     """Each unit's best ``target`` if it moved alone, which may be its home, and its ``turn``."""
+
+    def pull(weight: Column, group_volume: Column) -> Column:
+        """How far the unit's links to a group exceed what the two volumes would suggest."""
+        return weight - F.col("volume") * (group_volume / total)
+
+    is_home, weight = F.col("target") == F.col("home"), F.col("weight")
+    offer = F.struct(pull(weight, F.col("target_volume")).alias("pull"), "target", "target_volume")
+    best = F.max(F.when(~is_home, offer))
+    weight_at_home = F.sum(F.when(is_home, weight).otherwise(0))
+    gain = best["pull"] - pull(weight_at_home, F.col("home_volume") - F.col("volume"))
+
     neighbours = units.selectExpr("unit AS other", "home AS target", "home_volume AS target_volume")
-    pull = f"weight - volume * (target_volume / {total}D)"
-    hold = f"sum(if(target = home, weight, 0)) - volume * ((home_volume - volume) / {total}D)"
     return (
         links.join(neighbours, "other")
         .groupBy("unit", "target", "target_volume")
         .agg(F.sum("weight").alias("weight"))
         .join(units, "unit")
-        .selectExpr("*", f"if(target = home, NULL, ({pull} AS pull, target, target_volume)) AS offer")
         .groupBy(*units.columns)
-        .agg(F.max("offer").alias("best"), F.expr(f"max(offer).pull - ({hold}) AS gain"))
+        .agg(best.alias("best"), gain.alias("gain"))
         .selectExpr(
             *units.columns,
             "if(gain > 0, best.target, home) AS target",
@@ -97,28 +106,33 @@ def _with_link_gain(proposals: DataFrame, links: DataFrame) -> DataFrame:
     others = proposals.selectExpr(
         "unit AS other", "turn AS other_turn", "home AS other_home", "target AS other_target"
     )
-    found_in = "if(other_turn < turn, other_target, other_home)"
-    gained = f"weight * (int({found_in} = target) - int({found_in} = home))"
     return (
         links.join(proposals, "unit")
         .join(others, "other")
+        .withColumn("found_in", F.expr("if(other_turn < turn, other_target, other_home)"))
         .groupBy(*proposals.columns)
-        .agg(F.expr(f"sum({gained}) AS link_gain"))
+        .agg(F.expr("sum(weight * (int(found_in = target) - int(found_in = home))) AS link_gain"))
     )
 
 
 def _apply_best_prefix(moves: DataFrame, total: float) -> DataFrame:
     """Make the moves up to the turn at which modularity peaks. Sorts two rows per unit."""
-    ends = "stack(2, home, home_volume, -volume, target, target_volume, volume) AS (area, size, change)"
-    so_far = "sum(change) OVER (PARTITION BY area ORDER BY turn, change)"
+    leaving_and_entering = F.expr(
+        "stack(2, home, home_volume, -volume, target, target_volume, volume)"
+        " AS (area, area_volume, change)"
+    )
+    change = F.col("change")
+    in_turn = Window.partitionBy("area").orderBy("turn", "change")
+    volume_after = F.col("area_volume") + F.sum(change).over(in_turn)
     # Modularity is the share of weight inside groups less the sum of their squared volume shares.
-    gain = f"link_gain / {total}D - (change / {total}D) * ((2 * new_size - change) / {total}D)"
+    squares_added = (change / total) * ((2 * F.col("volume_after") - change) / total)
+    gained = F.sum(F.col("link_gain") / total - squares_added).over(Window.orderBy("turn"))
     return (
-        moves.selectExpr("*", ends)
-        .selectExpr("*", f"size + {so_far} AS new_size")
-        .selectExpr("*", f"sum({gain}) OVER (ORDER BY turn) AS gained")
-        .where("change > 0")
-        .selectExpr("*", "max(struct(gained, turn)) OVER () AS peak")
+        moves.select("*", leaving_and_entering)
+        .withColumn("volume_after", volume_after)
+        .withColumn("gained", gained)
+        .where(change > 0)
+        .withColumn("peak", F.max(F.struct("gained", "turn")).over(Window.partitionBy()))
         .selectExpr(
             "unit",
             "volume",

@@ -1,6 +1,6 @@
 """Fastest chains of observed routes between all zones."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridemart.operators.distributions import nth_value, ranked_values
@@ -11,24 +11,33 @@ from ridemart.storage import materialize
 # integer minimum then picks the fastest chain exactly, and the fewest legs among equally fast ones.
 _COST_PER_HUNDREDTH = 2**20
 
+_STEPS_PER_JOB = 3
+
 
 def fastest_paths(trips: DataFrame, min_trips: int = 3) -> DataFrame:
     """The least ``minutes`` and its ``legs`` for every pair of zones joined by a chain of legs.
 
     A leg is a route between two zones with at least ``min_trips`` trips and takes their lower
-    median duration. All origins are searched at once, Bellman-Ford style: a pass extends by one leg
-    only those chains that the pass before it improved.
+    median duration. All origins are searched at once, Bellman-Ford style: a step extends by one leg
+    only those chains that the step before it improved. Chains are spread over the cluster by
+    origin, so steps need no shuffle as long as the legs are few enough to be broadcast.
     """
     legs = materialize(_legs(trips, min_trips))
+    stays = legs.selectExpr("origin", "origin AS target", "0L AS cost").distinct()
+    moves = legs.unionByName(stays).toDF("via", "next_stop", "leg_cost")
+
     chains = legs.selectExpr("*", "cost AS direct_cost", "true AS is_improved")
     while not chains.where("is_improved").isEmpty():
-        chains = materialize(_extend(chains, legs))
-    return chains.selectExpr(
-        "origin AS from_location_id",
-        "target AS to_location_id",
-        f"(cost DIV {_COST_PER_HUNDREDTH}) / 100 AS minutes",
-        f"int(cost % {_COST_PER_HUNDREDTH}) AS legs",
-        f"(direct_cost DIV {_COST_PER_HUNDREDTH}) / 100 AS direct_minutes",
+        chains = chains.repartition(trips.sparkSession.sparkContext.defaultParallelism, "origin")
+        for _ in range(_STEPS_PER_JOB):
+            chains = _extend(chains, moves)
+        chains = materialize(chains)
+    return chains.select(
+        F.col("origin").alias("from_location_id"),
+        F.col("target").alias("to_location_id"),
+        _minutes("cost").alias("minutes"),
+        (F.col("cost") % _COST_PER_HUNDREDTH).cast("int").alias("legs"),
+        _minutes("direct_cost").alias("direct_minutes"),
     )
 
 
@@ -45,21 +54,26 @@ def _legs(trips: DataFrame, min_trips: int) -> DataFrame:
     )
 
 
-def _extend(chains: DataFrame, legs: DataFrame) -> DataFrame:
-    longer = (
-        chains.where("is_improved")
-        .selectExpr("origin", "target AS via", "cost")
-        .join(legs.toDF("via", "target", "leg_cost"), "via")
-        .where("origin != target")
-        .selectExpr("origin", "target", "cost + leg_cost AS cost")
-    )
-    known = chains.selectExpr("origin", "target", "cost", "cost AS known_cost", "direct_cost")
+def _extend(chains: DataFrame, moves: DataFrame) -> DataFrame:
+    """Each chain also competes as it is, by a stay that costs nothing or by finding no move."""
+    is_extended = F.col("leg_cost") > 0
+
+    def as_it_was(column: str) -> Column:
+        return F.min(F.when(is_extended, None).otherwise(F.col(column)))
+
+    least = F.min(F.col("cost") + F.coalesce("leg_cost", F.lit(0)))
     return (
-        known.unionByName(longer, allowMissingColumns=True)
+        chains.join(moves, F.when(F.col("is_improved"), F.col("target")) == F.col("via"), "left")
+        .withColumn("target", F.coalesce("next_stop", "target"))
+        .where("origin != target")
         .groupBy("origin", "target")
         .agg(
-            F.min("cost").alias("cost"),
-            F.min("direct_cost").alias("direct_cost"),
-            F.expr("min(cost) IS DISTINCT FROM min(known_cost) AS is_improved"),
+            least.alias("cost"),
+            as_it_was("direct_cost").alias("direct_cost"),
+            (~least.eqNullSafe(as_it_was("cost"))).alias("is_improved"),
         )
     )
+
+
+def _minutes(cost: str) -> Column:
+    return F.expr(f"({cost} DIV {_COST_PER_HUNDREDTH}) / 100")

@@ -1,9 +1,9 @@
 """Scoring trips for values that are plausible alone but not together.
 
 Each aspect of a trip is compared with the trips that share its context: its distance with its
-route's, its pace with trips as long at that hour, its fare with like trips under its tariff, its tip
-with those paid the same way. Norms are medians and spreads between quantiles, so the anomalies among
-the trips that they are learned from do not shift them.
+route's, its pace with trips as long at that hour, its fare with like trips under its tariff, its
+tip with those paid the same way. Norms are medians and spreads between quantiles, so the anomalies
+among the trips that they are learned from do not shift them.
 """
 
 from typing import NamedTuple

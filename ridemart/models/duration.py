@@ -1,8 +1,8 @@
 """Predicting how long a trip will take from what is known when it starts.
 
-Distance, traffic and zones stretch a trip by factors, so the model is linear in the logarithm of the
-duration. That also makes a prediction a typical duration, which the odd meter left running does not
-drag up. It is fitted by normal equations, in a single pass over the trips.
+Distance, traffic and zones stretch a trip by factors, so the model is linear in the logarithm of
+the duration. That also makes a prediction a typical duration, which the odd meter left running does
+not drag up. Like trips are averaged first and the fit is weighted, so trips are read only once.
 """
 
 import math
@@ -13,8 +13,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridemart.rules import STANDARD_RULES
+from ridemart.session import literal_frame
+from ridemart.storage import materialize
 
-# Hashing needs no list of the zones, so new and null ones can be scored, and it fixes the model size.
+# Hashing needs no list of zones, so new and null ones can be scored, and it fixes the model's size.
 _CATEGORIES = ("pickup_location_id", "dropoff_location_id", "rate_code_id")
 _CATEGORY_SLOTS = 1024
 
@@ -22,29 +24,53 @@ _DISTANCE_KNOTS = (0.0, 0.5, 2.0, 8.0)
 _DAILY_HARMONICS = 4
 _RIDGE = 0.01
 
+# What is assumed before any trip has been seen: two miles take ten minutes.
+_PRIOR = (12, False, 2.0, math.log1p(10), 1)
+_PRIOR_SCHEMA = "hour int, is_weekend boolean, trip_distance double, label double, trips bigint"
+
 
 def train_duration_model(trips: DataFrame, path: str) -> None:
     """Fit the model to ``trips`` and store it at ``path``, which must not exist yet."""
-    examples = _with_features(trips).withColumn("label", F.log1p("trip_duration_min"))
-    LinearRegression(solver="normal", regParam=_RIDGE).fit(examples).save(path)
+    distance_band = F.floor(4 * F.log("trip_distance"))
+    examples = materialize(
+        _with_start_time(trips)
+        .groupBy(*_CATEGORIES, "hour", "is_weekend", distance_band.alias("distance_band"))
+        .agg(
+            F.avg("trip_distance").alias("trip_distance"),
+            F.avg(F.log1p("trip_duration_min")).alias("label"),
+            F.count("*").alias("trips"),
+        )
+    )
+    if examples.isEmpty():
+        prior = literal_frame(trips.sparkSession, [_PRIOR], _PRIOR_SCHEMA)
+        examples = examples.unionByName(prior, allowMissingColumns=True)
+    learner = LinearRegression(solver="normal", weightCol="trips", regParam=_RIDGE)
+    learner.fit(_with_features(examples)).save(path)
 
 
 def predict_durations(trips: DataFrame, path: str) -> DataFrame:
     """Add ``predicted_minutes`` from the stored model, within the standard duration limits."""
-    scored = LinearRegressionModel.load(path).transform(_with_features(trips))
-    shortest, longest = F.lit(STANDARD_RULES.min_minutes), F.lit(STANDARD_RULES.max_minutes)
+    scored = LinearRegressionModel.load(path).transform(_with_features(_with_start_time(trips)))
+    shortest, longest = map(F.lit, STANDARD_RULES.limits["trip_duration_min"])
     minutes = F.least(F.greatest(F.expm1("prediction"), shortest), longest)
     return scored.select(*trips.columns, minutes.alias("predicted_minutes"))
 
 
-def _with_features(trips: DataFrame) -> DataFrame:
-    day_angle = f"{2 * math.pi}D * (hour(pickup_datetime) * 60 + minute(pickup_datetime)) / 1440"
+def _with_start_time(trips: DataFrame) -> DataFrame:
+    return trips.withColumns(
+        {"hour": F.hour("pickup_datetime"), "is_weekend": F.weekday("pickup_datetime") >= 5}
+    )
+
+
+def _with_features(rows: DataFrame) -> DataFrame:
+    """A bent line in log distance, a smooth curve over the day, the weekend and the categories."""
+    day_angle = F.col("hour") * (2 * math.pi / 24)
     terms = [
-        *(f"log1p(greatest(trip_distance, {knot}D))" for knot in _DISTANCE_KNOTS),
-        *(f"{f}({n + 1} * {day_angle})" for n in range(_DAILY_HARMONICS) for f in ("sin", "cos")),
-        "double(weekday(pickup_datetime) >= 5)",
+        *(F.log1p(F.greatest("trip_distance", F.lit(knot))) for knot in _DISTANCE_KNOTS),
+        *(wave(day_angle * (n + 1)) for n in range(_DAILY_HARMONICS) for wave in (F.sin, F.cos)),
+        F.col("is_weekend").cast("double"),
     ]
-    numbers = {f"term_{position}": F.expr(term) for position, term in enumerate(terms)}
+    numbers = {f"term_{position}": term for position, term in enumerate(terms)}
     hasher = FeatureHasher(
         numFeatures=_CATEGORY_SLOTS,
         inputCols=_CATEGORIES,
@@ -52,4 +78,4 @@ def _with_features(trips: DataFrame) -> DataFrame:
         outputCol="categories",
     )
     assembler = VectorAssembler(inputCols=[*numbers, "categories"], outputCol="features")
-    return assembler.transform(hasher.transform(trips.withColumns(numbers)))
+    return assembler.transform(hasher.transform(rows.withColumns(numbers)))

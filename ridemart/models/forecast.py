@@ -24,15 +24,13 @@ def forecast_zone_demand(trips: DataFrame, start: date, days: int = 28) -> DataF
     Later trips only supply ``actual_trips``. ``naive_trips``, the yardstick, repeats the last week.
     """
     daily = materialize(daily_zone_trips(trips.where(F.isnotnull(_ZONE))))
-    history = daily.select(
-        "*", F.weekday("trip_date").alias("weekday"), F.datediff(F.lit(start), "trip_date").alias("age")
-    ).where("age > 0")
-    dates = (
-        f"filter(sequence(DATE '{start}', DATE '{start}' + {days - 1}), day -> weekday(day) = weekday)"
-    )
+    age = F.datediff(F.lit(start), "trip_date")
+    history = daily.withColumns({"weekday": F.weekday("trip_date"), "age": age}).where("age > 0")
+    horizon = F.sequence(F.lit(start), F.date_add(F.lit(start), days - 1))
+    dates = F.filter(horizon, lambda day: F.weekday(day) == F.col("weekday"))
     return (
         _usual_week(history)
-        .withColumn("trip_date", F.explode(F.expr(dates)))
+        .withColumn("trip_date", F.explode(dates))
         .join(daily, [_ZONE, "trip_date"], "left")
         .selectExpr(
             _ZONE,

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ridemart.operators.joins import with_zone_column
 from ridemart.operators.revenue import CARD
+from ridemart.session import literal_frame
 from ridemart.storage import materialize
 
 # Neither the tip nor the total, which contains it, may be used.
@@ -29,14 +30,18 @@ _RIDGE = 0.005
 
 def card_trips(trips: DataFrame) -> DataFrame:
     """The card trips whose tip is known, with ``tipped``. Cash tips go unrecorded."""
-    known = trips.where(f"payment_type = {CARD} AND tip_amount IS NOT NULL AND NOT isnan(tip_amount)")
-    return known.withColumn("tipped", F.col("tip_amount") > 0)
+    tip = F.col("tip_amount")
+    is_known = (F.col("payment_type") == CARD) & tip.isNotNull() & ~F.isnan(tip)
+    return trips.where(is_known).withColumn("tipped", tip > 0)
 
 
 def train_tip_model(labelled: DataFrame, zones: DataFrame, path: str) -> None:
     """Fit the model to :func:`card_trips` and store it at ``path``, which must not exist yet."""
     label = F.col("tipped").cast("double").alias("label")
-    counts = materialize(_with_categories(labelled, zones).groupBy(*_FEATURES, label).count())
+    seen = _with_categories(labelled, zones).groupBy(*_FEATURES, label).count()
+    # Add-one smoothing keeps the odds finite if every rider tipped, none did, or there were none.
+    prior = literal_frame(labelled.sparkSession, [(0.0, 1), (1.0, 1)], "label double, count bigint")
+    counts = materialize(seen.unionByName(prior, allowMissingColumns=True))
     learner = LogisticRegression(family="binomial", weightCol="count", regParam=_RIDGE, tol=1e-4)
     learner.fit(_hashed(counts)).save(path)
 

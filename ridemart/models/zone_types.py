@@ -51,7 +51,7 @@ def _with_cluster(profiles: DataFrame, clusters: int, seed: int) -> DataFrame:
     if profiles.select("profile").distinct().count() <= clusters:
         return profiles.withColumn("cluster", F.col("profile"))
     points = profiles.withColumn("features", array_to_vector(F.col("profile")))
-    learner = KMeans(predictionCol="cluster", k=clusters, tol=0.0, maxIter=_MAX_ITERATIONS)
+    learner = KMeans(predictionCol="cluster", k=clusters, tol=1e-12, maxIter=_MAX_ITERATIONS)
     for attempt in range(_ATTEMPTS):
         model = learner.setSeed(seed + attempt).fit(points)
         if all(model.summary.clusterSizes):

@@ -40,7 +40,7 @@ def daily_spells(trips: DataFrame) -> DataFrame:
 
 
 def join_spells(spells: DataFrame, *within: str) -> DataFrame:
-    """Join a zone's spells, which must not overlap, wherever at most 15 minutes lie between them."""
+    """Join a zone's spells, which must not overlap, where at most 15 minutes lie between them."""
     in_order = Window.partitionBy(_ZONE, *within).orderBy("spell_start")
     pause = F.col("spell_start") - F.lag("spell_end").over(in_order)
     return (

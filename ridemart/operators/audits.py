@@ -2,16 +2,17 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ridemart.errors import MissingColumnsError
 from ridemart.functions import clock, money
 from ridemart.functions.text import PAYMENT_LABELS
 from ridemart.operators.cleaning import distinct_trips
-from ridemart.operators.joins import join_null_safe, with_zone_column
+from ridemart.operators.joins import with_zone_column
 from ridemart.operators.kpis import revenue, trip_count
 from ridemart.rules import STANDARD_RULES, CleaningRules
-from ridemart.schema import ROUTE, TRIP_COLUMNS
+from ridemart.schema import ROUTE, TRIP_COLUMNS, TRIP_KEY
 from ridemart.storage import materialize
 
 # Delivered amounts that cleaning drops; with the fare and the tip they should add up to the total.
@@ -31,19 +32,27 @@ def duplicate_groups(records: DataFrame, rules: CleaningRules = STANDARD_RULES)
     """Trips delivered more than once, with their number of copies and the files that held them."""
     return (
         records.where(rules.accepts())
-        .groupBy(*TRIP_COLUMNS, "file_month")
-        .count()
-        .groupBy(*TRIP_COLUMNS)
+        .groupBy(*TRIP_KEY)
         .agg(
-            F.sum("count").alias("copies"),
-            F.count("*").alias("files"),
+            F.count("*").alias("copies"),
+            _count_files(file_months(records)).alias("files"),
             F.min("file_month").alias("first_file"),
             F.max("file_month").alias("last_file"),
         )
         .where("copies > 1")
+        .select(*TRIP_COLUMNS, "copies", "files", "first_file", "last_file")
     )
 
 
+def _count_files(files: list[date]) -> Column:
+    """Distinct files of a group, one bit each; ``count_distinct`` would shuffle the rows again."""
+    position = F.array_position(F.lit(files).cast("array<date>"), F.col("file_month")) - 1
+    word, bit = F.floor(position / 64), (position % 64).cast("int")
+    flag = F.call_function("shiftleft", F.lit(1).cast("bigint"), bit)
+    masks = [F.bit_or(F.when(word == no, flag).otherwise(0)) for no in range(len(files) // 64 + 1)]
+    return sum(map(F.bit_count, masks)).cast("bigint")
+
+
 def vendor_scorecard(
     records: DataFrame, zones: DataFrame, rules: CleaningRules = STANDARD_RULES
 ) -> DataFrame:
@@ -128,7 +137,7 @@ def reissue_diff(
     )
     return (
         versions.where(rules.accepts())
-        .groupBy("file_month", *TRIP_COLUMNS)
+        .groupBy(*TRIP_KEY, "file_month")
         .agg(F.bool_or("is_new").alias("in_new"), F.bool_or(~F.col("is_new")).alias("in_old"))
         .where("in_new != in_old")
         .selectExpr("file_month", "if(in_new, 'added', 'removed') AS change_kind", *TRIP_COLUMNS)
@@ -136,8 +145,11 @@ def reissue_diff(
 
 
 def file_months(records: DataFrame) -> list[date]:
-    """The monthly files that ``records`` come from, as values for a filter that reaches the scan."""
-    return [row.file_month for row in records.select("file_month").distinct().collect()]
+    """The monthly files that ``records`` come from, in order."""
+    months = [month for (month,) in records.select("file_month").distinct().collect()]
+    if None in months:
+        raise MissingColumnsError("a monthly file needs a file_month column or YYYY-MM in its name")
+    return sorted(months)
 
 
 def export_overlap(
@@ -152,23 +164,28 @@ def export_overlap(
     loaded records are first narrowed to the export's pickup dates, so a short overlap with a long
     history shuffles little of it.
     """
-    compared = [name for name in TRIP_COLUMNS if name not in ignoring]
+    compared = [name for name in TRIP_KEY if name not in ignoring]
     trip_date = clock.pickup_date().alias("trip_date")
     export_dates = materialize(export.where(rules.accepts()).select(trip_date).distinct())
-    known = (
+    exported = distinct_trips(export, rules).select(*compared, F.lit(False).alias("is_loaded"))
+    same_dates = (
         loaded.where(rules.accepts())
-        .select(*compared, trip_date)
+        .select(*compared, F.lit(True).alias("is_loaded"), trip_date)
         .join(export_dates, "trip_date", "left_semi")
-        .select(*compared)
-        .distinct()
-        .withColumn("is_known", F.lit(True))
+        .drop("trip_date")
     )
     return (
-        join_null_safe(distinct_trips(export, rules), known, compared, "left")
+        exported.unionByName(same_dates)
+        .groupBy(*compared)
+        .agg(
+            F.count_if(~F.col("is_loaded")).alias("trips"),
+            F.bool_or("is_loaded").alias("is_known"),
+        )
+        .where("trips > 0")
         .groupBy(trip_date)
         .agg(
-            trip_count(),
-            F.count("is_known").alias("known_trips"),
-            money.exact_sum("if(is_known, total_amount, 0)").alias("known_revenue"),
+            F.sum("trips").alias("total_trips"),
+            F.expr("sum(if(is_known, trips, 0)) AS known_trips"),
+            money.exact_sum("if(is_known, trips * total_amount, 0)").alias("known_revenue"),
         )
     )

@@ -1,31 +1,18 @@
 """From records to trips: validation, duplicate removal, and an account of what was dropped."""
 
-from dataclasses import fields
-from functools import reduce
-from itertools import batched
+from collections.abc import Collection, Mapping
+from itertools import chain
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridemart.functions import clock, money
-from ridemart.rules import RULE_NAMES, STANDARD_RULES, CleaningRules
-from ridemart.schema import TRIP_COLUMNS
+from ridemart.rules import RULE_NAMES, STANDARD_RULES, CleaningRules, Limits
+from ridemart.schema import TRIP_COLUMNS, TRIP_KEY
 from ridemart.session import literal_frame
 
 FUNNEL_STAGES = (*RULE_NAMES, "duplicate")
 
-# More rule sets than this would make an aggregate too wide for whole-stage code generation.
-_RULE_SETS_PER_PASS = 10
-
-_COMPARISON_SCHEMA = ", ".join(
-    [
-        "rule_set string",
-        *(f"removed_{stage} bigint" for stage in FUNNEL_STAGES),
-        "total_trips bigint",
-        "total_revenue double",
-    ]
-)
-
 
 def clean_trips(records: DataFrame, rules: CleaningRules = STANDARD_RULES) -> DataFrame:
     """The distinct valid records, with duration and calendar columns."""
@@ -35,30 +22,35 @@ def clean_trips(records: DataFrame, rules: CleaningRules = STANDARD_RULES) -> Da
 def distinct_trips(
     records: DataFrame, rules: CleaningRules = STANDARD_RULES, within: tuple[str, ...] = ()
 ) -> DataFrame:
-    """The valid records, each once, or once for every value of the ``within`` columns.
+    """The valid records, each once, or once for every value of the ``within`` columns."""
+    return without_copies(records.where(rules.accepts()), within)
+
+
+def without_copies(records: DataFrame, within: tuple[str, ...] = ()) -> DataFrame:
+    """The distinct values of the twelve kept columns; null equals null and NaN equals NaN.
 
     This is the widest shuffle of most jobs, so rows are filtered and narrowed before it and derived
     columns are added after it. Copies already collapse on the map side, which keeps a record that
     was sent a billion times from landing on one task.
     """
-    return records.where(rules.accepts()).select(*within, *TRIP_COLUMNS).distinct()
+    return records.select(*TRIP_KEY, *within).distinct().select(*within, *TRIP_COLUMNS)
 
 
 def enrich(trips: DataFrame) -> DataFrame:
     """Add the duration in minutes and the year, month, day and hour of the pickup."""
-    return trips.selectExpr(
-        "*",
-        f"{clock.TRIP_MINUTES_SQL} AS trip_duration_min",
-        *(f"{part}(pickup_datetime) AS trip_{part}" for part in ("year", "month", "day", "hour")),
+    return trips.withColumns(
+        {
+            "trip_duration_min": clock.trip_minutes(),
+            **clock.day_columns("pickup_datetime"),
+            "trip_hour": F.hour("pickup_datetime"),
+        }
     )
 
 
 def rejected_records(records: DataFrame, rules: CleaningRules = STANDARD_RULES) -> DataFrame:
     """Every record that breaks a rule, repeats included, with ``reason`` and ``broken_rules``."""
-    return (
-        records.where(~rules.accepts())
-        .withColumns({"reason": rules.first_broken(), "broken_rules": rules.all_broken()})
-        .drop("has_times")
+    return records.where(~rules.accepts()).withColumns(
+        {"reason": rules.first_broken(), "broken_rules": rules.all_broken()}
     )
 
 
@@ -78,63 +70,83 @@ def rejection_counts(
 
 def cleaning_funnel(records: DataFrame, rules: CleaningRules = STANDARD_RULES) -> DataFrame:
     """Rows into, removed by and out of each of the five cleaning stages, from a single scan."""
-    groups = records.groupBy(rules.first_broken().alias("reason"), *TRIP_COLUMNS).count()
-    removed = {rule: f"if(reason = '{rule}', count, 0)" for rule in RULE_NAMES}
-    removed["duplicate"] = "if(reason IS NULL, count - 1, 0)"
-    totals = groups.selectExpr(
-        "coalesce(sum(count), 0) AS received",
-        *(f"coalesce(sum({rows}), 0) AS {stage}" for stage, rows in removed.items()),
+    totals = (
+        records.groupBy(*TRIP_KEY, rules.first_broken().alias("reason"))
+        .agg(F.count("*").alias("rows"), F.lit(1).alias("distinct_rows"))
+        .agg(_total(F.col("rows")).alias("received"), *_removed_per_stage())
     )
     stages, rows_in = [], F.col("received")
     for number, stage in enumerate(FUNNEL_STAGES, start=1):
-        rows_out = rows_in - F.col(stage)
+        removed = F.col(f"removed_{stage}")
         stages.append(
             F.struct(
                 F.lit(number).alias("stage_no"),
                 F.lit(stage).alias("stage"),
                 rows_in.alias("rows_in"),
-                F.col(stage).alias("rows_removed"),
-                rows_out.alias("rows_out"),
+                removed.alias("rows_removed"),
+                (rows_in - removed).alias("rows_out"),
             )
         )
-        rows_in = rows_out
+        rows_in -= removed
     return totals.select(F.inline(F.array(*stages)))
 
 
-def compare_rule_sets(records: DataFrame, rule_sets: DataFrame) -> DataFrame:
-    """What each named set of limits would remove and keep.
+def compare_rule_sets(records: DataFrame, rule_sets: Mapping[str, CleaningRules]) -> DataFrame:
+    """What each named set of limits would remove and keep, from one pass over the records.
 
-    ``rule_sets`` is configuration: a ``rule_set`` name and the six fields of ``CleaningRules``.
-    Each set becomes a few conditional sums over one shared count of copies, so records are neither
-    joined with the sets nor shuffled once per set.
+    Records that lie on the same side of every limit of every set share their fate, so they are
+    totalled into one cell, and each set then judges the few cells by one of their values.
     """
-    copies = records.groupBy("has_times", *TRIP_COLUMNS).agg(F.count("*").alias("copies"))
-    outcomes = [
-        _rule_set_outcomes(copies, batch)
-        for batch in batched(rule_sets.toLocalIterator(), _RULE_SETS_PER_PASS)
+    bands = [
+        _band(column, [rules.limits[column] for rules in rule_sets.values()])
+        for column in STANDARD_RULES.limits
     ]
-    nothing = literal_frame(records.sparkSession, [], _COMPARISON_SCHEMA)
-    return reduce(DataFrame.unionByName, outcomes, nothing)
-
-
-def _rule_set_outcomes(copies: DataFrame, rule_sets: tuple[Row, ...]) -> DataFrame:
-    reasons, outcomes = {}, []
-    for position, row in enumerate(rule_sets):
-        reason = f"reason_{position}"
-        rules = CleaningRules(**{limit.name: row[limit.name] for limit in fields(CleaningRules)})
-        reasons[reason] = rules.first_broken()
-        counts = {f"removed_{rule}": f"if({reason} = '{rule}', copies, 0)" for rule in RULE_NAMES}
-        counts["removed_duplicate"] = f"if({reason} IS NULL, copies - 1, 0)"
-        counts["total_trips"] = f"if({reason} IS NULL, 1, 0)"
-        outcomes.append(
-            F.struct(
-                F.lit(row["rule_set"]).alias("rule_set"),
-                *(F.expr(f"coalesce(sum({rows}), 0) AS {name}") for name, rows in counts.items()),
-                money.sum_or_zero(f"if({reason} IS NULL, total_amount, 0)").alias("total_revenue"),
-            )
+    cells = (
+        records.groupBy(*TRIP_KEY, "has_times")
+        .count()
+        .withColumn("trip_duration_min", clock.trip_minutes())
+        .groupBy("has_times", *bands, _band("total_amount", []))
+        .agg(
+            F.sum("count").alias("rows"),
+            F.count("*").alias("distinct_rows"),
+            money.exact_sum("total_amount").alias("revenue"),
+            *(F.min(column).alias(column) for column in (*STANDARD_RULES.limits, "total_amount")),
         )
+    )
+    # An empty cell gives every set its row, even if there are no records.
+    empty_cell = literal_frame(records.sparkSession, [(0, 0)], "rows bigint, distinct_rows bigint")
+    verdicts = chain.from_iterable(
+        (F.lit(name), rules.first_broken()) for name, rules in rule_sets.items()
+    )
+    reasons = F.create_map(*verdicts).cast("map<string, string>")
     return (
-        copies.withColumns(reasons)
-        .agg(F.array(*outcomes).alias("outcomes"))
-        .select(F.inline("outcomes"))
+        cells.unionByName(empty_cell, allowMissingColumns=True)
+        .select(F.explode(reasons).alias("rule_set", "reason"), "rows", "distinct_rows", "revenue")
+        .groupBy("rule_set")
+        .agg(
+            *_removed_per_stage(),
+            _total(F.when(F.isnull("reason"), F.col("distinct_rows"))).alias("total_trips"),
+            money.sum_or_zero("if(reason IS NULL, revenue, 0)").alias("total_revenue"),
+        )
     )
+
+
+def _band(column: str, limits: Collection[Limits]) -> Column:
+    """How many of the limits a value has passed on its way up; null for null and NaN."""
+    value = F.col(column)
+    passed = [value >= low for low in sorted({limit.low for limit in limits})]
+    passed += [value > high for high in sorted({limit.high for limit in limits})]
+    count = sum((test.cast("int") for test in passed), F.lit(0))
+    return F.when(value.isNotNull() & ~F.isnan(value), count).alias(f"{column}_band")
+
+
+def _removed_per_stage() -> list[Column]:
+    """Aggregates over groups of records with a ``reason``, ``rows`` and ``distinct_rows``."""
+    reason, rows = F.col("reason"), F.col("rows")
+    removed = {rule: F.when(reason == rule, rows) for rule in RULE_NAMES}
+    removed["duplicate"] = F.when(reason.isNull(), rows - F.col("distinct_rows"))
+    return [_total(count).alias(f"removed_{stage}") for stage, count in removed.items()]
+
+
+def _total(count: Column) -> Column:
+    return F.coalesce(F.sum(count), F.lit(0))

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ridemart.operators.joins import join_null_safe
+from ridemart.operators.joins import join_null_safe, lookup_side
 from ridemart.storage import materialize
 
 # Keeps equal rates from being trimmed over rounding error when the deviation is zero.
@@ -34,8 +34,10 @@ def clipped_fare_rates(trips: DataFrame, deviations: float = 3.0, max_trims: int
         F.expr("max(rounds) + int(sum(trips) < max(kept_trips)) AS rounds"),
         *_statistics(about="mean_rate"),
     ]
+    zone_count = zones.count()
     for _ in range(max_trims):
-        zones = join_null_safe(rates, zones, [_ZONE]).where(is_kept).groupBy(_ZONE).agg(*trimmed)
+        kept = join_null_safe(rates, lookup_side(zones, zone_count), [_ZONE]).where(is_kept)
+        zones = kept.groupBy(_ZONE).agg(*trimmed)
     return zones.select(
         _ZONE, "total_trips", "kept_trips", "rounds", "mean_rate", "min_rate", "max_rate"
     )

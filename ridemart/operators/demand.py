@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from ridemart.functions import clock
 from ridemart.operators.kpis import TOP_ZONES, busiest_first, trip_count
+from ridemart.operators.timeline import trip_ends
 
 
 def daily_zone_trips(trips: DataFrame) -> DataFrame:
@@ -66,13 +67,10 @@ def weekday_hour_demand(trips: DataFrame) -> DataFrame:
 
 def zone_net_flow(trips: DataFrame) -> DataFrame:
     """Pickups and dropoffs per zone and clock hour, and the surplus of cabs since midnight."""
-    ends = trips.selectExpr(
-        "stack(2, pickup_location_id, pickup_datetime, true,"
-        " dropoff_location_id, dropoff_datetime, false) AS (location_id, time, is_pickup)"
-    )
-    since_midnight = Window.partitionBy("location_id", F.to_date("hour_start")).orderBy("hour_start")
+    zone_day = Window.partitionBy("location_id", F.to_date("hour_start"))
+    since_midnight = zone_day.orderBy("hour_start")
     return (
-        ends.where("location_id IS NOT NULL")
+        trip_ends(trips)
         .groupBy("location_id", clock.slot_number("time", clock.HOUR).alias("hour_no"))
         .agg(
             F.count_if("is_pickup").alias("pickups"),

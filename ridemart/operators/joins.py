@@ -1,8 +1,8 @@
 """Joins that many operators share.
 
-No join in this package carries a broadcast hint. Spark broadcasts a side when its size on disk or
-after a shuffle is below ``spark.sql.autoBroadcastJoinThreshold``, and otherwise shuffles and splits
-skewed partitions.
+Nothing in this package is broadcast unchecked. Spark broadcasts a side whose size on disk or after
+a shuffle is below ``spark.sql.autoBroadcastJoinThreshold``, and :func:`lookup_side` one whose rows
+have been counted. Any other join is shuffled, with its skewed partitions split.
 """
 
 from collections.abc import Sequence
@@ -10,6 +10,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ridemart.storage import materialize
+
+# About 10 MB of rows with a dozen numbers each.
+BROADCAST_ROWS = 100_000
+
 
 def join_null_safe(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -23,6 +28,11 @@ def join_null_safe(
     return left.join(right.withColumnsRenamed(twins), same, how).drop(*twins.values())
 
 
+def lookup_side(rows: DataFrame, at_most: int) -> DataFrame:
+    """Prepare narrow ``rows``, known to number ``at_most``, for a join with a large table."""
+    return F.broadcast(rows) if at_most <= BROADCAST_ROWS else materialize(rows)
+
+
 def with_zone_column(
     rows: DataFrame, zones: DataFrame, zone_id: str, value: Column, name: str
 ) -> DataFrame:

@@ -2,9 +2,9 @@
 
 Two trips are linked if they agree in :data:`SHARED_COLUMNS` and both their pickups and their
 dropoffs are at most a few seconds apart. Comparing trips pairwise would be quadratic in a record
-that is re-sent very often, so they are placed on a grid over pickup and dropoff time whose cells are
-as wide as the tolerance. All trips of one cell are linked, whether two adjacent cells are linked is
-one sorted sweep, and clusters are the connected components of the cells.
+that is re-sent very often, so they are placed on a grid over pickup and dropoff time whose cells
+are as wide as the tolerance. All trips of one cell are linked, whether two adjacent cells are
+linked is one sorted sweep, and clusters are the connected components of the cells.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from ridemart.functions import clock, money
 from ridemart.graph.components import connected_components
+from ridemart.operators.cleaning import without_copies
+from ridemart.rules import STANDARD_RULES, CleaningRules
 from ridemart.storage import materialize
 
 SHARED_COLUMNS = (
@@ -28,23 +30,23 @@ _DIRECTIONS = ((0, 1), (1, -1), (1, 0), (1, 1))
 # A cell's number is its pickup slot times this plus its dropoff slot; trips last far fewer slots.
 _CELL_STRIDE = 2**24
 
-_TOLERANCES_PER_BLOCK = 12
+_TOLERANCES_PER_BLOCK = 30
 
 
-def cluster_near_duplicates(trips: DataFrame, within_seconds: int = 10) -> DataFrame:
+def cluster_near_duplicates(
+    records: DataFrame, within_seconds: int = 10, rules: CleaningRules = STANDARD_RULES
+) -> DataFrame:
     """One row per set of two or more trips that are connected by links, through any chain.
 
     ``excess_revenue`` is the total of all its trips but the dearest one.
     """
-    suspects = materialize(_on_grid(_with_company(trips, within_seconds), within_seconds))
-    roots = connected_components(_cell_links(suspects), within=["shared"])
-    by_total = (
-        suspects.join(roots.withColumnRenamed("node", "cell"), ["shared", "cell"], "left")
-        .withColumn("root", F.coalesce("root", "cell"))
-        .groupBy("shared", "root")
-    )
+    suspects = without_copies(_with_company(records.where(rules.accepts()), within_seconds))
+    points = materialize(_on_grid(suspects, within_seconds))
+    roots = connected_components(_cell_links(points), within=["shared"])
     return (
-        by_total.agg(
+        points.join(roots.withColumnRenamed("node", "cell"), ["shared", "cell"], "left")
+        .groupBy("shared", F.coalesce("root", "cell"))
+        .agg(
             F.min("pickup_datetime").alias("first_pickup"),
             F.max("pickup_datetime").alias("last_pickup"),
             F.count("*").alias("total_trips"),
@@ -55,11 +57,11 @@ def cluster_near_duplicates(trips: DataFrame, within_seconds: int = 10) -> DataF
     )
 
 
-def _with_company(trips: DataFrame, tolerance: int) -> DataFrame:
-    """Drop the trips that certainly have no link, which is nearly all of them.
+def _with_company(records: DataFrame, tolerance: int) -> DataFrame:
+    """Drop the records that certainly have no link, which is nearly all of them.
 
-    A trip is counted in each block of pickup time within its reach, under an 8-byte hash, and kept
-    if it is not alone in its own block. A hash collision can only keep a trip too many.
+    A record is counted in each block of pickup time within its reach, under an 8-byte hash, and
+    kept if it is not alone in its own block. A collision or an exact copy can only keep too many.
     """
 
     def block(shift: int) -> Column:
@@ -67,8 +69,9 @@ def _with_company(trips: DataFrame, tolerance: int) -> DataFrame:
         return F.xxhash64(*SHARED_COLUMNS, F.floor(seconds / (tolerance * _TOLERANCES_PER_BLOCK)))
 
     in_reach = F.array_distinct(F.array(block(-tolerance), block(tolerance)))
-    counts = trips.select(F.explode(in_reach).alias("block")).groupBy("block").count()
-    return trips.join(counts.where("count > 1"), block(0) == F.col("block"))
+    counts = records.select(F.explode(in_reach).alias("block")).groupBy("block").count()
+    crowded = materialize(counts.where("count > 1").select("block"))
+    return records.join(crowded, block(0) == F.col("block"), "left_semi")
 
 
 def _on_grid(trips: DataFrame, tolerance: int) -> DataFrame:

@@ -40,7 +40,7 @@ def revenue_cube(trips: DataFrame) -> DataFrame:
     """Trips, revenue and mean fare for all 16 subsets of :data:`CUBE_DIMENSIONS`.
 
     ``rolled_up`` has a bit for each dimension left out, which sets a subtotal apart from a real
-    null. The cube is built over the finest cells, so it is they that are copied 16 times, not trips.
+    null. The cube is built over the finest cells, so those are copied 16 times and not the trips.
     """
     cells = (
         trips.withColumn("pickup_month", clock.pickup_month())

@@ -3,12 +3,15 @@
 Cleaning drops them for their negative fare and keeps the charge, so published revenue is too high.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridemart.functions import money
+from ridemart.operators.cleaning import clean_trips, without_copies
+from ridemart.operators.joins import join_null_safe
 from ridemart.rules import STANDARD_RULES, CleaningRules
-from ridemart.schema import TRIP_COLUMNS
+from ridemart.schema import MONTH, TRIP_KEY
+from ridemart.storage import materialize
 
 _SHARED = (
     "vendor_id",
@@ -23,38 +26,33 @@ _NEGATED = ("fare_amount", "total_amount")
 MATCH_COLUMNS = (*_SHARED, *_NEGATED)
 
 
-def is_reversal() -> Column:
-    """True for a record with a negative fare."""
-    return F.col("fare_amount") < 0
-
-
 def reversed_charges(records: DataFrame) -> DataFrame:
     """The reversals, with fare and total turned back into those of the charge they cancel."""
-    return records.where(is_reversal()).withColumns({name: -F.col(name) for name in _NEGATED})
+    reversals = records.where(F.col("fare_amount") < 0)
+    return reversals.withColumns({name: -F.col(name) for name in _NEGATED})
 
 
 def net_of_reversals(records: DataFrame, rules: CleaningRules = STANDARD_RULES) -> DataFrame:
     """Per pickup month: trips, trips cancelled by a reversal, and revenue with and without them.
 
     Matching is one to one, so it is enough to count both kinds per set of equal values and take the
-    smaller count. No pairs are formed.
+    smaller count; no pairs are formed. The trips that no reversal matches, which is nearly all of
+    them, form one group per month and are totalled on the map side.
     """
-    charges = records.where(rules.accepts()).select(*TRIP_COLUMNS, F.lit(True).alias("is_charge"))
-    reversals = reversed_charges(records).select(*TRIP_COLUMNS, F.lit(False).alias("is_charge"))
-    trips, refunds = F.count_if("is_charge"), F.count_if(~F.col("is_charge"))
+    keys = [name for name in TRIP_KEY if name in MATCH_COLUMNS]
+    refunds = without_copies(reversed_charges(records))
+    reversals = materialize(refunds.groupBy(*keys).agg(F.count("*").alias("reversals")))
+    matched_values = F.when(F.isnotnull("reversals"), F.struct(*keys))
     groups = (
-        charges.unionByName(reversals)
-        .distinct()
-        .groupBy(*MATCH_COLUMNS)
-        .agg(trips.alias("trips"), F.least(trips, refunds).alias("cancelled"))
-        .where("trips > 0")
+        join_null_safe(clean_trips(records, rules), reversals, keys, "left")
+        .groupBy(*MONTH, matched_values, "reversals")
+        .agg(F.count("*").alias("trips"), money.exact_sum("total_amount").alias("revenue"))
+        .withColumn("cancelled", F.least("trips", F.coalesce("reversals", F.lit(0))))
     )
-    remaining = "if(cancelled < trips, (trips - cancelled) * total_amount, 0)"
-    return groups.groupBy(
-        F.year("pickup_datetime").alias("trip_year"), F.month("pickup_datetime").alias("trip_month")
-    ).agg(
+    remaining = "if(cancelled < trips, revenue * ((trips - cancelled) / trips), 0)"
+    return groups.groupBy(*MONTH).agg(
         F.sum("trips").alias("total_trips"),
         F.sum("cancelled").alias("cancelled_trips"),
-        money.exact_sum("trips * total_amount").alias("gross_revenue"),
+        money.exact_sum("revenue").alias("gross_revenue"),
         money.exact_sum(remaining).alias("net_revenue"),
     )

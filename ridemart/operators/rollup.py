@@ -12,18 +12,13 @@ from ridemart.functions import money, text
 from ridemart.operators.kpis import TOP_ZONES, busiest_first
 from ridemart.schema import DAY, MONTH
 
-_BREAKDOWNS = ("trip_hour", "pickup_location_id", "payment_type")
-_WHOLE_DAY = "day"
-
 
 def daily_totals(trips: DataFrame) -> DataFrame:
-    """Totals per day, and per day and hour, zone or payment code; ``facet`` tells which."""
-    facet = F.coalesce(
-        *(F.when(F.grouping(name) == 0, name) for name in _BREAKDOWNS), F.lit(_WHOLE_DAY)
-    )
-    groupings = [list(DAY), *([*DAY, name] for name in _BREAKDOWNS)]
-    return trips.groupingSets(groupings, *DAY, *_BREAKDOWNS).agg(
-        facet.alias("facet"),
+    """Totals per day and pickup zone (``is_zone``), and again per day, hour and payment code."""
+    zone, hour_and_payment = ["pickup_location_id"], ["trip_hour", "payment_type"]
+    groupings = [[*DAY, *zone], [*DAY, *hour_and_payment]]
+    return trips.groupingSets(groupings, *DAY, *zone, *hour_and_payment).agg(
+        (F.grouping("pickup_location_id") == 0).alias("is_zone"),
         F.count("*").alias("trips"),
         money.exact_sum("total_amount").alias("revenue"),
         money.exact_sum("fare_amount").alias("fares"),
@@ -35,13 +30,13 @@ def daily_totals(trips: DataFrame) -> DataFrame:
 
 def trips_per_hour(totals: DataFrame) -> DataFrame:
     """Equal to ``kpis.trips_per_hour`` over the totalled trips."""
-    return _facet(totals, "trip_hour").groupBy(*MONTH, "trip_hour").agg(_trips())
+    return totals.where("NOT is_zone").groupBy(*MONTH, "trip_hour").agg(_trips())
 
 
 def revenue_summary(totals: DataFrame) -> DataFrame:
     """Equal to ``kpis.revenue_summary`` over the totalled trips."""
-    days = _facet(totals, _WHOLE_DAY)
-    return days.groupBy(*DAY).agg(
+    days = totals.where("NOT is_zone").groupBy(*DAY)
+    return days.agg(
         money.rounded_sum("revenue").alias("total_revenue"),
         money.rounded_mean("fares", counted_in="trips").alias("avg_fare"),
         money.rounded_mean("minutes", counted_in="trips").alias("avg_duration_min"),
@@ -51,14 +46,14 @@ def revenue_summary(totals: DataFrame) -> DataFrame:
 
 def top_pickup_zones(totals: DataFrame) -> DataFrame:
     """Equal to ``kpis.top_pickup_zones`` over the totalled trips."""
-    zones = _facet(totals, "pickup_location_id").groupBy("pickup_location_id").agg(_trips())
+    zones = totals.where("is_zone").groupBy("pickup_location_id").agg(_trips())
     return zones.orderBy(busiest_first()).limit(TOP_ZONES)
 
 
 def payment_summary(totals: DataFrame) -> DataFrame:
     """Equal to ``kpis.payment_summary`` over the totalled trips."""
-    payments = _facet(totals, "payment_type")
-    return payments.groupBy("payment_type").agg(
+    payments = totals.where("NOT is_zone").groupBy("payment_type")
+    return payments.agg(
         text.payment_label("payment_type").alias("payment_label"),
         _trips(),
         money.rounded_sum("revenue").alias("total_revenue"),
@@ -66,9 +61,5 @@ def payment_summary(totals: DataFrame) -> DataFrame:
     )
 
 
-def _facet(totals: DataFrame, name: str) -> DataFrame:
-    return totals.where(F.col("facet") == name)
-
-
 def _trips() -> Column:
     return F.sum("trips").alias("total_trips")

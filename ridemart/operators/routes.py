@@ -9,6 +9,7 @@ from ridemart.operators.distributions import nth_value, quantile, ranked_values
 from ridemart.operators.joins import with_zone_column
 from ridemart.operators.kpis import revenue, trip_count
 from ridemart.schema import ROUTE, TRIP_COLUMNS
+from ridemart.storage import materialize
 
 
 def on_known_routes(rows: DataFrame) -> DataFrame:
@@ -85,7 +86,7 @@ def fare_outliers(trips: DataFrame, min_trips: int = 10, fence: float = 1.5) ->
     Fares are compared in whole cents, so one that lies on the fence is never flagged.
     """
     size = F.col("group_size")
-    quartiles = (
+    quartiles = materialize(
         ranked_values(on_known_routes(trips), ROUTE, "fare_amount")
         .where(size >= min_trips)
         .groupBy(*ROUTE)
@@ -93,12 +94,15 @@ def fare_outliers(trips: DataFrame, min_trips: int = 10, fence: float = 1.5) ->
             nth_value(F.ceil(size / 4)).alias("fare_q1"),
             nth_value(F.ceil(3 * size / 4)).alias("fare_q3"),
         )
+        .withColumnsRenamed(dict(zip(ROUTE, ("origin", "target"), strict=True)))
     )
     fare, q1, q3 = map(money.cents, ("fare_amount", "fare_q1", "fare_q3"))
-    reach = fence * (q3 - q1)
-    side = F.when(fare > q3 + reach, "high").when(fare < q1 - reach, "low")
+    same_route = F.expr("pickup_location_id = origin AND dropoff_location_id = target")
+    is_outlier = F.greatest(fare - q3, q1 - fare) > fence * (q3 - q1)
+    side = F.when(fare > q3, "high").otherwise("low")
+    # Spark moves a semi join below the duplicate removal, so only the outliers are shuffled again.
     return (
-        trips.join(quartiles, list(ROUTE))
+        trips.join(quartiles, same_route & is_outlier, "left_semi")
+        .join(quartiles, same_route)
         .select(*TRIP_COLUMNS, "fare_q1", "fare_q3", side.alias("side"))
-        .where("side IS NOT NULL")
     )

@@ -3,10 +3,10 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ridemart.operators.joins import join_null_safe
 from ridemart.schema import TRIP_COLUMNS
+from ridemart.storage import materialize
 
-_STRATUM = "pickup_location_id"
+_ZONE = "pickup_location_id"
 _BUCKETS = 16_384
 
 
@@ -15,32 +15,42 @@ def stratified_sample(trips: DataFrame, one_in: int = 100, seed: int = 0) -> Dat
 
     Every trip gets a lottery ticket from a hash of its values, and the lowest tickets win, so the
     sample depends on the seed and the trips but not on their order. Ranking a whole zone would put
-    it on one task. Instead tickets are counted in narrow buckets, and a trip's rank is the count in
-    the lower buckets plus its place in its own; only buckets that can hold a winner are sorted.
+    it on one task. Instead tickets are counted in narrow buckets: the lowest buckets win whole, and
+    ranks matter only within the one in which the zone's quota runs out.
     """
+    if one_in < 1:
+        raise ValueError("one_in must be at least 1")
     # Tickets beyond twice the sampling rate share the last bucket. Only a small zone's quota can
     # reach that far.
     bucket = F.least(F.floor(F.col("ticket") * (one_in / 2 * _BUCKETS)), F.lit(_BUCKETS))
     entrants = trips.select(*TRIP_COLUMNS, _ticket(seed).alias("ticket"))
     entrants = entrants.withColumn("bucket", bucket)
+    cuts = materialize(_cuts(entrants, one_in))
 
-    ascending = Window.partitionBy(_STRATUM).orderBy("bucket")
-    whole_stratum = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    winning_buckets = (
-        entrants.groupBy(_STRATUM, "bucket")
-        .count()
-        .withColumn("below", F.sum("count").over(ascending) - F.col("count"))
-        .withColumn("stratum_trips", F.sum("count").over(whole_stratum))
-        .withColumn("quota", F.expr(f"(stratum_trips + {one_in - 1}) DIV {one_in}"))
-        .where("below < quota")
+    same_zone = F.col(_ZONE).eqNullSafe(F.col("stratum"))
+    in_bucket = Window.partitionBy(_ZONE, "bucket").orderBy("ticket", *TRIP_COLUMNS)
+    # Spark moves a semi join below the duplicate removal, so only the winners are shuffled again.
+    return (
+        entrants.join(cuts, same_zone & F.expr("bucket <= last_bucket"), "left_semi")
+        .withColumn("place", F.row_number().over(in_bucket))
+        .join(cuts, same_zone)
+        .where("bucket < last_bucket OR place <= places_in_last")
+        .selectExpr(*TRIP_COLUMNS, "stratum_trips", "stratum_trips / quota AS weight")
     )
 
-    in_bucket = Window.partitionBy(_STRATUM, "bucket").orderBy("ticket", *TRIP_COLUMNS)
+
+def _cuts(entrants: DataFrame, one_in: int) -> DataFrame:
+    """One row per zone: its ``quota``, the bucket that fills it, and the places left there."""
+    ascending = Window.partitionBy("stratum").orderBy("last_bucket")
+    whole_stratum = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    below = F.sum("count").over(ascending) - F.col("count")
     return (
-        join_null_safe(entrants, winning_buckets, [_STRATUM, "bucket"])
-        .withColumn("rank", F.col("below") + F.row_number().over(in_bucket))
-        .where("rank <= quota")
-        .selectExpr(*TRIP_COLUMNS, "stratum_trips", "stratum_trips / quota AS weight")
+        entrants.groupBy(F.col(_ZONE).alias("stratum"), F.col("bucket").alias("last_bucket"))
+        .count()
+        .withColumns({"below": below, "stratum_trips": F.sum("count").over(whole_stratum)})
+        .withColumn("quota", F.expr(f"(stratum_trips + {one_in - 1:d}) DIV {one_in:d}"))
+        .withColumn("places_in_last", F.col("quota") - F.col("below"))
+        .where("places_in_last BETWEEN 1 AND count")
     )
 
 

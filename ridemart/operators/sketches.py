@@ -25,14 +25,14 @@ def rule_quantiles(
     """Quantiles of raw distance, fare and duration per file, within 1 / ``accuracy`` in rank."""
     measures = ["trip_distance", "fare_amount", "trip_duration_min"]
     estimates = F.percentile_approx("value", [permille / 1000 for permille in permilles], accuracy)
+    per_permille = F.inline(F.arrays_zip("permille", "estimate"))
     return (
-        records.withColumn("trip_duration_min", clock.trip_minutes())
-        .unpivot("file_month", measures, "measure", "value")
+        records.unpivot("file_month", measures, "measure", "value")
         .where(money.is_finite("value"))
         .groupBy("file_month", "measure")
         .agg(F.count("*").alias("value_count"), estimates.alias("estimate"))
         .withColumn("permille", F.lit(list(permilles)))
-        .selectExpr("file_month", "measure", "value_count", "inline(arrays_zip(permille, estimate))")
+        .select("file_month", "measure", "value_count", per_permille)
         .select("file_month", "measure", "permille", "value_count", "estimate")
     )
 

@@ -5,12 +5,20 @@ Each operator here cuts the clock into short slots, works within the slots in pa
 only a summary row from one slot to the next.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridemart.functions import clock
 
 
+def trip_ends(trips: DataFrame) -> DataFrame:
+    """Every pickup and dropoff in a known zone, as ``location_id``, ``time`` and ``is_pickup``."""
+    return trips.selectExpr(
+        "stack(2, pickup_location_id, pickup_datetime, true,"
+        " dropoff_location_id, dropoff_datetime, false) AS (location_id, time, is_pickup)"
+    ).where("location_id IS NOT NULL")
+
+
 def reporting_gaps(trips: DataFrame, longer_than_minutes: int = 60) -> DataFrame:
     """The long pauses between a vendor's consecutive pickups.
 
@@ -76,44 +84,47 @@ def _occupancy_changes(trips: DataFrame) -> DataFrame:
     )
 
 
-def next_pickup_waits(trips: DataFrame, within_minutes: int = 60) -> DataFrame:
+def next_pickup_waits(
+    trips: DataFrame, within_minutes: int = 60, slot_minutes: int = 10
+) -> DataFrame:
     """Per dropoff zone and hour of day, how often and how soon the zone's next pickup follows.
 
-    This is an as-of join without pairs: a zone's instants are walked backward, slot by slot,
-    carrying the nearest pickup. Slots are as long as the limit, so beyond its own slot a dropoff can
-    only be followed by the first pickup of the next, which is lent to the slot before it.
+    This is an as-of join without pairs: a zone's distinct instants are walked backward, carrying
+    the nearest pickup. Each slot is walked on its own, after being lent the first pickup that comes
+    after it. ``slot_minutes`` sets how finely a busy zone is split, and never changes the result.
     """
-    limit = within_minutes * clock.MINUTE
+    ends = trip_ends(trips).withColumn("pickup", F.when(F.col("is_pickup"), F.col("time")))
+    slot = clock.slot_number("time", slot_minutes * clock.MINUTE).alias("slot")
+    first_pickup = F.min("pickup").alias("pickup")
     instants = (
-        trips.selectExpr(
-            "stack(2, pickup_location_id, pickup_datetime, true,"
-            " dropoff_location_id, dropoff_datetime, false) AS (zone, time, is_pickup)"
-        )
-        .where("zone IS NOT NULL")
-        .groupBy("zone", "time")
-        .agg(
-            F.expr("count_if(NOT is_pickup) AS dropoffs"),
-            F.expr("if(bool_or(is_pickup), time, NULL) AS pickup"),
-        )
-        .withColumn("slot", clock.slot_number("time", limit))
+        ends.groupBy("time", "location_id")
+        .agg(F.count_if(~F.col("is_pickup")).alias("dropoffs"), first_pickup)
+        .withColumn("slot", slot)
     )
     lent = (
-        instants.groupBy("zone", (F.col("slot") - 1).alias("slot"))
-        .agg(F.min("pickup").alias("time"))
-        .selectExpr("*", "0L AS dropoffs", "time AS pickup")
+        ends.groupBy(slot, "location_id")
+        .agg(first_pickup, F.bool_or(~F.col("is_pickup")).alias("has_dropoffs"))
+        .withColumn("time", _next_pickup(within=["location_id"], after="slot"))
+        .where("has_dropoffs AND time IS NOT NULL")
+        .selectExpr("location_id", "slot", "time", "0L AS dropoffs", "time AS pickup")
     )
-    backward = Window.partitionBy("zone", "slot").orderBy(F.desc("time"))
-    later = backward.rowsBetween(Window.unboundedPreceding, -1)
     followed = F.when(F.col("wait") <= within_minutes, F.col("dropoffs")).otherwise(0)
     return (
         instants.unionByName(lent)
-        .withColumn("next_pickup", F.min("pickup").over(later))
+        .withColumn("next_pickup", _next_pickup(within=["slot", "location_id"], after="time"))
         .where("dropoffs > 0")
         .withColumn("wait", clock.minutes_between("time", "next_pickup"))
-        .groupBy(F.col("zone").alias("dropoff_location_id"), F.hour("time").alias("dropoff_hour"))
+        .withColumnRenamed("location_id", "dropoff_location_id")
+        .groupBy("dropoff_location_id", F.hour("time").alias("dropoff_hour"))
         .agg(
             F.sum("dropoffs").alias("dropoffs"),
             F.sum(followed).alias("followed"),
             F.try_divide(F.sum(followed * F.col("wait")), F.sum(followed)).alias("avg_wait_min"),
         )
     )
+
+
+def _next_pickup(within: list[str], after: str) -> Column:
+    """The earliest ``pickup`` of the later rows; a frame that grows backward takes linear time."""
+    backward = Window.partitionBy(*within).orderBy(F.desc(after))
+    return F.min("pickup").over(backward.rowsBetween(Window.unboundedPreceding, -1))

@@ -1,6 +1,6 @@
 """Named end-to-end queries over a dataset folder, each a function of ``(spark, data_dir)``.
 
-A query that stores tables does so in a scratch warehouse of its own, and returns what it reads back.
+A query that stores tables does so in a scratch warehouse of its own and returns what it reads back.
 """
 
 import inspect

@@ -1,10 +1,9 @@
 """Loading the warehouse: the clean trips, the four KPI tables, and the jobs that publish them."""
 
-from itertools import islice
-
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from ridemart.errors import TableExistsError
 from ridemart.operators import cleaning
 from ridemart.schema import TRIP_COLUMNS
 from ridemart.session import literal_frame
@@ -18,14 +17,10 @@ from ridemart.sources.dataset import (
     table_path,
 )
 from ridemart.warehouse import tables
-from ridemart.warehouse.catalog import TableExistsError, Warehouse
-from ridemart.warehouse.refresh import (
-    Refresh,
-    bootstrap,
-    column_inventory,
-    publish_kpis,
-    table_totals,
-)
+from ridemart.warehouse.catalog import Warehouse
+from ridemart.warehouse.inventory import column_inventory, table_totals
+from ridemart.warehouse.publish import bootstrap, publish_kpis, publish_kpis_from_stored_trips
+from ridemart.warehouse.refresh import refresh
 from ridemart.warehouse.tables import CLEAN_TRIPS, Table
 
 
@@ -33,7 +28,7 @@ def clean_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the valid, distinct trips with their duration and calendar columns."""
     warehouse = Warehouse.scratch(spark)
     warehouse.write(CLEAN_TRIPS, load_trips(spark, data_dir))
-    return warehouse.read(CLEAN_TRIPS)
+    return warehouse.trips()
 
 
 def trips_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,7 +63,7 @@ def warehouse_bootstrap(spark: SparkSession, data_dir: str) -> DataFrame:
 def warehouse_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build all five tables from the monthly files, and total each of them."""
     warehouse = Warehouse.scratch(spark)
-    Refresh(warehouse, table_path(data_dir, MONTHLY_FILES)).run()
+    refresh(warehouse, table_path(data_dir, MONTHLY_FILES))
     return table_totals(warehouse)
 
 
@@ -82,14 +77,14 @@ def warehouse_refresh_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     [latest_file] = records.agg(F.max("file_month")).first()
     earlier = records.where(F.col("file_month") < latest_file)
     warehouse.write(CLEAN_TRIPS, cleaning.clean_trips(earlier))
-    publish_kpis(warehouse, warehouse.read(CLEAN_TRIPS))
+    publish_kpis_from_stored_trips(warehouse)
     before = _totals_by_table(warehouse)
 
     pattern = table_path(data_dir, MONTHLY_FILES)
-    list(islice(Refresh(warehouse, pattern).steps(), 2))
+    refresh(warehouse, pattern, stop_after=tables.TRIPS_PER_HOUR)
     at_stop = _totals_by_table(warehouse)
 
-    Refresh(warehouse, pattern).run()
+    refresh(Warehouse.open(spark, warehouse.database), pattern)
     after = _totals_by_table(warehouse)
     return literal_frame(
         spark,
@@ -114,7 +109,7 @@ def conform_mixed_exports(spark: SparkSession, data_dir: str) -> DataFrame:
 def mixed_export_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh from the monthly files and the older export at once; returns the daily revenue."""
     warehouse = Warehouse.scratch(spark)
-    Refresh(warehouse, table_path(data_dir, f"{{{MONTHLY_FILES},{OLDER_EXPORT}}}")).run()
+    refresh(warehouse, table_path(data_dir, f"{{{MONTHLY_FILES},{OLDER_EXPORT}}}"))
     return warehouse.read(tables.REVENUE_SUMMARY)
 
 

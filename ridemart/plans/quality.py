@@ -8,6 +8,7 @@ from ridemart.operators.clipping import clipped_fare_rates
 from ridemart.operators.distributions import monthly_drift
 from ridemart.operators.near_duplicates import cluster_near_duplicates
 from ridemart.operators.reversals import net_of_reversals
+from ridemart.rules import named_rules
 from ridemart.sources.conform import conform
 from ridemart.sources.dataset import (
     MONTHLY_FILES,
@@ -53,7 +54,7 @@ def reject_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rule_set_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trips and revenue that each candidate set of cleaning limits would keep."""
-    rule_sets = load_table(spark, data_dir, RULE_SETS)
+    rule_sets = named_rules(load_table(spark, data_dir, RULE_SETS))
     return cleaning.compare_rule_sets(load_records(spark, data_dir), rule_sets)
 
 
@@ -74,7 +75,7 @@ def duplicate_trip_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicate_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of re-sent trips whose times moved by seconds or whose tip changed."""
-    return cluster_near_duplicates(load_trips(spark, data_dir))
+    return cluster_near_duplicates(load_records(spark, data_dir))
 
 
 def export_overlap_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from ridemart.sources.dataset import load_trips
 from ridemart.storage import scratch_path
 from ridemart.warehouse import reports
 from ridemart.warehouse.catalog import Warehouse
-from ridemart.warehouse.refresh import publish_kpis
+from ridemart.warehouse.publish import publish_kpis, publish_kpis_from_stored_trips
 from ridemart.warehouse.tables import CLEAN_TRIPS, REVENUE_SUMMARY
 
 TRIPS_ABOVE_MEAN_FARE = """
@@ -69,5 +69,5 @@ def adhoc_sql_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ask the warehouse in SQL how many trips of each day cost more than that day's mean fare."""
     warehouse = Warehouse.scratch(spark)
     warehouse.write(CLEAN_TRIPS, load_trips(spark, data_dir))
-    publish_kpis(warehouse, warehouse.read(CLEAN_TRIPS), only=[REVENUE_SUMMARY])
+    publish_kpis_from_stored_trips(warehouse, only=[REVENUE_SUMMARY])
     return warehouse.sql(TRIPS_ABOVE_MEAN_FARE)

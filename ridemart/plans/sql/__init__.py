@@ -1,7 +1,7 @@
 """What the named queries return, stated independently in plain DuckDB SQL.
 
 ``NAME.sql`` belongs to the query of that name and expects the dataset's tables as views. It may use
-the relations of ``_shared.sql``. The tests compare each query with its statement.
+the relations of ``records_and_trips.sql``. The tests compare each query with its statement.
 """
 
 from importlib.resources import files
@@ -14,5 +14,5 @@ def statements() -> dict[str, str]:
         for entry in files(__name__).iterdir()
         if entry.name.endswith(".sql")
     }
-    shared = texts.pop("_shared")
+    shared = texts.pop("records_and_trips")
     return {name: f"{shared}SELECT * FROM (\n{texts[name]})" for name in sorted(texts)}

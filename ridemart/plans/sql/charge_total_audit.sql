@@ -1,7 +1,8 @@
 WITH gaps AS (
     SELECT file_month, VendorID AS vendor_id,
-           round(total_amount - list_sum([0, fare_amount, extra, tax_amount, tip_amount, tolls_amount,
-                 improvement_surcharge, congestion_surcharge, airport_fee]), 2) AS difference,
+           list_sum([0, fare_amount, extra, tax_amount, tip_amount, tolls_amount,
+                     improvement_surcharge, congestion_surcharge, airport_fee]) AS charges,
+           round(total_amount - charges, 2) AS difference,
            if(isfinite(difference), difference, NULL) AS gap
     FROM raw_trips
 )

@@ -8,7 +8,8 @@ WITH stages (stage_no, stage) AS (
     SELECT 5, 'duplicate', count(*) - (SELECT count(*) FROM trips)
     FROM valid_records WHERE source = 'raw_trips'
 ), remaining AS (
-    SELECT *, ((SELECT count(*) FROM raw_trips) - sum(rows_removed) OVER (ORDER BY stage_no))::BIGINT
+    SELECT *,
+           ((SELECT count(*) FROM raw_trips) - sum(rows_removed) OVER (ORDER BY stage_no))::BIGINT
                AS rows_out
     FROM removed
 )

@@ -26,7 +26,8 @@ records AS NOT MATERIALIZED (
            DOLocationID AS dropoff_location_id,
            payment_type, fare_amount, tip_amount, total_amount,
            round(date_diff('second', date_trunc('second', tpep_pickup_datetime),
-                           date_trunc('second', tpep_dropoff_datetime)) / 60, 2) AS trip_duration_min,
+                           date_trunc('second', tpep_dropoff_datetime)) / 60, 2)
+               AS trip_duration_min,
            CASE WHEN trip_duration_min IS NULL
                   OR coalesce(isnan(trip_distance), true)
                   OR coalesce(isnan(fare_amount), true)

@@ -1,6 +1,7 @@
 WITH charges AS (
-    SELECT *, (vendor_id, pickup_datetime, dropoff_datetime, pickup_location_id, dropoff_location_id,
-               trip_distance, fare_amount, total_amount) AS compared
+    SELECT *,
+           (vendor_id, pickup_datetime, dropoff_datetime, pickup_location_id, dropoff_location_id,
+            trip_distance, fare_amount, total_amount) AS compared
     FROM trips
 ), reversals AS (
     SELECT (vendor_id, pickup_datetime, dropoff_datetime, pickup_location_id, dropoff_location_id,
@@ -11,6 +12,6 @@ WITH charges AS (
 SELECT trip_year, trip_month, count(*) AS total_trips, count(cancels) AS cancelled_trips,
        sum(total_amount) AS gross_revenue, sum(if(cancels, 0, total_amount)) AS net_revenue
 FROM (SELECT *, row_number() OVER (PARTITION BY compared) AS turn FROM charges)
-LEFT JOIN (SELECT *, row_number() OVER (PARTITION BY compared) AS turn, true AS cancels FROM reversals)
-    USING (compared, turn)
+LEFT JOIN (SELECT *, row_number() OVER (PARTITION BY compared) AS turn, true AS cancels
+           FROM reversals) USING (compared, turn)
 GROUP BY ALL

@@ -9,7 +9,8 @@ WITH copies AS (
            CASE WHEN reason = 'missing' OR copies IS NULL THEN 'missing'
                 WHEN trip_distance < min_distance OR trip_distance > max_distance THEN 'distance'
                 WHEN fare_amount < min_fare OR fare_amount > max_fare THEN 'fare'
-                WHEN trip_duration_min < min_minutes OR trip_duration_min > max_minutes THEN 'duration'
+                WHEN trip_duration_min < min_minutes OR trip_duration_min > max_minutes
+                    THEN 'duration'
                 ELSE 'kept' END AS fate
     FROM limits LEFT JOIN copies ON true
 )

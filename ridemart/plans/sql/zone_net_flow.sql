@@ -1,5 +1,6 @@
 WITH ends AS (
-    SELECT pickup_location_id AS location_id, pickup_datetime AS moment, true AS is_pickup FROM trips
+    SELECT pickup_location_id AS location_id, pickup_datetime AS moment, true AS is_pickup
+    FROM trips
     UNION ALL
     SELECT dropoff_location_id, dropoff_datetime, false FROM trips
 ), hours AS (
@@ -9,5 +10,6 @@ WITH ends AS (
     GROUP BY ALL
 )
 SELECT *, sum(dropoffs - pickups)
-              OVER (PARTITION BY location_id, hour_start::DATE ORDER BY hour_start)::BIGINT AS day_surplus
+              OVER (PARTITION BY location_id, hour_start::DATE ORDER BY hour_start)::BIGINT
+           AS day_surplus
 FROM hours

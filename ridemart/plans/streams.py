@@ -7,17 +7,21 @@ from ridemart.sources.dataset import FEED, load_table
 from ridemart.storage import scratch_path
 from ridemart.streaming import reversals, routing
 from ridemart.streaming.feed import replay
-from ridemart.streaming.ingest import Upkeep, ingest_trips
+from ridemart.streaming.ingest import ingest_trips
 from ridemart.streaming.quality import monitor_quality
-from ridemart.streaming.zone_activity import update_busy_spells, update_demand_windows
 from ridemart.warehouse import tables
 from ridemart.warehouse.catalog import Warehouse
-from ridemart.warehouse.incremental import update_kpis
+from ridemart.warehouse.summaries import (
+    Upkeep,
+    update_busy_spells,
+    update_demand_windows,
+    update_kpis,
+)
 
 
 def stream_clean_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean records as they arrive and store each trip exactly once."""
-    return _ingested(spark, data_dir).read(tables.CLEAN_TRIPS)
+    return _ingested(spark, data_dir).trips()
 
 
 def stream_mart_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,7 +35,7 @@ def stream_zone_demand_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_zone_busy_spells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep each zone's unbroken spells of pickups current, joining those that late trips connect."""
+    """Keep each zone's unbroken spells of pickups current, joining any that late trips link."""
     return _ingested(spark, data_dir, update_busy_spells).read(tables.BUSY_SPELLS)
 
 
@@ -52,7 +56,11 @@ def stream_late_routing(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_reversal_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pair arriving reversals with the charges they cancel."""
     folder = scratch_path(spark, "matches")
-    replay(load_table(spark, data_dir, FEED), lambda feed: reversals.match_reversals(feed, folder))
+    cores = spark.sparkContext.defaultParallelism
+    replay(
+        load_table(spark, data_dir, FEED),
+        lambda feed: reversals.match_reversals(feed, folder, state_partitions=cores),
+    )
     return reversals.read_matches(spark, folder)
 
 

@@ -11,8 +11,9 @@ from ridemart.storage import materialize
 from ridemart.warehouse import incremental
 from ridemart.warehouse.backfill import backfill_reissued_files
 from ridemart.warehouse.catalog import Warehouse
-from ridemart.warehouse.refresh import publish_kpis
-from ridemart.warehouse.reports import reconcile_kpis
+from ridemart.warehouse.compaction import compact_trips, files_per_month
+from ridemart.warehouse.inventory import reconcile_kpis
+from ridemart.warehouse.publish import publish_kpis, publish_kpis_from_stored_trips
 from ridemart.warehouse.tables import CLEAN_TRIPS_BY_MONTH, REVENUE_SUMMARY, TRIPS_PER_HOUR
 
 
@@ -25,7 +26,7 @@ def incremental_trip_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 def incremental_mart_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the feed to the stored daily revenue, and tell which days it added or changed."""
     warehouse = _loaded_warehouse(spark, data_dir)
-    publish_kpis(warehouse, warehouse.read(CLEAN_TRIPS_BY_MONTH), only=[REVENUE_SUMMARY])
+    publish_kpis_from_stored_trips(warehouse, only=[REVENUE_SUMMARY])
     delivery = incremental.merge_records(warehouse, load_records(spark, data_dir, FEED))
     changes = incremental.upsert_revenue_summary(warehouse, delivery.days)
     return warehouse.read(REVENUE_SUMMARY).join(changes, list(DAY))
@@ -52,6 +53,16 @@ def mart_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconcile_kpis(warehouse, clean_trips(received))
 
 
+def trip_table_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the feed, compact the months left in small files, and count files before and after."""
+    warehouse = _loaded_warehouse(spark, data_dir)
+    incremental.merge_records(warehouse, load_records(spark, data_dir, FEED))
+    before = materialize(files_per_month(warehouse).selectExpr(*MONTH, "files AS files_before"))
+    compact_trips(warehouse)
+    after = files_per_month(warehouse).selectExpr(*MONTH, "files AS files_after", "total_trips")
+    return before.join(after, list(MONTH), "full")
+
+
 def _loaded_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
     warehouse = Warehouse.scratch(spark)
     warehouse.write(CLEAN_TRIPS_BY_MONTH, load_trips(spark, data_dir))
@@ -59,7 +70,7 @@ def _loaded_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
 
 
 def _stored_months(warehouse: Warehouse, moment: str) -> DataFrame:
-    months = warehouse.read(CLEAN_TRIPS_BY_MONTH).groupBy(*MONTH)
+    months = warehouse.trips().groupBy(*MONTH)
     return months.agg(
         F.count("*").alias(f"trips_{moment}"),
         money.exact_sum("total_amount").alias(f"revenue_{moment}"),

@@ -1,20 +1,30 @@
 """The business rules that decide which records count as trips."""
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
+from typing import NamedTuple
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ridemart.functions.clock import TRIP_MINUTES_SQL
-
 RULE_NAMES = ("missing", "distance", "fare", "duration")
 
-_AMOUNTS_KNOWN = " AND ".join(
-    f"{name} IS NOT NULL AND NOT isnan({name})"
-    for name in ("trip_distance", "fare_amount", "total_amount")
-)
-_TIMES_KNOWN = "pickup_datetime IS NOT NULL AND dropoff_datetime IS NOT NULL"
+_REQUIRED_AMOUNTS = ("trip_distance", "fare_amount", "total_amount")
+
+
+class Limits(NamedTuple):
+    """An inclusive range. An infinite end is no limit, since it lets infinities through too."""
+
+    low: float
+    high: float
+
+    @classmethod
+    def of(cls, low: float | None, high: float | None) -> "Limits":
+        """From two bounds, either of which may be ``None`` or NaN to leave its side open."""
+        return cls(
+            -math.inf if low is None or math.isnan(low) else float(low),
+            math.inf if high is None or math.isnan(high) else float(high),
+        )
 
 
 @dataclass(frozen=True)
@@ -32,48 +42,61 @@ class CleaningRules:
     min_minutes: float | None = 1.0
     max_minutes: float | None = 300.0
 
+    @property
+    def limits(self) -> dict[str, Limits]:
+        """The allowed range of each limited column of a record."""
+        return {
+            "trip_distance": Limits.of(self.min_distance, self.max_distance),
+            "fare_amount": Limits.of(self.min_fare, self.max_fare),
+            "trip_duration_min": Limits.of(self.min_minutes, self.max_minutes),
+        }
+
     def accepts(self) -> Column:
         """True for a record that breaks no rule, and never null.
 
         It is a plain conjunction, so the null, distance and fare tests reach the Parquet scan.
         """
-        return F.expr(" AND ".join([_TIMES_KNOWN, _AMOUNTS_KNOWN, *self._ranges()]))
+        return (
+            _is_complete()
+            & self._allows("trip_distance")
+            & self._allows("fare_amount")
+            & self._allows_duration()
+        )
 
     def first_broken(self) -> Column:
         """The name of the first rule that a record breaks; null if it breaks none."""
-        cases = " ".join(f"WHEN {test} THEN '{name}'" for name, test in self._breaches().items())
-        return F.expr(f"CASE {cases} END")
+        return F.coalesce(*self._breaches())
 
     def all_broken(self) -> Column:
         """The names of all rules that a record breaks, in rule order, joined by commas."""
-        names = ", ".join(f"if({test}, '{name}', NULL)" for name, test in self._breaches().items())
-        return F.expr(f"concat_ws(',', {names})")
+        return F.concat_ws(",", *self._breaches())
 
-    def _ranges(self) -> tuple[str, str, str]:
-        return (
-            _within("trip_distance", self.min_distance, self.max_distance),
-            _within("fare_amount", self.min_fare, self.max_fare),
-            _within(TRIP_MINUTES_SQL, self.min_minutes, self.max_minutes),
-        )
+    def _breaches(self) -> list[Column]:
+        """An absent value is only *missing*; a given but unreadable time has no duration."""
+        return [
+            F.when(~_is_complete(), "missing"),
+            F.when(~F.isnan("trip_distance") & ~self._allows("trip_distance"), "distance"),
+            F.when(~F.isnan("fare_amount") & ~self._allows("fare_amount"), "fare"),
+            F.when(F.col("has_times") & ~self._allows_duration(), "duration"),
+        ]
 
-    def _breaches(self) -> dict[str, str]:
-        """An absent value is only *missing*; a time that is given but unreadable has no duration."""
-        distance, fare, duration = self._ranges()
-        return {
-            "missing": f"NOT (has_times AND {_AMOUNTS_KNOWN})",
-            "distance": f"NOT isnan(trip_distance) AND NOT ({distance})",
-            "fare": f"NOT isnan(fare_amount) AND NOT ({fare})",
-            "duration": f"has_times AND NOT ({_TIMES_KNOWN} AND {duration})",
-        }
+    def _allows(self, column: str) -> Column:
+        return F.col(column).between(*self.limits[column])
+
+    def _allows_duration(self) -> Column:
+        return F.isnotnull("trip_duration_min") & self._allows("trip_duration_min")
 
 
 STANDARD_RULES = CleaningRules()
 
 
-def _within(value: str, low: float | None, high: float | None) -> str:
-    tests = [
-        f"{value} {operator} double('{float(bound)!r}')"
-        for operator, bound in ((">=", low), ("<=", high))
-        if bound is not None and not math.isnan(bound)
-    ]
-    return " AND ".join(tests) or "true"
+def named_rules(rule_sets: DataFrame) -> dict[str, CleaningRules]:
+    """Read a configuration table with a ``rule_set`` name and the six limits in each row."""
+    names = [limit.name for limit in fields(CleaningRules)]
+    rows = rule_sets.select("rule_set", *names).collect()
+    return {name: CleaningRules(*limits) for name, *limits in rows}
+
+
+def _is_complete() -> Column:
+    known = [f"{name} IS NOT NULL AND NOT isnan({name})" for name in _REQUIRED_AMOUNTS]
+    return F.expr(" AND ".join(["has_times", *known]))

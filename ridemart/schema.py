@@ -1,8 +1,13 @@
 """The columns of a trip, as meters deliver them and as the warehouse names them.
 
-Two words are used throughout the package. A *record* is one delivered row under warehouse column
-names; it may be invalid or a repeat. A *trip* is a distinct record that passes the cleaning rules.
-Trips have no id: the twelve kept columns together are their identity.
+Two words are used throughout the package.
+
+A *record* is one delivered row, which may be invalid or a repeat. It has the twelve kept columns
+under their warehouse names, its ``trip_duration_min``, and ``has_times``, which tells whether both
+times were given at all and so sets an unreadable time apart from a missing one.
+
+A *trip* is a distinct record that passes the cleaning rules. Trips have no id: the twelve kept
+columns together are their identity.
 """
 
 from typing import NamedTuple
@@ -34,6 +39,10 @@ METER_COLUMNS = (
 
 TRIP_COLUMNS = tuple(column.name for column in METER_COLUMNS)
 
+# The same columns in the order to group and join by. When Spark sorts rows, to spill or to merge,
+# it compares their first key cheaply and reads the others only on a tie.
+TRIP_KEY = ("pickup_datetime", *(name for name in TRIP_COLUMNS if name != "pickup_datetime"))
+
 ROUTE = ("pickup_location_id", "dropoff_location_id")
 MONTH = ("trip_year", "trip_month")
 DAY = (*MONTH, "trip_day")

@@ -16,6 +16,15 @@ Result = TypeVar("Result")
 
 _CONCURRENT_JOBS = 8
 
+_SESSION_DEFAULTS = {
+    "spark.ui.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Streams and iterative jobs run the same stages many times; these let them reuse compiled code.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
 
 def start_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Get or start a session. Master, memory and catalog are left to ``spark-submit``.
@@ -24,9 +33,7 @@ def start_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """
     return (
         SparkSession.builder.appName("ridemart")
-        .config("spark.ui.enabled", "false")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        .config(map=dict(settings or {}))
+        .config(map={**_SESSION_DEFAULTS, **(settings or {})})
         .getOrCreate()
     )
 

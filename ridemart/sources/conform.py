@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame
 
+from ridemart.errors import MissingColumnsError
+from ridemart.functions import clock
 from ridemart.schema import METER_COLUMNS, MeterColumn
 
 # Spark's cast would also read '2024' as a time, so text must open with a year-first date.
@@ -9,21 +11,15 @@ _YEAR_FIRST = r"^\s*(?!0000)\d{4}-\d{1,2}-\d{1,2}"
 _TIME_TYPES = ("date", "timestamp")
 
 
-class MissingColumnsError(ValueError):
-    """A source lacks columns without which no trip can be cleaned or reported."""
-
-
 def conform(delivered: DataFrame, *keep: str) -> DataFrame:
     """Turn delivered rows into records, one for one; works on batches and streams.
 
     Names match in exact case only. An absent optional column is null, a value that does not fit its
-    type becomes null, and columns other than those in ``keep`` are dropped. The added ``has_times``
-    tells whether both times were given at all, which sets an unreadable time apart from a missing
-    one.
+    type becomes null, and columns other than those in ``keep`` are dropped.
     """
     found = dict(delivered.dtypes)
-    absent = [c.source_name for c in METER_COLUMNS if c.required and c.source_name not in found]
-    if absent:
+    needed = [*(column.source_name for column in METER_COLUMNS if column.required), *keep]
+    if absent := [name for name in needed if name not in found]:
         raise MissingColumnsError(f"trip source lacks required columns: {', '.join(absent)}")
     has_times = " AND ".join(
         f"`{c.source_name}` IS NOT NULL" for c in METER_COLUMNS if c.data_type == "timestamp_ntz"
@@ -32,7 +28,7 @@ def conform(delivered: DataFrame, *keep: str) -> DataFrame:
         *(f"`{name}`" for name in keep),
         *(f"{conversion_sql(c, found.get(c.source_name))} AS {c.name}" for c in METER_COLUMNS),
         f"{has_times} AS has_times",
-    )
+    ).withColumn("trip_duration_min", clock.trip_minutes())
 
 
 def conversion_sql(column: MeterColumn, found_type: str | None) -> str:

@@ -2,6 +2,7 @@
 
 import hashlib
 from collections import defaultdict
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial, reduce
 
@@ -14,16 +15,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ridemart.errors import MissingColumnsError, UnreadableInputError
 from ridemart.session import concurrently
-from ridemart.sources.conform import MissingColumnsError, conform
+from ridemart.sources.conform import conform
 from ridemart.storage import escape_glob
 
 # Up to this many files, asking Spark for each schema is quicker than starting Python workers.
 FEW_FILES = 16
 
-
-class UnreadableInputError(OSError):
-    """No file matches the pattern, or one that matches is not Parquet."""
+# The year and month in a name like trips_2025-01.parquet or file_month=2025-01-01/part-0.parquet.
+_MONTH_IN_FOLDER = r"file_month=(\d{4}-\d{2})"
+_MONTH_IN_NAME = r"(?<!\d)(\d{4}-\d{2})(?:-01)?[._][^/]*$"
 
 
 @dataclass(frozen=True)
@@ -62,14 +64,31 @@ class TripFiles:
 
     def records(self) -> DataFrame:
         """Every row of every file, conformed."""
-        scans = [self._scan(schema, paths) for schema, paths in self.paths_by_schema.items()]
+        return self._read(conform)
+
+    def monthly_records(self) -> DataFrame:
+        """The records with their ``file_month``, from that column or else from the file's path."""
+        return self._read(lambda delivered: conform(_with_file_month(delivered), "file_month"))
+
+    def _read(self, to_records: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        scans = []
+        for schema, paths in self.paths_by_schema.items():
+            delivered = self.spark.read.schema(schema).parquet(*map(escape_glob, paths))
+            try:
+                scans.append(to_records(delivered))
+            except MissingColumnsError as error:
+                raise MissingColumnsError(f"{paths[0]}: {error}") from None
         return reduce(DataFrame.unionByName, scans)
 
-    def _scan(self, schema: StructType, paths: list[str]) -> DataFrame:
-        try:
-            return conform(self.spark.read.schema(schema).parquet(*map(escape_glob, paths)))
-        except MissingColumnsError as error:
-            raise MissingColumnsError(f"{paths[0]}: {error}") from None
+
+def _with_file_month(delivered: DataFrame) -> DataFrame:
+    if "file_month" in delivered.columns:
+        return delivered
+    found = (
+        F.regexp_extract("_metadata.file_path", pattern, 1).try_cast("date")
+        for pattern in (_MONTH_IN_FOLDER, _MONTH_IN_NAME)
+    )
+    return delivered.withColumn("file_month", F.coalesce(*found))
 
 
 def _listing(spark: SparkSession, pattern: str) -> DataFrame:

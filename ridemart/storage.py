@@ -11,6 +11,10 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Spark would merge the partitions of so little data after every shuffle anyway. Told in advance, it
+# plans no shuffle at all, which matters to algorithms that pass over a small state many times.
+_TINY_BYTES = 512 * 1024
+
 _scratch_roots: dict[str, str] = {}
 _scratch_lock = threading.Lock()
 
@@ -23,13 +27,17 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 def materialize(rows: DataFrame) -> DataFrame:
     """Write ``rows`` to scratch space and return them as read from there.
 
-    This cuts lineage, and it also replaces Spark's size estimate by the size on disk, so a later
-    join broadcasts the result only if it really is small.
+    This cuts lineage, and it replaces Spark's size estimate by the size on disk. A later join
+    therefore broadcasts the result only if it really is small, and otherwise can split skewed
+    partitions, which Spark does not do for a join that sits directly on an aggregate.
     """
     spark = rows.sparkSession
-    path = scratch_path(spark, "stage")
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    folder = scratch_path(spark, "stage")
+    rows.write.parquet(folder)
+    stored = spark.read.schema(rows.schema).parquet(escape_glob(folder))
+    file_system, path = _resolve(spark, folder)
+    is_tiny = file_system.getContentSummary(path).getLength() <= _TINY_BYTES
+    return stored.coalesce(1) if is_tiny else stored
 
 
 def first_entry(spark: SparkSession, folder: str, pattern: str = "*") -> str | None:

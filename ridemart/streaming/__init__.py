@@ -1,4 +1,4 @@
 """Structured Streaming jobs over trip files as they arrive.
 
-Each job takes the stream from ``feed.read_feed`` and returns a ``StreamJob`` that is ready to start.
+Each job takes the stream from ``feed.read_feed`` and returns a ``StreamJob``, ready to start.
 """

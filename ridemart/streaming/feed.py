@@ -63,7 +63,9 @@ class StreamJob:
         self.start(checkpoint).awaitTermination()
 
 
-def replay(recording: DataFrame, job: Callable[[DataFrame], StreamJob], deliveries: int = 3) -> None:
+def replay(
+    recording: DataFrame, job: Callable[[DataFrame], StreamJob], deliveries: int = 3
+) -> None:
     """Play a recorded feed through a job in arrival order, in deliveries of about equal size.
 
     The job stops after each delivery and resumes from its checkpoint for the next, as it does when
@@ -79,7 +81,8 @@ def replay(recording: DataFrame, job: Callable[[DataFrame], StreamJob], deliveri
 
 def _split_by_arrival(recording: DataFrame, parts: int) -> list[DataFrame]:
     shares = [part / parts for part in range(1, parts + 1)]
-    ends = recording.agg(F.percentile_approx(clock.epoch_seconds("received_at"), shares, 100))
-    limits = [clock.from_epoch_seconds(F.lit(end + 1)) for end in sorted(set(ends.first()[0] or [0]))]
+    arrival = clock.epoch_seconds("received_at")
+    [ends] = recording.agg(F.percentile_approx(arrival, shares, accuracy=100)).first()
+    limits = [clock.from_epoch_seconds(F.lit(end + 1)) for end in sorted(set(ends or [0]))]
     before = [F.lit(False), *(F.col("received_at") < limit for limit in limits)]
     return [recording.where(~earlier & so_far) for earlier, so_far in pairwise(before)]

@@ -1,15 +1,13 @@
 """Streams that keep the clean trips, and tables derived from them, current.
 
 A copy of a trip may arrive any time after the first, and a wrong clock may date a trip decades
-ahead, so no watermark is safe for removing duplicates, and without one the state store would have to
-hold every trip ever seen. The trip table holds them anyway: each batch is merged into it, and derived
-tables are recomputed for the pickup days in the batch. A replayed batch therefore changes nothing,
-and completes whatever its first attempt left undone.
+ahead, so no watermark is safe for removing duplicates, and without one the state store would have
+to hold every trip ever seen. The trip table holds them anyway: each batch is merged into it, and
+derived tables are recomputed for the pickup days in the batch. A replayed batch therefore changes
+nothing, and completes whatever its first attempt left undone.
 """
 
-from collections.abc import Callable, Collection
 from dataclasses import replace
-from datetime import date
 
 from pyspark.sql import DataFrame
 
@@ -18,8 +16,7 @@ from ridemart.sources.conform import conform
 from ridemart.streaming.feed import StreamJob
 from ridemart.warehouse.catalog import Warehouse
 from ridemart.warehouse.incremental import merge_records
-
-Upkeep = Callable[[Warehouse, Collection[date]], object]
+from ridemart.warehouse.summaries import Upkeep
 
 
 def ingest_trips(
@@ -27,7 +24,7 @@ def ingest_trips(
 ) -> StreamJob:
     """Store each arriving trip exactly once, then hand the batch's pickup days to each ``upkeep``.
 
-    ``update_kpis``, ``update_demand_windows`` and ``update_busy_spells`` can be combined freely.
+    The ``update_`` functions of ``warehouse.summaries`` can be combined freely.
     """
 
     def absorb(batch: DataFrame, _batch_id: int) -> None:

@@ -1,5 +1,8 @@
 """Pairing arriving reversals with the charges they cancel, whichever comes first."""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +19,7 @@ _STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     "spark.sql.streaming.join.stateFormatVersion": "3",
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
@@ -27,12 +31,14 @@ def match_reversals(
     within_hours: int = 72,
     disorder: str = "24 hours",
     rules: CleaningRules = STANDARD_RULES,
+    state_partitions: int | None = None,
 ) -> StreamJob:
     """Append to ``folder`` each distinct charge and reversal received ``within_hours`` of another.
 
     This is a join of two streams. Its watermark follows ``received_at``, which the feed stamps
     itself, and not the meters' unreliable clocks, so a record is forgotten once nothing that is
     still to arrive can match it. ``disorder`` is how far files may show up out of arrival order.
+    ``state_partitions`` is fixed at the first start; it defaults to the shuffle partitions.
     """
     records = conform(feed, "received_at")
     charges = _arrivals(records.where(rules.accepts()), "charged", disorder)
@@ -46,24 +52,26 @@ def match_reversals(
     )
     matches = charges.join(reversals, is_match).select("charged.*", "charged_at", "reversed_at")
 
-    spark = feed.sparkSession
-    partitions = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    settings = dict(_STATE_SETTINGS)
+    if state_partitions:
+        settings["spark.sql.shuffle.partitions"] = str(state_partitions)
     writer = matches.writeStream.format("parquet").option("path", folder)
-    return StreamJob(spark, writer, _STATE_SETTINGS | partitions)
+    return StreamJob(feed.sparkSession, writer, settings)
 
 
 def read_matches(spark: SparkSession, folder: str) -> DataFrame:
     """The matches committed so far."""
     types = {column.name: column.data_type for column in METER_COLUMNS}
-    values = ", ".join(f"{name} {types[name]}" for name in MATCH_COLUMNS)
-    schema = f"{values}, charged_at timestamp_ntz, reversed_at timestamp_ntz"
+    compared = [f"{name} {types[name]}" for name in MATCH_COLUMNS]
+    schema = ", ".join([*compared, "charged_at timestamp_ntz", "reversed_at timestamp_ntz"])
     return spark.read.schema(schema).parquet(folder)
 
 
 def _arrivals(records: DataFrame, side: str, disorder: str) -> DataFrame:
     """Each set of compared values once per time of arrival. In a struct, null equals null."""
     return (
-        records.select(
+        _thin_out_copies(records.select(*MATCH_COLUMNS, "received_at"))
+        .select(
             F.struct(*MATCH_COLUMNS).alias(side),
             F.col("received_at").alias(f"{side}_at"),
             # A watermark needs an instant; reading the wall clock as UTC keeps distances intact.
@@ -72,3 +80,18 @@ def _arrivals(records: DataFrame, side: str, disorder: str) -> DataFrame:
         .withWatermark(f"{side}_second", disorder)
         .dropDuplicates()
     )
+
+
+def _thin_out_copies(rows: DataFrame) -> DataFrame:
+    """Drop copies within each Arrow batch.
+
+    On a stream, ``dropDuplicates`` combines nothing before its shuffle, so a flood of copies would
+    all go to one task.
+    """
+
+    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
+            yield from groups.aggregate([]).to_batches()
+
+    return rows.mapInArrow(distinct, rows.schema)

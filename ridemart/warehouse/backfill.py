@@ -10,6 +10,7 @@ from ridemart.operators.audits import file_months
 from ridemart.operators.cleaning import clean_trips
 from ridemart.rules import STANDARD_RULES, CleaningRules
 from ridemart.warehouse.catalog import Warehouse
+from ridemart.warehouse.summaries import SUMMARIES
 from ridemart.warehouse.tables import CLEAN_TRIPS_BY_MONTH
 
 
@@ -18,15 +19,18 @@ def backfill_reissued_files(
     original: DataFrame,
     reissued: DataFrame,
     rules: CleaningRules = STANDARD_RULES,
-) -> list[date]:
+) -> set[date]:
     """Make the trip table equal to the cleaned input once ``reissued`` replaces its files.
 
     Both inputs are records with their ``file_month``. A file can hold pickups of any month, and
     another file may hold the same trip, so each pickup month with a trip in an old or new version
-    is rebuilt from all files. Other months are not touched. Returns the months that were.
+    is rebuilt from all files; other months are not touched. ``original`` must therefore be all that
+    the table was built from. Records merged in from elsewhere take a null ``file_month``.
+
+    Returns the days of the rebuilt months, for ``summaries.update_all``.
     """
     is_replaced = F.col("file_month").isin(file_months(reissued))
-    kept = original.where(~is_replaced)
+    kept = original.where(F.isnull("file_month") | ~is_replaced)
 
     new_months = _pickup_months(reissued, rules)
     vacated = _pickup_months(original.where(is_replaced), rules) - new_months
@@ -35,9 +39,11 @@ def backfill_reissued_files(
 
     corrected = kept.where(periods.picked_up_in_months_of(touched)).unionByName(reissued)
     warehouse.replace_partitions(CLEAN_TRIPS_BY_MONTH, clean_trips(corrected, rules))
+    by_month = (CLEAN_TRIPS_BY_MONTH, *(summary.table for summary in SUMMARIES))
     for month in emptied:
-        warehouse.drop_partition(CLEAN_TRIPS_BY_MONTH, (month.year, month.month))
-    return sorted(touched)
+        for table in filter(warehouse.exists, by_month):
+            warehouse.drop_partition(table, (month.year, month.month))
+    return periods.days_of(touched)
 
 
 def _pickup_months(records: DataFrame, rules: CleaningRules) -> set[date]:

@@ -13,21 +13,19 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from ridemart import storage
+from ridemart.errors import LayoutError, TableExistsError
 from ridemart.session import concurrently, literal_frame
-from ridemart.warehouse.tables import ALL_TABLES, Table
+from ridemart.warehouse.tables import ALL_TABLES, CLEAN_TRIPS, Table
 
 log = logging.getLogger(__name__)
 
+DATABASE_NAME = re.compile(r"\w+", re.ASCII)
 SAVE_MODES = ("error", "append", "ignore", "overwrite")
 
 _NOT_FOUND = ("TABLE_OR_VIEW_NOT_FOUND", "SCHEMA_NOT_FOUND")
 _PREFIXED_NAME = re.compile(r"^(?:[A-Za-z_]\w*\.)+(\w+)$")
 
 
-class TableExistsError(RuntimeError):
-    """A write in 'error' mode met an existing table."""
-
-
 @dataclass(frozen=True)
 class Warehouse:
     """Reads and writes the Snappy Parquet tables of one database.
@@ -41,7 +39,7 @@ class Warehouse:
     database: str
 
     def __post_init__(self) -> None:
-        if not re.fullmatch(r"\w+", self.database, re.ASCII):
+        if not DATABASE_NAME.fullmatch(self.database):
             raise ValueError(f"not a valid database name: {self.database!r}")
 
     @classmethod
@@ -86,6 +84,10 @@ class Warehouse:
         """Whether the catalog lists the table."""
         return self.spark.catalog.tableExists(self._qualify(table.name))
 
+    def has_layout(self, table: Table) -> bool:
+        """Whether the table exists and is partitioned the way ``table`` says."""
+        return self.exists(table) and self.describe(table.name).partition_by == table.partition_by
+
     def declare(self, table: Table) -> bool:
         """Create the table unless it exists, and tell whether it is new. Stored rows are kept."""
         if self.exists(table):
@@ -107,6 +109,10 @@ class Warehouse:
         self.spark.catalog.refreshTable(self._qualify(table.name))
         return self.spark.table(self._qualify(table.name)).selectExpr(*table.column_names)
 
+    def trips(self) -> DataFrame:
+        """The stored clean trips."""
+        return self.read(CLEAN_TRIPS)
+
     def read_or_empty(self, table: Table) -> DataFrame:
         """Like :meth:`read`, but a missing table has no rows."""
         if self.exists(table):
@@ -126,7 +132,14 @@ class Warehouse:
             raise TableExistsError(f"table {self.database}.{table.name} already exists")
         if not is_new and mode == "ignore":
             return False
-        self._insert(table, rows, "OVERWRITE" if mode == "overwrite" else "INTO")
+        try:
+            self._insert(table, rows, "OVERWRITE" if mode == "overwrite" else "INTO")
+        except Exception:
+            # An empty table left behind would make the next attempt refuse or skip the write.
+            if is_new:
+                self.spark.sql(f"DROP TABLE IF EXISTS {self._qualify(table.name)}")
+            raise
+        log.info("wrote %s.%s (%s)", self.database, table.name, mode)
         return True
 
     def write_all(self, contents: Mapping[Table, DataFrame]) -> None:
@@ -135,9 +148,8 @@ class Warehouse:
 
     def replace_partitions(self, table: Table, rows: DataFrame) -> None:
         """Replace just the partitions that occur in ``rows``, which may be read from the table."""
-        self.declare(table)
-        if self.describe(table.name).partition_by != table.partition_by or not table.partition_by:
-            raise ValueError(f"table {table.name} is not partitioned by {table.partition_by}")
+        if not (table.partition_by and self.has_layout(table)):
+            raise LayoutError(f"{self.database}.{table.name} was not set up by month")
         self._insert(table, rows, "OVERWRITE", partition_mode="dynamic")
 
     def drop_partition(self, table: Table, values: tuple[int, ...]) -> None:
@@ -148,11 +160,6 @@ class Warehouse:
         self.spark.sql(f"INSERT OVERWRITE {name} PARTITION ({spec}) TABLE {{rows}}", rows=nothing)
         self.spark.sql(f"ALTER TABLE {name} DROP IF EXISTS PARTITION ({spec})")
 
-    def truncate(self, table: Table) -> None:
-        """Leave the table without rows, if it exists."""
-        if self.exists(table):
-            self.write(table, literal_frame(self.spark, [], table.schema))
-
     def get_property(self, table: Table, key: str) -> str | None:
         """A table property; ``None`` if it or the table is absent."""
         if not self.exists(table):

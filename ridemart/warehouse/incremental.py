@@ -1,11 +1,10 @@
 """Adding new and late records to a loaded warehouse, at a cost that follows the days they touch.
 
-The stored trips are the only memory of what has been seen, and derived tables are recomputed from
-them day by day, never added to. So every step here can be repeated after a stop without harm. One
-writer at a time is assumed.
+The stored trips are the only memory of what has been seen, so every step here can be repeated after
+a stop without harm. One writer at a time is assumed.
 """
 
-from collections.abc import Callable, Collection
+from collections.abc import Collection
 from datetime import date, timedelta
 from typing import NamedTuple
 
@@ -13,17 +12,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridemart.functions import clock, periods
-from ridemart.operators import kpis, rollup
+from ridemart.operators import kpis
 from ridemart.operators.cleaning import distinct_trips, enrich
 from ridemart.operators.joins import join_null_safe
 from ridemart.rules import STANDARD_RULES, CleaningRules
-from ridemart.schema import DAY, TRIP_COLUMNS
+from ridemart.schema import DAY, TRIP_KEY
 from ridemart.session import literal_frame
 from ridemart.storage import materialize
-from ridemart.warehouse import tables
 from ridemart.warehouse.catalog import Warehouse
-from ridemart.warehouse.refresh import KPI_FROM_TOTALS
-from ridemart.warehouse.tables import CLEAN_TRIPS, CLEAN_TRIPS_BY_MONTH, REVENUE_SUMMARY, Table
+from ridemart.warehouse.tables import CLEAN_TRIPS, CLEAN_TRIPS_BY_MONTH, REVENUE_SUMMARY
 
 _MERGE_LOG_SCHEMA = (
     "week_start date, rows_received bigint, rows_rejected bigint, rows_inserted bigint,"
@@ -73,43 +70,34 @@ def merge_week_by_week(
             f" AND received_at < TIMESTAMP_NTZ '{week + timedelta(weeks=1)}'"
         )
         _append_unseen(warehouse, distinct_trips(batch, rules), days)
-        inserted = warehouse.read(CLEAN_TRIPS).count() - stored
+        inserted = warehouse.trips().count() - stored
         stored += inserted
         log.append((week, received, rejected, inserted, received - rejected - inserted, stored))
     return literal_frame(warehouse.spark, log, _MERGE_LOG_SCHEMA)
 
 
-def stored_trips(warehouse: Warehouse, days: Collection[date]) -> DataFrame:
-    """The stored trips picked up on ``days``; other months and days are skipped in the scan."""
-    return warehouse.read(CLEAN_TRIPS).where(periods.on_days(days))
-
-
 def upsert_revenue_summary(warehouse: Warehouse, days: Collection[date]) -> DataFrame:
-    """Recompute ``days`` in the stored revenue summary; returns each day's ``change_kind``."""
-    before = warehouse.read_or_empty(REVENUE_SUMMARY)
-    counts_before = before.select(*DAY, F.col("total_trips").alias("trips_before"))
+    """Recompute ``days`` in the published revenue summary; returns each day's ``change_kind``."""
+    before, is_touched = warehouse.read(REVENUE_SUMMARY), periods.on_days(days)
+    if before.isEmpty():
+        # A write that was cut short has left no rows to build on.
+        is_touched = F.lit(True)
+    renewed = kpis.revenue_summary(warehouse.trips().where(is_touched))
     change_kind = (
         F.when(F.isnull("trips_before"), "inserted")
         .when(F.col("trips_before") != F.col("total_trips"), "updated")
         .otherwise("unchanged")
     )
     after = materialize(
-        _with_days_recomputed(warehouse, before, kpis.revenue_summary, days)
-        .join(counts_before, list(DAY), "left")
+        before.where(~is_touched)
+        .unionByName(renewed)
+        .join(before.select(*DAY, F.col("total_trips").alias("trips_before")), list(DAY), "left")
         .withColumn("change_kind", change_kind)
     )
     warehouse.write(REVENUE_SUMMARY, after)
     return after.select(*DAY, "change_kind")
 
 
-def update_kpis(warehouse: Warehouse, days: Collection[date]) -> None:
-    """Bring all four KPI tables up to date after the stored trips of ``days`` have changed."""
-    before = warehouse.read_or_empty(tables.DAILY_TOTALS)
-    totals = materialize(_with_days_recomputed(warehouse, before, rollup.daily_totals, days))
-    contents = {table: derive(totals) for table, derive in KPI_FROM_TOTALS.items()}
-    warehouse.write_all({tables.DAILY_TOTALS: totals, **contents})
-
-
 def _append_unseen(warehouse: Warehouse, trips: DataFrame, days: Collection[date]) -> None:
     is_first = warehouse.declare(CLEAN_TRIPS_BY_MONTH)
     if not days:
@@ -117,20 +105,7 @@ def _append_unseen(warehouse: Warehouse, trips: DataFrame, days: Collection[date
     if not is_first:
         # A lone anti join could only broadcast the stored side. With the semi join in front, a
         # small batch is broadcast instead, and the stored days are scanned but never shuffled.
-        stored = stored_trips(warehouse, days).select(*TRIP_COLUMNS)
-        known = join_null_safe(stored, trips, TRIP_COLUMNS, "left_semi")
-        trips = join_null_safe(trips, known, TRIP_COLUMNS, "left_anti")
+        stored = warehouse.trips().where(periods.on_days(days)).select(*TRIP_KEY)
+        known = join_null_safe(stored, trips, TRIP_KEY, "left_semi")
+        trips = join_null_safe(trips, known, TRIP_KEY, "left_anti")
     warehouse.write(CLEAN_TRIPS_BY_MONTH, enrich(trips), "append")
-
-
-def _with_days_recomputed(
-    warehouse: Warehouse,
-    summary: DataFrame,
-    summarise: Callable[[DataFrame], DataFrame],
-    days: Collection[date],
-) -> DataFrame:
-    """A per-day summary with ``days`` renewed, or all days if it is new or lost its rows."""
-    if summary.isEmpty():
-        return summarise(warehouse.read(CLEAN_TRIPS))
-    renewed = summarise(stored_trips(warehouse, days))
-    return summary.where(~periods.on_days(days)).unionByName(renewed).hint("rebalance")

@@ -1,157 +1,74 @@
-"""Setting up the warehouse and rebuilding it from delivered files."""
+"""The main batch job: rebuilding the warehouse from delivered files."""
 
 import hashlib
 import logging
-from collections.abc import Iterable, Iterator, Sequence
-from dataclasses import dataclass, field
-from functools import reduce
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from ridemart.functions import money
-from ridemart.operators import kpis, rollup
 from ridemart.operators.cleaning import clean_trips, rejection_counts
 from ridemart.rules import RULE_NAMES, STANDARD_RULES, CleaningRules
 from ridemart.sources.files import TripFiles
-from ridemart.storage import materialize
-from ridemart.warehouse import tables
 from ridemart.warehouse.catalog import Warehouse
-from ridemart.warehouse.tables import CLEAN_TRIPS, CLEAN_TRIPS_BY_MONTH, KPI_TABLES, Table
+from ridemart.warehouse.publish import publish_kpis_from_stored_trips
+from ridemart.warehouse.summaries import SUMMARIES
+from ridemart.warehouse.tables import CLEAN_TRIPS, CLEAN_TRIPS_BY_MONTH, CORE_TABLES, Table
 
 log = logging.getLogger(__name__)
 
-KPI_FROM_TRIPS = {
-    tables.TRIPS_PER_HOUR: kpis.trips_per_hour,
-    tables.REVENUE_SUMMARY: kpis.revenue_summary,
-    tables.TOP_PICKUP_ZONES: kpis.top_pickup_zones,
-    tables.PAYMENT_SUMMARY: kpis.payment_summary,
-}
-
-KPI_FROM_TOTALS = {
-    tables.TRIPS_PER_HOUR: rollup.trips_per_hour,
-    tables.REVENUE_SUMMARY: rollup.revenue_summary,
-    tables.TOP_PICKUP_ZONES: rollup.top_pickup_zones,
-    tables.PAYMENT_SUMMARY: rollup.payment_summary,
-}
-
 _UNFINISHED_LOAD = "ridemart.unfinished_load"
 
 
-def bootstrap(warehouse: Warehouse, by_month: bool = False) -> list[str]:
-    """Declare the five core tables where absent, and return the tables that the catalog lists."""
-    for table in (CLEAN_TRIPS_BY_MONTH if by_month else CLEAN_TRIPS, *KPI_TABLES):
-        warehouse.declare(table)
-    return warehouse.table_names()
+def refresh(
+    warehouse: Warehouse,
+    pattern: str,
+    rules: CleaningRules = STANDARD_RULES,
+    stop_after: Table = CORE_TABLES[-1],
+) -> dict[str, int]:
+    """Replace the clean trips and the four KPI tables from the files that match ``pattern``.
 
+    Returns the rows read, the rows removed per stage and the trips stored. The input is checked and
+    counted before any table is touched.
 
-def publish_kpis(
-    warehouse: Warehouse, trips: DataFrame, only: Sequence[Table] = KPI_TABLES
-) -> None:
-    """Replace KPI tables by their values over ``trips``, which are computed only once."""
-    if len(only) == 1:
-        warehouse.write(only[0], KPI_FROM_TRIPS[only[0]](trips))
+    Until the last table is written, the trip table carries a note of what it was loaded from. A
+    refresh that is started again after a stop finds that note and, if files, rules and stored trips
+    are unchanged, skips the load, which is nearly all of the cost. ``stop_after`` ends a refresh
+    early on purpose, to inspect the trips before the dashboard changes or to rehearse recovery.
+    """
+    files = TripFiles.find(warehouse.spark, pattern)
+    for schema, paths in files.paths_by_schema.items():
+        log.info("%d input file(s) with schema %s", len(paths), schema.simpleString())
+    records = files.records()
+    # Counted in a narrow scan of its own: metrics observed during the write would count rows twice
+    # whenever the tasks of a lost executor are run again.
+    counts = rejection_counts(records, rules).first().asDict()
+
+    note = warehouse.get_property(CLEAN_TRIPS, _UNFINISHED_LOAD)
+    if note and note == _load_note(warehouse, files, rules):
+        log.info("resuming: the clean trips of this input are already stored")
     else:
-        totals = materialize(rollup.daily_totals(trips))
-        warehouse.write_all({table: KPI_FROM_TOTALS[table](totals) for table in only})
+        _replace_trips(warehouse, clean_trips(records, rules))
+        warehouse.set_property(CLEAN_TRIPS, _UNFINISHED_LOAD, _load_note(warehouse, files, rules))
 
+    stored = warehouse.trips().count()
+    valid = counts["rows_received"] - sum(counts[f"removed_{rule}"] for rule in RULE_NAMES)
+    counts |= {"removed_duplicate": valid - stored, "trips_stored": stored}
+    log.info("%s", ", ".join(f"{name}={count}" for name, count in counts.items()))
 
-@dataclass
-class Refresh:
-    """The main batch job: replace the clean trips and the four KPI tables from delivered files.
+    publish_kpis_from_stored_trips(warehouse, CORE_TABLES[1 : CORE_TABLES.index(stop_after) + 1])
+    if stop_after == CORE_TABLES[-1]:
+        warehouse.set_property(CLEAN_TRIPS, _UNFINISHED_LOAD, None)
+    return counts
 
-    Trips are cleaned once; the KPI tables are then computed from the stored trips, each reading
-    only its own columns. Until the last table is written, the trip table carries a note of what it
-    was loaded from. A refresh that is started again after a stop finds that note and, if files,
-    rules and stored trips are unchanged, skips the load, which is nearly all of the cost.
 
-    ``counts`` is filled as the job runs: rows read, rows removed per stage and trips stored.
-    """
+def _replace_trips(warehouse: Warehouse, trips: DataFrame) -> None:
+    """Write the trips in the layout that the table was set up with; flat if it was not set up."""
+    for summary in SUMMARIES:
+        summary.invalidate(warehouse)
+    by_month = warehouse.has_layout(CLEAN_TRIPS_BY_MONTH)
+    warehouse.write(CLEAN_TRIPS_BY_MONTH if by_month else CLEAN_TRIPS, trips)
+
 
-    warehouse: Warehouse
-    pattern: str
-    rules: CleaningRules = STANDARD_RULES
-    counts: dict[str, int] = field(default_factory=dict, init=False)
-
-    def run(self) -> dict[str, int]:
-        """Write all five tables and return ``counts``."""
-        for table in self.steps():
-            log.info("published %s.%s", self.warehouse.database, table.name)
-        return self.counts
-
-    def steps(self) -> Iterator[Table]:
-        """Write the tables one by one, yielding each once it is complete."""
-        self._load_trips()
-        yield CLEAN_TRIPS
-        trips = self.warehouse.read(CLEAN_TRIPS)
-        for table, definition in KPI_FROM_TRIPS.items():
-            self.warehouse.write(table, definition(trips))
-            yield table
-        self.warehouse.set_property(CLEAN_TRIPS, _UNFINISHED_LOAD, None)
-
-    def _load_trips(self) -> None:
-        warehouse = self.warehouse
-        files = TripFiles.find(warehouse.spark, self.pattern)
-        for schema, paths in files.paths_by_schema.items():
-            log.info("%d input file(s) with schema %s", len(paths), schema.simpleString())
-        records = files.records()
-        # Counted in a narrow scan of its own: metrics observed during the write would count rows
-        # twice whenever a lost executor's tasks are run again.
-        counts = rejection_counts(records, self.rules).first().asDict()
-
-        note = warehouse.get_property(CLEAN_TRIPS, _UNFINISHED_LOAD)
-        if note and note == self._load_note(files):
-            log.info("resuming: the clean trips of this input are already stored")
-        else:
-            warehouse.truncate(tables.DAILY_TOTALS)
-            warehouse.write(CLEAN_TRIPS_BY_MONTH, clean_trips(records, self.rules))
-            warehouse.set_property(CLEAN_TRIPS, _UNFINISHED_LOAD, self._load_note(files))
-
-        stored = warehouse.read(CLEAN_TRIPS).count()
-        valid = counts["rows_received"] - sum(counts[f"removed_{rule}"] for rule in RULE_NAMES)
-        self.counts = {**counts, "removed_duplicate": valid - stored, "trips_stored": stored}
-        for name, count in self.counts.items():
-            log.info("%s: %d", name, count)
-
-    def _load_note(self, files: TripFiles) -> str:
-        stored_files = sorted(self.warehouse.read(CLEAN_TRIPS).inputFiles())
-        state = repr((files.fingerprint, self.rules, stored_files))
-        return hashlib.sha256(state.encode()).hexdigest()
-
-
-def table_totals(warehouse: Warehouse, of: Iterable[Table] = tables.CORE_TABLES) -> DataFrame:
-    """Rows, trips covered and revenue of each stored table, to check them against each other."""
-    return reduce(DataFrame.unionByName, (_totals(warehouse, table) for table in of))
-
-
-def column_inventory(warehouse: Warehouse) -> DataFrame:
-    """Every column of every table that the catalog lists, with the table's row count."""
-    listed = map(warehouse.describe, warehouse.table_names())
-    return reduce(DataFrame.unionByName, (_columns(warehouse, table) for table in listed))
-
-
-def _totals(warehouse: Warehouse, table: Table) -> DataFrame:
-    names = table.column_names
-    trips = "coalesce(sum(total_trips), 0)" if "total_trips" in names else "count(*)"
-    amount = next((name for name in ("total_amount", "total_revenue") if name in names), None)
-    return warehouse.read(table).agg(
-        F.lit(table.name).alias("table_name"),
-        F.count("*").alias("row_count"),
-        F.expr(trips).alias("trips_covered"),
-        (money.exact_sum(amount) if amount else F.lit(None).cast("double")).alias("revenue"),
-    )
-
-
-def _columns(warehouse: Warehouse, table: Table) -> DataFrame:
-    rows = warehouse.read(table)
-    columns = [
-        F.struct(
-            F.lit(table.name).alias("table_name"),
-            F.lit(name).alias("column_name"),
-            F.lit(ordinal).alias("ordinal"),
-            F.lit(data_type).alias("data_type"),
-        )
-        for ordinal, (name, data_type) in enumerate(rows.dtypes, start=1)
-    ]
-    counted = rows.agg(F.count("*").alias("table_rows"))
-    return counted.select(F.inline(F.array(*columns)), "table_rows")
+def _load_note(warehouse: Warehouse, files: TripFiles, rules: CleaningRules) -> str:
+    stored_files = sorted(warehouse.trips().inputFiles())
+    state = repr((files.fingerprint, rules.limits, stored_files))
+    return hashlib.sha256(state.encode()).hexdigest()

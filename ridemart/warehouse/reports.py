@@ -1,12 +1,14 @@
 """Reports that are answered from the stored tables."""
 
+import json
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridemart.functions import money, text
+from ridemart.functions import text
 from ridemart.operators import dashboard
 from ridemart.schema import MONTH
-from ridemart.session import literal_frame
+from ridemart.session import concurrently, literal_frame
 from ridemart.warehouse.catalog import Warehouse
 from ridemart.warehouse.tables import (
     PAYMENT_SUMMARY,
@@ -32,6 +34,15 @@ def dashboard_views(warehouse: Warehouse) -> dict[str, DataFrame]:
     }
 
 
+def dashboard_document(warehouse: Warehouse) -> dict:
+    """The dashboard as plain values, ready for JSON. Its longest list has one entry per day."""
+    views = dashboard_views(warehouse)
+    records = concurrently(warehouse.spark, _as_records, views.values())
+    document = dict(zip(views, records, strict=True))
+    titles = {name: text.column_title(name) for name in views["months"].columns}
+    return {**document, "cards": document["cards"][0], "month_titles": titles}
+
+
 def export_monthly_table(warehouse: Warehouse, folder: str) -> DataFrame:
     """Export the monthly table as JSON lines, and return its records as read back.
 
@@ -47,23 +58,7 @@ def export_monthly_table(warehouse: Warehouse, folder: str) -> DataFrame:
     return spark.read.schema(months.schema).json(f"{folder}/records")
 
 
-def reconcile_kpis(warehouse: Warehouse, current_trips: DataFrame) -> DataFrame:
-    """Per pickup month, what the stored KPI tables say beside what ``current_trips`` hold."""
-    trips = F.sum("total_trips")
-    current = current_trips.groupBy(*MONTH).agg(
-        F.count("*").alias("current_trips"),
-        money.exact_sum("total_amount").alias("current_revenue"),
-    )
-    hours = warehouse.read_or_empty(TRIPS_PER_HOUR)
-    hourly = hours.groupBy(*MONTH).agg(trips.alias("hourly_trips"))
-    days = warehouse.read_or_empty(REVENUE_SUMMARY)
-    daily = days.groupBy(*MONTH).agg(
-        trips.alias("daily_trips"), money.exact_sum("total_revenue").alias("daily_revenue")
-    )
-    stored = ("hourly_trips", "daily_trips", "daily_revenue")
-    return (
-        current.join(hourly, list(MONTH), "left")
-        .join(daily, list(MONTH), "left")
-        .withColumns({name: F.coalesce(name, F.lit(0)) for name in stored})
-        .selectExpr("*", "hourly_trips != current_trips OR daily_trips != current_trips AS is_stale")
-    )
+def _as_records(view: DataFrame) -> list[dict]:
+    """Spark spells NaN and infinities as text, where Python would write invalid JSON."""
+    lines = view.select(F.to_json(F.struct("*"), {"ignoreNullFields": "false"}))
+    return [json.loads(line) for (line,) in lines.collect()]

@@ -38,8 +38,8 @@ CLEAN_TRIPS = Table(
     "taxi_trips_clean", (*_TRIP_COLUMNS, "trip_duration_min double", *DAY_COLUMNS, "trip_hour int")
 )
 
-# The same table laid out for upkeep: a month can be replaced and a day read on its own. The price is
-# one more shuffle per write, and that the catalog lists the two partition columns last.
+# The same table laid out for upkeep: a month can be replaced and a day read on its own. The price
+# is one more shuffle per write, and that the catalog lists the two partition columns last.
 CLEAN_TRIPS_BY_MONTH = replace(
     CLEAN_TRIPS, partition_by=MONTH, cluster_by=DAY, sort_by=("pickup_datetime",)
 )
@@ -76,35 +76,35 @@ QUARANTINE = Table(
     "trip_quarantine", ("file_month date", *_TRIP_COLUMNS, "reason string", "broken_rules string")
 )
 
-DAILY_TOTALS = Table(
-    "daily_totals",
-    (
-        *DAY_COLUMNS,
-        "facet string",
-        "trip_hour int",
-        "pickup_location_id bigint",
-        "payment_type bigint",
-        "trips bigint",
-        "revenue double",
-        "fares double",
-        "minutes double",
-        "tips double",
-        "known_tips bigint",
-    ),
+ROUTE_SKETCHES = Table(
+    "daily_route_sketches", ("trip_date date", "row_count bigint", "sketch binary")
 )
 
-ROUTE_SKETCHES = Table("daily_route_sketches", ("trip_date date", "row_count bigint", "sketch binary"))
+
+def _by_day(name: str, *columns: str) -> Table:
+    return Table(name, (*columns, *DAY_COLUMNS), partition_by=MONTH, cluster_by=MONTH)
+
+
+DAILY_TOTALS = _by_day(
+    "daily_totals",
+    "is_zone boolean",
+    "pickup_location_id bigint",
+    "trip_hour int",
+    "payment_type bigint",
+    "trips bigint",
+    "revenue double",
+    "fares double",
+    "minutes double",
+    "tips double",
+    "known_tips bigint",
+)
 
 _ACTIVITY = ("total_trips bigint", "total_revenue double")
 _WINDOW = ("window_start timestamp_ntz", "window_end timestamp_ntz", "pickup_location_id bigint")
 _SPELL = ("pickup_location_id bigint", "spell_start timestamp_ntz", "spell_end timestamp_ntz")
 
-DEMAND_WINDOWS = Table(
-    "zone_demand_windows", (*_WINDOW, *_ACTIVITY, *DAY_COLUMNS), partition_by=MONTH, cluster_by=MONTH
-)
-DAILY_SPELLS = Table(
-    "zone_daily_spells", (*_SPELL, *_ACTIVITY, *DAY_COLUMNS), partition_by=MONTH, cluster_by=MONTH
-)
+DEMAND_WINDOWS = _by_day("zone_demand_windows", *_WINDOW, *_ACTIVITY)
+DAILY_SPELLS = _by_day("zone_daily_spells", *_SPELL, *_ACTIVITY)
 BUSY_SPELLS = Table("zone_busy_spells", (*_SPELL, *_ACTIVITY))
 
 FEED_QUALITY = Table(
