@@ -2,8 +2,8 @@
 
 The search raises weighted modularity with the two moves of the Louvain method (Blondel et al.,
 2008): a zone changes its group, or a whole group joins another. Moves made at the same time can
-undo each other, so a pass ranks its proposals, works out what each gains once all better ones have
-been made, and applies the best leading part of that list. Modularity rises with every pass.
+undo each other, so a pass makes only those that are sure to gain whatever else it does. The best
+move is always among them, and modularity rises with every pass.
 
 A *unit* is what moves, a zone or a group. Its ``volume`` is the weight of all its links, its
 ``home`` is the group it is in, and ``home_volume`` is the volume of that group.
@@ -30,17 +30,19 @@ def service_areas(trips: DataFrame, tolerance: float = 0.002) -> DataFrame:
     )
     volumes = links.groupBy("unit").agg(F.sum("weight").alias("volume"))
     zones = materialize(volumes.selectExpr("*", "unit AS home", "volume AS home_volume"))
-    total = float(zones.agg(F.sum("volume")).first()[0] or 1)
+    total, groups = zones.agg(F.sum("volume").cast("double"), F.count("*")).first()
 
     home_volume = F.sum("volume").over(Window.partitionBy("home"))
     passes, idle_passes = cycle((_move_units, _merge_groups)), 0
-    while idle_passes < 2:
+    while groups > 1 and idle_passes < 2:
         improve = next(passes)
         moved = materialize(improve(zones, links, total).withColumn("home_volume", home_volume))
-        if moved.where(F.col("pass_gain") > tolerance).isEmpty():
-            idle_passes += 1
+        best_gain, groups_left = moved.agg(F.max("gain"), F.count_distinct("home")).first()
+        # A quiet zone gains next to nothing by joining a group, but should not be left on its own.
+        if 2 * best_gain / total > tolerance or groups_left < groups:
+            zones, groups, idle_passes = moved.drop("gain"), groups_left, 0
         else:
-            zones, idle_passes = moved.drop("pass_gain"), 0
+            idle_passes += 1
 
     return zones.select(
         F.col("unit").alias("location_id"),
@@ -50,9 +52,8 @@ def service_areas(trips: DataFrame, tolerance: float = 0.002) -> DataFrame:
 
 
 def _move_units(units: DataFrame, links: DataFrame, total: float) -> DataFrame:
-    """One pass: every unit's ``home`` afterwards, and the modularity gained as ``pass_gain``."""
-    proposals = materialize(_proposals(units, links, total))
-    return _apply_best_prefix(_with_link_gain(proposals, links), total)
+    """One pass: every unit's ``home`` afterwards, and the ``gain`` of its best move."""
+    return _make_safe_moves(_best_moves(units, links, total), total)
 
 
 def _merge_groups(zones: DataFrame, links: DataFrame, total: float) -> DataFrame:
@@ -66,20 +67,20 @@ def _merge_groups(zones: DataFrame, links: DataFrame, total: float) -> DataFrame
         )
     )
     merged = _move_units(groups.distinct(), group_links, total)
-    new_homes = merged.selectExpr("unit AS old_home", "home", "pass_gain")
+    new_homes = merged.selectExpr("unit AS old_home", "home", "gain")
     members = zones.selectExpr("unit", "volume", "home AS old_home")
     return members.join(new_homes, "old_home").drop("old_home")
 
 
-def _proposals(units: DataFrame, links: DataFrame, total: float) -> DataFrame:
-    """Each unit's best ``target`` if it moved alone, which may be its home, and its ``turn``."""
+def _best_moves(units: DataFrame, links: DataFrame, total: float) -> DataFrame:
+    """Each unit's best ``target``, and the ``gain`` in link weight if it alone moved there."""
 
     def pull(weight: Column, group_volume: Column) -> Column:
         """How far the unit's links to a group exceed what the two volumes would suggest."""
         return weight - F.col("volume") * (group_volume / total)
 
     is_home, weight = F.col("target") == F.col("home"), F.col("weight")
-    offer = F.struct(pull(weight, F.col("target_volume")).alias("pull"), "target", "target_volume")
+    offer = F.struct(pull(weight, F.col("target_volume")).alias("pull"), "target")
     best = F.max(F.when(~is_home, offer))
     weight_at_home = F.sum(F.when(is_home, weight).otherwise(0))
     gain = best["pull"] - pull(weight_at_home, F.col("home_volume") - F.col("volume"))
@@ -91,52 +92,25 @@ def _proposals(units: DataFrame, links: DataFrame, total: float) -> DataFrame:
         .agg(F.sum("weight").alias("weight"))
         .join(units, "unit")
         .groupBy(*units.columns)
-        .agg(best.alias("best"), gain.alias("gain"))
-        .selectExpr(
-            *units.columns,
-            "if(gain > 0, best.target, home) AS target",
-            "if(gain > 0, best.target_volume, home_volume) AS target_volume",
-            "struct(-greatest(gain, 0) AS loss, unit) AS turn",
-        )
+        .agg(best["target"].alias("target"), F.coalesce(gain, F.lit(0.0)).alias("gain"))
     )
 
 
-def _with_link_gain(proposals: DataFrame, links: DataFrame) -> DataFrame:
-    """Add the link weight that each move brings inside a group, after all earlier turns."""
-    others = proposals.selectExpr(
-        "unit AS other", "turn AS other_turn", "home AS other_home", "target AS other_target"
-    )
-    return (
-        links.join(proposals, "unit")
-        .join(others, "other")
-        .withColumn("found_in", F.expr("if(other_turn < turn, other_target, other_home)"))
-        .groupBy(*proposals.columns)
-        .agg(F.expr("sum(weight * (int(found_in = target) - int(found_in = home))) AS link_gain"))
-    )
-
+def _make_safe_moves(moves: DataFrame, total: float) -> DataFrame:
+    """Let each group either give or take units, as the best move that touches it decides.
 
-def _apply_best_prefix(moves: DataFrame, total: float) -> DataFrame:
-    """Make the moves up to the turn at which modularity peaks. Sorts two rows per unit."""
-    leaving_and_entering = F.expr(
-        "stack(2, home, home_volume, -volume, target, target_volume, volume)"
-        " AS (area, area_volume, change)"
-    )
-    change = F.col("change")
-    in_turn = Window.partitionBy("area").orderBy("turn", "change")
-    volume_after = F.col("area_volume") + F.sum(change).over(in_turn)
-    # Modularity is the share of weight inside groups less the sum of their squared volume shares.
-    squares_added = (change / total) * ((2 * F.col("volume_after") - change) / total)
-    gained = F.sum(F.col("link_gain") / total - squares_added).over(Window.orderBy("turn"))
+    No mover then loses a link that it counted on. What can still eat its gain is the volume of the
+    better moves out of its home and into its target, so it goes only if it can afford them all.
+    """
+    best_first = Window.orderBy(F.desc("gain"), "volume", "unit")
+    is_allowed = F.col("is_leaving") == F.first("is_leaving").over(best_first.partitionBy("area"))
+    so_far = F.sum("volume").over(best_first.partitionBy("area", "is_leaving"))
+    crowding = F.col("volume") * (F.sum("volume_ahead") / total)
+    goes = F.bool_and("is_allowed") & (F.col("gain") > crowding)
     return (
-        moves.select("*", leaving_and_entering)
-        .withColumn("volume_after", volume_after)
-        .withColumn("gained", gained)
-        .where(change > 0)
-        .withColumn("peak", F.max(F.struct("gained", "turn")).over(Window.partitionBy()))
-        .selectExpr(
-            "unit",
-            "volume",
-            "if(turn <= peak.turn, target, home) AS home",
-            "peak.gained AS pass_gain",
-        )
+        moves.selectExpr("*", "stack(2, home, true, target, false) AS (area, is_leaving)")
+        .withColumns({"is_allowed": is_allowed, "volume_ahead": so_far - F.col("volume")})
+        .groupBy("unit", "volume", "home", "target", "gain")
+        .agg(goes.alias("goes"))
+        .selectExpr("unit", "volume", "if(goes, target, home) AS home", "gain")
     )

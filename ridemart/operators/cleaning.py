@@ -33,7 +33,8 @@ def without_copies(records: DataFrame, within: tuple[str, ...] = ()) -> DataFram
     columns are added after it. Copies already collapse on the map side, which keeps a record that
     was sent a billion times from landing on one task.
     """
-    return records.select(*TRIP_KEY, *within).distinct().select(*within, *TRIP_COLUMNS)
+    # Unlike distinct(), groupBy keeps the keys in the order given. The count is optimised away.
+    return records.groupBy(*TRIP_KEY, *within).count().select(*within, *TRIP_COLUMNS)
 
 
 def enrich(trips: DataFrame) -> DataFrame:

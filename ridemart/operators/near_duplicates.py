@@ -43,15 +43,9 @@ def cluster_near_duplicates(
     suspects = without_copies(_with_company(records.where(rules.accepts()), within_seconds))
     points = materialize(_on_grid(suspects, within_seconds))
     roots = connected_components(_cell_links(points), within=["shared"])
+    members = points.join(roots.withColumnRenamed("node", "cell"), ["shared", "cell"], "left")
     return (
-        points.join(roots.withColumnRenamed("node", "cell"), ["shared", "cell"], "left")
-        .groupBy("shared", F.coalesce("root", "cell"))
-        .agg(
-            F.min("pickup_datetime").alias("first_pickup"),
-            F.max("pickup_datetime").alias("last_pickup"),
-            F.count("*").alias("total_trips"),
-            _sum_without_greatest("total_amount").alias("excess_revenue"),
-        )
+        _cluster_totals(members.withColumn("root", F.coalesce("root", "cell")))
         .where("total_trips > 1")
         .select("shared.*", "first_pickup", "last_pickup", "total_trips", "excess_revenue")
     )
@@ -115,12 +109,31 @@ def _cell_links(points: DataFrame) -> DataFrame:
     )
 
 
-def _sum_without_greatest(amount: str) -> Column:
-    """Subtracting a greatest value that is infinite would give NaN, so a lone one is left out."""
-    infinite = f"{amount} = double('inf')"
-    greatest = F.max(amount)
+def _cluster_totals(members: DataFrame) -> DataFrame:
+    """The dearest trip is taken off a sum of like totals, lest an absurd one drown the rest."""
+    total, subtotal, greatest = map(F.col, ("total_amount", "subtotal", "greatest"))
+    magnitude = F.signum(total) * F.rint(F.log10(1 + F.abs(total)))
+    excess = (
+        F.when(greatest < F.max(greatest).over(Window.partitionBy("shared", "root")), subtotal)
+        .when(F.col("trips") == 1, 0)
+        .when(money.is_finite("greatest"), subtotal - greatest)
+        .otherwise(subtotal)
+    )
     return (
-        F.when(F.expr(f"count_if({infinite}) = 1"), money.exact_sum(f"if({infinite}, 0, {amount})"))
-        .when(F.abs(greatest) == float("inf"), money.exact_sum(amount))
-        .otherwise(F.round(money.exact_sum(amount) - greatest, 9))
+        members.groupBy("shared", "root", magnitude)
+        .agg(
+            F.min("pickup_datetime").alias("first_pickup"),
+            F.max("pickup_datetime").alias("last_pickup"),
+            F.count("*").alias("trips"),
+            money.exact_sum("total_amount").alias("subtotal"),
+            F.max(total).alias("greatest"),
+        )
+        .withColumn("excess", excess)
+        .groupBy("shared", "root")
+        .agg(
+            F.min("first_pickup").alias("first_pickup"),
+            F.max("last_pickup").alias("last_pickup"),
+            F.sum("trips").alias("total_trips"),
+            money.exact_sum("excess").alias("excess_revenue"),
+        )
     )

@@ -20,18 +20,18 @@ def stratified_sample(trips: DataFrame, one_in: int = 100, seed: int = 0) -> Dat
     """
     if one_in < 1:
         raise ValueError("one_in must be at least 1")
+    ticket = _ticket(seed)
     # Tickets beyond twice the sampling rate share the last bucket. Only a small zone's quota can
     # reach that far.
-    bucket = F.least(F.floor(F.col("ticket") * (one_in / 2 * _BUCKETS)), F.lit(_BUCKETS))
-    entrants = trips.select(*TRIP_COLUMNS, _ticket(seed).alias("ticket"))
-    entrants = entrants.withColumn("bucket", bucket)
-    cuts = materialize(_cuts(entrants, one_in))
+    bucket = F.least(F.floor(ticket * (one_in / 2 * _BUCKETS)), F.lit(_BUCKETS))
+    cuts = materialize(_cuts(trips, bucket, one_in))
 
     same_zone = F.col(_ZONE).eqNullSafe(F.col("stratum"))
-    in_bucket = Window.partitionBy(_ZONE, "bucket").orderBy("ticket", *TRIP_COLUMNS)
+    in_bucket = Window.partitionBy("bucket", _ZONE).orderBy("ticket", *TRIP_COLUMNS)
     # Spark moves a semi join below the duplicate removal, so only the winners are shuffled again.
     return (
-        entrants.join(cuts, same_zone & F.expr("bucket <= last_bucket"), "left_semi")
+        trips.join(cuts, same_zone & (bucket <= F.col("last_bucket")), "left_semi")
+        .withColumns({"ticket": ticket, "bucket": bucket})
         .withColumn("place", F.row_number().over(in_bucket))
         .join(cuts, same_zone)
         .where("bucket < last_bucket OR place <= places_in_last")
@@ -39,13 +39,13 @@ def stratified_sample(trips: DataFrame, one_in: int = 100, seed: int = 0) -> Dat
     )
 
 
-def _cuts(entrants: DataFrame, one_in: int) -> DataFrame:
+def _cuts(trips: DataFrame, bucket: Column, one_in: int) -> DataFrame:
     """One row per zone: its ``quota``, the bucket that fills it, and the places left there."""
     ascending = Window.partitionBy("stratum").orderBy("last_bucket")
     whole_stratum = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     below = F.sum("count").over(ascending) - F.col("count")
     return (
-        entrants.groupBy(F.col(_ZONE).alias("stratum"), F.col("bucket").alias("last_bucket"))
+        trips.groupBy(F.col(_ZONE).alias("stratum"), bucket.alias("last_bucket"))
         .count()
         .withColumns({"below": below, "stratum_trips": F.sum("count").over(whole_stratum)})
         .withColumn("quota", F.expr(f"(stratum_trips + {one_in - 1:d}) DIV {one_in:d}"))

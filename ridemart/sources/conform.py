@@ -26,7 +26,7 @@ def conform(delivered: DataFrame, *keep: str) -> DataFrame:
     )
     return delivered.selectExpr(
         *(f"`{name}`" for name in keep),
-        *(f"{conversion_sql(c, found.get(c.source_name))} AS {c.name}" for c in METER_COLUMNS),
+        *(_selected(column, found.get(column.source_name)) for column in METER_COLUMNS),
         f"{has_times} AS has_times",
     ).withColumn("trip_duration_min", clock.trip_minutes())
 
@@ -45,3 +45,9 @@ def conversion_sql(column: MeterColumn, found_type: str | None) -> str:
         # The cast alone would turn 2**63, which is out of range, into the greatest bigint.
         return f"if({value} < pow(2, 63), {converted}, NULL)"
     return converted
+
+
+def _selected(column: MeterColumn, found_type: str | None) -> str:
+    """Needless aliases are left out: they keep the branches of a union from sharing a shuffle."""
+    value = conversion_sql(column, found_type)
+    return value if value == f"`{column.name}`" else f"{value} AS {column.name}"

@@ -12,8 +12,6 @@ OLDER_EXPORT = "export_trips"
 ZONES = "taxi_zones"
 RULE_SETS = "rule_sets"
 
-TABLE_NAMES = (MONTHLY_FILES, REISSUED_FILES, FEED, OLDER_EXPORT, ZONES, RULE_SETS)
-
 _DELIVERY_COLUMNS = ("file_month", "received_at")
 
 

@@ -1,7 +1,7 @@
 """Folders on the cluster's shared storage, and the scratch space that jobs keep there.
 
 Intermediate results are written below ``spark.checkpoint.dir``, so losing an executor never loses
-them. Each application makes one folder of its own there, which is removed when it exits.
+them. Each process makes one folder of its own there, which is removed when it exits.
 """
 
 import re
@@ -65,15 +65,15 @@ def escape_glob(path: str) -> str:
 
 
 def _scratch_root(spark: SparkSession) -> str:
-    application = spark.sparkContext.applicationId
+    shared = _shared_folder(spark)
     with _scratch_lock:
-        if application not in _scratch_roots:
-            root = f"{_shared_folder(spark)}/ridemart-{uuid.uuid4().hex}"
+        if shared not in _scratch_roots:
+            root = f"{shared}/ridemart-{uuid.uuid4().hex}"
             file_system, path = _resolve(spark, root)
             file_system.mkdirs(path)
             file_system.deleteOnExit(path)
-            _scratch_roots[application] = qualified(spark, root)
-        return _scratch_roots[application]
+            _scratch_roots[shared] = qualified(spark, root)
+        return _scratch_roots[shared]
 
 
 def _shared_folder(spark: SparkSession) -> str:

@@ -3,11 +3,8 @@ import os
 import pytest
 
 from ridemart.session import start_session
-from ridemart.sources.dataset import load_trips
-from ridemart.storage import materialize
 from ridemart.warehouse.catalog import Warehouse
-
-pytest.register_assert_rewrite("tests.support")
+from tests.town import Town
 
 
 @pytest.fixture(scope="session")
@@ -16,6 +13,7 @@ def spark(tmp_path_factory):
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
+            "spark.buffer.pageSize": "2m",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             # A zone with daylight saving, which no result may depend on.
@@ -29,14 +27,14 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def data_dir():
+def sample_dir():
+    """The sample dataset of some 40,000 monthly rows."""
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
 @pytest.fixture(scope="session")
-def city_trips(spark, data_dir):
-    """The clean trips of the sample dataset."""
-    return materialize(load_trips(spark, data_dir))
+def town(tmp_path_factory):
+    return Town.build(tmp_path_factory.mktemp("town"))
 
 
 @pytest.fixture

@@ -9,10 +9,12 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
+from ridemart.operators import kpis
 from ridemart.operators.audits import OTHER_CHARGES
 from ridemart.operators.cleaning import clean_trips
+from ridemart.sources import dataset
 from ridemart.sources.conform import conform
-from ridemart.sources.dataset import TABLE_NAMES, table_path
+from ridemart.warehouse.tables import KPI_TABLES
 
 NOON = datetime(2025, 1, 15, 12)
 NAN = float("nan")
@@ -65,6 +67,25 @@ def as_arrow(rows, schema=MONTHLY_SCHEMA):
     return pa.Table.from_pylist(list(rows), schema)
 
 
+def with_column(table, name, values):
+    """An Arrow table with one column replaced, possibly by one of another type."""
+    return table.set_column(table.schema.get_field_index(name), name, pa.array(values))
+
+
+def as_older_export(rows):
+    """The rows with times as text, other number types, a miscased name and no rate code."""
+    table = as_arrow(rows).drop_columns(["RatecodeID", "file_month"])
+    retyped = {
+        "tpep_pickup_datetime": pa.string(),
+        "tpep_dropoff_datetime": pa.string(),
+        "passenger_count": pa.float64(),
+        "payment_type": pa.int32(),
+    }
+    for name, data_type in retyped.items():
+        table = with_column(table, name, table[name].combine_chunks().cast(data_type))
+    return table.rename_columns({"VendorID": "vendorid"})
+
+
 def write_file(path, rows, schema=MONTHLY_SCHEMA):
     Path(path).parent.mkdir(parents=True, exist_ok=True)
     pq.write_table(rows if isinstance(rows, pa.Table) else as_arrow(rows, schema), path)
@@ -85,8 +106,12 @@ def tuples(result, *columns):
     return list(zip(*(column.to_pylist() for column in chosen.columns), strict=True))
 
 
-def as_pandas(frame):
-    return frame.toArrow().to_pandas()
+def grouped(items, key):
+    """The items as a dictionary of lists by ``key``."""
+    groups = {}
+    for item in items:
+        groups.setdefault(key(item), []).append(item)
+    return groups
 
 
 def assert_same_rows(actual, expected):
@@ -100,11 +125,18 @@ def assert_same_rows(actual, expected):
     assert len(actual) == len(expected)
 
 
+def assert_kpis_follow_trips(warehouse):
+    """Each stored KPI table holds what the function of its name finds in the stored trips."""
+    for table in KPI_TABLES:
+        assert_same_rows(warehouse.read(table), getattr(kpis, table.name)(warehouse.trips()))
+
+
 def assert_matches_sql(frame, statement, data_dir):
     """Same column names, types and rows as DuckDB finds over the dataset."""
+    deliveries = dataset.MONTHLY_FILES, dataset.REISSUED_FILES, dataset.FEED, dataset.OLDER_EXPORT
     with duckdb.connect() as database:
-        for name in TABLE_NAMES:
-            database.sql(f"CREATE TABLE {name} AS FROM '{table_path(data_dir, name)}'")
+        for name in (*deliveries, dataset.ZONES, dataset.RULE_SETS):
+            database.sql(f"CREATE TABLE {name} AS FROM '{dataset.table_path(data_dir, name)}'")
         expected = database.sql(statement).to_arrow_table()
     actual = frame.toArrow()
     assert [(f.name, f.type) for f in actual.schema] == [(f.name, f.type) for f in expected.schema]
