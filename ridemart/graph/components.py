@@ -26,19 +26,19 @@ def connected_components(edges: DataFrame, within: Sequence[str] = ()) -> DataFr
 
 
 def _least_neighbours(links: DataFrame, within: Sequence[str]) -> DataFrame:
-    return links.groupBy(*within, "high").agg(F.min("low").alias("least"))
+    return links.groupBy("high", *within).agg(F.min("low").alias("least"))
 
 
 def _large_star(links: DataFrame, within: Sequence[str]) -> DataFrame:
     """Hand every node's greater neighbours on to its least neighbour."""
     least = _least_neighbours(links, within).withColumnRenamed("high", "low")
-    moved = links.join(least, [*within, "low"], "left")
+    moved = links.join(least, ["low", *within], "left")
     return moved.selectExpr(*within, "high", "coalesce(least, low) AS low")
 
 
 def _small_star(links: DataFrame, within: Sequence[str]) -> DataFrame:
     """Tie every node and its lesser neighbours to the least of them."""
-    moved = links.join(_least_neighbours(links, within), [*within, "high"])
+    moved = links.join(_least_neighbours(links, within), ["high", *within])
     tied = moved.selectExpr(*within, "if(low = least, high, low) AS high", "least AS low")
     return tied.distinct()
 
@@ -47,7 +47,7 @@ def _only_stars(links: DataFrame, within: Sequence[str]) -> bool:
     """Whether every node with a lesser neighbour has no other neighbour."""
     return (
         links.selectExpr(*within, "stack(2, high, true, low, false) AS (node, is_high)")
-        .groupBy(*within, "node")
+        .groupBy("node", *within)
         .agg(F.expr("bool_or(is_high) AND count(*) > 1 AS is_inner"))
         .where("is_inner")
         .isEmpty()

@@ -37,6 +37,12 @@ def without_copies(records: DataFrame, within: tuple[str, ...] = ()) -> DataFram
     return records.groupBy(*TRIP_KEY, *within).count().select(*within, *TRIP_COLUMNS)
 
 
+def trip_hash(seed: int = 0) -> Column:
+    """64 bits that all copies of a trip share. The hash skips nulls, so their places are added."""
+    values = ", ".join(f"{name}, {name} IS NULL" for name in TRIP_COLUMNS)
+    return F.expr(f"xxhash64({seed:d}L, {values})")
+
+
 def enrich(trips: DataFrame) -> DataFrame:
     """Add the duration in minutes and the year, month, day and hour of the pickup."""
     return trips.withColumns(

@@ -30,7 +30,8 @@ _DIRECTIONS = ((0, 1), (1, -1), (1, 0), (1, 1))
 # A cell's number is its pickup slot times this plus its dropoff slot; trips last far fewer slots.
 _CELL_STRIDE = 2**24
 
-_TOLERANCES_PER_BLOCK = 30
+# Wider blocks count fewer records twice, but let more unlinked ones pass for company.
+_TOLERANCES_PER_BLOCK = 4
 
 
 def cluster_near_duplicates(
@@ -42,8 +43,8 @@ def cluster_near_duplicates(
     """
     suspects = without_copies(_with_company(records.where(rules.accepts()), within_seconds))
     points = materialize(_on_grid(suspects, within_seconds))
-    roots = connected_components(_cell_links(points), within=["shared"])
-    members = points.join(roots.withColumnRenamed("node", "cell"), ["shared", "cell"], "left")
+    roots = connected_components(_cell_links(points, within_seconds), within=["shared"])
+    members = points.join(roots.withColumnRenamed("node", "cell"), ["cell", "shared"], "left")
     return (
         _cluster_totals(members.withColumn("root", F.coalesce("root", "cell")))
         .where("total_trips > 1")
@@ -69,43 +70,46 @@ def _with_company(records: DataFrame, tolerance: int) -> DataFrame:
 
 
 def _on_grid(trips: DataFrame, tolerance: int) -> DataFrame:
-    """Give each trip its ``cell`` and its position ``x``, ``y`` in the cell, in microseconds."""
-
-    def position(time: str) -> Column:
-        return ((F.col(time) - clock.slot_start(time, tolerance)) * 1_000_000).cast("bigint")
-
     pickup_slot = clock.slot_number("pickup_datetime", tolerance)
     dropoff_slot = clock.slot_number("dropoff_datetime", tolerance)
     return trips.select(
-        F.struct(*SHARED_COLUMNS).alias("shared"),
         (pickup_slot * _CELL_STRIDE + dropoff_slot).alias("cell"),
-        position("pickup_datetime").alias("x"),
-        position("dropoff_datetime").alias("y"),
+        F.struct(*SHARED_COLUMNS).alias("shared"),
         "pickup_datetime",
+        "dropoff_datetime",
         "total_amount",
     )
 
 
-def _cell_links(points: DataFrame) -> DataFrame:
+def _cell_links(points: DataFrame, tolerance: int) -> DataFrame:
     """The adjacent cells ``a`` and ``b`` that hold a linked pair of trips.
 
-    Cells are one tolerance wide, so a trip in ``b`` is in reach of one in ``a`` exactly if it sits
-    no further into its cell, along each axis on which ``b`` lies ahead. Sweeping along the pickup
-    axis with the least position on the dropoff axis seen so far decides that without any pairs.
+    Each cell is swept in order of pickup, keeping the range of its dropoffs so far. A trip from a
+    cell behind it joins the sweep at the last pickup time that it can reach, and is linked if it
+    reaches that range as well.
     """
-    roles = []
-    for dx, dy in _DIRECTIONS:
-        step = dx * _CELL_STRIDE + dy
-        roles.append(f"cell, cell + {step}, {dx} * x, {dy} * y, NULL")
-        roles.append(f"cell - {step}, cell, {dx} * x, NULL, {dy} * y")
-    sweep = Window.partitionBy("shared", "a", "b").orderBy("x")
+    reach = clock.seconds(tolerance)
+    steps = [0, *(along * _CELL_STRIDE + across for along, across in _DIRECTIONS)]
+    is_own, pickup = F.col("step") == 0, F.col("pickup_datetime")
+    sweep = Window.partitionBy("b", "shared").orderBy("position")
     return (
-        points.selectExpr("shared", f"stack({len(roles)}, {', '.join(roles)}) AS (a, b, x, ya, yb)")
-        .groupBy("shared", "a", "b", "x")
-        .agg(F.max("ya").alias("ya"), F.min("yb").alias("yb"))
-        .withColumn("nearest", F.min("yb").over(sweep))
-        .where("nearest <= ya")
-        .select("shared", "a", "b")
+        points.groupBy("pickup_datetime", F.col("cell").alias("a"), "shared")
+        .agg(F.min("dropoff_datetime").alias("early"), F.max("dropoff_datetime").alias("late"))
+        .withColumn("step", F.explode(F.lit(steps)))
+        .withColumns(
+            {
+                "b": F.col("a") + F.col("step"),
+                "position": F.when(is_own, pickup).otherwise(pickup + reach),
+            }
+        )
+        .withColumns(
+            {
+                "low": F.min(F.when(is_own, F.col("early"))).over(sweep) - reach,
+                "high": F.max(F.when(is_own, F.col("late"))).over(sweep) + reach,
+            }
+        )
+        .where("a != b AND late >= low AND early <= high")
+        .select("a", "b", "shared")
     )
 
 
@@ -114,13 +118,13 @@ def _cluster_totals(members: DataFrame) -> DataFrame:
     total, subtotal, greatest = map(F.col, ("total_amount", "subtotal", "greatest"))
     magnitude = F.signum(total) * F.rint(F.log10(1 + F.abs(total)))
     excess = (
-        F.when(greatest < F.max(greatest).over(Window.partitionBy("shared", "root")), subtotal)
+        F.when(greatest < F.max(greatest).over(Window.partitionBy("root", "shared")), subtotal)
         .when(F.col("trips") == 1, 0)
         .when(money.is_finite("greatest"), subtotal - greatest)
         .otherwise(subtotal)
     )
     return (
-        members.groupBy("shared", "root", magnitude)
+        members.groupBy("root", "shared", magnitude)
         .agg(
             F.min("pickup_datetime").alias("first_pickup"),
             F.max("pickup_datetime").alias("last_pickup"),
@@ -129,7 +133,7 @@ def _cluster_totals(members: DataFrame) -> DataFrame:
             F.max(total).alias("greatest"),
         )
         .withColumn("excess", excess)
-        .groupBy("shared", "root")
+        .groupBy("root", "shared")
         .agg(
             F.min("first_pickup").alias("first_pickup"),
             F.max("last_pickup").alias("last_pickup"),

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ridemart.operators.cleaning import trip_hash
 from ridemart.schema import TRIP_COLUMNS
 from ridemart.storage import materialize
 
@@ -20,7 +21,7 @@ def stratified_sample(trips: DataFrame, one_in: int = 100, seed: int = 0) -> Dat
     """
     if one_in < 1:
         raise ValueError("one_in must be at least 1")
-    ticket = _ticket(seed)
+    ticket = F.shiftrightunsigned(trip_hash(seed), 11) / 2**53
     # Tickets beyond twice the sampling rate share the last bucket. Only a small zone's quota can
     # reach that far.
     bucket = F.least(F.floor(ticket * (one_in / 2 * _BUCKETS)), F.lit(_BUCKETS))
@@ -52,9 +53,3 @@ def _cuts(trips: DataFrame, bucket: Column, one_in: int) -> DataFrame:
         .withColumn("places_in_last", F.col("quota") - F.col("below"))
         .where("places_in_last BETWEEN 1 AND count")
     )
-
-
-def _ticket(seed: int) -> Column:
-    """Uniform between 0 and 1. The hash skips nulls, so where they are is hashed as well."""
-    values = ", ".join(f"{name}, {name} IS NULL" for name in TRIP_COLUMNS)
-    return F.expr(f"shiftrightunsigned(xxhash64({seed:d}L, {values}), 11) / pow(2, 53)")

@@ -4,7 +4,10 @@ from pyspark.sql import DataFrame
 
 from ridemart.errors import MissingColumnsError
 from ridemart.functions import clock
-from ridemart.schema import METER_COLUMNS, MeterColumn
+from ridemart.schema import METER_COLUMNS, TRIP_COLUMNS, MeterColumn
+
+_TIMES = [column for column in METER_COLUMNS if column.data_type == "timestamp_ntz"]
+_NUMBERS = [column for column in METER_COLUMNS if column not in _TIMES]
 
 # Spark's cast would also read '2024' as a time, so text must open with a year-first date.
 _YEAR_FIRST = r"^\s*(?!0000)\d{4}-\d{1,2}-\d{1,2}"
@@ -21,14 +24,20 @@ def conform(delivered: DataFrame, *keep: str) -> DataFrame:
     needed = [*(column.source_name for column in METER_COLUMNS if column.required), *keep]
     if absent := [name for name in needed if name not in found]:
         raise MissingColumnsError(f"trip source lacks required columns: {', '.join(absent)}")
-    has_times = " AND ".join(
-        f"`{c.source_name}` IS NOT NULL" for c in METER_COLUMNS if c.data_type == "timestamp_ntz"
-    )
-    return delivered.selectExpr(
-        *(f"`{name}`" for name in keep),
-        *(_selected(column, found.get(column.source_name)) for column in METER_COLUMNS),
-        f"{has_times} AS has_times",
-    ).withColumn("trip_duration_min", clock.trip_minutes())
+
+    def selected(columns: list[MeterColumn]) -> list[str]:
+        return [_selected(column, found.get(column.source_name)) for column in columns]
+
+    times = selected(_TIMES)
+    if any(found[time.source_name] == "string" for time in _TIMES):
+        # Spark copies a plain expression into every filter that uses it, and would parse each text
+        # a dozen times. It computes the output of a generator once.
+        times = [f"inline(array(struct({', '.join(times)})))"]
+    has_times = " AND ".join(f"`{time.source_name}` IS NOT NULL" for time in _TIMES)
+    kept = [f"`{name}`" for name in keep]
+    typed = delivered.selectExpr(*kept, *times, *selected(_NUMBERS), f"{has_times} AS has_times")
+    duration = clock.trip_minutes().alias("trip_duration_min")
+    return typed.select(*kept, *TRIP_COLUMNS, "has_times", duration)
 
 
 def conversion_sql(column: MeterColumn, found_type: str | None) -> str:

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from ridemart.functions import clock, periods
 from ridemart.operators import kpis
-from ridemart.operators.cleaning import distinct_trips, enrich
-from ridemart.operators.joins import join_null_safe
+from ridemart.operators.cleaning import enrich, trip_hash
+from ridemart.operators.joins import lookup_side
 from ridemart.rules import STANDARD_RULES, CleaningRules
 from ridemart.schema import DAY, TRIP_KEY
 from ridemart.session import literal_frame
@@ -48,7 +48,7 @@ def merge_records(
     """Clean a batch and append those of its trips that the trip table does not hold yet."""
     counts = records.groupBy(F.when(rules.accepts(), clock.pickup_date())).count()
     delivery = Delivery.of(dict(map(tuple, counts.collect())))
-    _append_unseen(warehouse, distinct_trips(records, rules), delivery.days)
+    _append_unseen(warehouse, records.where(rules.accepts()), delivery)
     return delivery
 
 
@@ -64,14 +64,15 @@ def merge_week_by_week(
 
     log, stored = [], warehouse.read_or_empty(CLEAN_TRIPS).count()
     for week in sorted(weeks):
-        received, rejected, days = Delivery.of(weeks[week])
+        delivery = Delivery.of(weeks[week])
         batch = feed.where(
             f"received_at >= TIMESTAMP_NTZ '{week}'"
             f" AND received_at < TIMESTAMP_NTZ '{week + timedelta(weeks=1)}'"
         )
-        _append_unseen(warehouse, distinct_trips(batch, rules), days)
+        _append_unseen(warehouse, batch.where(rules.accepts()), delivery)
         inserted = warehouse.trips().count() - stored
         stored += inserted
+        received, rejected = delivery.rows_received, delivery.rows_rejected
         log.append((week, received, rejected, inserted, received - rejected - inserted, stored))
     return literal_frame(warehouse.spark, log, _MERGE_LOG_SCHEMA)
 
@@ -98,14 +99,23 @@ def upsert_revenue_summary(warehouse: Warehouse, days: Collection[date]) -> Data
     return after.select(*DAY, "change_kind")
 
 
-def _append_unseen(warehouse: Warehouse, trips: DataFrame, days: Collection[date]) -> None:
+def _append_unseen(warehouse: Warehouse, valid: DataFrame, delivery: Delivery) -> None:
+    """One aggregate removes both the copies within a batch and those of stored trips.
+
+    Only the stored trips that share a hash with the batch take part in it. The hashes of a small
+    batch are broadcast, so the stored days are then scanned but never shuffled.
+    """
     is_first = warehouse.declare(CLEAN_TRIPS_BY_MONTH)
-    if not days:
+    if not delivery.days:
         return
+    candidates = valid.select(*TRIP_KEY, F.lit(False).alias("is_stored"))
     if not is_first:
-        # A lone anti join could only broadcast the stored side. With the semi join in front, a
-        # small batch is broadcast instead, and the stored days are scanned but never shuffled.
-        stored = warehouse.trips().where(periods.on_days(days)).select(*TRIP_KEY)
-        known = join_null_safe(stored, trips, TRIP_KEY, "left_semi")
-        trips = join_null_safe(trips, known, TRIP_KEY, "left_anti")
-    warehouse.write(CLEAN_TRIPS_BY_MONTH, enrich(trips), "append")
+        hashes = valid.select(trip_hash().alias("hash")).distinct()
+        lookalikes = (
+            warehouse.trips()
+            .where(periods.on_days(delivery.days))
+            .join(lookup_side(hashes, delivery.rows_received), trip_hash() == F.col("hash"), "semi")
+        )
+        candidates = candidates.union(lookalikes.select(*TRIP_KEY, F.lit(True)))
+    trips = candidates.groupBy(*TRIP_KEY).agg(F.bool_or("is_stored").alias("is_stored"))
+    warehouse.write(CLEAN_TRIPS_BY_MONTH, enrich(trips.where("NOT is_stored")), "append")
