@@ -43,6 +43,7 @@ def build_parser() -> ArgumentParser:
     backfill.add_argument("--merged", metavar="PATTERN", help="files merged in since the refresh")
 
     add("quarantine", commands.quarantine, _input, _warehouse, _limits)
+    add("readmit", commands.readmit, _warehouse, _limits)
     add("compact", commands.compact, _warehouse)
     add("tables", commands.list_tables, _warehouse)
     add("dashboard", commands.dashboard, _warehouse)

@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from ridemart.graph import communities, pagerank, paths
 from ridemart.models import tariffs, zone_types
 from ridemart.operators import clipping, demand, distributions, revenue, routes, sampling, timeline
-from ridemart.operators.cleaning import rejected_records
 from ridemart.plans import named_queries
 from ridemart.rules import CleaningRules
 from ridemart.session import start_session
@@ -23,9 +22,10 @@ from ridemart.warehouse import reports, summaries
 from ridemart.warehouse.backfill import backfill_reissued_files
 from ridemart.warehouse.catalog import Warehouse
 from ridemart.warehouse.compaction import compact_trips
-from ridemart.warehouse.incremental import merge_records
+from ridemart.warehouse.incremental import Delivery, merge_records
 from ridemart.warehouse.inventory import column_inventory
 from ridemart.warehouse.publish import bootstrap
+from ridemart.warehouse.quarantine import quarantine_rejects, readmit_quarantined
 from ridemart.warehouse.refresh import refresh
 from ridemart.warehouse.tables import CORE_TABLES, QUARANTINE
 
@@ -75,9 +75,7 @@ def merge(options: Namespace) -> None:
     """Add the trips that are not stored yet, and update the other tables for their days."""
     warehouse = _warehouse(options)
     records = TripFiles.find(warehouse.spark, options.input).records()
-    received, rejected, days = merge_records(warehouse, records, _rules(options))
-    summaries.update_all(warehouse, days)
-    _print_json({"rows_received": received, "rows_rejected": rejected, "days_touched": len(days)})
+    _follow_up(warehouse, merge_records(warehouse, records, _rules(options)))
 
 
 def backfill(options: Namespace) -> None:
@@ -97,10 +95,16 @@ def quarantine(options: Namespace) -> None:
     """Replace the quarantine table by the input rows that cleaning rejects, with the reasons."""
     warehouse = _warehouse(options)
     records = TripFiles.find(warehouse.spark, options.input).monthly_records()
-    warehouse.write(QUARANTINE, rejected_records(records, _rules(options)))
+    quarantine_rejects(warehouse, records, _rules(options))
     _print_json(dict(sorted(warehouse.read(QUARANTINE).groupBy("reason").count().collect())))
 
 
+def readmit(options: Namespace) -> None:
+    """Merge the quarantined rows that the given limits accept, and update the other tables."""
+    warehouse = _warehouse(options)
+    _follow_up(warehouse, readmit_quarantined(warehouse, _rules(options)))
+
+
 def compact(options: Namespace) -> None:
     """Rewrite the months of the trip table that merges have left in many small files."""
     months = compact_trips(_warehouse(options))
@@ -180,6 +184,12 @@ def _rules(options: Namespace) -> CleaningRules:
     return CleaningRules(*(getattr(options, limit.name) for limit in fields(CleaningRules)))
 
 
+def _follow_up(warehouse: Warehouse, delivery: Delivery) -> None:
+    received, rejected, days = delivery
+    summaries.update_all(warehouse, days)
+    _print_json({"rows_received": received, "rows_rejected": rejected, "days_touched": len(days)})
+
+
 def _feed(options: Namespace) -> DataFrame:
     return read_feed(_spark(options), options.inbox, options.files_per_batch)
 

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ridemart.operators.joins import join_null_safe, lookup_side
+from ridemart.operators.joins import fits_broadcast, join_null_safe
 from ridemart.storage import materialize
 
 # Keeps equal rates from being trimmed over rounding error when the deviation is zero.
@@ -17,39 +17,48 @@ def clipped_fare_rates(trips: DataFrame, deviations: float = 3.0, max_trims: int
 
     A trim drops for good the rates more than ``deviations`` standard deviations from the mean of
     those still kept. What is kept is always one interval, so the state is a single row per zone and
-    each trim is one aggregate over the stored counts per rate. A settled zone stays as it is.
+    each trim is one aggregate over the stored counts per rate. A settled zone stays as it is. Trips
+    without a distance, which relaxed rules may admit, have no rate and are left out.
     """
-    rate = (F.col("fare_amount") / F.col("trip_distance")).alias("rate")
-    rates = materialize(trips.groupBy(_ZONE, rate).agg(F.count("*").alias("trips")))
+    if deviations < 1:
+        raise ValueError("less than one deviation could trim every rate of a zone")
+    rates = materialize(
+        trips.where("trip_distance > 0")
+        .groupBy((F.col("fare_amount") / F.col("trip_distance")).alias("rate"), _ZONE)
+        .agg(F.count("*").alias("trips"))
+    )
     zones = rates.groupBy(_ZONE).agg(
-        F.sum("trips").alias("total_trips"), F.lit(0).alias("rounds"), *_statistics(about="0")
+        F.sum("trips").alias("total_trips"), F.lit(0).alias("rounds"), *_statistics(F.lit(0.0))
     )
+    zone_count = zones.count()
 
-    is_kept = (
-        "rate BETWEEN min_rate AND max_rate"
-        f" AND abs(rate - mean_rate) <= {deviations!r}D * deviation + {_SLACK!r}D"
-    )
-    trimmed = [
-        F.expr("max(total_trips) AS total_trips"),
-        F.expr("max(rounds) + int(sum(trips) < max(kept_trips)) AS rounds"),
-        *_statistics(about="mean_rate"),
+    rate, mean = F.col("rate"), F.col("mean_rate")
+    was_kept = rate.between(F.col("min_rate"), F.col("max_rate"))
+    is_near = F.abs(rate - mean) <= deviations * F.col("deviation") + _SLACK
+    has_trimmed = F.sum("trips") < F.max("kept_trips")
+    next_state = [
+        F.max("total_trips").alias("total_trips"),
+        (F.max("rounds") + has_trimmed.cast("int")).alias("rounds"),
+        *_statistics(about=mean),
     ]
-    zone_count = zones.count()
     for _ in range(max_trims):
-        kept = join_null_safe(rates, lookup_side(zones, zone_count), [_ZONE]).where(is_kept)
-        zones = kept.groupBy(_ZONE).agg(*trimmed)
+        state = F.broadcast(zones) if fits_broadcast(zones, zone_count) else materialize(zones)
+        kept = join_null_safe(rates, state, [_ZONE]).where(was_kept & is_near)
+        zones = kept.groupBy(_ZONE).agg(*next_state)
     return zones.select(
         _ZONE, "total_trips", "kept_trips", "rounds", "mean_rate", "min_rate", "max_rate"
     )
 
 
-def _statistics(about: str) -> list[Column]:
+def _statistics(about: Column) -> list[Column]:
     """Moments are taken about a value near the mean, so that squaring does not cancel them."""
-    first, second = (f"sum(trips * pow(rate - {about}, {n})) / sum(trips)" for n in (1, 2))
+    trips, offset = F.col("trips"), F.col("rate") - about
+    shift = F.sum(trips * offset) / F.sum(trips)
+    variance = F.sum(trips * offset * offset) / F.sum(trips) - shift * shift
     return [
-        F.expr("sum(trips) AS kept_trips"),
-        F.expr(f"max({about}) + {first} AS mean_rate"),
-        F.expr(f"sqrt(greatest({second} - pow({first}, 2), 0)) AS deviation"),
-        F.expr("min(rate) AS min_rate"),
-        F.expr("max(rate) AS max_rate"),
+        F.sum(trips).alias("kept_trips"),
+        (F.max(about) + shift).alias("mean_rate"),
+        F.sqrt(F.greatest(variance, F.lit(0.0))).alias("deviation"),
+        F.min("rate").alias("min_rate"),
+        F.max("rate").alias("max_rate"),
     ]

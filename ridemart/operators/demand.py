@@ -96,6 +96,8 @@ def demand_spikes(trips: DataFrame, weeks: int = 4, min_score: float = 3.0) -> D
     earlier = Window.orderBy(day_no).rangeBetween(-7 * weeks, -7)
     zone_weeks = earlier.partitionBy("pickup_location_id", weekday)
 
+    # Both uses of these counts share one pass over the trips as long as Spark cannot narrow either.
+    # So the first sums them, and the second tests for the null zone only together with the score.
     daily = daily_zone_trips(trips)
     judged = (
         daily.groupBy("trip_date")

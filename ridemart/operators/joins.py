@@ -1,8 +1,8 @@
 """Joins that many operators share.
 
 Nothing in this package is broadcast unchecked. Spark broadcasts a side whose size on disk or after
-a shuffle is below ``spark.sql.autoBroadcastJoinThreshold``, and :func:`lookup_side` one whose rows
-have been counted. Any other join is shuffled, with its skewed partitions split.
+a shuffle is below ``spark.sql.autoBroadcastJoinThreshold``, and a hint is given only where counted
+rows pass :func:`fits_broadcast`. Any other join is shuffled, with its skewed partitions split.
 """
 
 from collections.abc import Sequence
@@ -10,10 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ridemart.storage import materialize
-
-# About 10 MB of rows with a dozen numbers each.
-BROADCAST_ROWS = 100_000
+BROADCAST_BYTES = 16 * 2**20
 
 
 def join_null_safe(
@@ -28,9 +25,9 @@ def join_null_safe(
     return left.join(right.withColumnsRenamed(twins), same, how).drop(*twins.values())
 
 
-def lookup_side(rows: DataFrame, at_most: int) -> DataFrame:
-    """Prepare narrow ``rows``, known to number ``at_most``, for a join with a large table."""
-    return F.broadcast(rows) if at_most <= BROADCAST_ROWS else materialize(rows)
+def fits_broadcast(rows: DataFrame, at_most: int) -> bool:
+    """Whether ``rows``, which hold only numbers and count ``at_most``, are safe to broadcast."""
+    return at_most * 8 * (len(rows.columns) + 1) <= BROADCAST_BYTES
 
 
 def with_zone_column(

@@ -21,6 +21,7 @@ from ridemart.sources.dataset import (
     load_trips,
 )
 from ridemart.warehouse.catalog import Warehouse
+from ridemart.warehouse.quarantine import quarantine_rejects
 from ridemart.warehouse.tables import QUARANTINE
 
 
@@ -48,7 +49,7 @@ def cleaning_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
 def reject_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the rejected rows, with every rule they break, for inspection and repair."""
     warehouse = Warehouse.scratch(spark)
-    warehouse.write(QUARANTINE, cleaning.rejected_records(load_records(spark, data_dir)))
+    quarantine_rejects(warehouse, load_records(spark, data_dir))
     return warehouse.read(QUARANTINE)
 
 

@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from ridemart.functions import money
 from ridemart.operators.cleaning import clean_trips
+from ridemart.operators.kpis import trip_count
+from ridemart.rules import CleaningRules
 from ridemart.schema import DAY, MONTH
 from ridemart.sources.dataset import FEED, REISSUED_FILES, load_records, load_trips
 from ridemart.storage import materialize
@@ -14,8 +16,12 @@ from ridemart.warehouse.catalog import Warehouse
 from ridemart.warehouse.compaction import compact_trips, files_per_month
 from ridemart.warehouse.inventory import reconcile_kpis
 from ridemart.warehouse.publish import publish_kpis, publish_kpis_from_stored_trips
+from ridemart.warehouse.quarantine import quarantine_rejects, readmit_quarantined
 from ridemart.warehouse.tables import CLEAN_TRIPS_BY_MONTH, REVENUE_SUMMARY, TRIPS_PER_HOUR
 
+# A fare is still earned when the odometer is dead or the meter is left running for the day.
+FAULTY_METERS_ALLOWED = CleaningRules(min_distance=0.0, max_minutes=1440.0)
+
 
 def incremental_trip_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the feed into the stored trips week by week, and account for every row of each week."""
@@ -38,10 +44,18 @@ def reissued_month_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     before = materialize(_stored_months(warehouse, "before"))
     reissued = load_records(spark, data_dir, REISSUED_FILES)
     backfill_reissued_files(warehouse, load_records(spark, data_dir), reissued)
-    measures = ("trips_before", "trips_after", "revenue_before", "revenue_after")
-    return before.join(_stored_months(warehouse, "after"), list(MONTH), "full").selectExpr(
-        *MONTH, *(f"coalesce({name}, 0) AS {name}" for name in measures)
-    )
+    return _compared_with(before, warehouse)
+
+
+def quarantine_readmission(
+    spark: SparkSession, data_dir: str, relaxed: CleaningRules = FAULTY_METERS_ALLOWED
+) -> DataFrame:
+    """Let in the quarantined rows that relaxed rules accept, and compare each month."""
+    warehouse = _loaded_warehouse(spark, data_dir)
+    quarantine_rejects(warehouse, load_records(spark, data_dir))
+    before = materialize(_stored_months(warehouse, "before"))
+    readmit_quarantined(warehouse, relaxed)
+    return _compared_with(before, warehouse)
 
 
 def mart_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,8 +73,9 @@ def trip_table_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     incremental.merge_records(warehouse, load_records(spark, data_dir, FEED))
     before = materialize(files_per_month(warehouse).selectExpr(*MONTH, "files AS files_before"))
     compact_trips(warehouse)
-    after = files_per_month(warehouse).selectExpr(*MONTH, "files AS files_after", "total_trips")
-    return before.join(after, list(MONTH), "full")
+    after = files_per_month(warehouse).selectExpr(*MONTH, "files AS files_after")
+    trips = warehouse.trips().groupBy(*MONTH).agg(trip_count())
+    return before.join(after, list(MONTH), "left").join(trips, list(MONTH), "left")
 
 
 def _loaded_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
@@ -75,3 +90,11 @@ def _stored_months(warehouse: Warehouse, moment: str) -> DataFrame:
         F.count("*").alias(f"trips_{moment}"),
         money.exact_sum("total_amount").alias(f"revenue_{moment}"),
     )
+
+
+def _compared_with(before: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Trips and revenue of each month stored ``before`` or now; 0 where it is absent."""
+    measures = ("trips_before", "trips_after", "revenue_before", "revenue_after")
+    return before.join(_stored_months(warehouse, "after"), list(MONTH), "full").selectExpr(
+        *MONTH, *(f"coalesce({name}, 0) AS {name}" for name in measures)
+    )

@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 from ridemart.errors import MissingColumnsError, UnreadableInputError
 from ridemart.session import concurrently
 from ridemart.sources.conform import conform
-from ridemart.storage import escape_glob
+from ridemart.storage import escape_glob, list_files
 
 # Up to this many files, asking Spark for each schema is quicker than starting Python workers.
 FEW_FILES = 16
@@ -92,14 +92,12 @@ def _with_file_month(delivered: DataFrame) -> DataFrame:
 
 
 def _listing(spark: SparkSession, pattern: str) -> DataFrame:
-    """Path, size and age of each file. The content column is left out, so no file is opened."""
     try:
-        files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(pattern)
+        return list_files(spark, pattern)
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
         raise UnreadableInputError(f"no trip files match {pattern}") from error
-    return files.select("path", "length", F.unix_millis("modificationTime").alias("modified"))
 
 
 def _footer_digest(path: str) -> Column:

@@ -10,10 +10,7 @@ import threading
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-
-# Spark would merge the partitions of so little data after every shuffle anyway. Told in advance, it
-# plans no shuffle at all, which matters to algorithms that pass over a small state many times.
-_TINY_BYTES = 512 * 1024
+from pyspark.sql import functions as F
 
 _scratch_roots: dict[str, str] = {}
 _scratch_lock = threading.Lock()
@@ -34,10 +31,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     folder = scratch_path(spark, "stage")
     rows.write.parquet(folder)
-    stored = spark.read.schema(rows.schema).parquet(escape_glob(folder))
-    file_system, path = _resolve(spark, folder)
-    is_tiny = file_system.getContentSummary(path).getLength() <= _TINY_BYTES
-    return stored.coalesce(1) if is_tiny else stored
+    return spark.read.schema(rows.schema).parquet(escape_glob(folder))
+
+
+def list_files(spark: SparkSession, pattern: str) -> DataFrame:
+    """Path, length and age of the data files at or below a glob pattern; no file is opened."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(pattern)
+    return files.select("path", "length", F.unix_millis("modificationTime").alias("modified"))
 
 
 def first_entry(spark: SparkSession, folder: str, pattern: str = "*") -> str | None:

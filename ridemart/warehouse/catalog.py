@@ -59,7 +59,7 @@ class Warehouse:
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Warehouse":
-        """A new, empty warehouse in this application's scratch space."""
+        """A new, empty warehouse in scratch space. Its files go when the process ends."""
         database = f"ridemart_scratch_{uuid.uuid4().hex[:12]}"
         return cls.open(spark, database, storage.scratch_path(spark, "warehouse"))
 
@@ -68,6 +68,10 @@ class Warehouse:
         """The folder of the database."""
         return unquote(self.spark.catalog.getDatabase(f"`{self.database}`").locationUri)
 
+    def folder_of(self, table: Table) -> str:
+        """Where the table's files are kept."""
+        return f"{self.location}/{table.name}"
+
     def table_names(self) -> list[str]:
         """The tables that the catalog lists in the database."""
         listed = self.spark.sql(f"SHOW TABLES IN `{self.database}`").collect()
@@ -88,6 +92,11 @@ class Warehouse:
         """Whether the table exists and is partitioned the way ``table`` says."""
         return self.exists(table) and self.describe(table.name).partition_by == table.partition_by
 
+    def require_layout(self, table: Table) -> None:
+        """Raise :class:`LayoutError` unless the table exists with the partitions of ``table``."""
+        if not (table.partition_by and self.has_layout(table)):
+            raise LayoutError(f"{self.database}.{table.name} was not set up by month")
+
     def declare(self, table: Table) -> bool:
         """Create the table unless it exists, and tell whether it is new. Stored rows are kept."""
         if self.exists(table):
@@ -95,7 +104,7 @@ class Warehouse:
         stored = self._stored_partitioning(table)
         partition_by = table.partition_by if stored is None else stored
         partitioning = f"PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
-        storage.make_folder(self.spark, f"{self.location}/{table.name}")
+        storage.make_folder(self.spark, self.folder_of(table))
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self._qualify(table.name)} ({table.schema})"
             f" USING PARQUET OPTIONS (compression 'snappy') {partitioning} LOCATION '{table.name}'"
@@ -148,8 +157,7 @@ class Warehouse:
 
     def replace_partitions(self, table: Table, rows: DataFrame) -> None:
         """Replace just the partitions that occur in ``rows``, which may be read from the table."""
-        if not (table.partition_by and self.has_layout(table)):
-            raise LayoutError(f"{self.database}.{table.name} was not set up by month")
+        self.require_layout(table)
         self._insert(table, rows, "OVERWRITE", partition_mode="dynamic")
 
     def drop_partition(self, table: Table, values: tuple[int, ...]) -> None:
@@ -201,7 +209,7 @@ class Warehouse:
 
     def _stored_partitioning(self, table: Table) -> tuple[str, ...] | None:
         """The partition columns that the table's folder shows; ``None`` if it holds no data."""
-        folder, columns = f"{self.location}/{table.name}", []
+        folder, columns = self.folder_of(table), []
         while nested := storage.first_entry(self.spark, folder, "*=*"):
             columns.append(nested.partition("=")[0])
             folder = f"{folder}/{nested}"

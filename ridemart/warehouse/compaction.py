@@ -6,6 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ridemart import storage
 from ridemart.functions import periods
 from ridemart.schema import MONTH, TRIP_KEY
 from ridemart.warehouse.catalog import Warehouse
@@ -15,27 +16,24 @@ FILE_BYTES = 256 * 2**20
 
 
 def files_per_month(warehouse: Warehouse) -> DataFrame:
-    """The ``files``, ``bytes`` and ``total_trips`` of each stored month; no column is read."""
+    """The number of ``files`` and their ``bytes`` in each month of the trip table."""
+    warehouse.require_layout(CLEAN_TRIPS_BY_MONTH)
+    folder = storage.escape_glob(warehouse.folder_of(CLEAN_TRIPS_BY_MONTH))
+    month = [F.regexp_extract("path", rf"/{c}=(-?\d+)/", 1).cast("int").alias(c) for c in MONTH]
     return (
-        warehouse.trips()
-        .groupBy(*MONTH, "_metadata.file_path", "_metadata.file_size")
-        .count()
-        .groupBy(*MONTH)
-        .agg(
-            F.count("*").alias("files"),
-            F.sum("file_size").alias("bytes"),
-            F.sum("count").alias("total_trips"),
-        )
+        storage.list_files(warehouse.spark, folder)
+        .groupBy(*month)
+        .agg(F.count("*").alias("files"), F.sum("length").alias("bytes"))
     )
 
 
 def compact_trips(warehouse: Warehouse, file_bytes: int = FILE_BYTES) -> list[date]:
-    """Rewrite, in order of pickup time, each month that has far more files than its size needs.
+    """Rewrite, in order of pickup time, each month that has over twice the files its size needs.
 
     Returns those months. No trip changes, but no other job may write to the table meanwhile.
     """
     needed = F.ceil(F.col("bytes") / file_bytes)
-    scattered = files_per_month(warehouse).where(F.col("files") > 2 * needed + 2)
+    scattered = files_per_month(warehouse).where(F.col("files") > 2 * needed)
     wanted = dict(scattered.select(F.make_date(*MONTH, F.lit(1)), needed).collect())
     if wanted:
         trips = warehouse.trips().where(periods.in_months_of(wanted))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from ridemart.functions import clock, periods
 from ridemart.operators import kpis
 from ridemart.operators.cleaning import enrich, trip_hash
-from ridemart.operators.joins import lookup_side
+from ridemart.operators.joins import fits_broadcast
 from ridemart.rules import STANDARD_RULES, CleaningRules
 from ridemart.schema import DAY, TRIP_KEY
 from ridemart.session import literal_frame
@@ -111,11 +111,10 @@ def _append_unseen(warehouse: Warehouse, valid: DataFrame, delivery: Delivery) -
     candidates = valid.select(*TRIP_KEY, F.lit(False).alias("is_stored"))
     if not is_first:
         hashes = valid.select(trip_hash().alias("hash")).distinct()
-        lookalikes = (
-            warehouse.trips()
-            .where(periods.on_days(delivery.days))
-            .join(lookup_side(hashes, delivery.rows_received), trip_hash() == F.col("hash"), "semi")
-        )
+        if fits_broadcast(hashes, delivery.rows_received - delivery.rows_rejected):
+            hashes = F.broadcast(hashes)
+        stored = warehouse.trips().where(periods.on_days(delivery.days))
+        lookalikes = stored.join(hashes, trip_hash() == F.col("hash"), "left_semi")
         candidates = candidates.union(lookalikes.select(*TRIP_KEY, F.lit(True)))
     trips = candidates.groupBy(*TRIP_KEY).agg(F.bool_or("is_stored").alias("is_stored"))
     warehouse.write(CLEAN_TRIPS_BY_MONTH, enrich(trips.where("NOT is_stored")), "append")

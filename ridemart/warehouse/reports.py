@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from ridemart.functions import text
 from ridemart.operators import dashboard
-from ridemart.schema import MONTH
 from ridemart.session import concurrently, literal_frame
 from ridemart.warehouse.catalog import Warehouse
 from ridemart.warehouse.tables import (
@@ -53,8 +52,8 @@ def export_monthly_table(warehouse: Warehouse, folder: str) -> DataFrame:
     months = dashboard.monthly_table(warehouse.read_or_empty(REVENUE_SUMMARY))
     titles = [(no, name, text.column_title(name)) for no, name in enumerate(months.columns, 1)]
     columns = literal_frame(spark, titles, "position int, name string, title string")
-    months.coalesce(1).sortWithinPartitions(*MONTH).write.json(f"{folder}/records")
-    columns.coalesce(1).write.json(f"{folder}/columns")
+    months.write.json(f"{folder}/records")
+    columns.orderBy("position").write.json(f"{folder}/columns")
     return spark.read.schema(months.schema).json(f"{folder}/records")
 
 

@@ -55,6 +55,8 @@ def test_the_life_of_a_warehouse(on_warehouse, tmp_path):
     assert cards() == ("2", "$1,012.00")
     assert on_warehouse("compact") == {"months_compacted": []}
     assert on_warehouse("tables")["taxi_trips_clean"] == 2
+    assert on_warehouse("readmit --min-fare nan")["rows_rejected"] == 0
+    assert cards() == ("3", "$1,024.00")
     assert "Credit Card" in on_warehouse("sql", "SELECT * FROM payment_summary")
 
     on_warehouse("analyse route_matrix --to {}/routes")

@@ -35,7 +35,7 @@ def test_clipping_of_the_town(spark, town):
 
 
 def test_clipping_stops_at_its_limit_also_with_too_many_zones_to_broadcast(spark, monkeypatch):
-    monkeypatch.setattr(joins, "BROADCAST_ROWS", 1)
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
     fares = [10.0] * 30 + [12.0, 30.0, 150.0, 900.0]
     rows = [row(at=later(seconds=no), fare=fare, zone=None) for no, fare in enumerate(fares)]
     rows += [row(at=later(seconds=no), fare=999.99, miles=0.3) for no in range(7)]
