@@ -12,6 +12,10 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ridemart.session import temporary_settings
+
+_SKIP_COMMIT_LOG = "spark.sql.streaming.fileStreamSink.ignoreMetadata"
+
 _scratch_roots: dict[str, str] = {}
 _scratch_lock = threading.Lock()
 
@@ -36,7 +40,10 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 def list_files(spark: SparkSession, pattern: str) -> DataFrame:
     """Path, length and age of the data files at or below a glob pattern; no file is opened."""
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(pattern)
+    # Spark would look for a stream's commit log inside the glob itself, and warn at great length.
+    is_glob = escape_glob(pattern) != pattern
+    with temporary_settings(spark, {_SKIP_COMMIT_LOG: "true"} if is_glob else {}):
+        files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(pattern)
     return files.select("path", "length", F.unix_millis("modificationTime").alias("modified"))
 
 

@@ -3,8 +3,8 @@
 import json
 import logging
 import re
-import uuid
-from collections.abc import Mapping
+import secrets
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 from urllib.parse import unquote
@@ -53,14 +53,14 @@ class Warehouse:
             spark.sql(create)
         if storage.first_entry(spark, warehouse.location):
             for table in ALL_TABLES:
-                if warehouse._stored_partitioning(table) is not None:
+                if storage.first_entry(spark, warehouse.location, table.name):
                     warehouse.declare(table)
         return warehouse
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Warehouse":
         """A new, empty warehouse in scratch space. Its files go when the process ends."""
-        database = f"ridemart_scratch_{uuid.uuid4().hex[:12]}"
+        database = f"ridemart_scratch_{secrets.token_hex(6)}"
         return cls.open(spark, database, storage.scratch_path(spark, "warehouse"))
 
     @cached_property
@@ -101,17 +101,21 @@ class Warehouse:
         """Create the table unless it exists, and tell whether it is new. Stored rows are kept."""
         if self.exists(table):
             return False
-        stored = self._stored_partitioning(table)
-        partition_by = table.partition_by if stored is None else stored
+        folder = self.folder_of(table)
+        holds_data = storage.first_entry(self.spark, folder, "[!._]*") is not None
+        partition_by = self._stored_partitioning(table)
+        if not holds_data and not partition_by:
+            partition_by = table.partition_by
+            # Hidden, empty partition folders show the layout to the next catalog until rows do.
+            storage.make_folder(self.spark, "/".join([folder, *(f".{c}=" for c in partition_by)]))
         partitioning = f"PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
-        storage.make_folder(self.spark, self.folder_of(table))
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self._qualify(table.name)} ({table.schema})"
             f" USING PARQUET OPTIONS (compression 'snappy') {partitioning} LOCATION '{table.name}'"
         )
-        if stored:
+        if holds_data and partition_by:
             self.spark.catalog.recoverPartitions(self._qualify(table.name))
-        return stored is None
+        return not holds_data
 
     def read(self, table: Table) -> DataFrame:
         """The rows stored right now, also if another session wrote them, in declared order."""
@@ -160,13 +164,17 @@ class Warehouse:
         self.require_layout(table)
         self._insert(table, rows, "OVERWRITE", partition_mode="dynamic")
 
-    def drop_partition(self, table: Table, values: tuple[int, ...]) -> None:
+    def add_partitions(self, table: Table, partitions: Collection[Sequence[int]]) -> None:
+        """Enter partitions in the catalog where absent, with any files already in their folders."""
+        clauses = " ".join(_partition(table, values) for values in partitions)
+        self.spark.sql(f"ALTER TABLE {self._qualify(table.name)} ADD IF NOT EXISTS {clauses}")
+
+    def drop_partition(self, table: Table, values: Sequence[int]) -> None:
         """Empty one partition and take it out of the catalog."""
-        name = self._qualify(table.name)
-        spec = ", ".join(f"{c} = {v:d}" for c, v in zip(table.partition_by, values, strict=True))
+        name, partition = self._qualify(table.name), _partition(table, values)
         nothing = literal_frame(self.spark, [], table.schema).drop(*table.partition_by)
-        self.spark.sql(f"INSERT OVERWRITE {name} PARTITION ({spec}) TABLE {{rows}}", rows=nothing)
-        self.spark.sql(f"ALTER TABLE {name} DROP IF EXISTS PARTITION ({spec})")
+        self.spark.sql(f"INSERT OVERWRITE {name} {partition} TABLE {{rows}}", rows=nothing)
+        self.spark.sql(f"ALTER TABLE {name} DROP IF EXISTS {partition}")
 
     def get_property(self, table: Table, key: str) -> str | None:
         """A table property; ``None`` if it or the table is absent."""
@@ -207,14 +215,13 @@ class Warehouse:
     def _qualify(self, name: str) -> str:
         return f"`{self.database}`.`{name}`"
 
-    def _stored_partitioning(self, table: Table) -> tuple[str, ...] | None:
-        """The partition columns that the table's folder shows; ``None`` if it holds no data."""
+    def _stored_partitioning(self, table: Table) -> tuple[str, ...]:
+        """The partition columns that the table's folder shows."""
         folder, columns = self.folder_of(table), []
         while nested := storage.first_entry(self.spark, folder, "*=*"):
-            columns.append(nested.partition("=")[0])
+            columns.append(nested.lstrip(".").partition("=")[0])
             folder = f"{folder}/{nested}"
-        holds_data = columns or storage.first_entry(self.spark, folder, "[!._]*")
-        return tuple(columns) if holds_data else None
+        return tuple(columns)
 
     def _insert(
         self, table: Table, rows: DataFrame, action: str, partition_mode: str = "static"
@@ -225,8 +232,16 @@ class Warehouse:
             rows = rows.hint("rebalance", *table.cluster_by)
         if table.sort_by:
             rows = rows.sortWithinPartitions(*table.partition_by, *table.sort_by)
-        rows.sparkSession.sql(
-            f"INSERT {action} {self._qualify(table.name)}"
-            f" WITH ('partitionOverwriteMode' = '{partition_mode}') BY NAME TABLE {{rows}}",
-            rows=rows,
+        # Hadoop commits every task output that it finds under a job's attempt number. With a number
+        # of its own, a write cannot sweep in what a killed one has left behind.
+        options = (
+            f"'partitionOverwriteMode' = '{partition_mode}',"
+            f" 'mapreduce.job.application.attempt.id' = '{secrets.randbits(31)}'"
         )
+        target = f"{self._qualify(table.name)} WITH ({options})"
+        rows.sparkSession.sql(f"INSERT {action} {target} BY NAME TABLE {{rows}}", rows=rows)
+
+
+def _partition(table: Table, values: Sequence[int]) -> str:
+    pairs = zip(table.partition_by, values, strict=True)
+    return f"PARTITION ({', '.join(f'{column} = {value:d}' for column, value in pairs)})"

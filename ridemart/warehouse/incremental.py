@@ -100,21 +100,29 @@ def upsert_revenue_summary(warehouse: Warehouse, days: Collection[date]) -> Data
 
 
 def _append_unseen(warehouse: Warehouse, valid: DataFrame, delivery: Delivery) -> None:
-    """One aggregate removes both the copies within a batch and those of stored trips.
-
-    Only the stored trips that share a hash with the batch take part in it. The hashes of a small
-    batch are broadcast, so the stored days are then scanned but never shuffled.
-    """
+    """One aggregate removes both the copies within a batch and those of stored trips."""
     is_first = warehouse.declare(CLEAN_TRIPS_BY_MONTH)
     if not delivery.days:
         return
     candidates = valid.select(*TRIP_KEY, F.lit(False).alias("is_stored"))
     if not is_first:
-        hashes = valid.select(trip_hash().alias("hash")).distinct()
-        if fits_broadcast(hashes, delivery.rows_received - delivery.rows_rejected):
-            hashes = F.broadcast(hashes)
-        stored = warehouse.trips().where(periods.on_days(delivery.days))
-        lookalikes = stored.join(hashes, trip_hash() == F.col("hash"), "left_semi")
+        lookalikes = _stored_lookalikes(warehouse, valid, delivery)
         candidates = candidates.union(lookalikes.select(*TRIP_KEY, F.lit(True)))
     trips = candidates.groupBy(*TRIP_KEY).agg(F.bool_or("is_stored").alias("is_stored"))
     warehouse.write(CLEAN_TRIPS_BY_MONTH, enrich(trips.where("NOT is_stored")), "append")
+
+
+def _stored_lookalikes(warehouse: Warehouse, valid: DataFrame, delivery: Delivery) -> DataFrame:
+    """The stored trips that share a hash with one of the batch.
+
+    The hashes of a small batch are broadcast, so its days are then scanned but never shuffled.
+    """
+    if warehouse.has_layout(CLEAN_TRIPS_BY_MONTH):
+        # A killed write may have stored a new month without getting to tell the catalog.
+        months = {(day.year, day.month) for day in delivery.days}
+        warehouse.add_partitions(CLEAN_TRIPS_BY_MONTH, months)
+    hashes = valid.select(trip_hash().alias("hash")).distinct()
+    if fits_broadcast(hashes, delivery.rows_received - delivery.rows_rejected):
+        hashes = F.broadcast(hashes)
+    stored = warehouse.trips().where(periods.on_days(delivery.days))
+    return stored.join(hashes, trip_hash() == F.col("hash"), "left_semi")

@@ -76,6 +76,15 @@ def test_a_new_catalog_takes_up_the_stored_tables(spark, tmp_path, layout):
     assert len(list(Path(location).iterdir())) == 5
 
 
+def test_a_new_catalog_finds_the_layout_of_tables_without_rows(spark, warehouse):
+    declared = bootstrap(warehouse, by_month=True)
+    reopened = Warehouse.open(spark, f"{warehouse.database}_again", warehouse.location)
+    assert reopened.table_names() == declared
+    assert reopened.has_layout(CLEAN_TRIPS_BY_MONTH)
+    reopened.write(CLEAN_TRIPS_BY_MONTH, trips_of(spark, [row()]), "append")
+    assert zones_in(Warehouse.open(spark, f"{warehouse.database}_last", warehouse.location)) == [1]
+
+
 def test_sql_finds_tables_in_the_database_and_strips_prefixes(spark, warehouse):
     warehouse.write(CLEAN_TRIPS, trips_of(spark, [row()]))
     result = warehouse.sql("SELECT fare_amount AS `trips.fare`, 1.5 FROM taxi_trips_clean")

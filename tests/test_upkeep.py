@@ -1,12 +1,13 @@
 from collections import Counter
 from datetime import date, datetime
+from urllib.parse import urlparse
 
 import pytest
 
 from ridemart.errors import LayoutError
 from ridemart.operators import activity
 from ridemart.plans import upkeep
-from ridemart.schema import DAY
+from ridemart.schema import DAY, MONTH
 from ridemart.session import literal_frame
 from ridemart.warehouse import summaries, tables
 from ridemart.warehouse.backfill import backfill_reissued_files
@@ -51,6 +52,19 @@ def test_a_merge_adds_only_unseen_trips_and_can_be_repeated(spark, warehouse):
         assert_same_rows(warehouse.trips(), trips_of(spark, loaded + new))
 
 
+@pytest.mark.parametrize(
+    "left_in", ["_temporary/0/task_0001_m_000000", "."], ids=["before commit", "before the catalog"]
+)
+def test_a_merge_repeated_after_a_kill_doubles_nothing(spark, warehouse, left_in):
+    loaded, batch = [row()], [row(at=later(days=31))]
+    merge(warehouse, loaded)
+    folder = urlparse(warehouse.folder_of(CLEAN_TRIPS)).path
+    leftover = trips_of(spark, batch).drop(*MONTH).toArrow()
+    write_file(f"{folder}/{left_in}/trip_year=2025/trip_month=2/part-0.parquet", leftover)
+    merge(warehouse, batch)
+    assert_same_rows(warehouse.trips(), trips_of(spark, loaded + batch))
+
+
 def test_an_upsert_changes_only_the_days_that_gained_trips(warehouse):
     def changes(rows):
         found = upsert_revenue_summary(warehouse, merge(warehouse, rows).days)
