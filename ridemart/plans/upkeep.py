@@ -68,9 +68,10 @@ def mart_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trip_table_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the feed, compact the months left in small files, and count files before and after."""
-    warehouse = _loaded_warehouse(spark, data_dir)
-    incremental.merge_records(warehouse, load_records(spark, data_dir, FEED))
+    """Store the feed week by week, compact it, and count each month's files before and after."""
+    warehouse = Warehouse.scratch(spark)
+    warehouse.declare(CLEAN_TRIPS_BY_MONTH)
+    incremental.merge_week_by_week(warehouse, load_records(spark, data_dir, FEED))
     before = materialize(files_per_month(warehouse).selectExpr(*MONTH, "files AS files_before"))
     compact_trips(warehouse)
     after = files_per_month(warehouse).selectExpr(*MONTH, "files AS files_after")

@@ -145,8 +145,9 @@ class Warehouse:
             raise TableExistsError(f"table {self.database}.{table.name} already exists")
         if not is_new and mode == "ignore":
             return False
+        action = "OVERWRITE" if mode == "overwrite" else "INTO"
         try:
-            self._insert(table, rows, "OVERWRITE" if mode == "overwrite" else "INTO")
+            self._insert(table, _arranged(table, rows), action)
         except Exception:
             # An empty table left behind would make the next attempt refuse or skip the write.
             if is_new:
@@ -159,10 +160,13 @@ class Warehouse:
         """Overwrite several tables side by side."""
         concurrently(self.spark, lambda table: self.write(table, contents[table]), contents)
 
-    def replace_partitions(self, table: Table, rows: DataFrame) -> None:
-        """Replace just the partitions that occur in ``rows``, which may be read from the table."""
+    def replace_partitions(self, table: Table, rows: DataFrame, ranges: int | None = None) -> None:
+        """Replace just the partitions that occur in ``rows``, which may be read from the table.
+
+        ``ranges`` sets into how many pieces an ordered table's rows are cut; Spark decides if not.
+        """
         self.require_layout(table)
-        self._insert(table, rows, "OVERWRITE", partition_mode="dynamic")
+        self._insert(table, _arranged(table, rows, ranges), "OVERWRITE", partition_mode="dynamic")
 
     def add_partitions(self, table: Table, partitions: Collection[Sequence[int]]) -> None:
         """Enter partitions in the catalog where absent, with any files already in their folders."""
@@ -226,12 +230,6 @@ class Warehouse:
     def _insert(
         self, table: Table, rows: DataFrame, action: str, partition_mode: str = "static"
     ) -> None:
-        rows = rows.selectExpr(*table.column_names)
-        if table.cluster_by:
-            # Unlike repartition, a rebalance splits a hot day over several tasks.
-            rows = rows.hint("rebalance", *table.cluster_by)
-        if table.sort_by:
-            rows = rows.sortWithinPartitions(*table.partition_by, *table.sort_by)
         # Hadoop commits every task output that it finds under a job's attempt number. With a number
         # of its own, a write cannot sweep in what a killed one has left behind.
         options = (
@@ -242,6 +240,15 @@ class Warehouse:
         rows.sparkSession.sql(f"INSERT {action} {target} BY NAME TABLE {{rows}}", rows=rows)
 
 
+def _arranged(table: Table, rows: DataFrame, ranges: int | None = None) -> DataFrame:
+    """The table's columns, spread so that not every task writes a sliver of every partition."""
+    rows = rows.selectExpr(*table.column_names)
+    if table.order_by:
+        rows = rows.repartitionByRange(*([ranges] if ranges else []), *table.order_by)
+        return rows.sortWithinPartitions(*table.partition_by, table.order_by[0])
+    return rows.hint("rebalance", *table.partition_by) if table.partition_by else rows
+
+
 def _partition(table: Table, values: Sequence[int]) -> str:
     pairs = zip(table.partition_by, values, strict=True)
     return f"PARTITION ({', '.join(f'{column} = {value:d}' for column, value in pairs)})"

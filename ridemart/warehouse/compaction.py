@@ -1,6 +1,5 @@
 """Merging the small files that every appended batch leaves in the months it touches."""
 
-from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -8,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ridemart import storage
 from ridemart.functions import periods
-from ridemart.schema import MONTH, TRIP_KEY
+from ridemart.schema import MONTH
 from ridemart.warehouse.catalog import Warehouse
 from ridemart.warehouse.tables import CLEAN_TRIPS_BY_MONTH
 
@@ -37,6 +36,5 @@ def compact_trips(warehouse: Warehouse, file_bytes: int = FILE_BYTES) -> list[da
     wanted = dict(scattered.select(F.make_date(*MONTH, F.lit(1)), needed).collect())
     if wanted:
         trips = warehouse.trips().where(periods.in_months_of(wanted))
-        in_order = trips.repartitionByRange(sum(wanted.values()), *TRIP_KEY)
-        warehouse.replace_partitions(replace(CLEAN_TRIPS_BY_MONTH, cluster_by=()), in_order)
+        warehouse.replace_partitions(CLEAN_TRIPS_BY_MONTH, trips, ranges=sum(wanted.values()))
     return sorted(wanted)

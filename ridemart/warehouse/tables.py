@@ -3,22 +3,21 @@
 from dataclasses import dataclass, replace
 
 from ridemart.rules import RULE_NAMES
-from ridemart.schema import DAY, METER_COLUMNS, MONTH
+from ridemart.schema import DAY, METER_COLUMNS, MONTH, TRIP_KEY
 
 
 @dataclass(frozen=True)
 class Table:
     """A table's name, its columns as 'name type', and how its rows are laid out in files.
 
-    Rows with equal ``cluster_by`` values are brought together before a write, and each file is
-    sorted by ``sort_by``, so that Parquet statistics let readers skip most of a partition.
+    A table with ``order_by`` is written in even ranges of those columns. A busy day is then spread
+    over many tasks, and each file covers so short a stretch that readers can skip most of them.
     """
 
     name: str
     columns: tuple[str, ...]
     partition_by: tuple[str, ...] = ()
-    cluster_by: tuple[str, ...] = ()
-    sort_by: tuple[str, ...] = ()
+    order_by: tuple[str, ...] = ()
 
     @property
     def column_names(self) -> list[str]:
@@ -40,9 +39,7 @@ CLEAN_TRIPS = Table(
 
 # The same table laid out for upkeep: a month can be replaced and a day read on its own. The price
 # is one more shuffle per write, and that the catalog lists the two partition columns last.
-CLEAN_TRIPS_BY_MONTH = replace(
-    CLEAN_TRIPS, partition_by=MONTH, cluster_by=DAY, sort_by=("pickup_datetime",)
-)
+CLEAN_TRIPS_BY_MONTH = replace(CLEAN_TRIPS, partition_by=MONTH, order_by=TRIP_KEY)
 
 TRIPS_PER_HOUR = Table(
     "trips_per_hour", ("trip_year int", "trip_month int", "trip_hour int", "total_trips bigint")
@@ -82,7 +79,7 @@ ROUTE_SKETCHES = Table(
 
 
 def _by_day(name: str, *columns: str) -> Table:
-    return Table(name, (*columns, *DAY_COLUMNS), partition_by=MONTH, cluster_by=MONTH)
+    return Table(name, (*columns, *DAY_COLUMNS), partition_by=MONTH)
 
 
 DAILY_TOTALS = _by_day(

@@ -13,6 +13,7 @@ from ridemart.plans import named_queries
 from ridemart.session import temporary_settings
 from ridemart.sources.dataset import load_trips
 from ridemart.warehouse.tables import CLEAN_TRIPS_BY_MONTH
+from tests.support import row, trips_of, tuples
 
 # A shuffle on all twelve kept columns, with the most selective one first.
 TRIP_SHUFFLE = re.compile(r"(?<!, )Exchange hashpartitioning\(pickup_datetime.*tip_amount")
@@ -72,6 +73,14 @@ def test_reading_a_day_skips_other_months_days_and_columns(spark, town, warehous
     assert "ReadSchema: struct<trip_day:int,trip_hour:int>" in plan
 
 
+def test_trips_of_one_instant_are_written_by_many_tasks(spark, warehouse):
+    crowd = trips_of(spark, [row(tip=cents / 100) for cents in range(4000)])
+    with temporary_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        warehouse.write(CLEAN_TRIPS_BY_MONTH, crowd)
+    sizes = warehouse.trips().groupBy("_metadata.file_path").count()
+    assert max(tuples(sizes, "count")) < (1000,)
+
+
 def test_scratch_space_lies_in_the_folder_that_the_session_names(spark, tmp_path):
     with temporary_settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}):
         with temporary_settings(spark, {"spark.checkpoint.dir": str(tmp_path)}):

@@ -154,8 +154,9 @@ def test_compaction_merges_the_files_of_scattered_months_and_changes_no_trip(spa
 
 
 def test_the_compaction_query_keeps_every_month_whole(spark, town):
-    pickups = [trip.pickup_datetime for trip in town.trips_with_feed]
+    pickups = [trip.pickup_datetime for trip in town.feed_trips]
     found = upkeep.trip_table_compaction(spark, town.folder).collect()
     stored = {(month.trip_year, month.trip_month): month.total_trips for month in found}
     assert stored == Counter((pickup.year, pickup.month) for pickup in pickups)
     assert all(1 <= month.files_after <= month.files_before for month in found)
+    assert any(month.files_after < month.files_before for month in found)

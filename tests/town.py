@@ -38,18 +38,18 @@ _FAULTS = [
 
 @dataclass(frozen=True)
 class Town:
-    """A dataset folder, the rows of its monthly files, and the trips among them."""
+    """A dataset folder, the rows of its monthly files, and the trips in those and in its feed."""
 
     folder: str
     rows: list[dict]
     trips: list[Trip]
-    trips_with_feed: list[Trip]
+    feed_trips: list[Trip]
 
     @classmethod
     def build(cls, folder):
         chance = random.Random(7)
         rows = _delivered(chance, 7000, datetime(2024, 12, 1), days=121)
-        feed = _delivered(chance, 900, datetime(2025, 3, 29), days=10) + chance.sample(rows, 40)
+        feed = _delivered(chance, 900, datetime(2025, 3, 29), days=18) + chance.sample(rows, 40)
         feed = [{**record, "received_at": _arrival(chance, record)} for record in feed]
         reissued = [
             {**record, "fare_amount": 77.0} if chance.random() < 0.03 else record
@@ -64,7 +64,7 @@ class Town:
         write_file(folder / "export_trips.parquet", as_older_export(older))
         write_file(folder / "taxi_zones.parquet", _zone_list())
         write_file(folder / "rule_sets.parquet", _rule_sets())
-        return cls(str(folder), rows, clean(rows), clean(rows + feed))
+        return cls(str(folder), rows, clean(rows), clean(feed))
 
 
 def district(zone):
