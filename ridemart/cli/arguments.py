@@ -62,7 +62,7 @@ def build_parser() -> ArgumentParser:
 
     ingest = add("stream-trips", commands.stream_trips, _stream, _warehouse, _limits)
     ingest.add_argument(
-        "--update", nargs="*", choices=commands.UPKEEP, default=["kpis"], help="default: kpis"
+        "--add", nargs="+", choices=commands.LIVE_TABLES, default=[], help="more tables to keep"
     )
     add("stream-quality", commands.stream_quality, _stream, _warehouse, _limits)
     add("stream-lanes", commands.stream_lanes, _stream, _target)

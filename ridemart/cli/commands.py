@@ -27,13 +27,9 @@ from ridemart.warehouse.inventory import column_inventory
 from ridemart.warehouse.publish import bootstrap
 from ridemart.warehouse.quarantine import quarantine_rejects, readmit_quarantined
 from ridemart.warehouse.refresh import refresh
-from ridemart.warehouse.tables import CORE_TABLES, QUARANTINE
+from ridemart.warehouse.tables import BUSY_SPELLS, CORE_TABLES, DEMAND_WINDOWS, QUARANTINE
 
-UPKEEP = {
-    "kpis": summaries.update_kpis,
-    "windows": summaries.update_demand_windows,
-    "spells": summaries.update_busy_spells,
-}
+LIVE_TABLES = {table.name: table for table in (DEMAND_WINDOWS, BUSY_SPELLS)}
 
 # The analyses that need nothing but clean trips, under the names of their queries.
 ANALYSES = {
@@ -151,9 +147,11 @@ def query(options: Namespace) -> None:
 
 
 def stream_trips(options: Namespace) -> None:
-    """Clean arriving files, store each trip once, and keep the chosen tables current."""
-    upkeep = [UPKEEP[name] for name in options.update]
-    job = ingest_trips(_feed(options), _warehouse(options), *upkeep, rules=_rules(options))
+    """Clean arriving files, store each trip once, and keep the other tables current."""
+    warehouse = _warehouse(options)
+    for name in options.add:
+        warehouse.declare(LIVE_TABLES[name])
+    job = ingest_trips(_feed(options), warehouse, summaries.update_all, rules=_rules(options))
     _run(job, options)
 
 

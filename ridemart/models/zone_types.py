@@ -1,16 +1,20 @@
 """Grouping pickup zones by their daily rhythm, such as office, residential or nightlife."""
 
-from pyspark.ml.clustering import KMeans
+from itertools import batched
+
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ridemart.session import concurrently
 from ridemart.storage import materialize
 
 _ZONE = "pickup_location_id"
 _HOURS = range(24)
 _MAX_ITERATIONS = 1000
-_ATTEMPTS = 20
+_STARTS_AT_ONCE = 4
+_MAX_STARTS = 40
 
 
 def cluster_zones(
@@ -47,13 +51,17 @@ def _profiles(trips: DataFrame, min_trips: int) -> DataFrame:
 
 
 def _with_cluster(profiles: DataFrame, clusters: int, seed: int) -> DataFrame:
-    """Run k-means until no zone moves, starting over in the rare case that a cluster runs empty."""
+    """Run k-means from several starts until no zone moves, and keep the tightest full split."""
     if profiles.select("profile").distinct().count() <= clusters:
         return profiles.withColumn("cluster", F.col("profile"))
     points = profiles.withColumn("features", array_to_vector(F.col("profile")))
-    learner = KMeans(predictionCol="cluster", k=clusters, tol=1e-12, maxIter=_MAX_ITERATIONS)
-    for attempt in range(_ATTEMPTS):
-        model = learner.setSeed(seed + attempt).fit(points)
-        if all(model.summary.clusterSizes):
-            return model.transform(points)
-    raise RuntimeError(f"k-means left a cluster empty in all of {_ATTEMPTS} attempts")
+
+    def fit(start: int) -> KMeansModel:
+        learner = KMeans(k=clusters, seed=start, tol=1e-12, maxIter=_MAX_ITERATIONS)
+        return learner.setPredictionCol("cluster").fit(points)
+
+    for starts in batched(range(seed, seed + _MAX_STARTS), _STARTS_AT_ONCE):
+        fitted = concurrently(profiles.sparkSession, fit, starts)
+        if full := [model for model in fitted if all(model.summary.clusterSizes)]:
+            return min(full, key=lambda model: model.summary.trainingCost).transform(points)
+    raise RuntimeError(f"k-means left a cluster empty from all of {_MAX_STARTS} starts")

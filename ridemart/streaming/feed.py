@@ -38,7 +38,8 @@ FEED_SCHEMA = """
 
 def read_feed(spark: SparkSession, inbox: str, files_per_batch: int | None = None) -> DataFrame:
     """The Parquet files that appear in ``inbox``, as a stream with the declared schema."""
-    reader = spark.readStream.schema(FEED_SCHEMA)
+    # By default Spark skips a file whose modification time is a week behind the newest one's.
+    reader = spark.readStream.schema(FEED_SCHEMA).option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(inbox)

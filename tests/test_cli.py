@@ -68,7 +68,7 @@ def test_the_life_of_a_warehouse(on_warehouse, tmp_path):
 def test_stream_commands_catch_up_and_stop(run, on_warehouse, tmp_path):
     rows = [row(), row(at=later(hours=1)), row(fare=-10.0, total=-12.0)]
     write_file(tmp_path / "inbox/first.parquet", rows, ARRIVAL_SCHEMA)
-    on_warehouse("stream-trips --inbox {}/inbox --checkpoint {}/a --update kpis spells")
+    on_warehouse("stream-trips --inbox {}/inbox --checkpoint {}/a --add zone_busy_spells")
     on_warehouse("stream-quality --inbox {}/inbox --checkpoint {}/b")
     run("stream-lanes --inbox {}/inbox --checkpoint {}/c --to {}/lanes")
     run("stream-reversals --inbox {}/inbox --checkpoint {}/d --to {}/matches")

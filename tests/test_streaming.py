@@ -1,3 +1,4 @@
+import os
 from datetime import datetime, timedelta
 
 import pytest
@@ -51,6 +52,14 @@ def test_neither_a_wrong_clock_nor_a_long_wait_loses_or_doubles_a_trip(spark, wa
     assert_same_rows(warehouse.trips(), trips_of(spark, [*first, old]))
 
 
+def test_a_file_that_was_written_long_ago_is_still_read(warehouse, tmp_path, deliver):
+    deliver(lambda feed: ingest_trips(feed, warehouse), row())
+    write_file(tmp_path / "inbox" / "restored.parquet", [row(zone=2)], ARRIVAL_SCHEMA)
+    os.utime(tmp_path / "inbox" / "restored.parquet", (10**9, 10**9))
+    deliver(lambda feed: ingest_trips(feed, warehouse))
+    assert warehouse.trips().count() == 2
+
+
 def test_a_batch_that_failed_halfway_is_completed_and_not_doubled(warehouse, deliver):
     def lose_power(_warehouse, _days):
         raise OSError("power cut")
