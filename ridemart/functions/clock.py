@@ -15,10 +15,10 @@ _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
 def trip_minutes() -> Column:
     """Dropoff minus pickup, each cut to whole seconds, in minutes rounded to two decimals."""
-    duration = epoch_seconds("dropoff_datetime") - epoch_seconds("pickup_datetime")
+    start, end = map(_epoch_seconds_sql, ("pickup_datetime", "dropoff_datetime"))
     # Whole seconds never lie halfway between two hundredths of a minute, so rint gives the same
     # result as round(seconds / 60, 2) without building a BigDecimal for every row.
-    return F.rint(duration * 100 / MINUTE) / 100
+    return F.expr(f"rint(({end} - {start}) * 100 / {MINUTE}) / 100")
 
 
 def day_columns(time: str) -> dict[str, Column]:
@@ -43,9 +43,7 @@ def seconds(count: int) -> Column:
 
 def epoch_seconds(time: str) -> Column:
     """Whole wall-clock seconds from the start of 1970 to column ``time``."""
-    # unix_timestamp is the cheap way, but it cuts toward zero, which is upward before 1970.
-    floored = f"CAST(floor(CAST({time} - {_EPOCH} AS DECIMAL(18, 6))) AS BIGINT)"
-    return F.expr(f"if({time} >= {_EPOCH}, unix_timestamp({time}), {floored})")
+    return F.expr(_epoch_seconds_sql(time))
 
 
 def from_epoch_seconds(count: Column) -> Column:
@@ -71,3 +69,9 @@ def midnight(time: str) -> Column:
 def minutes_between(start: str, end: str) -> Column:
     """``end`` minus ``start`` in minutes, unrounded and with fractions of seconds."""
     return F.expr(f"CAST(CAST({end} - {start} AS DECIMAL(18, 6)) AS DOUBLE) / 60")
+
+
+def _epoch_seconds_sql(time: str) -> str:
+    # unix_timestamp is the cheap way, but it cuts toward zero, which is upward before 1970.
+    floored = f"CAST(floor(CAST({time} - {_EPOCH} AS DECIMAL(18, 6))) AS BIGINT)"
+    return f"if({time} >= {_EPOCH}, unix_timestamp({time}), {floored})"

@@ -1,13 +1,13 @@
 """From records to trips: validation, duplicate removal, and an account of what was dropped."""
 
-from collections.abc import Collection, Mapping
+from collections.abc import Mapping
 from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridemart.functions import clock, money
-from ridemart.rules import RULE_NAMES, STANDARD_RULES, CleaningRules, Limits
+from ridemart.rules import RULE_NAMES, STANDARD_RULES, CleaningRules, band_between
 from ridemart.schema import TRIP_COLUMNS, TRIP_KEY
 from ridemart.session import literal_frame
 
@@ -105,14 +105,14 @@ def compare_rule_sets(records: DataFrame, rule_sets: Mapping[str, CleaningRules]
     totalled into one cell, and each set then judges the few cells by one of their values.
     """
     bands = [
-        _band(column, [rules.limits[column] for rules in rule_sets.values()])
+        band_between(column, [rules.limits[column] for rules in rule_sets.values()])
         for column in STANDARD_RULES.limits
     ]
     cells = (
         records.groupBy(*TRIP_KEY, "has_times")
         .count()
         .withColumn("trip_duration_min", clock.trip_minutes())
-        .groupBy("has_times", *bands, _band("total_amount", []))
+        .groupBy("has_times", *bands, band_between("total_amount", []))
         .agg(
             F.sum("count").alias("rows"),
             F.count("*").alias("distinct_rows"),
@@ -138,15 +138,6 @@ def compare_rule_sets(records: DataFrame, rule_sets: Mapping[str, CleaningRules]
     )
 
 
-def _band(column: str, limits: Collection[Limits]) -> Column:
-    """How many of the limits a value has passed on its way up; null for null and NaN."""
-    value = F.col(column)
-    passed = [value >= low for low in sorted({limit.low for limit in limits})]
-    passed += [value > high for high in sorted({limit.high for limit in limits})]
-    count = sum((test.cast("int") for test in passed), F.lit(0))
-    return F.when(value.isNotNull() & ~F.isnan(value), count).alias(f"{column}_band")
-
-
 def _removed_per_stage() -> list[Column]:
     """Aggregates over groups of records with a ``reason``, ``rows`` and ``distinct_rows``."""
     reason, rows = F.col("reason"), F.col("rows")

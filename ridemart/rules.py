@@ -1,6 +1,7 @@
 """The business rules that decide which records count as trips."""
 
 import math
+from collections.abc import Collection
 from dataclasses import dataclass, fields
 from typing import NamedTuple
 
@@ -9,7 +10,12 @@ from pyspark.sql import functions as F
 
 RULE_NAMES = ("missing", "distance", "fare", "duration")
 
-_REQUIRED_AMOUNTS = ("trip_distance", "fare_amount", "total_amount")
+_IS_COMPLETE = """
+    has_times
+    AND trip_distance IS NOT NULL AND NOT isnan(trip_distance)
+    AND fare_amount IS NOT NULL AND NOT isnan(fare_amount)
+    AND total_amount IS NOT NULL AND NOT isnan(total_amount)
+"""
 
 
 class Limits(NamedTuple):
@@ -56,35 +62,30 @@ class CleaningRules:
 
         It is a plain conjunction, so the null, distance and fare tests reach the Parquet scan.
         """
-        return (
-            _is_complete()
-            & self._allows("trip_distance")
-            & self._allows("fare_amount")
-            & self._allows_duration()
-        )
+        ranges = map(self._allows, self.limits)
+        return F.expr(" AND ".join([_IS_COMPLETE, *ranges, "trip_duration_min IS NOT NULL"]))
 
     def first_broken(self) -> Column:
         """The name of the first rule that a record breaks; null if it breaks none."""
-        return F.coalesce(*self._breaches())
+        return F.expr(f"coalesce({self._names_if_broken()})")
 
     def all_broken(self) -> Column:
         """The names of all rules that a record breaks, in rule order, joined by commas."""
-        return F.concat_ws(",", *self._breaches())
+        return F.expr(f"concat_ws(',', {self._names_if_broken()})")
 
-    def _breaches(self) -> list[Column]:
+    def _names_if_broken(self) -> str:
         """An absent value is only *missing*; a given but unreadable time has no duration."""
-        return [
-            F.when(~_is_complete(), "missing"),
-            F.when(~F.isnan("trip_distance") & ~self._allows("trip_distance"), "distance"),
-            F.when(~F.isnan("fare_amount") & ~self._allows("fare_amount"), "fare"),
-            F.when(F.col("has_times") & ~self._allows_duration(), "duration"),
-        ]
-
-    def _allows(self, column: str) -> Column:
-        return F.col(column).between(*self.limits[column])
+        breaches = {
+            "missing": f"NOT ({_IS_COMPLETE})",
+            "distance": f"NOT isnan(trip_distance) AND NOT {self._allows('trip_distance')}",
+            "fare": f"NOT isnan(fare_amount) AND NOT {self._allows('fare_amount')}",
+            "duration": f"has_times AND {self._allows('trip_duration_min')} IS NOT TRUE",
+        }
+        return ", ".join(f"if({breaches[name]}, '{name}', NULL)" for name in RULE_NAMES)
 
-    def _allows_duration(self) -> Column:
-        return F.isnotnull("trip_duration_min") & self._allows("trip_duration_min")
+    def _allows(self, column: str) -> str:
+        low, high = self.limits[column]
+        return f"({column} >= {_double(low)} AND {column} <= {_double(high)})"
 
 
 STANDARD_RULES = CleaningRules()
@@ -97,6 +98,13 @@ def named_rules(rule_sets: DataFrame) -> dict[str, CleaningRules]:
     return {name: CleaningRules(*limits) for name, *limits in rows}
 
 
-def _is_complete() -> Column:
-    known = [f"{name} IS NOT NULL AND NOT isnan({name})" for name in _REQUIRED_AMOUNTS]
-    return F.expr(" AND ".join(["has_times", *known]))
+def band_between(column: str, limits: Collection[Limits]) -> Column:
+    """How many of the limits a value has passed on its way up; null for null and NaN."""
+    passed = {f"int({column} >= {_double(limit.low)})" for limit in limits}
+    passed |= {f"int({column} > {_double(limit.high)})" for limit in limits}
+    count = " + ".join(sorted(passed)) or "0"
+    return F.expr(f"if({column} IS NULL OR isnan({column}), NULL, {count}) AS {column}_band")
+
+
+def _double(value: float) -> str:
+    return f"double('{value!r}')"
