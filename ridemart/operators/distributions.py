@@ -1,8 +1,8 @@
 """Exact quantiles and distribution distances, computed on counts per distinct value.
 
-Rows are reduced to one per group and value on the map side. Cleaning confines fares to a range of
-cents and durations to a range of seconds, so a group that holds a third of all trips still comes to
-no more than a hundred thousand rows.
+Rows are reduced to one per group and value on the map side. Fares come in cents and durations in
+seconds, and cleaning confines both to a range, so a group that holds a third of all trips still
+comes to no more than a hundred thousand rows.
 """
 
 from collections.abc import Sequence

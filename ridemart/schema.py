@@ -22,6 +22,7 @@ class MeterColumn(NamedTuple):
     required: bool
 
 
+# The twelve kept columns: the name that meters deliver, the warehouse name and the stored type.
 METER_COLUMNS = (
     MeterColumn("VendorID", "vendor_id", "bigint", required=False),
     MeterColumn("tpep_pickup_datetime", "pickup_datetime", "timestamp_ntz", required=True),

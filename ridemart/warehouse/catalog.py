@@ -11,6 +11,7 @@ from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from ridemart import storage
 from ridemart.errors import LayoutError, TableExistsError
@@ -48,7 +49,10 @@ class Warehouse:
         warehouse = cls(spark, database)
         create = f"CREATE DATABASE IF NOT EXISTS `{database}` COMMENT 'Taxi trips and their KPIs'"
         if location:
-            spark.sql(f"{create} LOCATION :path", {"path": storage.qualified(spark, location)})
+            folder = storage.qualified(spark, location)
+            spark.sql(f"{create} LOCATION :folder", {"folder": folder})
+            if storage.qualified(spark, warehouse.location) != folder:
+                log.warning("database %s already exists at %s", database, warehouse.location)
         else:
             spark.sql(create)
         if storage.first_entry(spark, warehouse.location):
@@ -118,9 +122,12 @@ class Warehouse:
         return not holds_data
 
     def read(self, table: Table) -> DataFrame:
-        """The rows stored right now, also if another session wrote them, in declared order."""
+        """The rows stored right now, also if another session wrote them.
+
+        Columns have the declared order and types even if the table was created by other means.
+        """
         self.spark.catalog.refreshTable(self._qualify(table.name))
-        return self.spark.table(self._qualify(table.name)).selectExpr(*table.column_names)
+        return self.spark.table(self._qualify(table.name)).to(StructType.fromDDL(table.schema))
 
     def trips(self) -> DataFrame:
         """The stored clean trips."""

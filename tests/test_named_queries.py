@@ -1,5 +1,8 @@
 """Every query whose result SQL can state must agree with DuckDB."""
 
+import re
+from pathlib import Path
+
 import pytest
 
 from ridemart.plans import named_queries, sql
@@ -26,6 +29,11 @@ def test_every_statement_belongs_to_a_query():
     assert set(STATEMENTS) <= set(QUERIES)
 
 
+def test_every_query_is_documented():
+    guide = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
+    assert sorted(re.findall(r"^\| `(\w+)`", guide, re.MULTILINE)) == sorted(QUERIES)
+
+
 @pytest.mark.parametrize("name", STATEMENTS)
 def test_query_matches_its_sql_on_odd_rows(spark, town, name):
     assert_matches_sql(QUERIES[name](spark, town.folder), STATEMENTS[name], town.folder)

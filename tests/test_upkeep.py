@@ -65,6 +65,14 @@ def test_a_merge_repeated_after_a_kill_doubles_nothing(spark, warehouse, left_in
     assert_same_rows(warehouse.trips(), trips_of(spark, loaded + batch))
 
 
+def test_a_merge_recognises_trips_in_a_table_with_narrower_types(warehouse):
+    narrower = CLEAN_TRIPS.schema.replace("bigint", "int").replace("timestamp_ntz", "timestamp")
+    warehouse.sql(f"CREATE TABLE {CLEAN_TRIPS.name} ({narrower}) USING PARQUET")
+    merge(warehouse, [row()])
+    merge(warehouse, [row(), row(zone=2)])
+    assert_same_rows(warehouse.trips(), trips_of(warehouse.spark, [row(), row(zone=2)]))
+
+
 def test_an_upsert_changes_only_the_days_that_gained_trips(warehouse):
     def changes(rows):
         found = upsert_revenue_summary(warehouse, merge(warehouse, rows).days)
