@@ -2,7 +2,7 @@
 
 See Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). The number of edges never
 grows, and a chain of n nodes needs about log n passes. Each step is a minimum per node and a join,
-so no task has to hold the neighbours of a hub.
+so the neighbours of a hub can be spread over many tasks.
 """
 
 from collections.abc import Sequence
@@ -26,7 +26,8 @@ def connected_components(edges: DataFrame, within: Sequence[str] = ()) -> DataFr
 
 
 def _least_neighbours(links: DataFrame, within: Sequence[str]) -> DataFrame:
-    return links.groupBy("high", *within).agg(F.min("low").alias("least"))
+    """Rebalanced, since Spark splits no skewed join that sits directly on an aggregate."""
+    return links.groupBy("high", *within).agg(F.min("low").alias("least")).hint("rebalance")
 
 
 def _large_star(links: DataFrame, within: Sequence[str]) -> DataFrame:

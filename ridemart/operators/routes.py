@@ -101,8 +101,10 @@ def fare_outliers(trips: DataFrame, min_trips: int = 10, fence: float = 1.5) ->
     is_outlier = F.greatest(fare - q3, q1 - fare) > fence * (q3 - q1)
     side = F.when(fare > q3, "high").otherwise("low")
     # Spark moves a semi join below the duplicate removal, so only the outliers are shuffled again.
+    # If there are too many routes to broadcast, the rebalance leaves it free to split a busy one.
     return (
         trips.join(quartiles, same_route & is_outlier, "left_semi")
+        .hint("rebalance")
         .join(quartiles, same_route)
         .select(*TRIP_COLUMNS, "fare_q1", "fare_q3", side.alias("side"))
     )

@@ -15,95 +15,154 @@ from ridemart.warehouse.tables import ROUTE_SKETCHES
 
 
 def route_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trips, revenue, mean distance and mean duration for every pair of zones."""
+    """Trips, revenue, mean distance and mean duration for every pair of zones.
+
+    Direction matters, and ``origin_share`` is the route's part of all trips from its pickup zone.
+    """
     return routes.route_matrix(load_trips(spark, data_dir))
 
 
 def route_travel_times(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typical and bad-day travel time, and the median fare, of every route."""
+    """Typical and bad-day travel time, and the median fare, of every route.
+
+    The median and the 95th percentile are exact, and unlike a mean they shrug off a meter that was
+    left running.
+    """
     return routes.travel_times(load_trips(spark, data_dir))
 
 
 def district_flows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monthly trips and revenue between districts."""
+    """Monthly trips and revenue between districts.
+
+    A zone that is null, unlisted or without a district counts as 'Unknown', so no trip is lost.
+    """
     return routes.district_flows(load_trips(spark, data_dir), load_table(spark, data_dir, ZONES))
 
 
 def monthly_zone_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each month's 50 busiest pickup zones, and where they stood the month before."""
+    """Each month's 50 busiest pickup zones, and where they stood the month before.
+
+    ``previous_rank`` is given even beyond 50, to show where a newcomer came from.
+    """
     return demand.monthly_zone_ranking(load_trips(spark, data_dir))
 
 
 def weekday_hour_demand(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Demand and traffic speed for each hour of the week."""
+    """Demand and traffic speed for each hour of the week.
+
+    All 168 hours have a row, for planning shifts. ``trips_per_day`` allows for a period holding
+    more of one weekday than of another.
+    """
     return demand.weekday_hour_demand(load_trips(spark, data_dir))
 
 
 def zone_net_flow(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hourly arrivals and departures per zone, and the surplus of cabs through the day."""
+    """Hourly arrivals and departures per zone, and the surplus of cabs through the day.
+
+    ``day_surplus`` starts afresh at midnight. Where it is negative, cabs must have come in empty.
+    """
     return demand.zone_net_flow(load_trips(spark, data_dir))
 
 
 def zone_demand_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The days on which a zone had far more pickups than in recent weeks."""
+    """The days on which a zone had far more pickups than in recent weeks.
+
+    Such days point to events. ``score`` is the excess over the same weekday of the four weeks
+    before, in units of the noise to be expected in such a count.
+    """
     return demand.demand_spikes(load_trips(spark, data_dir))
 
 
 def peak_concurrent_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The most trips under way at once on each day, a floor for the fleet needed."""
+    """The most trips under way at once on each day, a floor for the fleet needed.
+
+    ``peak_at`` is when the peak was first reached. A trip across midnight counts on both days.
+    """
     return timeline.peak_concurrency(load_trips(spark, data_dir))
 
 
 def next_pickup_wait(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How soon after a dropoff the next pickup occurs in the same zone."""
+    """How soon after a dropoff the next pickup occurs in the same zone.
+
+    It stands in for how long a cab idles there. Only waits of up to an hour count as ``followed``.
+    """
     return timeline.next_pickup_waits(load_trips(spark, data_dir))
 
 
 def revenue_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily revenue with seven-day and month-to-date totals, against a week earlier."""
+    """Daily revenue with seven-day and month-to-date totals, against a week earlier.
+
+    All go by calendar dates, so a gap in the data is not bridged by older days.
+    """
     return revenue.revenue_trend(load_trips(spark, data_dir))
 
 
 def revenue_cube(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trips and revenue by month, zone, vendor and payment code, with all subtotals."""
+    """Trips and revenue by month, zone, vendor and payment code, with all subtotals.
+
+    It serves pivot tables without a pass over the trips. ``rolled_up`` adds 8, 4, 2 and 1 for the
+    dimensions left out, in that order.
+    """
     return revenue.revenue_cube(load_trips(spark, data_dir))
 
 
 def zone_payment_and_tips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Card and cash use per pickup zone, and how often and how much card riders tip."""
+    """Card and cash use per pickup zone, and how often and how much card riders tip.
+
+    Cash tips are not recorded, so counting cash trips would make their zones look stingy.
+    """
     zones = load_table(spark, data_dir, ZONES)
     return revenue.zone_payment_and_tips(load_trips(spark, data_dir), zones)
 
 
 def zone_flow_rank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Zones ranked by where cabs end up when they follow passenger flows."""
+    """Zones ranked by where cabs end up when they follow passenger flows.
+
+    ``score`` is the zone's PageRank: it is high where trips arrive from zones that are busy too.
+    """
     return flow_rank(load_trips(spark, data_dir))
 
 
 def zone_fastest_paths(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fastest travel time between all zones, by chaining observed routes."""
+    """The fastest travel time between all zones, by chaining observed routes.
+
+    It fills in pairs that nobody rides directly. ``direct_minutes`` is there to compare with.
+    """
     return fastest_paths(load_trips(spark, data_dir))
 
 
 def zone_communities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Service areas found from the trips alone, beside each zone's official district."""
+    """Service areas found from the trips alone, beside each zone's official district.
+
+    Zones with the same ``community`` keep many of their trips among themselves.
+    """
     areas, zones = service_areas(load_trips(spark, data_dir)), load_table(spark, data_dir, ZONES)
     placed = with_zone_column(areas, zones, "location_id", F.col("district"), "district")
     return placed.select("location_id", "district", "linked_trips", "community")
 
 
 def approx_distinct_routes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store a sketch of each day's routes, and estimate routes per day, month and in all."""
+    """Store a sketch of each day's routes, and estimate routes per day, month and in all.
+
+    Distinct counts cannot be added up, but sketches can be merged, so any period can be answered
+    later without the trips.
+    """
     warehouse = Warehouse.scratch(spark)
     warehouse.write(ROUTE_SKETCHES, sketches.daily_route_sketches(load_records(spark, data_dir)))
     return sketches.distinct_routes(warehouse.read(ROUTE_SKETCHES))
 
 
 def approx_heavy_routes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The busiest routes, estimated straight from the monthly files."""
+    """The busiest routes, estimated straight from the monthly files.
+
+    It takes one scan and shuffles no rows, so it is ready long before a refresh. Repeats count.
+    """
     return sketches.heavy_routes(load_records(spark, data_dir))
 
 
 def stratified_trip_sample(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A repeatable, weighted 1% sample of trips that covers every pickup zone."""
+    """A repeatable, weighted 1% sample of trips that covers every pickup zone.
+
+    It is small enough to explore by hand. Sum ``weight`` wherever you would count trips.
+    """
     return stratified_sample(load_trips(spark, data_dir))

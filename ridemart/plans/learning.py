@@ -17,12 +17,18 @@ CUTOFF = date(2025, 3, 1)
 
 
 def fare_tariff_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each tariff's base charge, price per mile and price per minute."""
+    """Each tariff's base charge, price per mile and price per minute.
+
+    They are fitted by least squares. A large ``rmse`` marks a tariff that is not metered that way.
+    """
     return fit_tariffs(load_trips(spark, data_dir))
 
 
 def trip_duration_model(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF) -> DataFrame:
-    """Train and store a model of trip duration, and score the later trips with it."""
+    """Train and store a model of trip duration, and score the later trips with it.
+
+    It uses only what is known at the pickup and the distance, so it can quote an arrival time.
+    """
     earlier, later = split_at(load_trips(spark, data_dir), cutoff)
     model = scratch_path(spark, "duration-model")
     duration.train_duration_model(earlier, model)
@@ -31,7 +37,10 @@ def trip_duration_model(spark: SparkSession, data_dir: str, cutoff: date = CUTOF
 
 
 def card_tip_model(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF) -> DataFrame:
-    """Train and store a model of whether card riders tip, and score the later trips with it."""
+    """Train and store a model of whether card riders tip, and score the later trips with it.
+
+    It sees neither the tip nor the total. ``tipped`` is what happened, to check the model by.
+    """
     earlier, later = split_at(tips.card_trips(load_trips(spark, data_dir)), cutoff)
     zones, model = load_table(spark, data_dir, ZONES), scratch_path(spark, "tip-model")
     tips.train_tip_model(earlier, zones, model)
@@ -39,17 +48,27 @@ def card_tip_model(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF) ->
 
 
 def zone_demand_forecast(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF) -> DataFrame:
-    """Daily pickups per zone for four weeks from the cutoff, beside what happened."""
+    """Daily pickups per zone for four weeks from the cutoff, beside what happened.
+
+    ``naive_trips`` repeats the last week before the cutoff; a forecast must beat it to be of use.
+    """
     return forecast_zone_demand(load_trips(spark, data_dir), cutoff)
 
 
 def zone_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pickup zones in four groups of like daily rhythm."""
+    """Pickup zones in four groups of like daily rhythm.
+
+    ``peak_hour`` helps to name a group, and ``centre_distance`` tells how typical a zone is of it.
+    """
     return cluster_zones(load_trips(spark, data_dir))
 
 
 def trip_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every trip scored for how unusual its distance, duration, fare and tip are together."""
+    """Every trip scored for how unusual its distance, duration, fare and tip are together.
+
+    An ordinary trip scores about 1.5, and one above 5 deserves a look. ``main_reason`` names the
+    aspect that deviates most.
+    """
     trips = load_trips(spark, data_dir)
     norms = materialize(anomalies.learn_norms(trips))
     return anomalies.score_trips(trips, norms).drop(*DAY, "trip_hour")

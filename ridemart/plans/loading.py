@@ -25,34 +25,54 @@ from ridemart.warehouse.tables import CLEAN_TRIPS, Table
 
 
 def clean_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the valid, distinct trips with their duration and calendar columns."""
+    """Publish the valid, distinct trips with their duration and calendar columns.
+
+    This is the table that all others are derived from. ``CleaningRules`` says what is valid.
+    """
     warehouse = Warehouse.scratch(spark)
     warehouse.write(CLEAN_TRIPS, load_trips(spark, data_dir))
     return warehouse.trips()
 
 
 def trips_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the number of trips by year, month and hour of day."""
+    """Publish the number of trips by year, month and hour of day.
+
+    It feeds the dashboard's profile of the day. Hours without trips have no row.
+    """
     return _published(spark, data_dir, tables.TRIPS_PER_HOUR)
 
 
 def revenue_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish each day's revenue, mean fare, mean duration and number of trips."""
+    """Publish each day's revenue, mean fare, mean duration and number of trips.
+
+    It feeds the headline cards, the daily chart and the monthly table. Days follow the pickup, so a
+    wrong clock makes a day of its own.
+    """
     return _published(spark, data_dir, tables.REVENUE_SUMMARY)
 
 
 def top_pickup_zones(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the 50 pickup zones with the most trips."""
+    """Publish the 50 pickup zones with the most trips.
+
+    Trips without a zone form one group. Ties go to the lower id, so the cut is repeatable.
+    """
     return _published(spark, data_dir, tables.TOP_PICKUP_ZONES)
 
 
 def payment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish trips, revenue and mean tip per payment code."""
+    """Publish trips, revenue and mean tip per payment code.
+
+    Codes without a known meaning are labelled 'Unknown' but keep rows of their own.
+    """
     return _published(spark, data_dir, tables.PAYMENT_SUMMARY)
 
 
 def warehouse_bootstrap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Set up a warehouse, load its trips, set it up again, and list its columns and row counts."""
+    """Set up a warehouse, load its trips, set it up again, and list its columns and row counts.
+
+    It shows that setup is safe to run with every deployment: the loaded trips are still there, and
+    the KPI tables are declared but empty.
+    """
     warehouse = Warehouse.scratch(spark)
     bootstrap(warehouse)
     warehouse.write(CLEAN_TRIPS, load_trips(spark, data_dir))
@@ -61,7 +81,11 @@ def warehouse_bootstrap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def warehouse_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build all five tables from the monthly files, and total each of them."""
+    """Build all five tables from the monthly files, and total each of them.
+
+    The totals are a check on the load: ``trips_covered`` must agree among all tables but the top
+    zones, and ``revenue`` among those that hold any.
+    """
     warehouse = Warehouse.scratch(spark)
     refresh(warehouse, table_path(data_dir, MONTHLY_FILES))
     return table_totals(warehouse)
@@ -98,7 +122,11 @@ def warehouse_refresh_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def conform_mixed_exports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the monthly files and the older export as one table with the standard columns."""
+    """Read the monthly files and the older export as one table with the standard columns.
+
+    Nothing is filtered; ``source`` names each row's table. A value that cannot be read, such as a
+    garbled time, becomes null and does not stop the load.
+    """
     current, older = (
         load_records(spark, data_dir, name).select(F.lit(name).alias("source"), *TRIP_COLUMNS)
         for name in (MONTHLY_FILES, OLDER_EXPORT)
@@ -107,14 +135,22 @@ def conform_mixed_exports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mixed_export_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Refresh from the monthly files and the older export at once; returns the daily revenue."""
+    """Refresh from the monthly files and the older export at once; returns the daily revenue.
+
+    The two differ in column names and types. The export names no vendor, so a trip that both hold
+    counts twice; ``export_overlap_audit`` tells how many do.
+    """
     warehouse = Warehouse.scratch(spark)
     refresh(warehouse, table_path(data_dir, f"{{{MONTHLY_FILES},{OLDER_EXPORT}}}"))
     return warehouse.read(tables.REVENUE_SUMMARY)
 
 
 def publish_save_modes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write trips to one table under each save mode, and measure the table after every write."""
+    """Write trips to one table under each save mode, and measure the table after every write.
+
+    The ``outcome`` of a write is 'written', 'skipped' or 'refused'. An append does not look for
+    trips that are already stored; that is what a merge is for.
+    """
     warehouse = Warehouse.scratch(spark)
     monthly, feed, reissued = (
         load_trips(spark, data_dir, name) for name in (MONTHLY_FILES, FEED, REISSUED_FILES)

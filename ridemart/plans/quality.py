@@ -26,12 +26,20 @@ from ridemart.warehouse.tables import QUARANTINE
 
 
 def raw_scan_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows, type, missing values and range of every column of every monthly file."""
+    """Rows, type, missing values and range of every column of every monthly file.
+
+    Run it before a load to spot a broken delivery. Nulls and NaNs are counted apart, and the range
+    covers finite numbers only.
+    """
     return profiling.profile_columns(load_table(spark, data_dir, MONTHLY_FILES), by="file_month")
 
 
 def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How each source's columns differ from the expected ones, and what loading would lose."""
+    """How each source's columns differ from the expected ones, and what loading would lose.
+
+    A column's ``status`` is 'ok', 'retyped', 'missing' or 'extra'. All values of an extra column
+    are lost, and those of a retyped one that do not fit the expected type.
+    """
     current, older = (
         profiling.schema_drift(load_table(spark, data_dir, name)).select(
             F.lit(name).alias("source"), "*"
@@ -42,87 +50,144 @@ def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cleaning_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many rows each cleaning stage removes."""
+    """How many rows each cleaning stage removes.
+
+    A row counts at the first stage that removes it, so the last ``rows_out`` is the number of
+    trips.
+    """
     return cleaning.cleaning_funnel(load_records(spark, data_dir))
 
 
 def reject_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the rejected rows, with every rule they break, for inspection and repair."""
+    """Store the rejected rows, with every rule they break, for inspection and repair.
+
+    ``reason`` is the first broken rule, the one that the funnel counts. Repeats are all kept.
+    """
     warehouse = Warehouse.scratch(spark)
     quarantine_rejects(warehouse, load_records(spark, data_dir))
     return warehouse.read(QUARANTINE)
 
 
 def rule_set_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The trips and revenue that each candidate set of cleaning limits would keep."""
+    """The trips and revenue that each candidate set of cleaning limits would keep.
+
+    Use it to weigh a change of limits before making it. Each set gets a whole funnel in its row.
+    """
     rule_sets = named_rules(load_table(spark, data_dir, RULE_SETS))
     return cleaning.compare_rule_sets(load_records(spark, data_dir), rule_sets)
 
 
 def approx_rule_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tail and middle quantiles of raw distance, fare and duration, for tuning the limits."""
+    """Tail and middle quantiles of raw distance, fare and duration, for tuning the limits.
+
+    They are taken per monthly file over all rows, invalid ones included, since those are what the
+    limits are meant to cut. Each ``estimate`` is a value that occurs.
+    """
     return sketches.rule_quantiles(load_records(spark, data_dir))
 
 
 def fare_bound_clipping(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each pickup zone's normal range of fare per mile, as a basis for tighter limits."""
+    """Each pickup zone's normal range of fare per mile, as a basis for tighter limits.
+
+    Outliers are trimmed again and again until none is left, at most ten times.
+    """
     return clipped_fare_rates(load_trips(spark, data_dir))
 
 
 def duplicate_trip_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The trips that were delivered more than once, how often and in which files."""
+    """The trips that were delivered more than once, how often and in which files.
+
+    Cleaning keeps one of each without a word; this shows who re-sends and whether files overlap.
+    """
     return audits.duplicate_groups(load_records(spark, data_dir))
 
 
 def near_duplicate_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Groups of re-sent trips whose times moved by seconds or whose tip changed."""
+    """Groups of re-sent trips whose times moved by seconds or whose tip changed.
+
+    Cleaning takes them for different trips. ``excess_revenue`` is what the books would lose if only
+    the dearest of each group were real.
+    """
     return cluster_near_duplicates(load_records(spark, data_dir))
 
 
 def export_overlap_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many of the older export's trips the monthly files hold already."""
+    """How many of the older export's trips the monthly files hold already.
+
+    Run it before loading the export: lacking vendor and rate code, its ``known_trips`` would not be
+    recognised as copies, and ``known_revenue`` would be counted twice.
+    """
     export = load_records(spark, data_dir, OLDER_EXPORT)
     return audits.export_overlap(export, load_records(spark, data_dir))
 
 
 def reissued_month_diff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The trips that a corrected monthly file adds or removes."""
+    """The trips that a corrected monthly file adds or removes.
+
+    Read it before a backfill. Trips have no id, so a corrected value shows as one trip 'removed'
+    and one 'added'.
+    """
     reissued = load_records(spark, data_dir, REISSUED_FILES)
     return audits.reissue_diff(load_records(spark, data_dir), reissued)
 
 
 def vendor_quality_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each vendor's rejected rows and suspect values per monthly file."""
+    """Each vendor's rejected rows and suspect values per monthly file.
+
+    Suspect values pass the rules and reach the KPIs: a negative total, no passengers, a payment
+    code without a meaning, or a zone that is not on the list.
+    """
     zones = load_table(spark, data_dir, ZONES)
     return audits.vendor_scorecard(load_records(spark, data_dir), zones)
 
 
 def vendor_reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The periods of over an hour in which a vendor reported no trip."""
+    """The periods of over an hour in which a vendor reported no trip.
+
+    An outage lowers the KPIs just as a fall in demand does; this tells the two apart.
+    """
     return timeline.reporting_gaps(load_trips(spark, data_dir))
 
 
 def stray_date_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The pickup months in each monthly file, which exposes late records and wrong clocks."""
+    """The pickup months in each monthly file, which exposes late records and wrong clocks.
+
+    ``months_late`` is 0 for the file's own month and negative for pickups dated after it.
+    """
     return audits.stray_dates(load_records(spark, data_dir))
 
 
 def charge_total_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether totals equal the sum of their charges, per monthly file and vendor."""
+    """Whether totals equal the sum of their charges, per monthly file and vendor.
+
+    Revenue is built on totals, and cleaning drops the charges that could vouch for them.
+    ``absolute_gap`` adds up the differences in dollars, whatever their sign.
+    """
     delivered = load_table(spark, data_dir, MONTHLY_FILES)
     return audits.charge_gaps(conform(delivered, "file_month", *audits.OTHER_CHARGES))
 
 
 def reversal_netting(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monthly revenue before and after taking out the trips that a reversal cancels."""
+    """Monthly revenue before and after taking out the trips that a reversal cancels.
+
+    Cleaning rejects a refund for its negative fare but keeps the charge, so the published revenue
+    is ``gross_revenue``.
+    """
     return net_of_reversals(load_records(spark, data_dir))
 
 
 def route_fare_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trips whose fare is far from what their route usually costs."""
+    """Trips whose fare is far from what their route usually costs.
+
+    Fixed limits cannot catch a $90 fare for a short hop. Routes with under ten trips are left out.
+    """
     return routes.fare_outliers(load_trips(spark, data_dir))
 
 
 def monthly_distribution_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far the distributions of distance, fare and duration move from month to month."""
+    """How far the distributions of distance, fare and duration move from month to month.
+
+    ``ks_distance`` runs from 0, for equal distributions, to 1. A jump points to a new tariff or to
+    a change in the meters.
+    """
     return monthly_drift(load_trips(spark, data_dir))

@@ -22,51 +22,80 @@ TRIPS_ABOVE_MEAN_FARE = """
 
 
 def dashboard_bundle(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every card, series point and table cell of the dashboard, one per row."""
+    """Every card, series point and table cell of the dashboard, one per row.
+
+    A value is found by ``section`` and ``label``. Numbers to plot are in ``amount`` and ready-made
+    texts in ``shown``. All come from the stored KPI tables.
+    """
     warehouse = Warehouse.scratch(spark)
     publish_kpis(warehouse, load_trips(spark, data_dir))
     return dashboard.dashboard_cells(reports.dashboard_views(warehouse))
 
 
 def headline_cards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The four headline figures as display text."""
+    """The four headline figures as display text.
+
+    The two means are means of daily means, so a stray day weighs as much as a busy one.
+    """
     return dashboard.headline_cards(loading.revenue_summary(spark, data_dir))
 
 
 def hour_of_day_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trips by hour of day, labelled on the 12-hour clock."""
+    """Trips by hour of day, labelled on the 12-hour clock.
+
+    All months are added together, to show when in the day the fleet is needed.
+    """
     return dashboard.hour_of_day_profile(loading.trips_per_hour(spark, data_dir))
 
 
 def daily_revenue_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Revenue per day in calendar order."""
+    """Revenue per day in calendar order.
+
+    ``day_no`` is the position on the chart's axis. Days without trips are not filled in.
+    """
     return dashboard.daily_revenue_series(loading.revenue_summary(spark, data_dir))
 
 
 def top_zones_chart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 20 busiest pickup zones, ordered for a horizontal bar chart."""
+    """The 20 busiest pickup zones, ordered for a horizontal bar chart.
+
+    Such a chart draws its last bar on top, so the busiest zone has the highest ``bar_no``.
+    """
     return dashboard.top_zones_chart(loading.top_pickup_zones(spark, data_dir))
 
 
 def payment_method_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Share of trips and revenue by way of payment."""
+    """Share of trips and revenue by way of payment.
+
+    Unlike the stored table, it merges all the codes that are labelled 'Unknown'.
+    """
     return dashboard.payment_method_mix(loading.payment_summary(spark, data_dir))
 
 
 def monthly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The daily KPIs rolled up to months, with unweighted and trip-weighted means."""
+    """The daily KPIs rolled up to months, with unweighted and trip-weighted means.
+
+    The unweighted means are those that the dashboard shows. Where the weighted ones differ, a few
+    quiet days are pulling the dashboard's figure.
+    """
     return dashboard.monthly_summary(loading.revenue_summary(spark, data_dir))
 
 
 def monthly_table_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export the formatted monthly table with its column titles, and read the records back."""
+    """Export the formatted monthly table with its column titles, and read the records back.
+
+    The export is JSON lines, for a page or a spreadsheet that should not do any formatting itself.
+    """
     warehouse = Warehouse.scratch(spark)
     publish_kpis(warehouse, load_trips(spark, data_dir), only=[REVENUE_SUMMARY])
     return reports.export_monthly_table(warehouse, scratch_path(spark, "export"))
 
 
 def adhoc_sql_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ask the warehouse in SQL how many trips of each day cost more than that day's mean fare."""
+    """Ask the warehouse in SQL how many trips of each day cost more than that day's mean fare.
+
+    It is an example of ``Warehouse.sql``, which takes any statement over the published tables.
+    """
     warehouse = Warehouse.scratch(spark)
     warehouse.write(CLEAN_TRIPS, load_trips(spark, data_dir))
     publish_kpis_from_stored_trips(warehouse, only=[REVENUE_SUMMARY])

@@ -20,41 +20,64 @@ from ridemart.warehouse.summaries import (
 
 
 def stream_clean_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean records as they arrive and store each trip exactly once."""
+    """Clean records as they arrive and store each trip exactly once.
+
+    The result is the stored table, equal to what a batch job would make of the whole feed.
+    """
     return _ingested(spark, data_dir).trips()
 
 
 def stream_mart_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the four KPI tables current as files arrive; returns the final daily revenue."""
+    """Keep the four KPI tables current as files arrive; returns the final daily revenue.
+
+    The dashboard is then live without a refresh. A late trip corrects the day of its pickup.
+    """
     return _ingested(spark, data_dir, update_kpis).read(tables.REVENUE_SUMMARY)
 
 
 def stream_zone_demand_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep pickups and revenue per zone current for hour-long windows, 15 minutes apart."""
+    """Keep pickups and revenue per zone current for hour-long windows, 15 minutes apart.
+
+    Dispatchers see where demand is right now. Each trip is in four windows, and none is ever
+    closed.
+    """
     return _ingested(spark, data_dir, update_demand_windows).read(tables.DEMAND_WINDOWS).drop(*DAY)
 
 
 def stream_zone_busy_spells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep each zone's unbroken spells of pickups current, joining any that late trips link."""
+    """Keep each zone's unbroken spells of pickups current, joining any that late trips link.
+
+    A spell ends with a pause of more than 15 minutes; a single pickup is a spell too.
+    """
     return _ingested(spark, data_dir, update_busy_spells).read(tables.BUSY_SPELLS)
 
 
 def stream_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count, per hour of arrival and vendor, the records that each cleaning rule rejects."""
+    """Count, per hour of arrival and vendor, the records that each cleaning rule rejects.
+
+    A rising ``reject_share`` reveals a vendor's faulty meters within the hour.
+    """
     warehouse = Warehouse.scratch(spark)
     replay(load_table(spark, data_dir, FEED), lambda feed: monitor_quality(feed, warehouse))
     return warehouse.read_or_empty(tables.FEED_QUALITY)
 
 
 def stream_late_routing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Route records into timely, late, future-dated and undated lanes, and measure each lane."""
+    """Route records into timely, late, future-dated and undated lanes, and measure each lane.
+
+    A record is late if it arrives more than a day after its dropoff. Its lane keeps it unchanged
+    for a later merge.
+    """
     lanes = scratch_path(spark, "lanes")
     replay(load_table(spark, data_dir, FEED), lambda feed: routing.route_by_delay(feed, lanes))
     return routing.lane_summary(routing.read_lanes(spark, lanes))
 
 
 def stream_reversal_matching(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pair arriving reversals with the charges they cancel."""
+    """Pair arriving reversals with the charges they cancel.
+
+    Either may arrive first, at most 72 hours before the other.
+    """
     folder = scratch_path(spark, "matches")
     cores = spark.sparkContext.defaultParallelism
     replay(

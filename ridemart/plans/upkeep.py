@@ -24,13 +24,21 @@ FAULTY_METERS_ALLOWED = CleaningRules(min_distance=0.0, max_minutes=1440.0)
 
 
 def incremental_trip_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the feed into the stored trips week by week, and account for every row of each week."""
+    """Merge the feed into the stored trips week by week, and account for every row of each week.
+
+    A row is rejected by a rule, inserted as a new trip, or repeats a trip that is stored or in the
+    same batch. ``table_rows`` is counted on the table after each week.
+    """
     warehouse = _loaded_warehouse(spark, data_dir)
     return incremental.merge_week_by_week(warehouse, load_records(spark, data_dir, FEED))
 
 
 def incremental_mart_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply the feed to the stored daily revenue, and tell which days it added or changed."""
+    """Apply the feed to the stored daily revenue, and tell which days it added or changed.
+
+    Only the days on which the feed has trips are recomputed. ``change_kind`` is 'inserted',
+    'updated' or 'unchanged'.
+    """
     warehouse = _loaded_warehouse(spark, data_dir)
     publish_kpis_from_stored_trips(warehouse, only=[REVENUE_SUMMARY])
     delivery = incremental.merge_records(warehouse, load_records(spark, data_dir, FEED))
@@ -39,7 +47,11 @@ def incremental_mart_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reissued_month_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Swap the reissued files into the stored trips, and compare each month before and after."""
+    """Swap the reissued files into the stored trips, and compare each month before and after.
+
+    Only the pickup months found in an old or a new version are rewritten. A month that existed only
+    through a wrong clock can vanish, and then shows zeros afterwards.
+    """
     warehouse = _loaded_warehouse(spark, data_dir)
     before = materialize(_stored_months(warehouse, "before"))
     reissued = load_records(spark, data_dir, REISSUED_FILES)
@@ -50,7 +62,10 @@ def reissued_month_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantine_readmission(
     spark: SparkSession, data_dir: str, relaxed: CleaningRules = FAULTY_METERS_ALLOWED
 ) -> DataFrame:
-    """Let in the quarantined rows that relaxed rules accept, and compare each month."""
+    """Let in the quarantined rows that relaxed rules accept, and compare each month.
+
+    It shows what a change of limits does to the books, without reloading the monthly files.
+    """
     warehouse = _loaded_warehouse(spark, data_dir)
     quarantine_rejects(warehouse, load_records(spark, data_dir))
     before = materialize(_stored_months(warehouse, "before"))
@@ -59,7 +74,11 @@ def quarantine_readmission(
 
 
 def mart_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the months in which KPI tables built from the monthly files lag behind the feed."""
+    """Find the months in which KPI tables built from the monthly files lag behind the feed.
+
+    A month ``is_stale`` if either stored table counts other trips than all records received so far
+    add up to. The stored tables are only read.
+    """
     warehouse = Warehouse.scratch(spark)
     loaded = load_records(spark, data_dir)
     publish_kpis(warehouse, clean_trips(loaded), only=[TRIPS_PER_HOUR, REVENUE_SUMMARY])
@@ -68,7 +87,10 @@ def mart_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trip_table_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the feed week by week, compact it, and count each month's files before and after."""
+    """Store the feed week by week, compact it, and count each month's files before and after.
+
+    Every batch adds a file to each month it touches, and readers pay for every file they open.
+    """
     warehouse = Warehouse.scratch(spark)
     warehouse.declare(CLEAN_TRIPS_BY_MONTH)
     incremental.merge_week_by_week(warehouse, load_records(spark, data_dir, FEED))

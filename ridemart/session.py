@@ -19,6 +19,8 @@ _CONCURRENT_JOBS = 8
 _SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Split a skewed join even where the next step would rather keep its partitioning.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Streams and iterative jobs run the same stages many times; these let them reuse compiled code.
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.useIdInClassName": "false",

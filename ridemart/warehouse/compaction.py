@@ -1,5 +1,6 @@
 """Merging the small files that every appended batch leaves in the months it touches."""
 
+import math
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -33,8 +34,9 @@ def compact_trips(warehouse: Warehouse, file_bytes: int = FILE_BYTES) -> list[da
     """
     needed = F.ceil(F.col("bytes") / file_bytes)
     scattered = files_per_month(warehouse).where(F.col("files") > 2 * needed)
-    wanted = dict(scattered.select(F.make_date(*MONTH, F.lit(1)), needed).collect())
-    if wanted:
-        trips = warehouse.trips().where(periods.in_months_of(wanted))
-        warehouse.replace_partitions(CLEAN_TRIPS_BY_MONTH, trips, ranges=sum(wanted.values()))
-    return sorted(wanted)
+    sizes = dict(scattered.select(F.make_date(*MONTH, F.lit(1)), "bytes").collect())
+    if sizes:
+        trips = warehouse.trips().where(periods.in_months_of(sizes))
+        ranges = math.ceil(sum(sizes.values()) / file_bytes)
+        warehouse.replace_partitions(CLEAN_TRIPS_BY_MONTH, trips, ranges)
+    return sorted(sizes)

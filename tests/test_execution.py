@@ -8,7 +8,7 @@ import pytest
 
 from ridemart import storage
 from ridemart.functions import periods
-from ridemart.operators import kpis
+from ridemart.operators import kpis, routes
 from ridemart.plans import named_queries
 from ridemart.session import temporary_settings
 from ridemart.sources.dataset import load_trips
@@ -64,6 +64,20 @@ def test_a_second_pass_picks_its_few_trips_before_it_shuffles(spark, town, plan_
     assert "LeftSemi" in below_shuffle
 
 
+def test_a_busy_route_is_split_when_its_quartiles_cannot_be_broadcast(spark, plan_of):
+    rows = [row(tip=no / 100, zone=no % 200 if no % 3 == 0 else 1) for no in range(12_000)]
+    rows.append(row(fare=99.0))
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8k",
+    }
+    with temporary_settings(spark, settings):
+        assert "skew=true" in plan_of(routes.fare_outliers(trips_of(spark, rows)))
+
+
 def test_reading_a_day_skips_other_months_days_and_columns(spark, town, warehouse, plan_of):
     warehouse.write(CLEAN_TRIPS_BY_MONTH, load_trips(spark, town.folder))
     day = warehouse.trips().where(periods.on_days([date(2025, 1, 15)]))

@@ -166,5 +166,5 @@ def test_the_compaction_query_keeps_every_month_whole(spark, town):
     found = upkeep.trip_table_compaction(spark, town.folder).collect()
     stored = {(month.trip_year, month.trip_month): month.total_trips for month in found}
     assert stored == Counter((pickup.year, pickup.month) for pickup in pickups)
-    assert all(1 <= month.files_after <= month.files_before for month in found)
+    assert all(1 <= month.files_after <= min(month.files_before, 2) for month in found)
     assert any(month.files_after < month.files_before for month in found)
