@@ -7,6 +7,7 @@ from dataclasses import fields
 from ridemart.cli import commands
 from ridemart.plans import named_queries
 from ridemart.rules import CleaningRules
+from ridemart.streaming.reversals import DISORDER
 from ridemart.warehouse.catalog import DATABASE_NAME
 from ridemart.warehouse.tables import CORE_TABLES
 
@@ -66,7 +67,13 @@ def build_parser() -> ArgumentParser:
     )
     add("stream-quality", commands.stream_quality, _stream, _warehouse, _limits)
     add("stream-lanes", commands.stream_lanes, _stream, _target)
-    add("stream-reversals", commands.stream_reversals, _stream, _target, _limits)
+    reversals = add("stream-reversals", commands.stream_reversals, _stream, _target, _limits)
+    reversals.add_argument(
+        "--disorder",
+        default=DISORDER,
+        metavar="INTERVAL",
+        help="how far files may be out of arrival order; default: %(default)s",
+    )
     return parser
 
 

@@ -167,7 +167,8 @@ def stream_lanes(options: Namespace) -> None:
 
 def stream_reversals(options: Namespace) -> None:
     """Pair arriving refunds with the charges they reverse."""
-    _run(match_reversals(_feed(options), options.to, rules=_rules(options)), options)
+    feed, rules = _feed(options), _rules(options)
+    _run(match_reversals(feed, options.to, disorder=options.disorder, rules=rules), options)
 
 
 def _spark(options: Namespace) -> SparkSession:
@@ -193,7 +194,7 @@ def _feed(options: Namespace) -> DataFrame:
 
 
 def _run(job: StreamJob, options: Namespace) -> None:
-    job.start(options.checkpoint, options.every).awaitTermination()
+    job.run(options.checkpoint, options.every)
 
 
 def _deliver(result: DataFrame, options: Namespace) -> None:

@@ -1,5 +1,6 @@
 """The stream of arriving trip files, and ways to run a job on it."""
 
+import logging
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 from itertools import pairwise
@@ -7,11 +8,24 @@ from itertools import pairwise
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from ridemart import storage
 from ridemart.functions import clock
 from ridemart.session import temporary_settings
 
+log = logging.getLogger(__name__)
+
+_LOG_EVERY_SECONDS = 10
+
+# On a local or mounted folder, the default manager starts several processes for every rename.
+_LOCAL_CHECKPOINTS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing"
+        ".FileSystemBasedCheckpointFileManager"
+    )
+}
+
 FEED_SCHEMA = """
     VendorID bigint,
     tpep_pickup_datetime timestamp_ntz,
@@ -56,12 +70,21 @@ class StreamJob:
     def start(self, checkpoint: str, every: str | None = None) -> StreamingQuery:
         """Resume from ``checkpoint``. Poll at an interval such as '1 minute', or else just once."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        with temporary_settings(self.spark, self.settings):
+        settings = dict(self.settings)
+        if storage.qualified(self.spark, checkpoint).startswith("file:"):
+            settings |= _LOCAL_CHECKPOINTS
+        with temporary_settings(self.spark, settings):
             return self.writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
-    def catch_up(self, checkpoint: str) -> None:
-        """Process all files that have arrived since the last run, then stop."""
-        self.start(checkpoint).awaitTermination()
+    def run(self, checkpoint: str, every: str | None = None) -> None:
+        """Start the job and wait for its end. Logs each batch, and any rows that came too late."""
+        query, last_logged, has_ended = self.start(checkpoint, every), -1, False
+        while not has_ended:
+            has_ended = query.awaitTermination(_LOG_EVERY_SECONDS)
+            for batch in query.recentProgress:
+                if batch.numInputRows and batch.batchId > last_logged:
+                    last_logged = batch.batchId
+                    _log_batch(batch)
 
 
 def replay(
@@ -77,7 +100,19 @@ def replay(
     inbox = f"{folder}/inbox"
     for delivery in _split_by_arrival(recording, deliveries):
         delivery.write.mode("append").parquet(inbox)
-        job(read_feed(spark, inbox)).catch_up(f"{folder}/progress")
+        job(read_feed(spark, inbox)).run(f"{folder}/progress")
+
+
+def _log_batch(batch: StreamingQueryProgress) -> None:
+    log.info("batch %d took %d ms", batch.batchId, batch.batchDuration)
+    earliest, watermark = batch.eventTime.get("min"), batch.eventTime.get("watermark")
+    if earliest and earliest <= watermark:
+        log.warning(
+            "batch %d has rows from %s, behind the watermark %s; results for them may be missing",
+            batch.batchId,
+            earliest,
+            watermark,
+        )
 
 
 def _split_by_arrival(recording: DataFrame, parts: int) -> list[DataFrame]:

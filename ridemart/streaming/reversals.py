@@ -13,6 +13,8 @@ from ridemart.schema import METER_COLUMNS
 from ridemart.sources.conform import conform
 from ridemart.streaming.feed import StreamJob
 
+DISORDER = "24 hours"
+
 # Days of charges do not fit on the heap, so the state lives in RocksDB.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -22,6 +24,8 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     "spark.sql.streaming.join.stateFormatVersion": "3",
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+    # Both sides come from one feed, so a lull in reversals must not hold the watermark back.
+    "spark.sql.streaming.multipleWatermarkPolicy": "max",
 }
 
 
@@ -29,7 +33,7 @@ def match_reversals(
     feed: DataFrame,
     folder: str,
     within_hours: int = 72,
-    disorder: str = "24 hours",
+    disorder: str = DISORDER,
     rules: CleaningRules = STANDARD_RULES,
     state_partitions: int | None = None,
 ) -> StreamJob:

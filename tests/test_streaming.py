@@ -34,7 +34,7 @@ def deliver(spark, tmp_path):
     def run(job, *rows):
         if rows:
             write_file(inbox / f"{len(list(inbox.iterdir()))}.parquet", rows, ARRIVAL_SCHEMA)
-        job(read_feed(spark, str(inbox))).catch_up(str(tmp_path / "progress"))
+        job(read_feed(spark, str(inbox))).run(str(tmp_path / "progress"))
 
     return run
 
@@ -138,3 +138,13 @@ def test_reversals_match_across_batches_in_either_order_up_to_the_limit(spark, t
         (2, later(hours=72), NOON),
         (4, NOON, later(hours=1)),
     ]
+
+
+def test_rows_that_are_too_far_out_of_arrival_order_are_reported(tmp_path, deliver, caplog):
+    def job(feed):
+        return match_reversals(feed, str(tmp_path / "matches"), state_partitions=1)
+
+    for day in (10, 11, 0):
+        deliver(job, row(received_at=later(days=day)))
+    [warning] = [record.message for record in caplog.records if record.levelname == "WARNING"]
+    assert warning.startswith("batch 2 has rows from 2025-01-15T12:00:00")
