@@ -7,7 +7,7 @@ from dataclasses import fields
 from pyspark.sql import DataFrame, SparkSession
 
 from ridemart.graph import communities, pagerank, paths
-from ridemart.models import tariffs, zone_types
+from ridemart.models import anomalies, tariffs, zone_types
 from ridemart.operators import clipping, demand, distributions, revenue, routes, sampling, timeline
 from ridemart.plans import named_queries
 from ridemart.rules import CleaningRules
@@ -45,6 +45,7 @@ ANALYSES = {
     "route_matrix": routes.route_matrix,
     "route_travel_times": routes.travel_times,
     "stratified_trip_sample": sampling.stratified_sample,
+    "trip_anomaly_scores": anomalies.score_by_own_norms,
     "vendor_reporting_gaps": timeline.reporting_gaps,
     "weekday_hour_demand": demand.weekday_hour_demand,
     "zone_communities": communities.service_areas,

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridemart.operators.distributions import quantile, ranked_values
+from ridemart.storage import materialize
 
 
 class Aspect(NamedTuple):
@@ -49,6 +50,11 @@ _MIN_SPREAD = 0.1
 _DEVIATIONS_IN_SPAN = 2.563
 
 
+def score_by_own_norms(trips: DataFrame) -> DataFrame:
+    """Learn the norms from ``trips`` and score those same trips against them."""
+    return score_trips(trips, materialize(learn_norms(trips)))
+
+
 def learn_norms(trips: DataFrame, min_trips: int = 8) -> DataFrame:
     """The ``usual`` value and its ``spread`` per aspect and context with enough trips."""
     cells = ", ".join(f"'{a.name}', xxhash64({a.context}), {_finite(a.value)}" for a in ASPECTS)

@@ -57,7 +57,7 @@ def district_flows(trips: DataFrame, zones: DataFrame) -> DataFrame:
         .agg(
             F.sum("total_trips").alias("total_trips"),
             money.exact_sum("total_revenue").alias("total_revenue"),
-            (F.sum("fares") / F.sum("miles")).alias("fare_per_mile"),
+            F.try_divide(F.sum("fares"), F.sum("miles")).alias("fare_per_mile"),
         )
     )
 

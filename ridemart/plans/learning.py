@@ -11,7 +11,7 @@ from ridemart.models.tariffs import fit_tariffs
 from ridemart.models.zone_types import cluster_zones
 from ridemart.schema import DAY, TRIP_COLUMNS
 from ridemart.sources.dataset import ZONES, load_table, load_trips
-from ridemart.storage import materialize, scratch_path
+from ridemart.storage import scratch_path
 
 CUTOFF = date(2025, 3, 1)
 
@@ -69,6 +69,4 @@ def trip_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     An ordinary trip scores about 1.5, and one above 5 deserves a look. ``main_reason`` names the
     aspect that deviates most.
     """
-    trips = load_trips(spark, data_dir)
-    norms = materialize(anomalies.learn_norms(trips))
-    return anomalies.score_trips(trips, norms).drop(*DAY, "trip_hour")
+    return anomalies.score_by_own_norms(load_trips(spark, data_dir)).drop(*DAY, "trip_hour")

@@ -7,9 +7,11 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from ridemart import CleaningRules, Warehouse, clean_trips
 from ridemart.cli import commands, main
 from ridemart.plans import named_queries
-from tests.support import ARRIVAL_SCHEMA, as_arrow, later, row, write_file
+from ridemart.warehouse.tables import CLEAN_TRIPS
+from tests.support import ARRIVAL_SCHEMA, as_arrow, later, records_of, row, write_file
 
 
 @pytest.fixture
@@ -77,6 +79,21 @@ def test_stream_commands_catch_up_and_stop(run, on_warehouse, tmp_path):
     assert [pq.read_table(tmp_path / name).num_rows for name in ("lanes", "matches")] == [3, 1]
 
 
+@pytest.fixture(scope="module")
+def lenient_warehouse(spark):
+    """Trips that only lifted limits let in: no distance, no duration, or a negative fare."""
+    rows = [row(at=later(days=no), miles=0.0, seconds=0, fare=0.0) for no in range(30)]
+    rows += [row(at=later(days=no), miles=-1.0, seconds=-60, fare=-5.0, zone=3) for no in range(3)]
+    warehouse = Warehouse.scratch(spark)
+    warehouse.write(CLEAN_TRIPS, clean_trips(records_of(spark, rows), CleaningRules(*[None] * 6)))
+    return warehouse
+
+
+@pytest.mark.parametrize("name", commands.ANALYSES)
+def test_analyses_cope_with_trips_admitted_by_lifted_limits(run, lenient_warehouse, name):
+    assert run(f"analyse {name} --database {lenient_warehouse.database}").startswith("+-")
+
+
 def test_named_queries_can_be_listed_and_run(run, town):
     assert len(run("queries").splitlines()) == len(named_queries())
     assert "duplicate" in run("query cleaning_funnel --data", town.folder)
@@ -86,6 +103,7 @@ def test_named_queries_can_be_listed_and_run(run, town):
 def test_missing_input_ends_the_process_with_a_message_and_status_1(tmp_path):
     command = [sys.executable, "-m", "ridemart", "refresh", "--input", f"{tmp_path}/*.parquet"]
     command += ["--conf", f"spark.sql.warehouse.dir={tmp_path}/catalog"]
-    ended = subprocess.run(command, cwd=Path(__file__).parents[1], capture_output=True, text=True)
+    project = Path(__file__).parents[1]
+    ended = subprocess.run(command, cwd=project, capture_output=True, text=True, timeout=300)
     assert ended.returncode == 1
     assert "no trip files match" in ended.stderr and "Traceback" not in ended.stderr

@@ -60,6 +60,22 @@ def test_a_file_that_was_written_long_ago_is_still_read(warehouse, tmp_path, del
     assert warehouse.trips().count() == 2
 
 
+def test_a_polling_stream_picks_up_files_while_it_runs(spark, warehouse, tmp_path):
+    write_file(tmp_path / "inbox" / "first.parquet", [row()], ARRIVAL_SCHEMA)
+    write_file(tmp_path / "second.parquet", [row(), row(zone=2)], ARRIVAL_SCHEMA)
+    job = ingest_trips(read_feed(spark, str(tmp_path / "inbox")), warehouse, update_kpis)
+    query = job.start(str(tmp_path / "progress"), every="100 milliseconds")
+    try:
+        query.processAllAvailable()
+        assert warehouse.trips().count() == 1
+        (tmp_path / "inbox" / "second.parquet").hardlink_to(tmp_path / "second.parquet")
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert warehouse.trips().count() == 2
+    assert_kpis_follow_trips(warehouse)
+
+
 def test_a_batch_that_failed_halfway_is_completed_and_not_doubled(warehouse, deliver):
     def lose_power(_warehouse, _days):
         raise OSError("power cut")
