@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridemart.functions import clock, money
@@ -12,6 +12,9 @@ from ridemart.schema import ROUTE
 
 PERMILLES = (1, 10, 50, 500, 950, 990, 999)
 
+# Ranks are then off by less than 0.02% of the values in 99 cases of 100, from 400 KB per sketch.
+_KLL_SIZE = 16_384
+
 # 2**14 buckets: a standard error of 0.8% from at most 16 KB per day.
 _DISTINCT_PRECISION = 14
 
@@ -19,21 +22,31 @@ _DISTINCT_PRECISION = 14
 _MERGE_GROUPS = 256
 
 
-def rule_quantiles(
-    records: DataFrame, permilles: Sequence[int] = PERMILLES, accuracy: int = 10_000
-) -> DataFrame:
-    """Quantiles of raw distance, fare and duration per file, within 1 / ``accuracy`` in rank."""
-    measures = ["trip_distance", "fare_amount", "trip_duration_min"]
-    estimates = F.percentile_approx("value", [permille / 1000 for permille in permilles], accuracy)
-    per_permille = F.inline(F.arrays_zip("permille", "estimate"))
+def rule_quantiles(records: DataFrame, permilles: Sequence[int] = PERMILLES) -> DataFrame:
+    """Quantiles of the finite distances, fares and durations in each file, from KLL sketches.
+
+    The sketches are randomised, so estimates for a large file vary slightly from run to run.
+    """
+    measures = list(STANDARD_RULES.limits)
+    finite = {name: F.when(money.is_finite(name), F.col(name)) for name in measures}
+    estimates = [
+        F.struct(
+            F.lit(permille).alias("permille"),
+            F.col("value_count"),
+            F.kll_sketch_get_quantile_double("sketch", F.lit(permille / 1000)).alias("estimate"),
+        )
+        for permille in permilles
+    ]
     return (
-        records.unpivot("file_month", measures, "measure", "value")
-        .where(money.is_finite("value"))
+        records.withColumn("merge_group", _merge_group())
+        .groupBy("file_month", "merge_group")
+        .agg(*(F.kll_sketch_agg_double(finite[name], _KLL_SIZE).alias(name) for name in measures))
+        .unpivot("file_month", measures, "measure", "sketch")
         .groupBy("file_month", "measure")
-        .agg(F.count("*").alias("value_count"), estimates.alias("estimate"))
-        .withColumn("permille", F.lit(list(permilles)))
-        .select("file_month", "measure", "value_count", per_permille)
-        .select("file_month", "measure", "permille", "value_count", "estimate")
+        .agg(F.kll_merge_agg_double("sketch", _KLL_SIZE).alias("sketch"))
+        .withColumn("value_count", F.kll_sketch_get_n_double("sketch"))
+        .where("value_count > 0")
+        .select("file_month", "measure", F.inline(F.array(*estimates)))
     )
 
 
@@ -75,10 +88,7 @@ def heavy_routes(
     summary = f"approx_top_k_combine(sketch, {tracked})"
     return (
         on_known_routes(records.where(rules.accepts()))
-        .select(
-            (F.spark_partition_id() % _MERGE_GROUPS).alias("merge_group"),
-            F.concat_ws(" ", *ROUTE).alias("route"),
-        )
+        .select(_merge_group().alias("merge_group"), F.concat_ws(" ", *ROUTE).alias("route"))
         .groupBy("merge_group")
         .agg(F.expr(f"approx_top_k_accumulate(route, {tracked}) sketch"), F.expr("count(*) rows"))
         # Grouping by a constant gives no row for no input, where combining no sketches would fail.
@@ -95,3 +105,7 @@ def heavy_routes(
             "all_rows",
         )
     )
+
+
+def _merge_group() -> Column:
+    return F.spark_partition_id() % _MERGE_GROUPS

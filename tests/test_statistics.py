@@ -90,6 +90,21 @@ def test_approximate_quantiles_are_values_near_the_wanted_rank(spark, town):
         assert first - slack <= count * permille / 1000 <= last + slack
 
 
+def test_quantiles_of_far_more_values_than_a_sketch_holds_and_of_none(spark):
+    count = 1_000_003
+    records = spark.range(count, numPartitions=300).selectExpr(
+        "DATE '2025-01-01' AS file_month",
+        f"double(id * 7919 % {count} + 1) AS trip_distance",
+        "double('nan') AS fare_amount",
+        "double(NULL) AS trip_duration_min",
+    )
+    found = tuples(sketches.rule_quantiles(records), "measure", "value_count", "estimate")
+    assert found == [
+        ("trip_distance", count, pytest.approx(count * permille / 1000, abs=0.0005 * count))
+        for permille in sketches.PERMILLES
+    ]
+
+
 def test_distinct_routes_are_estimated_for_days_months_and_all(spark, town):
     periods = {}
     for trip in valid(town.rows):
