@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridemart.functions import clock
+from ridemart.storage import materialize
 
 DRIFT_MEASURES = ("trip_distance", "fare_amount", "trip_duration_min")
 
@@ -58,13 +59,13 @@ def monthly_drift(trips: DataFrame, measures: Sequence[str] = DRIFT_MEASURES) ->
         "stack(2, month, count, 0L, add_months(month, 1), 0L, count)"
         " AS (pickup_month, current, previous)"
     )
-    counts = (
+    by_value = materialize(
         trips.select(clock.pickup_month().alias("month"), *measures)
         .unpivot("month", list(measures), "measure", "value")
-        .groupBy("measure", "month", "value")
+        .groupBy("value", "measure", "month")
         .count()
-        .select("measure", "value", F.floor(F.col("value") * 10).alias("band"), roles)
     )
+    counts = by_value.select("measure", "value", F.floor(F.col("value") * 10).alias("band"), roles)
 
     by_band = Window.partitionBy(*pair).orderBy("band")
     lower_bands = by_band.rowsBetween(Window.unboundedPreceding, -1)

@@ -45,7 +45,6 @@ def test_limits_reach_the_scan_and_dropped_columns_are_not_read(spark, town, pla
     [
         "cleaning_funnel",
         "duplicate_trip_groups",
-        "monthly_distribution_drift",
         "next_pickup_wait",
         "revenue_cube",
         "rule_set_comparison",
@@ -58,6 +57,11 @@ def test_the_monthly_files_are_scanned_and_shuffled_once(spark, town, plan_of, n
     assert not re.search("Python|Cartesian|NestedLoop", plan)
 
 
+@pytest.mark.parametrize("name", ["monthly_distribution_drift", "zone_demand_forecast"])
+def test_counts_that_are_used_twice_are_not_computed_again(spark, town, plan_of, name):
+    assert "raw_trips.parquet" not in plan_of(named_queries()[name](spark, town.folder))
+
+
 @pytest.mark.parametrize("name", ["route_fare_outliers", "stratified_trip_sample"])
 def test_a_second_pass_picks_its_few_trips_before_it_shuffles(spark, town, plan_of, name):
     _, below_shuffle = TRIP_SHUFFLE.split(plan_of(named_queries()[name](spark, town.folder)))
