@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from ridemart.functions import clock
 from ridemart.operators.kpis import TOP_ZONES, busiest_first, trip_count
 from ridemart.operators.timeline import trip_ends
+from ridemart.storage import materialize
 
 
 def daily_zone_trips(trips: DataFrame) -> DataFrame:
@@ -96,21 +97,19 @@ def demand_spikes(trips: DataFrame, weeks: int = 4, min_score: float = 3.0) -> D
     earlier = Window.orderBy(day_no).rangeBetween(-7 * weeks, -7)
     zone_weeks = earlier.partitionBy("pickup_location_id", weekday)
 
-    # Both uses of these counts share one pass over the trips as long as Spark cannot narrow either.
-    # So the first sums them, and the second tests for the null zone only together with the score.
-    daily = daily_zone_trips(trips)
+    daily = materialize(daily_zone_trips(trips))
     judged = (
-        daily.groupBy("trip_date")
-        .agg(F.sum("total_trips").alias("city_trips"))
-        .withColumn("weeks_seen", F.count("city_trips").over(earlier.partitionBy(weekday)))
+        daily.select("trip_date")
+        .distinct()
+        .withColumn("weeks_seen", F.count("*").over(earlier.partitionBy(weekday)))
         .where(F.col("weeks_seen") == weeks)
     )
+    expected = F.coalesce(F.sum("total_trips").over(zone_weeks), F.lit(0)) / weeks
     return (
-        daily.withColumn(
-            "expected_trips", F.coalesce(F.sum("total_trips").over(zone_weeks), F.lit(0)) / weeks
-        )
+        daily.where("pickup_location_id IS NOT NULL")
+        .withColumn("expected_trips", expected)
         .selectExpr("*", "(total_trips - expected_trips) / sqrt(expected_trips + 1) AS score")
-        .where(F.when(F.isnotnull("pickup_location_id"), F.col("score")) >= min_score)
+        .where(F.col("score") >= min_score)
         .join(judged, "trip_date", "left_semi")
         .select("pickup_location_id", "trip_date", "total_trips", "expected_trips", "score")
     )

@@ -89,6 +89,7 @@ class CleaningRules:
 
 
 STANDARD_RULES = CleaningRules()
+NO_LIMITS = CleaningRules(None, None, None, None, None, None)
 
 
 def named_rules(rule_sets: DataFrame) -> dict[str, CleaningRules]:

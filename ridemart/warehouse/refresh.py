@@ -11,7 +11,13 @@ from ridemart.sources.files import TripFiles
 from ridemart.warehouse.catalog import Warehouse
 from ridemart.warehouse.publish import publish_kpis_from_stored_trips
 from ridemart.warehouse.summaries import SUMMARIES
-from ridemart.warehouse.tables import CLEAN_TRIPS, CLEAN_TRIPS_BY_MONTH, CORE_TABLES, Table
+from ridemart.warehouse.tables import (
+    CLEAN_TRIPS,
+    CLEAN_TRIPS_BY_MONTH,
+    COMPACTION_BACKUP,
+    CORE_TABLES,
+    Table,
+)
 
 log = logging.getLogger(__name__)
 
@@ -64,6 +70,7 @@ def _replace_trips(warehouse: Warehouse, trips: DataFrame) -> None:
     """Write the trips in the layout that the table was set up with; flat if it was not set up."""
     for summary in SUMMARIES:
         summary.invalidate(warehouse)
+    warehouse.truncate(COMPACTION_BACKUP)
     by_month = warehouse.has_layout(CLEAN_TRIPS_BY_MONTH)
     warehouse.write(CLEAN_TRIPS_BY_MONTH if by_month else CLEAN_TRIPS, trips)
 

@@ -41,6 +41,9 @@ CLEAN_TRIPS = Table(
 # is one more shuffle per write, and that the catalog lists the two partition columns last.
 CLEAN_TRIPS_BY_MONTH = replace(CLEAN_TRIPS, partition_by=MONTH, order_by=TRIP_KEY)
 
+# A copy of the months that are being compacted; empty at all other times.
+COMPACTION_BACKUP = replace(CLEAN_TRIPS, name="compaction_backup")
+
 TRIPS_PER_HOUR = Table(
     "trips_per_hour", ("trip_year int", "trip_month int", "trip_hour int", "total_trips bigint")
 )
@@ -119,6 +122,7 @@ KPI_TABLES = (TRIPS_PER_HOUR, REVENUE_SUMMARY, TOP_PICKUP_ZONES, PAYMENT_SUMMARY
 CORE_TABLES = (CLEAN_TRIPS, *KPI_TABLES)
 ALL_TABLES = (
     *CORE_TABLES,
+    COMPACTION_BACKUP,
     QUARANTINE,
     DAILY_TOTALS,
     ROUTE_SKETCHES,

@@ -7,9 +7,10 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from ridemart import CleaningRules, Warehouse, clean_trips
+from ridemart import Warehouse, clean_trips
 from ridemart.cli import commands, main
 from ridemart.plans import named_queries
+from ridemart.rules import NO_LIMITS
 from ridemart.warehouse.tables import CLEAN_TRIPS
 from tests.support import ARRIVAL_SCHEMA, as_arrow, later, records_of, row, write_file
 
@@ -85,7 +86,7 @@ def lenient_warehouse(spark):
     rows = [row(at=later(days=no), miles=0.0, seconds=0, fare=0.0) for no in range(30)]
     rows += [row(at=later(days=no), miles=-1.0, seconds=-60, fare=-5.0, zone=3) for no in range(3)]
     warehouse = Warehouse.scratch(spark)
-    warehouse.write(CLEAN_TRIPS, clean_trips(records_of(spark, rows), CleaningRules(*[None] * 6)))
+    warehouse.write(CLEAN_TRIPS, clean_trips(records_of(spark, rows), NO_LIMITS))
     return warehouse
 
 

@@ -48,7 +48,6 @@ def test_limits_reach_the_scan_and_dropped_columns_are_not_read(spark, town, pla
         "next_pickup_wait",
         "revenue_cube",
         "rule_set_comparison",
-        "zone_demand_spikes",
     ],
 )
 def test_the_monthly_files_are_scanned_and_shuffled_once(spark, town, plan_of, name):
@@ -57,7 +56,9 @@ def test_the_monthly_files_are_scanned_and_shuffled_once(spark, town, plan_of, n
     assert not re.search("Python|Cartesian|NestedLoop", plan)
 
 
-@pytest.mark.parametrize("name", ["monthly_distribution_drift", "zone_demand_forecast"])
+@pytest.mark.parametrize(
+    "name", ["monthly_distribution_drift", "zone_demand_forecast", "zone_demand_spikes"]
+)
 def test_counts_that_are_used_twice_are_not_computed_again(spark, town, plan_of, name):
     assert "raw_trips.parquet" not in plan_of(named_queries()[name](spark, town.folder))
 

@@ -161,6 +161,23 @@ def test_compaction_merges_the_files_of_scattered_months_and_changes_no_trip(spa
     assert compact_trips(warehouse) == []
 
 
+def test_a_month_lost_in_a_failed_compaction_comes_back(spark, warehouse, monkeypatch):
+    def fail_halfway(self, table, _rows, _ranges):
+        self.drop_partition(table, (2025, 1))
+        raise OSError("storage went away")
+
+    rows = [row(zone=zone) for zone in range(3)]
+    for record in rows:
+        merge(warehouse, [record])
+    with monkeypatch.context() as patched, pytest.raises(OSError):
+        patched.setattr(Warehouse, "replace_partitions", fail_halfway)
+        compact_trips(warehouse)
+    assert warehouse.trips().isEmpty()
+    compact_trips(warehouse)
+    assert_same_rows(warehouse.trips(), trips_of(spark, rows))
+    assert warehouse.read(tables.COMPACTION_BACKUP).isEmpty()
+
+
 def test_the_compaction_query_keeps_every_month_whole(spark, town):
     pickups = [trip.pickup_datetime for trip in town.feed_trips]
     found = upkeep.trip_table_compaction(spark, town.folder).collect()
