@@ -19,3 +19,7 @@ class TableExistsError(RidemartError):
 
 class LayoutError(RidemartError):
     """A job that works month by month met a table that is not partitioned that way."""
+
+
+class ConcurrentWriteError(RidemartError):
+    """Another job committed while this one was working; nothing of this one took effect."""

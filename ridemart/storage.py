@@ -8,6 +8,7 @@ import re
 import tempfile
 import threading
 import uuid
+from contextlib import closing
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -54,6 +55,31 @@ def first_entry(spark: SparkSession, folder: str, pattern: str = "*") -> str | N
     return matches[0].getPath().getName() if matches else None
 
 
+def exists(spark: SparkSession, location: str) -> bool:
+    """Whether there is a file or folder at ``location``."""
+    file_system, path = _resolve(spark, location)
+    return file_system.exists(path)
+
+
+def read_text(spark: SparkSession, location: str) -> str:
+    """The content of a small UTF-8 file."""
+    file_system, path = _resolve(spark, location)
+    with closing(file_system.open(path)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def publish_text(spark: SparkSession, location: str, text: str) -> bool:
+    """Make a small file appear whole or not at all. False if ``location`` is already taken."""
+    file_system, path = _resolve(spark, location)
+    draft = path.suffix(f".{uuid.uuid4().hex}.draft")
+    with closing(file_system.create(draft, False)) as stream:
+        stream.write(text.encode())
+    if not file_system.exists(path) and file_system.rename(draft, path):
+        return True
+    file_system.delete(draft, False)
+    return False
+
+
 def qualified(spark: SparkSession, location: str) -> str:
     """``location`` as an absolute path with its file system scheme."""
     file_system, path = _resolve(spark, location)
