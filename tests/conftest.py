@@ -29,6 +29,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def sample_dir():
     """The sample dataset of some 40,000 monthly rows."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name a folder of sample datasets")
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
