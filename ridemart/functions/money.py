@@ -1,23 +1,29 @@
 """Sums and means of amounts that do not depend on the order of the rows.
 
 Adding doubles drifts with partitioning, and a mean that lands on half a cent then rounds either
-way. Casting every row to a decimal cures that but makes an aggregate several times slower. Here an
-amount is split into whole cents and billionths, both added as 64-bit integers, and decimals appear
-only once per group. Amounts of a million or more, NaN and infinities are added as doubles beside
-them, so they cannot overflow the integers and still reach the result.
+way. Casting every row to a decimal cures that but makes an aggregate several times slower. Here
+every amount, whatever its size, is split into three whole numbers: lots of 4,096 dollars, cents and
+billionths. Each kind is added without loss, and decimals appear only once per group. The lots also
+carry NaN, infinities and totals that no decimal holds to the result.
 
 Every function takes a column name or SQL expression and skips nulls, as ``sum`` and ``avg`` do.
 """
 
+from typing import NamedTuple
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_OUTSIZE = "1e6"
+# A power of two, so that dividing by it loses no bit.
+_LOT = 4096
+_DECIMAL = "decimal(31,9)"
+
+SUBTOTAL_TYPE = f"struct<exact:{_DECIMAL},beyond:double>"
 
 
 def exact_sum(amount: str) -> Column:
     """The double nearest to the exact sum; null if there are no values."""
-    return _quotient(amount, divisor="1", to_cents=False)
+    return _Total.of_amounts(amount).over("1", to_cents=False)
 
 
 def sum_or_zero(amount: str) -> Column:
@@ -27,21 +33,33 @@ def sum_or_zero(amount: str) -> Column:
 
 def rounded_sum(amount: str) -> Column:
     """The exact sum rounded to two decimals, halves away from zero."""
-    return _quotient(amount, divisor="1", to_cents=True)
+    return _Total.of_amounts(amount).over("1", to_cents=True)
 
 
 def exact_mean(amount: str) -> Column:
     """The double nearest to the exact mean."""
-    return _quotient(amount, divisor=f"count({amount})", to_cents=False)
+    return _Total.of_amounts(amount).over(f"count({amount})", to_cents=False)
+
+
+def rounded_mean(amount: str) -> Column:
+    """The exact mean rounded to two decimals, halves away from zero."""
+    return _Total.of_amounts(amount).over(f"count({amount})", to_cents=True)
+
+
+def subtotal(amount: str) -> Column:
+    """The sum as ``SUBTOTAL_TYPE``, which can be stored and added up again without loss."""
+    exact, rough = _Total.of_amounts(amount)
+    return F.expr(f"named_struct('exact', {exact}, 'beyond', if({exact} IS NULL, {rough}, NULL))")
+
 
+def rounded_sum_of_subtotals(subtotals: str) -> Column:
+    """:func:`rounded_sum` of the amounts behind a column of :func:`subtotal`."""
+    return _Total.of_subtotals(subtotals).over("1", to_cents=True)
 
-def rounded_mean(amount: str, counted_in: str | None = None) -> Column:
-    """The exact mean rounded to two decimals, halves away from zero.
 
-    Where each amount is itself a sum, ``counted_in`` names the column with its number of values.
-    """
-    divisor = f"sum({counted_in})" if counted_in else f"count({amount})"
-    return _quotient(amount, divisor, to_cents=True)
+def rounded_mean_of_subtotals(subtotals: str, counted_in: str) -> Column:
+    """:func:`rounded_mean` likewise; ``counted_in`` holds each subtotal's number of values."""
+    return _Total.of_subtotals(subtotals).over(f"sum({counted_in})", to_cents=True)
 
 
 def cents(amount: str) -> Column:
@@ -54,19 +72,33 @@ def is_finite(amount: str) -> Column:
     return F.expr(f"abs({amount}) < double('inf')")
 
 
-def _quotient(amount: str, divisor: str, to_cents: bool) -> Column:
-    # Spark orders NaN above every number, so this test also catches NaN.
-    is_outsize = f"abs({amount}) >= {_OUTSIZE}"
-    regular = f"if({is_outsize}, 0, {amount})"
-    hundredths = f"rint({regular} * 100)"
-    billionths = f"rint(({regular} - {hundredths} / 100) * 1e9)"
-    outsize = f"sum(if({is_outsize}, {amount}, 0))"
-    total = (
-        f"sum(CAST({hundredths} AS BIGINT)) * 0.01BD"
-        f" + sum(CAST({billionths} AS BIGINT)) * 0.000000001BD"
-        f" + try_cast({outsize} AS DECIMAL(28, 9))"
-    )
-    exact = f"try_divide({total}, {divisor})"
-    result = f"round({exact}, 2)" if to_cents else exact
-    beyond_decimals = f"try_divide(if({outsize} = 0, NULL, {outsize}), {divisor})"
-    return F.expr(f"coalesce(CAST({result} AS DOUBLE), {beyond_decimals})")
+class _Total(NamedTuple):
+    """A sum in SQL: as a decimal, and as the double that stands in where that is null."""
+
+    exact: str
+    rough: str
+
+    @classmethod
+    def of_amounts(cls, amount: str) -> "_Total":
+        lots = f"rint(({amount}) / {_LOT})"
+        hundredths = f"rint((({amount}) - {lots} * {_LOT}) * 100)"
+        billionths = f"rint((({amount}) - ({lots} * {_LOT} + {hundredths} / 100)) * 1e9)"
+        total = (
+            f"try_cast(sum({lots}) AS BIGINT) * {_LOT}BD"
+            f" + sum(CAST(nanvl({hundredths}, 0) AS BIGINT)) * 0.01BD"
+            f" + sum(CAST(nanvl({billionths}, 0) AS BIGINT)) * 0.000000001BD"
+        )
+        return cls(f"try_cast({total} AS {_DECIMAL})", f"sum({lots}) * {_LOT}")
+
+    @classmethod
+    def of_subtotals(cls, subtotals: str) -> "_Total":
+        exact, beyond = f"sum({subtotals}.exact)", f"sum({subtotals}.beyond)"
+        return cls(
+            f"if({beyond} != 0, NULL, try_cast({exact} AS {_DECIMAL}))",
+            f"coalesce({exact} + {beyond}, {exact}, {beyond})",
+        )
+
+    def over(self, divisor: str, to_cents: bool) -> Column:
+        quotient = f"try_divide({self.exact}, {divisor})"
+        result = f"round({quotient}, 2)" if to_cents else quotient
+        return F.expr(f"coalesce(CAST({result} AS DOUBLE), try_divide({self.rough}, {divisor}))")

@@ -1,8 +1,8 @@
-"""Daily totals from which all four KPI tables follow without reading a trip.
+"""Totals from which all four KPI tables follow without reading a trip.
 
 The KPI tables cannot be patched themselves: means are rounded, and zones below the top 50 are
-forgotten. These totals keep sums and counts per day, a few hundred rows each, so one day can be
-recomputed and swapped in on its own.
+forgotten. These totals keep exact sums and counts, a few hundred rows per period, so one period can
+be recomputed and swapped in on its own.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -20,10 +20,10 @@ def daily_totals(trips: DataFrame) -> DataFrame:
     return trips.groupingSets(groupings, *DAY, *zone, *hour_and_payment).agg(
         (F.grouping("pickup_location_id") == 0).alias("is_zone"),
         F.count("*").alias("trips"),
-        money.exact_sum("total_amount").alias("revenue"),
-        money.exact_sum("fare_amount").alias("fares"),
-        money.exact_sum("trip_duration_min").alias("minutes"),
-        money.exact_sum("tip_amount").alias("tips"),
+        money.subtotal("total_amount").alias("revenue"),
+        money.subtotal("fare_amount").alias("fares"),
+        money.subtotal("trip_duration_min").alias("minutes"),
+        money.subtotal("tip_amount").alias("tips"),
         F.count("tip_amount").alias("known_tips"),
     )
 
@@ -37,9 +37,9 @@ def revenue_summary(totals: DataFrame) -> DataFrame:
     """Equal to ``kpis.revenue_summary`` over the totalled trips."""
     days = totals.where("NOT is_zone").groupBy(*DAY)
     return days.agg(
-        money.rounded_sum("revenue").alias("total_revenue"),
-        money.rounded_mean("fares", counted_in="trips").alias("avg_fare"),
-        money.rounded_mean("minutes", counted_in="trips").alias("avg_duration_min"),
+        money.rounded_sum_of_subtotals("revenue").alias("total_revenue"),
+        money.rounded_mean_of_subtotals("fares", counted_in="trips").alias("avg_fare"),
+        money.rounded_mean_of_subtotals("minutes", counted_in="trips").alias("avg_duration_min"),
         _trips(),
     )
 
@@ -56,8 +56,8 @@ def payment_summary(totals: DataFrame) -> DataFrame:
     return payments.agg(
         text.payment_label("payment_type").alias("payment_label"),
         _trips(),
-        money.rounded_sum("revenue").alias("total_revenue"),
-        money.rounded_mean("tips", counted_in="known_tips").alias("avg_tip_amount"),
+        money.rounded_sum_of_subtotals("revenue").alias("total_revenue"),
+        money.rounded_mean_of_subtotals("tips", counted_in="known_tips").alias("avg_tip_amount"),
     )
 
 

@@ -2,6 +2,7 @@
 
 from dataclasses import dataclass, replace
 
+from ridemart.functions.money import SUBTOTAL_TYPE
 from ridemart.rules import RULE_NAMES
 from ridemart.schema import DAY, METER_COLUMNS, MONTH, TRIP_KEY
 
@@ -92,10 +93,7 @@ DAILY_TOTALS = _by_day(
     "trip_hour int",
     "payment_type bigint",
     "trips bigint",
-    "revenue double",
-    "fares double",
-    "minutes double",
-    "tips double",
+    *(f"{name} {SUBTOTAL_TYPE}" for name in ("revenue", "fares", "minutes", "tips")),
     "known_tips bigint",
 )
 

@@ -34,6 +34,19 @@ def test_sums_and_means_equal_decimal_arithmetic(spark):
     ]
 
 
+def test_amounts_of_any_size_are_added_to_the_cent(spark):
+    chance = random.Random(3)
+    groups = [
+        [Decimal(chance.randint(-(2**bits), 2**bits)) / 100 for _ in range(chance.choice([2, 6]))]
+        for bits in range(15, 50)
+        for _ in range(100)
+    ]
+    measures = money.exact_sum("x"), money.rounded_mean("x")
+    assert aggregated(spark, [map(float, group) for group in groups], *measures) == [
+        [float(sum(group)), to_cents(sum(group) / len(group))] for group in groups
+    ]
+
+
 def test_a_mean_just_below_half_a_cent_is_rounded_down(spark):
     amounts = spark.range(2_000_001).selectExpr("if(id < 1000000, 12.35D, 12.34D) AS x")
     assert amounts.agg(money.rounded_mean("x")).first()[0] == 12.34

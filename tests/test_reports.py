@@ -1,8 +1,11 @@
 import json
+import random
+from decimal import ROUND_HALF_UP, Decimal
 
 import pytest
 
 from ridemart.operators import dashboard, kpis, rollup
+from ridemart.session import literal_frame
 from ridemart.sources.dataset import load_trips
 from ridemart.storage import materialize
 from ridemart.warehouse import reports, tables
@@ -25,6 +28,40 @@ def test_kpis_from_daily_totals_equal_those_from_trips(spark, town):
     assert_same_rows(rollup.payment_summary(totals), kpis.payment_summary(trips))
 
 
+@pytest.mark.parametrize("partitions", [1, 7])
+def test_half_cent_means_of_large_subtotals_round_alike_on_both_paths(spark, partitions):
+    trips = spark.range(0, 28 * 6000, 1, partitions).selectExpr(
+        "2025 AS trip_year",
+        "2 AS trip_month",
+        "int(id div 6000 + 1) AS trip_day",
+        "int(pmod(hash(id), 3)) AS trip_hour",
+        "1L AS pickup_location_id",
+        "1L AS payment_type",
+        "(94000 + 37 * trip_day + id % 2) / 100 AS fare_amount",
+        *(f"fare_amount AS {name}" for name in ("total_amount", "tip_amount", "trip_duration_min")),
+    )
+    means = {day: Decimal(94000 + 37 * day) / 100 + Decimal("0.005") for day in range(1, 29)}
+    expected = [
+        (day, float(6000 * mean), float(mean.quantize(Decimal("0.01"), ROUND_HALF_UP)))
+        for day, mean in means.items()
+    ]
+    totals = materialize(rollup.daily_totals(trips))
+    for days in (kpis.revenue_summary(trips), rollup.revenue_summary(totals)):
+        assert sorted(tuples(days, "trip_day", "total_revenue", "avg_fare")) == expected
+
+
+def test_the_revenue_card_is_right_to_the_cent_in_the_tens_of_trillions(spark):
+    chance = random.Random(1)
+    revenues = [Decimal(chance.randint(10**11, 14 * 10**11)) / 100 for _ in range(3650)]
+    days = literal_frame(
+        spark,
+        [(float(revenue), 1, 1.0, 1.0) for revenue in revenues],
+        "total_revenue double, total_trips bigint, avg_fare double, avg_duration_min double",
+    )
+    cards = dashboard.headline_cards(days.repartition(5)).first()
+    assert cards.total_revenue == f"${sum(revenues):,.2f}"
+
+
 def test_ties_between_zones_go_to_the_lower_id_and_the_null_zone_comes_last(spark):
     rows = [row(zone=zone) for zone in (None, *range(60))]
     rows += [row(zone=zone, at=later(hours=1)) for zone in (None, 59)]
