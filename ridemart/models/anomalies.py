@@ -3,7 +3,8 @@
 Each aspect of a trip is compared with the trips that share its context: its distance with its
 route's, its pace with trips as long at that hour, its fare with like trips under its tariff, its
 tip with those paid the same way. Norms are medians and spreads between quantiles, so the anomalies
-among the trips that they are learned from do not shift them.
+among the trips that they are learned from do not shift them. Where a context has too few trips for
+a norm, a wider one takes its place, up to all trips, so every trip is judged on every aspect.
 """
 
 from typing import NamedTuple
@@ -16,32 +17,40 @@ from ridemart.storage import materialize
 
 
 class Aspect(NamedTuple):
-    """A value on a logarithmic scale and the context that it is judged in, both as SQL."""
+    """A value on a logarithmic scale and the contexts to judge it in, narrowest first, as SQL."""
 
     name: str
     value: str
-    context: str
+    contexts: tuple[str, ...]
 
+    @property
+    def keys(self) -> list[str]:
+        """A hash for each context, and a last one that all trips share."""
+        hashes = (f"xxhash64({level}, {context})" for level, context in enumerate(self.contexts))
+        return [*hashes, _ALL_TRIPS]
 
+
+_ALL_TRIPS = "0L"
+_ZONES = "coalesce(pickup_location_id, -1), coalesce(dropoff_location_id, -1)"
 _DISTANCE_BAND = "floor(4 * ln(trip_distance))"
 
 ASPECTS = (
     Aspect(
         "distance",
         "ln(trip_distance)",
-        "pickup_location_id, pickup_location_id IS NULL, dropoff_location_id",
+        (_ZONES, f"least({_ZONES}), greatest({_ZONES})", "pickup_location_id"),
     ),
     Aspect(
         "duration",
         "ln(trip_duration_min) - ln(trip_distance)",
-        f"{_DISTANCE_BAND}, trip_hour DIV 3",
+        (f"{_DISTANCE_BAND}, trip_hour DIV 3",),
     ),
     Aspect(
         "fare",
         "ln(fare_amount)",
-        f"rate_code_id, {_DISTANCE_BAND}, floor(2 * ln(trip_duration_min))",
+        (f"rate_code_id, {_DISTANCE_BAND}, floor(2 * ln(trip_duration_min))", _DISTANCE_BAND),
     ),
-    Aspect("tip", "asinh(try_divide(tip_amount, fare_amount))", "payment_type"),
+    Aspect("tip", "asinh(try_divide(tip_amount, fare_amount))", ("payment_type",)),
 )
 
 # Without a least spread, any cent off a flat fare would be infinitely odd.
@@ -56,19 +65,25 @@ def score_by_own_norms(trips: DataFrame) -> DataFrame:
 
 
 def learn_norms(trips: DataFrame, min_trips: int = 8) -> DataFrame:
-    """The ``usual`` value and its ``spread`` per aspect and context with enough trips."""
-    cells = ", ".join(f"'{a.name}', xxhash64({a.context}), {_finite(a.value)}" for a in ASPECTS)
+    """The ``usual`` value and its ``spread`` per aspect and context.
+
+    A context with fewer than ``min_trips`` is left to the next wider one. The trips are counted
+    once, in their narrowest contexts, and the wider ones are rolled up from those counts.
+    """
+    cells = ", ".join(f"'{a.name}', array({', '.join(a.keys)}), {_finite(a.value)}" for a in ASPECTS)
     values = (
-        trips.selectExpr(f"stack({len(ASPECTS)}, {cells}) AS (aspect, context, value)")
+        trips.selectExpr(f"stack({len(ASPECTS)}, {cells}) AS (aspect, contexts, value)")
         .where("value IS NOT NULL")
-        .withColumn("value", F.rint(F.col("value") * 100) / 100)
+        .groupBy("aspect", "contexts", F.expr("rint(value * 100) / 100 AS value"))
+        .agg(F.count("*").alias("trips"))
+        .withColumn("context", F.explode("contexts"))
     )
     spread = F.greatest((quantile(0.9) - quantile(0.1)) / _DEVIATIONS_IN_SPAN, F.lit(_MIN_SPREAD))
     # Few trips understate the spread, so a small context is given the benefit of the doubt.
     doubt = 1 + min_trips / F.max("group_size")
     return (
-        ranked_values(values, ["aspect", "context"], "value")
-        .where(F.col("group_size") >= min_trips)
+        ranked_values(values, ["aspect", "context"], "value", copies="trips")
+        .where(f"group_size >= {min_trips} OR context = {_ALL_TRIPS}")
         .groupBy("aspect", "context")
         .agg(quantile(0.5).alias("usual"), (spread * doubt).alias("spread"))
     )
@@ -77,18 +92,22 @@ def learn_norms(trips: DataFrame, min_trips: int = 8) -> DataFrame:
 def score_trips(trips: DataFrame, norms: DataFrame) -> DataFrame:
     """Add a signed deviation per aspect, their length as ``anomaly_score``, and ``main_reason``.
 
-    A deviation is null, and adds nothing to the score, where the value or its norm is unknown.
+    A deviation is null, and adds nothing to the score, where the trip has no finite value.
     """
     scored = trips
     for aspect in ASPECTS:
-        own = norms.where(F.col("aspect") == aspect.name).drop("aspect")
-        scored = (
-            scored.withColumn("context", F.expr(f"xxhash64({aspect.context})"))
-            .join(own, "context", "left")
-            .selectExpr(
-                *scored.columns, f"({_finite(aspect.value)} - usual) / spread AS {aspect.name}_z"
-            )
-        )
+        own = norms.where(F.col("aspect") == aspect.name)
+        columns, found = scored.columns, [f"norm_{level}" for level in range(len(aspect.keys))]
+        for key, norm in zip(aspect.keys, found, strict=True):
+            listed = own.select("context", F.struct("usual", "spread").alias(norm))
+            if key == _ALL_TRIPS:
+                overall = listed.where(f"context = {key}").select(norm).scalar()
+                scored = scored.withColumn(norm, overall)
+            else:
+                scored = scored.withColumn("context", F.expr(key)).join(listed, "context", "left")
+        norm = f"coalesce({', '.join(found)})"
+        deviation = f"({_finite(aspect.value)} - {norm}.usual) / {norm}.spread"
+        scored = scored.selectExpr(*columns, f"{deviation} AS {aspect.name}_z")
     names = [aspect.name for aspect in ASPECTS]
     squares = " + ".join(f"coalesce({name}_z * {name}_z, 0)" for name in names)
     largest = f"greatest({', '.join(f'abs({name}_z)' for name in names)})"

@@ -16,17 +16,17 @@ from ridemart.storage import materialize
 DRIFT_MEASURES = ("trip_distance", "fare_amount", "trip_duration_min")
 
 
-def ranked_values(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+def ranked_values(rows: DataFrame, keys: Sequence[str], value: str, copies: str = "1") -> DataFrame:
     """One row per group and distinct ``value``, ready for :func:`nth_value` and :func:`quantile`.
 
     ``last_rank`` is the position of the value's last copy in ascending order, from 1, and
-    ``group_size`` the number of rows in its group.
+    ``group_size`` the number of rows in its group. Each row stands for ``copies`` rows.
     """
     ascending = Window.partitionBy(*keys).orderBy("value")
     whole_group = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return (
         rows.groupBy(*keys, F.col(value).alias("value"))
-        .count()
+        .agg(F.expr(f"sum({copies}) AS count"))
         .select(
             *keys,
             "value",

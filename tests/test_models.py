@@ -139,3 +139,13 @@ def test_tampered_trips_score_above_ordinary_ones_for_the_right_reason(spark, to
     scored = anomalies.score_trips(trips_of(spark, tampered + ordinary), norms)
     flagged = tuples(scored.where("anomaly_score > 5"), "passenger_count", "main_reason")
     assert sorted(flagged) == list(enumerate(["distance", "duration", "fare", "tip"]))
+
+
+def test_a_tampered_distance_on_a_route_with_two_trips_is_flagged(spark):
+    chance = random.Random(9)
+    rows = [row(at=later(minutes=no), to=no, miles=chance.uniform(1.5, 2.5)) for no in range(40)]
+    rows += [row(to=0, miles=30.0, seconds=9000), row(zone=77, to=78)]
+    scored = anomalies.score_by_own_norms(trips_of(spark, rows))
+    flagged = tuples(scored.where("anomaly_score > 5"), "trip_distance", "main_reason")
+    assert flagged == [(30.0, "distance")]
+    assert scored.dropna(subset=[f"{a.name}_z" for a in anomalies.ASPECTS]).count() == len(rows)
