@@ -75,7 +75,8 @@ def remove_repeated_strings(
     parts = max(total_bytes // block_bytes, docs.sparkSession.sparkContext.defaultParallelism)
     search = _Search(min_bytes, parts, crowded_segments)
 
-    blocked = corpus.withColumn("block", F.pmod(F.xxhash64("doc_id"), parts))
+    # A cogroup does not coerce its keys, so a block must have the very type of a destination.
+    blocked = corpus.withColumn("block", F.pmod(F.xxhash64("doc_id"), parts).cast("int"))
     blocks = blocked.repartition("block").groupBy("block")
 
     def in_shards(parcels: DataFrame, step: Callable) -> DataFrame:

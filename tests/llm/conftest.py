@@ -3,6 +3,19 @@ import base64
 import pytest
 
 from ridemart.llm.tokenizer import Tokenizer
+from ridemart.session import temporary_settings
+
+
+@pytest.fixture(autouse=True)
+def spread_out(spark):
+    """Keep small inputs in several partitions, where a faulty key or carry cannot hide."""
+    settings = {
+        "spark.sql.shuffle.partitions": "5",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+    }
+    with temporary_settings(spark, settings):
+        yield
 
 
 def _vocabulary(folder, name, merges):
