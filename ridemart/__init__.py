@@ -6,7 +6,7 @@ from ridemart.sources.conform import conform
 from ridemart.sources.files import TripFiles
 from ridemart.warehouse.catalog import Warehouse
 from ridemart.warehouse.publish import bootstrap
-from ridemart.warehouse.refresh import refresh
+from ridemart.warehouse.refresh import refresh, roll_back
 
 __all__ = [
     "CleaningRules",
@@ -17,4 +17,5 @@ __all__ = [
     "cleaning_funnel",
     "conform",
     "refresh",
+    "roll_back",
 ]

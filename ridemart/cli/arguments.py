@@ -1,13 +1,13 @@
 """The commands and options that the command line accepts."""
 
-from argparse import ArgumentParser, ArgumentTypeError, Namespace
+from argparse import ArgumentParser, ArgumentTypeError, BooleanOptionalAction, Namespace
 from collections.abc import Callable
 from dataclasses import fields
+from datetime import date
 
 from ridemart.cli import commands
 from ridemart.plans import named_queries
 from ridemart.rules import CleaningRules
-from ridemart.streaming.reversals import DISORDER
 from ridemart.warehouse.catalog import DATABASE_NAME
 from ridemart.warehouse.tables import CORE_TABLES
 
@@ -34,18 +34,28 @@ def build_parser() -> ArgumentParser:
     refresh = add("refresh", commands.full_refresh, _input, _warehouse, _limits)
     names = [table.name for table in CORE_TABLES]
     refresh.add_argument(
-        "--stop-after", choices=names, default=names[-1], help="the last table to write"
+        "--stop-after", choices=names, default=names[-1], help="the last table to stage"
     )
+    refresh.add_argument(
+        "--by-month", action=BooleanOptionalAction, help="partition the trips; default: as before"
+    )
+    refresh.add_argument("--zone", default="UTC", help="the time zone to report in; default: UTC")
+    add("rollback", commands.rollback, _warehouse)
 
     add("merge", commands.merge, _input, _warehouse, _limits)
 
     backfill = add("backfill", commands.backfill, _input, _warehouse, _limits)
     backfill.add_argument("--reissued", required=True, metavar="PATTERN", help="corrected files")
-    backfill.add_argument("--merged", metavar="PATTERN", help="files merged in since the refresh")
+    backfill.add_argument("--merged", metavar="PATTERN", help="more files whose trips must stay")
 
     add("quarantine", commands.quarantine, _input, _warehouse, _limits)
     add("readmit", commands.readmit, _warehouse, _limits)
     add("compact", commands.compact, _warehouse)
+    archive = add("archive", commands.archive, _warehouse)
+    archive.add_argument(
+        "--before", required=True, type=date.fromisoformat, metavar="DATE", help="like 2025-01-01"
+    )
+    add("unused", commands.list_unused, _warehouse)
     add("tables", commands.list_tables, _warehouse)
     add("dashboard", commands.dashboard, _warehouse)
     add("export", commands.export, _warehouse, _target)
@@ -67,13 +77,7 @@ def build_parser() -> ArgumentParser:
     )
     add("stream-quality", commands.stream_quality, _stream, _warehouse, _limits)
     add("stream-lanes", commands.stream_lanes, _stream, _target)
-    reversals = add("stream-reversals", commands.stream_reversals, _stream, _target, _limits)
-    reversals.add_argument(
-        "--disorder",
-        default=DISORDER,
-        metavar="INTERVAL",
-        help="how far files may be out of arrival order; default: %(default)s",
-    )
+    add("stream-reversals", commands.stream_reversals, _stream, _warehouse, _limits)
     return parser
 
 

@@ -19,6 +19,7 @@ from ridemart.streaming.quality import monitor_quality
 from ridemart.streaming.reversals import match_reversals
 from ridemart.streaming.routing import route_by_delay
 from ridemart.warehouse import reports, summaries
+from ridemart.warehouse.archive import archive_trips
 from ridemart.warehouse.backfill import backfill_reissued_files
 from ridemart.warehouse.catalog import Warehouse
 from ridemart.warehouse.compaction import compact_trips
@@ -26,7 +27,7 @@ from ridemart.warehouse.incremental import Delivery, merge_records
 from ridemart.warehouse.inventory import column_inventory
 from ridemart.warehouse.publish import bootstrap
 from ridemart.warehouse.quarantine import quarantine_rejects, readmit_quarantined
-from ridemart.warehouse.refresh import refresh
+from ridemart.warehouse.refresh import refresh, roll_back, unused_folders
 from ridemart.warehouse.tables import BUSY_SPELLS, CORE_TABLES, DEMAND_WINDOWS, QUARANTINE
 
 LIVE_TABLES = {table.name: table for table in (DEMAND_WINDOWS, BUSY_SPELLS)}
@@ -65,11 +66,18 @@ def set_up(options: Namespace) -> None:
 def full_refresh(options: Namespace) -> None:
     """Replace the clean trips and the four KPI tables from trip files."""
     last = next(table for table in CORE_TABLES if table.name == options.stop_after)
-    _print_json(refresh(_warehouse(options), options.input, _rules(options), stop_after=last))
+    warehouse, rules = _warehouse(options), _rules(options)
+    _print_json(refresh(warehouse, options.input, rules, last, options.by_month, options.zone))
+
+
+def rollback(options: Namespace) -> None:
+    """Restore the tables as they were before the last refresh, without the trip files."""
+    roll_back(_warehouse(options))
+    list_tables(options)
 
 
 def merge(options: Namespace) -> None:
-    """Add the trips that are not stored yet, and update the other tables for their days."""
+    """Add the trips that are not stored yet, and update the other tables for their hours."""
     warehouse = _warehouse(options)
     records = TripFiles.find(warehouse.spark, options.input).records()
     _follow_up(warehouse, merge_records(warehouse, records, _rules(options)))
@@ -83,9 +91,9 @@ def backfill(options: Namespace) -> None:
     if options.merged:
         merged = TripFiles.find(warehouse.spark, options.merged).records()
         original = original.unionByName(merged, allowMissingColumns=True)
-    days = backfill_reissued_files(warehouse, original, reissued, _rules(options))
-    summaries.update_all(warehouse, days)
-    _print_json({"months_rebuilt": sorted({f"{day:%Y-%m}" for day in days})})
+    months = backfill_reissued_files(warehouse, original, reissued, _rules(options))
+    summaries.update_all(warehouse)
+    _print_json({"months_rebuilt": [f"{month:%Y-%m}" for month in months]})
 
 
 def quarantine(options: Namespace) -> None:
@@ -108,6 +116,17 @@ def compact(options: Namespace) -> None:
     _print_json({"months_compacted": [f"{month:%Y-%m}" for month in months]})
 
 
+def archive(options: Namespace) -> None:
+    """Move the trips picked up before a date to the archive; the KPI tables keep covering them."""
+    archive_trips(_warehouse(options), options.before)
+    list_tables(options)
+
+
+def list_unused(options: Namespace) -> None:
+    """List the folders of old table versions, which may be removed while no job is running."""
+    _print_json(unused_folders(_warehouse(options)))
+
+
 def list_tables(options: Namespace) -> None:
     """List the tables of the database with their row counts."""
     sizes = column_inventory(_warehouse(options)).select("table_name", "table_rows")
@@ -168,8 +187,7 @@ def stream_lanes(options: Namespace) -> None:
 
 def stream_reversals(options: Namespace) -> None:
     """Pair arriving refunds with the charges they reverse."""
-    feed, rules = _feed(options), _rules(options)
-    _run(match_reversals(feed, options.to, disorder=options.disorder, rules=rules), options)
+    _run(match_reversals(_feed(options), _warehouse(options), rules=_rules(options)), options)
 
 
 def _spark(options: Namespace) -> SparkSession:
@@ -185,8 +203,8 @@ def _rules(options: Namespace) -> CleaningRules:
 
 
 def _follow_up(warehouse: Warehouse, delivery: Delivery) -> None:
-    received, rejected, days = delivery
-    summaries.update_all(warehouse, days)
+    summaries.update_all(warehouse)
+    received, rejected, days = delivery.rows_received, delivery.rows_rejected, delivery.days
     _print_json({"rows_received": received, "rows_rejected": rejected, "days_touched": len(days)})
 
 

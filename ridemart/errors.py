@@ -23,3 +23,7 @@ class LayoutError(RidemartError):
 
 class ConcurrentWriteError(RidemartError):
     """Another job committed while this one was working; nothing of this one took effect."""
+
+
+class NothingToUndoError(RidemartError):
+    """A rollback found no earlier state to restore."""

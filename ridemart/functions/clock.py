@@ -21,9 +21,25 @@ def trip_minutes() -> Column:
     return F.expr(f"rint(({end} - {start}) * 100 / {MINUTE}) / 100")
 
 
-def day_columns(time: str) -> dict[str, Column]:
-    """The ``trip_year``, ``trip_month`` and ``trip_day`` of column ``time``."""
-    return {"trip_year": F.year(time), "trip_month": F.month(time), "trip_day": F.day(time)}
+def hour_columns(time: str | Column) -> dict[str, Column]:
+    """The ``trip_year``, ``trip_month``, ``trip_day`` and ``trip_hour`` of ``time``."""
+    return {
+        "trip_year": F.year(time),
+        "trip_month": F.month(time),
+        "trip_day": F.day(time),
+        "trip_hour": F.hour(time),
+    }
+
+
+def local_pickup(zone: str) -> Column:
+    """What the clocks in ``zone`` show at the pickup, whose stored time is taken as UTC."""
+    stored = F.col("pickup_datetime")
+    return stored if zone == "UTC" else F.convert_timezone(F.lit("UTC"), F.lit(zone), stored)
+
+
+def utc_clock_sql(instant: str) -> str:
+    """SQL for what a clock in UTC shows at a zone-carrying ``TIMESTAMP``."""
+    return f"({_EPOCH} + unix_micros({instant}) * INTERVAL '0.000001' SECOND)"
 
 
 def pickup_date() -> Column:

@@ -1,18 +1,37 @@
-"""Filters for sets of days and months, in a form that Spark can prune files with."""
+"""Filters for sets of hours, days and months, in a form that Spark can prune files with."""
 
-from calendar import monthrange
+from collections import defaultdict
 from collections.abc import Collection, Iterable
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_HOUR_DIGITS = "((trip_year * 100L + trip_month) * 100 + trip_day) * 100 + trip_hour"
 
-def on_days(days: Collection[date]) -> Column:
-    """Rows whose ``trip_year``, ``trip_month`` and ``trip_day`` are one of ``days``.
 
-    The last test alone decides. The first lets Spark skip partitions, and the second row groups.
+def in_hours(hours: Collection[datetime]) -> Column:
+    """Rows whose ``trip_year``, ``trip_month``, ``trip_day`` and ``trip_hour`` are one of ``hours``.
+
+    The last test alone decides. The first lets Spark skip partitions, and the second the row groups
+    and pages of files that are in order of time; Parquet takes no filter on a time without a zone.
     """
+    by_day = defaultdict(set)
+    for hour in hours:
+        by_day[hour.day].add(str(hour.hour))
+    parts_of_days = [
+        f"trip_day = {day} AND trip_hour IN ({', '.join(sorted(own))})"
+        for day, own in sorted(by_day.items())
+    ]
+    return (
+        in_months_of(hours)
+        & F.expr(" OR ".join(parts_of_days) or "false")
+        & _one_of(_HOUR_DIGITS, {f"{hour.year}{hour:%m%d%H}L" for hour in hours})
+    )
+
+
+def on_days(days: Collection[date]) -> Column:
+    """Like :func:`in_hours`, for rows whose ``trip_day`` and month are one of ``days``."""
     return (
         in_months_of(days)
         & _one_of("trip_day", {str(day.day) for day in days})
@@ -22,31 +41,18 @@ def on_days(days: Collection[date]) -> Column:
 
 def in_months_of(days: Iterable[date]) -> Column:
     """Rows whose ``trip_year`` and ``trip_month`` are those of one of ``days``."""
-    months = [f"DATE '{month}'" for month in _months_of(days)]
+    months = [f"DATE '{month}'" for month in months_of(days)]
     return _one_of("make_date(trip_year, trip_month, 1)", months)
 
 
-def picked_up_in_months_of(days: Iterable[date]) -> Column:
-    """Like :func:`in_months_of` for records, which have no calendar columns yet."""
-    ranges = [
-        f"(pickup_datetime >= TIMESTAMP_NTZ '{month}'"
-        f" AND pickup_datetime < TIMESTAMP_NTZ '{month}' + INTERVAL 1 MONTH)"
-        for month in _months_of(days)
-    ]
-    return F.expr(" OR ".join(ranges) or "false")
-
-
-def days_of(months: Iterable[date]) -> set[date]:
-    """Every day of the given months."""
-    return {
-        month.replace(day=day + 1)
-        for month in months
-        for day in range(monthrange(month.year, month.month)[1])
-    }
+def from_month_of(day: date) -> Column:
+    """Rows whose ``trip_year`` and ``trip_month`` are those of ``day`` or later."""
+    return F.expr(f"trip_year * 100L + trip_month >= {day.year}{day:%m}")
 
 
-def _months_of(days: Iterable[date]) -> list[date]:
-    return sorted({day.replace(day=1) for day in days})
+def months_of(days: Iterable[date]) -> set[date]:
+    """The first days of the months that hold the given days or hours."""
+    return {date(day.year, day.month, 1) for day in days}
 
 
 def _one_of(value: str, literals: Collection[str]) -> Column:

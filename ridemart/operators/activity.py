@@ -31,12 +31,13 @@ def demand_windows(trips: DataFrame) -> DataFrame:
     )
 
 
-def daily_spells(trips: DataFrame) -> DataFrame:
-    """Each known zone's runs of pickups without a pause over 15 minutes, cut at midnight."""
+def hourly_spells(trips: DataFrame) -> DataFrame:
+    """Each known zone's runs of pickups without a pause over 15 minutes, cut at the full hour."""
     quarters = _quarter_hours(trips.where(F.isnotnull(_ZONE))).withColumnsRenamed(
         {"first_pickup": "spell_start", "last_pickup": "spell_end"}
     )
-    return join_spells(quarters.withColumn("day", F.to_date("spell_start")), "day").drop("day")
+    hour = clock.slot_number("spell_start", clock.HOUR)
+    return join_spells(quarters.withColumn("hour", hour), "hour").drop("hour")
 
 
 def join_spells(spells: DataFrame, *within: str) -> DataFrame:

@@ -14,9 +14,11 @@ from ridemart.session import literal_frame
 FUNNEL_STAGES = (*RULE_NAMES, "duplicate")
 
 
-def clean_trips(records: DataFrame, rules: CleaningRules = STANDARD_RULES) -> DataFrame:
-    """The distinct valid records, with duration and calendar columns."""
-    return enrich(distinct_trips(records, rules))
+def clean_trips(
+    records: DataFrame, rules: CleaningRules = STANDARD_RULES, zone: str = "UTC"
+) -> DataFrame:
+    """The distinct valid records, with their duration and their calendar columns in ``zone``."""
+    return enrich(distinct_trips(records, rules), zone)
 
 
 def distinct_trips(
@@ -43,15 +45,10 @@ def trip_hash(seed: int = 0) -> Column:
     return F.expr(f"xxhash64({seed:d}L, {values})")
 
 
-def enrich(trips: DataFrame) -> DataFrame:
-    """Add the duration in minutes and the year, month, day and hour of the pickup."""
-    return trips.withColumns(
-        {
-            "trip_duration_min": clock.trip_minutes(),
-            **clock.day_columns("pickup_datetime"),
-            "trip_hour": F.hour("pickup_datetime"),
-        }
-    )
+def enrich(trips: DataFrame, zone: str = "UTC") -> DataFrame:
+    """Add the duration in minutes, and the year, month, day and hour of the pickup in ``zone``."""
+    calendar = clock.hour_columns(clock.local_pickup(zone))
+    return trips.withColumns({"trip_duration_min": clock.trip_minutes(), **calendar})
 
 
 def rejected_records(records: DataFrame, rules: CleaningRules = STANDARD_RULES) -> DataFrame:

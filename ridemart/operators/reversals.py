@@ -24,6 +24,7 @@ _SHARED = (
 _NEGATED = ("fare_amount", "total_amount")
 
 MATCH_COLUMNS = (*_SHARED, *_NEGATED)
+MATCH_KEY = tuple(name for name in TRIP_KEY if name in MATCH_COLUMNS)
 
 
 def reversed_charges(records: DataFrame) -> DataFrame:
@@ -39,12 +40,11 @@ def net_of_reversals(records: DataFrame, rules: CleaningRules = STANDARD_RULES)
     smaller count; no pairs are formed. The trips that no reversal matches, which is nearly all of
     them, form one group per month and are totalled on the map side.
     """
-    keys = [name for name in TRIP_KEY if name in MATCH_COLUMNS]
     refunds = without_copies(reversed_charges(records))
-    reversals = materialize(refunds.groupBy(*keys).agg(F.count("*").alias("reversals")))
-    matched_values = F.when(F.isnotnull("reversals"), F.struct(*keys))
+    reversals = materialize(refunds.groupBy(*MATCH_KEY).agg(F.count("*").alias("reversals")))
+    matched_values = F.when(F.isnotnull("reversals"), F.struct(*MATCH_KEY))
     groups = (
-        join_null_safe(clean_trips(records, rules), reversals, keys, "left")
+        join_null_safe(clean_trips(records, rules), reversals, MATCH_KEY, "left")
         .groupBy(*MONTH, matched_values, "reversals")
         .agg(F.count("*").alias("trips"), money.exact_sum("total_amount").alias("revenue"))
         .withColumn("cancelled", F.least("trips", F.coalesce("reversals", F.lit(0))))

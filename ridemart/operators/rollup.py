@@ -10,14 +10,22 @@ from pyspark.sql import functions as F
 
 from ridemart.functions import money, text
 from ridemart.operators.kpis import TOP_ZONES, busiest_first
-from ridemart.schema import DAY, MONTH
+from ridemart.schema import DAY, HOUR, MONTH
 
 
 def daily_totals(trips: DataFrame) -> DataFrame:
-    """Totals per day and pickup zone (``is_zone``), and again per day, hour and payment code."""
-    zone, hour_and_payment = ["pickup_location_id"], ["trip_hour", "payment_type"]
-    groupings = [[*DAY, *zone], [*DAY, *hour_and_payment]]
-    return trips.groupingSets(groupings, *DAY, *zone, *hour_and_payment).agg(
+    """Totals per day and pickup zone (``is_zone``), and again per hour and payment code."""
+    return _totals(trips, zones_by=DAY)
+
+
+def hourly_totals(trips: DataFrame) -> DataFrame:
+    """Like :func:`daily_totals` with the zones by hour too, so that each hour stands alone."""
+    return _totals(trips, zones_by=HOUR)
+
+
+def _totals(trips: DataFrame, zones_by: tuple[str, ...]) -> DataFrame:
+    groupings = [[*zones_by, "pickup_location_id"], [*HOUR, "payment_type"]]
+    return trips.groupingSets(groupings, *HOUR, "pickup_location_id", "payment_type").agg(
         (F.grouping("pickup_location_id") == 0).alias("is_zone"),
         F.count("*").alias("trips"),
         money.subtotal("total_amount").alias("revenue"),

@@ -94,7 +94,8 @@ def warehouse_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 def warehouse_refresh_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rehearse recovery: stop a refresh after two tables, start it again, and track every table.
 
-    The warehouse starts out as it was before the latest monthly file was delivered.
+    The warehouse starts out as it was before the latest monthly file was delivered. A refresh
+    publishes its five tables together, so at the stop readers still get all the earlier ones.
     """
     warehouse = Warehouse.scratch(spark)
     records = load_records(spark, data_dir)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ridemart.schema import DAY
+from ridemart.schema import HOUR
 from ridemart.sources.dataset import FEED, load_table
 from ridemart.storage import scratch_path
 from ridemart.streaming import reversals, routing
@@ -41,7 +41,7 @@ def stream_zone_demand_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     Dispatchers see where demand is right now. Each trip is in four windows, and none is ever
     closed.
     """
-    return _ingested(spark, data_dir, update_demand_windows).read(tables.DEMAND_WINDOWS).drop(*DAY)
+    return _ingested(spark, data_dir, update_demand_windows).read(tables.DEMAND_WINDOWS).drop(*HOUR)
 
 
 def stream_zone_busy_spells(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,7 +49,7 @@ def stream_zone_busy_spells(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A spell ends with a pause of more than 15 minutes; a single pickup is a spell too.
     """
-    return _ingested(spark, data_dir, update_busy_spells).read(tables.BUSY_SPELLS)
+    return _ingested(spark, data_dir, update_busy_spells).read(tables.BUSY_SPELLS).drop(*HOUR)
 
 
 def stream_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,13 +78,10 @@ def stream_reversal_matching(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Either may arrive first, at most 72 hours before the other.
     """
-    folder = scratch_path(spark, "matches")
-    cores = spark.sparkContext.defaultParallelism
-    replay(
-        load_table(spark, data_dir, FEED),
-        lambda feed: reversals.match_reversals(feed, folder, state_partitions=cores),
-    )
-    return reversals.read_matches(spark, folder)
+    warehouse = Warehouse.scratch(spark)
+    recording = load_table(spark, data_dir, FEED)
+    replay(recording, lambda feed: reversals.match_reversals(feed, warehouse))
+    return reversals.read_matches(warehouse)
 
 
 def _ingested(spark: SparkSession, data_dir: str, *upkeep: Upkeep) -> Warehouse:

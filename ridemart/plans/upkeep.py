@@ -1,5 +1,7 @@
 """Keeping a loaded warehouse right when records arrive late or a monthly file is corrected."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,17 +13,21 @@ from ridemart.schema import DAY, MONTH
 from ridemart.sources.dataset import FEED, REISSUED_FILES, load_records, load_trips
 from ridemart.storage import materialize
 from ridemart.warehouse import incremental
+from ridemart.warehouse.archive import archive_trips
 from ridemart.warehouse.backfill import backfill_reissued_files
 from ridemart.warehouse.catalog import Warehouse
 from ridemart.warehouse.compaction import compact_trips, files_per_month
-from ridemart.warehouse.inventory import reconcile_kpis
+from ridemart.warehouse.inventory import reconcile_kpis, retention_report
 from ridemart.warehouse.publish import publish_kpis, publish_kpis_from_stored_trips
 from ridemart.warehouse.quarantine import quarantine_rejects, readmit_quarantined
+from ridemart.warehouse.summaries import update_kpis
 from ridemart.warehouse.tables import CLEAN_TRIPS_BY_MONTH, REVENUE_SUMMARY, TRIPS_PER_HOUR
 
 # A fare is still earned when the odometer is dead or the meter is left running for the day.
 FAULTY_METERS_ALLOWED = CleaningRules(min_distance=0.0, max_minutes=1440.0)
 
+QUARTER_CLOSINGS = (date(2025, 1, 1), date(2025, 4, 1))
+
 
 def incremental_trip_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the feed into the stored trips week by week, and account for every row of each week.
@@ -49,7 +55,7 @@ def incremental_mart_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def reissued_month_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Swap the reissued files into the stored trips, and compare each month before and after.
 
-    Only the pickup months found in an old or a new version are rewritten. A month that existed only
+    Only the pickup months in which the two versions differ are rewritten. A month that existed only
     through a wrong clock can vanish, and then shows zeros afterwards.
     """
     warehouse = _loaded_warehouse(spark, data_dir)
@@ -92,7 +98,6 @@ def trip_table_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     Every batch adds a file to each month it touches, and readers pay for every file they open.
     """
     warehouse = Warehouse.scratch(spark)
-    warehouse.declare(CLEAN_TRIPS_BY_MONTH)
     incremental.merge_week_by_week(warehouse, load_records(spark, data_dir, FEED))
     before = materialize(files_per_month(warehouse).selectExpr(*MONTH, "files AS files_before"))
     compact_trips(warehouse)
@@ -101,6 +106,21 @@ def trip_table_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     return before.join(after, list(MONTH), "left").join(trips, list(MONTH), "left")
 
 
+def trip_retention_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive the closed quarters, load the feed, and set each month's stored trips beside its KPIs.
+
+    Late records of archived months go straight to the archive. ``reported_trips`` must equal the
+    live and the archived trips together.
+    """
+    warehouse = _loaded_warehouse(spark, data_dir)
+    update_kpis(warehouse)
+    for cutoff in QUARTER_CLOSINGS:
+        archive_trips(warehouse, cutoff)
+    incremental.merge_records(warehouse, load_records(spark, data_dir, FEED))
+    update_kpis(warehouse)
+    return retention_report(warehouse)
+
+
 def _loaded_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
     warehouse = Warehouse.scratch(spark)
     warehouse.write(CLEAN_TRIPS_BY_MONTH, load_trips(spark, data_dir))

@@ -47,3 +47,4 @@ TRIP_KEY = ("pickup_datetime", *(name for name in TRIP_COLUMNS if name != "picku
 ROUTE = ("pickup_location_id", "dropoff_location_id")
 MONTH = ("trip_year", "trip_month")
 DAY = (*MONTH, "trip_day")
+HOUR = (*DAY, "trip_hour")

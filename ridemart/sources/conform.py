@@ -11,14 +11,15 @@ _NUMBERS = [column for column in METER_COLUMNS if column not in _TIMES]
 
 # Spark's cast would also read '2024' as a time, so text must open with a year-first date.
 _YEAR_FIRST = r"^\s*(?!0000)\d{4}-\d{1,2}-\d{1,2}"
-_TIME_TYPES = ("date", "timestamp")
+_WITH_ZONE = r":\d+(\.\d*)?\s*[-+A-Za-z]"
 
 
 def conform(delivered: DataFrame, *keep: str) -> DataFrame:
     """Turn delivered rows into records, one for one; works on batches and streams.
 
     Names match in exact case only. An absent optional column is null, a value that does not fit its
-    type becomes null, and columns other than those in ``keep`` are dropped.
+    type becomes null, and columns other than those in ``keep`` are dropped. A time that carries a
+    zone, as a timestamp or as text with an offset, becomes its time in UTC in any session.
     """
     found = dict(delivered.dtypes)
     needed = [*(column.source_name for column in METER_COLUMNS if column.required), *keep]
@@ -47,8 +48,12 @@ def conversion_sql(column: MeterColumn, found_type: str | None) -> str:
     if found_type == wanted:
         return value
     if wanted == "timestamp_ntz" and found_type == "string":
-        return f"if({value} RLIKE r'{_YEAR_FIRST}', {converted}, NULL)"
-    if found_type is None or (wanted == "timestamp_ntz" and found_type not in _TIME_TYPES):
+        in_utc = clock.utc_clock_sql(f"try_cast({value} AS timestamp_ltz)")
+        parsed = f"if({value} RLIKE r'{_WITH_ZONE}', {in_utc}, {converted})"
+        return f"if({value} RLIKE r'{_YEAR_FIRST}', {parsed}, NULL)"
+    if wanted == "timestamp_ntz" and found_type == "timestamp":
+        return clock.utc_clock_sql(value)
+    if found_type is None or (wanted == "timestamp_ntz" and found_type != "date"):
         return f"CAST(NULL AS {wanted})"
     if wanted == "bigint" and found_type in ("float", "double"):
         # The cast alone would turn 2**63, which is out of range, into the greatest bigint.

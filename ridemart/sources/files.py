@@ -1,33 +1,35 @@
 """Read all trip files that match a pattern as one table, whatever their schemas."""
 
-import hashlib
-from collections import defaultdict
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import reduce
+from typing import NamedTuple
 
-import pandas as pd
-import pyarrow as pa
-import pyarrow.parquet as pq
 from py4j.protocol import Py4JJavaError
-from pyspark.errors import AnalysisException, PySparkException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ridemart.errors import MissingColumnsError, UnreadableInputError
-from ridemart.session import concurrently
 from ridemart.sources.conform import conform
-from ridemart.storage import escape_glob, list_files
-
-# Up to this many files, asking Spark for each schema is quicker than starting Python workers.
-FEW_FILES = 16
+from ridemart.sources.footers import stored_schema
+from ridemart.storage import escape_glob, list_files, read_all
 
 # The year and month in a name like trips_2025-01.parquet or file_month=2025-01-01/part-0.parquet.
 _MONTH_IN_FOLDER = r"file_month=(\d{4}-\d{2})"
 _MONTH_IN_NAME = r"(?<!\d)(\d{4}-\d{2})(?:-01)?[._][^/]*$"
 
 
+class FileGroup(NamedTuple):
+    """Files with one schema: how many they are, one of their paths, and a scan of them all."""
+
+    schema: StructType
+    size: int
+    example: str
+    rows: DataFrame
+
+
 @dataclass(frozen=True)
 class TripFiles:
     """The Parquet files behind a pattern, grouped by schema.
@@ -37,30 +39,36 @@ class TripFiles:
     ``fingerprint`` changes whenever a file is added, removed or rewritten.
     """
 
-    spark: SparkSession
-    paths_by_schema: dict[StructType, list[str]]
+    groups: list[FileGroup]
     fingerprint: str
 
     @classmethod
     def find(cls, spark: SparkSession, pattern: str) -> "TripFiles":
-        """List a file, folder or glob pattern; folders are searched to any depth."""
-        listing = _listing(spark, pattern)
-        layout = F.col("path") if len(listing.inputFiles()) <= FEW_FILES else _footer_digest("path")
-        files = sorted(listing.withColumn("layout", layout).collect())
-        if not files:
+        """List a file, folder or glob pattern; folders are searched to any depth.
+
+        Footers are read on the executors and summed up per schema, so the number of jobs does not
+        depend on the number of files. The commonest schema is read by the pattern itself, less the
+        other files, whose paths are the only ones collected.
+        """
+        listing = _listing(spark, pattern).withColumn("layout", stored_schema(spark, "path"))
+        layouts = _layouts(listing)
+        if not layouts:
             raise UnreadableInputError(f"no trip files match {pattern}")
-
-        alike = defaultdict(list)
-        for file in files:
-            alike[file.layout].append(file.path)
-        samples = [paths[0] for paths in alike.values()]
-        schemas = concurrently(spark, partial(_schema_of, spark), samples)
-        paths_by_schema = defaultdict(list)
-        for schema, paths in zip(schemas, alike.values(), strict=True):
-            paths_by_schema[schema] += paths
-
-        versions = repr([(file.path, file.length, file.modified) for file in files])
-        return cls(spark, dict(paths_by_schema), hashlib.sha256(versions.encode()).hexdigest())
+        commonest, *rarer = layouts
+        others = listing.where(F.col("layout") != commonest.layout).collect() if rarer else []
+
+        groups = []
+        for layout in layouts:
+            schema = spark.read.parquet(escape_glob(layout.example)).schema
+            reader = spark.read.format("parquet").schema(schema)
+            if layout is commonest:
+                is_other = F.col("_metadata.file_path").isin([file.uri for file in others])
+                rows = read_all(reader, spark, [pattern]).where(~is_other)
+            else:
+                paths = [escape_glob(file.path) for file in others if file.layout == layout.layout]
+                rows = read_all(reader, spark, paths)
+            groups.append(FileGroup(schema, layout.size, layout.example, rows))
+        return cls(groups, "-".join(f"{layout.size}:{layout.versions}" for layout in layouts))
 
     def records(self) -> DataFrame:
         """Every row of every file, conformed."""
@@ -72,12 +80,11 @@ class TripFiles:
 
     def _read(self, to_records: Callable[[DataFrame], DataFrame]) -> DataFrame:
         scans = []
-        for schema, paths in self.paths_by_schema.items():
-            delivered = self.spark.read.schema(schema).parquet(*map(escape_glob, paths))
+        for group in self.groups:
             try:
-                scans.append(to_records(delivered))
+                scans.append(to_records(group.rows))
             except MissingColumnsError as error:
-                raise MissingColumnsError(f"{paths[0]}: {error}") from None
+                raise MissingColumnsError(f"{group.example}: {error}") from None
         return reduce(DataFrame.unionByName, scans)
 
 
@@ -100,27 +107,15 @@ def _listing(spark: SparkSession, pattern: str) -> DataFrame:
         raise UnreadableInputError(f"no trip files match {pattern}") from error
 
 
-def _footer_digest(path: str) -> Column:
-    """A value that files share only if their schemas are equal, computed on the executors."""
-
-    def digest(uri: str) -> str:
-        try:
-            footer = pq.read_metadata(uri.replace("s3a://", "s3://", 1))
-        except (OSError, pa.ArrowException):
-            # The file then stands alone, and Spark either reads its schema or reports it.
-            return uri
-        columns = [(c.path, c.physical_type, str(c.logical_type)) for c in footer.schema]
-        return hashlib.sha256(repr(columns).encode()).hexdigest()
-
-    @F.pandas_udf("string")
-    def digests(uris: pd.Series) -> pd.Series:
-        return uris.map(digest)
-
-    return digests(path)
-
-
-def _schema_of(spark: SparkSession, path: str) -> StructType:
+def _layouts(listing: DataFrame) -> list[Row]:
+    """A row per schema, commonest first, with a hash of the ``versions`` of its files."""
+    per_schema = listing.groupBy("layout").agg(
+        F.count("*").alias("size"),
+        F.min("path").alias("example"),
+        F.bit_xor(F.xxhash64("path", "length", "modified")).alias("versions"),
+    )
     try:
-        return spark.read.parquet(escape_glob(path)).schema
-    except (Py4JJavaError, PySparkException) as error:
-        raise UnreadableInputError(f"not a readable Parquet file: {path}") from error
+        return sorted(per_schema.collect(), key=lambda layout: (-layout.size, layout.example))
+    except Py4JJavaError as error:
+        cause = error.java_exception.getCause() or error.java_exception
+        raise UnreadableInputError(f"cannot read a trip file: {cause.getMessage()}") from error

@@ -8,9 +8,10 @@ import re
 import tempfile
 import threading
 import uuid
+from collections.abc import Sequence
 from contextlib import closing
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from ridemart.session import temporary_settings
@@ -39,20 +40,27 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(escape_glob(folder))
 
 
-def list_files(spark: SparkSession, pattern: str) -> DataFrame:
-    """Path, length and age of the data files at or below a glob pattern; no file is opened."""
+def list_files(spark: SparkSession, *patterns: str) -> DataFrame:
+    """Path, URI, length and age of the data files at or below glob patterns; none is opened."""
+    files = read_all(spark.read.format("binaryFile"), spark, patterns)
+    modified = F.unix_millis("modificationTime").alias("modified")
+    return files.select("path", F.col("_metadata.file_path").alias("uri"), "length", modified)
+
+
+def read_all(reader: DataFrameReader, spark: SparkSession, patterns: Sequence[str]) -> DataFrame:
+    """Load the data files at or below glob patterns, to any depth."""
     # Spark would look for a stream's commit log inside the glob itself, and warn at great length.
-    is_glob = escape_glob(pattern) != pattern
+    is_glob = any(escape_glob(pattern) != pattern for pattern in patterns)
     with temporary_settings(spark, {_SKIP_COMMIT_LOG: "true"} if is_glob else {}):
-        files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(pattern)
-    return files.select("path", "length", F.unix_millis("modificationTime").alias("modified"))
+        return reader.option("recursiveFileLookup", True).load(list(patterns))
 
 
-def first_entry(spark: SparkSession, folder: str, pattern: str = "*") -> str | None:
-    """The first name in ``folder`` that matches a glob pattern, if there is one."""
+def entries(spark: SparkSession, folder: str, pattern: str = "*") -> list[str]:
+    """The few paths in ``folder`` that match a glob pattern, relative to it."""
     file_system, path = _resolve(spark, f"{escape_glob(folder)}/{pattern}")
-    matches = file_system.globStatus(path)
-    return matches[0].getPath().getName() if matches else None
+    levels = pattern.count("/") + 1
+    matches = (match.getPath().toString() for match in file_system.globStatus(path) or ())
+    return ["/".join(match.split("/")[-levels:]) for match in matches]
 
 
 def exists(spark: SparkSession, location: str) -> bool:
@@ -77,6 +85,8 @@ def publish_text(spark: SparkSession, location: str, text: str) -> bool:
     if not file_system.exists(path) and file_system.rename(draft, path):
         return True
     file_system.delete(draft, False)
+    if not file_system.exists(path):
+        raise OSError(f"could not create {location}")
     return False
 
 

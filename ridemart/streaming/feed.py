@@ -8,7 +8,6 @@ from itertools import pairwise
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
-from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from ridemart import storage
 from ridemart.functions import clock
@@ -77,14 +76,14 @@ class StreamJob:
             return self.writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
     def run(self, checkpoint: str, every: str | None = None) -> None:
-        """Start the job and wait for its end. Logs each batch, and any rows that came too late."""
+        """Start the job and wait for its end, logging each batch."""
         query, last_logged, has_ended = self.start(checkpoint, every), -1, False
         while not has_ended:
             has_ended = query.awaitTermination(_LOG_EVERY_SECONDS)
             for batch in query.recentProgress:
                 if batch.numInputRows and batch.batchId > last_logged:
                     last_logged = batch.batchId
-                    _log_batch(batch)
+                    log.info("batch %d took %d ms", batch.batchId, batch.batchDuration)
 
 
 def replay(
@@ -103,18 +102,6 @@ def replay(
         job(read_feed(spark, inbox)).run(f"{folder}/progress")
 
 
-def _log_batch(batch: StreamingQueryProgress) -> None:
-    log.info("batch %d took %d ms", batch.batchId, batch.batchDuration)
-    earliest, watermark = batch.eventTime.get("min"), batch.eventTime.get("watermark")
-    if earliest and earliest <= watermark:
-        log.warning(
-            "batch %d has rows from %s, behind the watermark %s; results for them may be missing",
-            batch.batchId,
-            earliest,
-            watermark,
-        )
-
-
 def _split_by_arrival(recording: DataFrame, parts: int) -> list[DataFrame]:
     shares = [part / parts for part in range(1, parts + 1)]
     arrival = clock.epoch_seconds("received_at")

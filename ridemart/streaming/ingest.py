@@ -3,12 +3,10 @@
 A copy of a trip may arrive any time after the first, and a wrong clock may date a trip decades
 ahead, so no watermark is safe for removing duplicates, and without one the state store would have
 to hold every trip ever seen. The trip table holds them anyway: each batch is merged into it, and
-derived tables are recomputed for the pickup days in the batch. A replayed batch therefore changes
+derived tables are recomputed for the pickup hours in the batch. A replayed batch therefore changes
 nothing, and completes whatever its first attempt left undone.
 """
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame
 
 from ridemart.rules import STANDARD_RULES, CleaningRules
@@ -22,16 +20,16 @@ from ridemart.warehouse.summaries import Upkeep
 def ingest_trips(
     feed: DataFrame, warehouse: Warehouse, *upkeep: Upkeep, rules: CleaningRules = STANDARD_RULES
 ) -> StreamJob:
-    """Store each arriving trip exactly once, then hand the batch's pickup days to each ``upkeep``.
+    """Store each arriving trip exactly once, and run each ``upkeep`` after every batch.
 
     The ``update_`` functions of ``warehouse.summaries`` can be combined freely.
     """
 
     def absorb(batch: DataFrame, _batch_id: int) -> None:
-        target = replace(warehouse, spark=batch.sparkSession)
-        days = merge_records(target, batch, rules).days
+        target = Warehouse(batch.sparkSession, warehouse.database)
+        merge_records(target, batch, rules)
         for update in upkeep:
-            update(target, days)
+            update(target)
 
     valid = conform(feed).where(rules.accepts())
     return StreamJob(feed.sparkSession, valid.writeStream.foreachBatch(absorb))

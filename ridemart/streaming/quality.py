@@ -1,7 +1,5 @@
 """A live count of what the cleaning rules reject, by hour of arrival and vendor."""
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,7 +27,7 @@ def monitor_quality(
     counts = counts.withColumn("reject_share", rejected / F.col("rows_received"))
 
     def publish(so_far: DataFrame, _batch_id: int) -> None:
-        replace(warehouse, spark=so_far.sparkSession).write(FEED_QUALITY, so_far)
+        Warehouse(so_far.sparkSession, warehouse.database).write(FEED_QUALITY, so_far)
 
     writer = counts.writeStream.outputMode("complete").foreachBatch(publish)
     settings = {"spark.sql.shuffle.partitions": str(_STATE_PARTITIONS)}

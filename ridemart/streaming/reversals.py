@@ -1,101 +1,63 @@
-"""Pairing arriving reversals with the charges they cancel, whichever comes first."""
+"""Pairing arriving reversals with the charges they cancel, whichever comes first.
 
-from collections.abc import Iterator
+Files may turn up in any order and a clock may be decades off, so any watermark would lose matches.
+Charges and reversals are stored instead, by the pickup hour that both sides of a match share, and
+each batch looks only at the hours that it touches. A replayed batch changes nothing, and completes
+whatever its first attempt left undone.
+"""
 
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridemart.functions import clock
-from ridemart.operators.reversals import MATCH_COLUMNS, reversed_charges
+from ridemart.functions import periods
+from ridemart.operators.joins import join_null_safe
+from ridemart.operators.reversals import MATCH_KEY, reversed_charges
 from ridemart.rules import STANDARD_RULES, CleaningRules
-from ridemart.schema import METER_COLUMNS
+from ridemart.schema import HOUR
 from ridemart.sources.conform import conform
 from ridemart.streaming.feed import StreamJob
-
-DISORDER = "24 hours"
-
-# Days of charges do not fit on the heap, so the state lives in RocksDB.
-_STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-    "spark.sql.streaming.join.stateFormatVersion": "3",
-    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
-    # Both sides come from one feed, so a lull in reversals must not hold the watermark back.
-    "spark.sql.streaming.multipleWatermarkPolicy": "max",
-}
+from ridemart.warehouse.catalog import Warehouse
+from ridemart.warehouse.incremental import append_unseen, pickup_hour
+from ridemart.warehouse.tables import FEED_CHARGES, REVERSAL_MATCHES
 
 
 def match_reversals(
     feed: DataFrame,
-    folder: str,
+    warehouse: Warehouse,
     within_hours: int = 72,
-    disorder: str = DISORDER,
     rules: CleaningRules = STANDARD_RULES,
-    state_partitions: int | None = None,
 ) -> StreamJob:
-    """Append to ``folder`` each distinct charge and reversal received ``within_hours`` of another.
-
-    This is a join of two streams. Its watermark follows ``received_at``, which the feed stamps
-    itself, and not the meters' unreliable clocks, so a record is forgotten once nothing that is
-    still to arrive can match it. ``disorder`` is how far files may show up out of arrival order.
-    ``state_partitions`` is fixed at the first start; it defaults to the shuffle partitions.
-    """
-    records = conform(feed, "received_at")
-    charges = _arrivals(records.where(rules.accepts()), "charged", disorder)
-    reversals = _arrivals(reversed_charges(records), "reversed", disorder)
-    limit = f"INTERVAL {within_hours} HOURS"
-    is_match = F.expr(
-        "charged = reversed"
-        f" AND reversed_second >= charged_second - {limit}"
-        f" AND reversed_second <= charged_second + {limit}"
-        f" AND abs(reversed_at - charged_at) <= {limit}"
-    )
-    matches = charges.join(reversals, is_match).select("charged.*", "charged_at", "reversed_at")
-
-    settings = dict(_STATE_SETTINGS)
-    if state_partitions:
-        settings["spark.sql.shuffle.partitions"] = str(state_partitions)
-    writer = matches.writeStream.format("parquet").option("path", folder)
-    return StreamJob(feed.sparkSession, writer, settings)
-
+    """Store each distinct charge and reversal that are received ``within_hours`` of each other."""
 
-def read_matches(spark: SparkSession, folder: str) -> DataFrame:
-    """The matches committed so far."""
-    types = {column.name: column.data_type for column in METER_COLUMNS}
-    compared = [f"{name} {types[name]}" for name in MATCH_COLUMNS]
-    schema = ", ".join([*compared, "charged_at timestamp_ntz", "reversed_at timestamp_ntz"])
-    return spark.read.schema(schema).parquet(folder)
+    def absorb(records: DataFrame, _batch_id: int) -> None:
+        target = Warehouse(records.sparkSession, warehouse.database)
+        arrivals = _arrivals(records, rules)
+        hours = dict(arrivals.groupBy(pickup_hour("UTC")).count().collect())
+        if hours:
+            append_unseen(target, FEED_CHARGES, arrivals, hours, at_most=sum(hours.values()))
+            stored = target.read(FEED_CHARGES).where(periods.in_hours(hours))
+            append_unseen(target, REVERSAL_MATCHES, _matches(stored, within_hours), hours)
 
+    warehouse.declare(FEED_CHARGES, REVERSAL_MATCHES)
+    writer = conform(feed, "received_at").writeStream.foreachBatch(absorb)
+    return StreamJob(feed.sparkSession, writer)
 
-def _arrivals(records: DataFrame, side: str, disorder: str) -> DataFrame:
-    """Each set of compared values once per time of arrival. In a struct, null equals null."""
-    return (
-        _thin_out_copies(records.select(*MATCH_COLUMNS, "received_at"))
-        .select(
-            F.struct(*MATCH_COLUMNS).alias(side),
-            F.col("received_at").alias(f"{side}_at"),
-            # A watermark needs an instant; reading the wall clock as UTC keeps distances intact.
-            F.timestamp_seconds(clock.epoch_seconds("received_at")).alias(f"{side}_second"),
-        )
-        .withWatermark(f"{side}_second", disorder)
-        .dropDuplicates()
-    )
 
+def read_matches(warehouse: Warehouse) -> DataFrame:
+    """The matches stored so far."""
+    return warehouse.read(REVERSAL_MATCHES).drop(*HOUR)
 
-def _thin_out_copies(rows: DataFrame) -> DataFrame:
-    """Drop copies within each Arrow batch.
 
-    On a stream, ``dropDuplicates`` combines nothing before its shuffle, so a flood of copies would
-    all go to one task.
-    """
+def _arrivals(records: DataFrame, rules: CleaningRules) -> DataFrame:
+    """The valid charges, and the reversals that would cancel one, in the values of the charge."""
+    charges = records.withColumn("is_reversal", F.lit(False))
+    reversals = reversed_charges(records).withColumn("is_reversal", F.lit(True))
+    valid = charges.union(reversals).where(rules.accepts())
+    return valid.select(*MATCH_KEY, "is_reversal", "received_at")
 
-    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
-            yield from groups.aggregate([]).to_batches()
 
-    return rows.mapInArrow(distinct, rows.schema)
+def _matches(arrivals: DataFrame, within_hours: int) -> DataFrame:
+    charges = arrivals.where("NOT is_reversal").selectExpr(*MATCH_KEY, "received_at AS charged_at")
+    reversals = arrivals.where("is_reversal").selectExpr(*MATCH_KEY, "received_at AS reversed_at")
+    paired = join_null_safe(charges, reversals, MATCH_KEY)
+    return paired.where(f"abs(reversed_at - charged_at) <= INTERVAL {within_hours} HOURS")

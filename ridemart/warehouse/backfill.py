@@ -1,16 +1,22 @@
 """Repairing the stored trips after a monthly file has been reissued."""
 
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridemart.functions import clock, periods
+from ridemart.functions import periods
 from ridemart.operators.audits import file_months
-from ridemart.operators.cleaning import clean_trips
+from ridemart.operators.cleaning import enrich
+from ridemart.operators.joins import join_null_safe
 from ridemart.rules import STANDARD_RULES, CleaningRules
+from ridemart.schema import MONTH, TRIP_KEY
+from ridemart.storage import materialize
+from ridemart.warehouse.archive import hours_by_table
 from ridemart.warehouse.catalog import Warehouse
-from ridemart.warehouse.summaries import SUMMARIES
+from ridemart.warehouse.incremental import pickup_hour
+from ridemart.warehouse.summaries import stale_marks
 from ridemart.warehouse.tables import CLEAN_TRIPS_BY_MONTH
 
 
@@ -19,33 +25,52 @@ def backfill_reissued_files(
     original: DataFrame,
     reissued: DataFrame,
     rules: CleaningRules = STANDARD_RULES,
-) -> set[date]:
-    """Make the trip table equal to the cleaned input once ``reissued`` replaces its files.
+) -> list[date]:
+    """Swap the ``reissued`` files in for their versions among the ``original`` ones.
 
-    Both inputs are records with their ``file_month``. A file can hold pickups of any month, and
-    another file may hold the same trip, so each pickup month with a trip in an old or new version
-    is rebuilt from all files; other months are not touched. ``original`` must therefore be all that
-    the table was built from. Records merged in from elsewhere take a null ``file_month``.
+    Both inputs are records with their ``file_month``, and a file can hold pickups of any month. The
+    new trips are added, and a stored trip goes only if an old version held it and no file does now.
+    Trips that were merged, streamed or readmitted since the load therefore stay.
 
-    Returns the days of the rebuilt months, for ``summaries.update_all``.
+    Returns the pickup months that changed. They are rewritten in one commit; no other is touched.
     """
-    is_replaced = F.col("file_month").isin(file_months(reissued))
-    kept = original.where(F.isnull("file_month") | ~is_replaced)
-
-    new_months = _pickup_months(reissued, rules)
-    vacated = _pickup_months(original.where(is_replaced), rules) - new_months
-    emptied = vacated - _pickup_months(kept.where(periods.picked_up_in_months_of(vacated)), rules)
-    touched = new_months | vacated
-
-    corrected = kept.where(periods.picked_up_in_months_of(touched)).unionByName(reissued)
-    warehouse.replace_partitions(CLEAN_TRIPS_BY_MONTH, clean_trips(corrected, rules))
-    by_month = (CLEAN_TRIPS_BY_MONTH, *(summary.table for summary in SUMMARIES))
-    for month in emptied:
-        for table in filter(warehouse.exists, by_month):
-            warehouse.drop_partition(table, (month.year, month.month))
-    return periods.days_of(touched)
-
-
-def _pickup_months(records: DataFrame, rules: CleaningRules) -> set[date]:
-    months = records.where(rules.accepts()).select(clock.pickup_month()).distinct()
-    return {month for (month,) in months.collect()}
+    warehouse.by_month(CLEAN_TRIPS_BY_MONTH)
+    changes = materialize(_changes(warehouse, original, reissued, rules))
+    changed_hours = changes.select(pickup_hour(warehouse.reporting_zone())).distinct()
+    hours = [hour for (hour,) in changed_hours.collect()]
+
+    versions = {}
+    for table, own_hours in hours_by_table(warehouse, hours).items():
+        stored = warehouse.read(table).where(periods.in_months_of(own_hours))
+        staying = join_null_safe(stored, changes.select(*TRIP_KEY), TRIP_KEY, "left_anti")
+        added = changes.where(periods.in_hours(own_hours)).where("NOT is_stored").drop("is_stored")
+        versions[table] = warehouse.stage_months(table, staying.unionByName(added), own_hours)
+    warehouse.publish(versions, stale_marks(warehouse, hours))
+    return sorted(periods.months_of(hours))
+
+
+def _changes(
+    warehouse: Warehouse, original: DataFrame, reissued: DataFrame, rules: CleaningRules
+) -> DataFrame:
+    """The trips to remove (``is_stored``) and to add, from one shuffle of the months in question."""
+    zone = warehouse.reporting_zone()
+    is_replaced = F.col("file_month").isin(file_months(reissued)).eqNullSafe(True)
+    original, reissued = enrich(original, zone), enrich(reissued, zone)
+    versions = original.where(is_replaced).select(*MONTH).union(reissued.select(*MONTH))
+    dated = versions.where("trip_year BETWEEN 1 AND 9999").distinct().collect()
+    in_question = periods.in_months_of(date(year, month, 1) for year, month in dated)
+
+    sightings = [
+        (warehouse.all_trips().where(in_question), F.lit("stored")),
+        (original.where(in_question), F.when(is_replaced, "withdrawn").otherwise("held")),
+        (reissued, F.when(rules.accepts(), "offered").otherwise("held")),
+    ]
+    tagged = (rows.select(*TRIP_KEY, role.alias("role")) for rows, role in sightings)
+    roles = ("stored", "withdrawn", "held", "offered")
+    changed = (
+        reduce(DataFrame.union, tagged)
+        .groupBy(*TRIP_KEY)
+        .agg(*(F.bool_or(F.col("role") == role).alias(f"is_{role}") for role in roles))
+        .where("if(is_stored, is_withdrawn AND NOT (is_held OR is_offered), is_offered)")
+    )
+    return enrich(changed.select(*TRIP_KEY, "is_stored"), zone)

@@ -4,44 +4,53 @@ import json
 import logging
 import re
 import secrets
-from collections.abc import Collection, Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Collection, Mapping
+from contextlib import suppress
+from dataclasses import replace
+from datetime import date
 from functools import cached_property
-from urllib.parse import unquote
+from typing import Any
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ridemart import storage
-from ridemart.errors import LayoutError, TableExistsError
+from ridemart.commit_log import CommitLog
+from ridemart.errors import ConcurrentWriteError, LayoutError, TableExistsError
+from ridemart.schema import MONTH
 from ridemart.session import concurrently, literal_frame
-from ridemart.warehouse.tables import ALL_TABLES, CLEAN_TRIPS, Table
+from ridemart.warehouse.registry import Registry
+from ridemart.warehouse.tables import CLEAN_TRIPS, CORE_TABLES, QUARANTINE, TRIP_ARCHIVE, Table
+from ridemart.warehouse.versions import VERSIONS_FOLDER, Snapshot, Version, month_partition
 
 log = logging.getLogger(__name__)
 
 DATABASE_NAME = re.compile(r"\w+", re.ASCII)
 SAVE_MODES = ("error", "append", "ignore", "overwrite")
 
+REPORTING_ZONE = "reporting_zone"
+
 _NOT_FOUND = ("TABLE_OR_VIEW_NOT_FOUND", "SCHEMA_NOT_FOUND")
 _PREFIXED_NAME = re.compile(r"^(?:[A-Za-z_]\w*\.)+(\w+)$")
 
 
-@dataclass(frozen=True)
 class Warehouse:
     """Reads and writes the Snappy Parquet tables of one database.
 
-    Each table is an external table in the folder of its name below the database location, and a
-    write replaces its rows but never its declaration. So a write that was cut short leaves nothing
-    in the way of the next one, and a catalog that has forgotten a table can take it up again.
+    No stored file is ever replaced. A job *stages* new rows in a folder of their own and then
+    *publishes* any number of tables in one commit, so readers keep the old rows until then and a
+    failure changes nothing. The commit log lies in the database's folder; the catalog follows it.
     """
 
-    spark: SparkSession
-    database: str
-
-    def __post_init__(self) -> None:
-        if not DATABASE_NAME.fullmatch(self.database):
-            raise ValueError(f"not a valid database name: {self.database!r}")
+    def __init__(self, spark: SparkSession, database: str):
+        if not DATABASE_NAME.fullmatch(database):
+            raise ValueError(f"not a valid database name: {database!r}")
+        self.spark = spark
+        self.database = database
+        self._registry = Registry(spark, database)
+        self._snapshot = Snapshot()
 
     @classmethod
     def open(cls, spark: SparkSession, database: str, location: str | None = None) -> "Warehouse":
@@ -55,10 +64,8 @@ class Warehouse:
                 log.warning("database %s already exists at %s", database, warehouse.location)
         else:
             spark.sql(create)
-        if storage.first_entry(spark, warehouse.location):
-            for table in ALL_TABLES:
-                if storage.first_entry(spark, warehouse.location, table.name):
-                    warehouse.declare(table)
+        if not warehouse.snapshot().number and storage.entries(spark, warehouse.location):
+            warehouse._adopt_plain_folders()
         return warehouse
 
     @classmethod
@@ -67,71 +74,67 @@ class Warehouse:
         database = f"ridemart_scratch_{secrets.token_hex(6)}"
         return cls.open(spark, database, storage.scratch_path(spark, "warehouse"))
 
-    @cached_property
+    @property
     def location(self) -> str:
         """The folder of the database."""
-        return unquote(self.spark.catalog.getDatabase(f"`{self.database}`").locationUri)
-
-    def folder_of(self, table: Table) -> str:
-        """Where the table's files are kept."""
-        return f"{self.location}/{table.name}"
+        return self._registry.location
+
+    def snapshot(self) -> Snapshot:
+        """The latest commit, which the catalog is brought up to if it lags behind."""
+        number = self._log.last_number()
+        if number != self._snapshot.number:
+            latest, shown = self.snapshot_at(number), self._registry.shown_commit()
+            if shown < number:
+                self._registry.advance(self.snapshot_at(shown), latest)
+            self._snapshot = latest
+        return self._snapshot
+
+    def snapshot_at(self, number: int) -> Snapshot:
+        """An earlier commit."""
+        return Snapshot.from_note(self._log.read(number))
+
+    def reporting_zone(self) -> str:
+        """The time zone of the trips' calendar columns, as the last refresh chose it."""
+        return self.snapshot().marks.get(REPORTING_ZONE, "UTC")
 
     def table_names(self) -> list[str]:
         """The tables that the catalog lists in the database."""
+        self.snapshot()
         listed = self.spark.sql(f"SHOW TABLES IN `{self.database}`").collect()
         return sorted(row.tableName for row in listed if not row.isTemporary)
 
     def describe(self, name: str) -> Table:
         """A table as the catalog declares it."""
-        [(answer,)] = self.spark.sql(f"DESCRIBE EXTENDED {self._qualify(name)} AS JSON").collect()
-        columns = self.spark.table(self._qualify(name)).dtypes
+        [(answer,)] = self.spark.sql(f"DESCRIBE EXTENDED {self._current(name)} AS JSON").collect()
+        columns = self.spark.table(self._current(name)).dtypes
         partition_by = json.loads(answer).get("partition_columns", ())
         return Table(name, tuple(map(" ".join, columns)), tuple(partition_by))
 
     def exists(self, table: Table) -> bool:
         """Whether the catalog lists the table."""
-        return self.spark.catalog.tableExists(self._qualify(table.name))
+        return self.spark.catalog.tableExists(self._current(table.name))
 
     def has_layout(self, table: Table) -> bool:
-        """Whether the table exists and is partitioned the way ``table`` says."""
-        return self.exists(table) and self.describe(table.name).partition_by == table.partition_by
-
-    def require_layout(self, table: Table) -> None:
-        """Raise :class:`LayoutError` unless the table exists with the partitions of ``table``."""
-        if not (table.partition_by and self.has_layout(table)):
-            raise LayoutError(f"{self.database}.{table.name} was not set up by month")
-
-    def declare(self, table: Table) -> bool:
-        """Create the table unless it exists, and tell whether it is new. Stored rows are kept."""
-        if self.exists(table):
-            return False
-        folder = self.folder_of(table)
-        holds_data = storage.first_entry(self.spark, folder, "[!._]*") is not None
-        partition_by = self._stored_partitioning(table)
-        if not holds_data and not partition_by:
-            partition_by = table.partition_by
-            # Hidden, empty partition folders show the layout to the next catalog until rows do.
-            storage.make_folder(self.spark, "/".join([folder, *(f".{c}=" for c in partition_by)]))
-        partitioning = f"PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self._qualify(table.name)} ({table.schema})"
-            f" USING PARQUET OPTIONS (compression 'snappy') {partitioning} LOCATION '{table.name}'"
-        )
-        if holds_data and partition_by:
-            self.spark.catalog.recoverPartitions(self._qualify(table.name))
-        return not holds_data
+        """Whether the table has been published with the partitions that ``table`` names."""
+        version = self.snapshot().tables.get(table.name)
+        return version is not None and tuple(version.partition_by) == table.partition_by
+
+    def by_month(self, table: Table) -> Version:
+        """The table's version. Raises :class:`LayoutError` unless it is partitioned by month."""
+        if not self.has_layout(replace(table, partition_by=MONTH)):
+            raise LayoutError(
+                f"{self.database}.{table.name} is not stored by month; refresh it with --by-month"
+            )
+        return self.snapshot().tables[table.name]
 
     def read(self, table: Table) -> DataFrame:
-        """The rows stored right now, also if another session wrote them.
+        """The rows published right now, also if another session wrote them.
 
         Columns have the declared order and types even if the table was created by other means.
         """
-        self.spark.catalog.refreshTable(self._qualify(table.name))
-        return self.spark.table(self._qualify(table.name)).to(StructType.fromDDL(table.schema))
-
-    def trips(self) -> DataFrame:
-        """The stored clean trips."""
-        return self.read(CLEAN_TRIPS)
+        name = self._current(table.name)
+        self.spark.catalog.refreshTable(name)
+        return self.spark.table(name).to(StructType.fromDDL(table.schema))
 
     def read_or_empty(self, table: Table) -> DataFrame:
         """Like :meth:`read`, but a missing table has no rows."""
@@ -139,72 +142,15 @@ class Warehouse:
             return self.read(table)
         return literal_frame(self.spark, [], table.schema)
 
-    def write(self, table: Table, rows: DataFrame, mode: str = "overwrite") -> bool:
-        """Store ``rows`` and tell whether anything was written.
-
-        Every mode creates an absent table. On an existing one, 'overwrite' replaces all rows,
-        'append' adds to them, 'ignore' does nothing and 'error' raises :class:`TableExistsError`.
-        """
-        if mode not in SAVE_MODES:
-            raise ValueError(f"save mode must be one of {', '.join(SAVE_MODES)}, not {mode!r}")
-        is_new = self.declare(table)
-        if not is_new and mode == "error":
-            raise TableExistsError(f"table {self.database}.{table.name} already exists")
-        if not is_new and mode == "ignore":
-            return False
-        action = "OVERWRITE" if mode == "overwrite" else "INTO"
-        try:
-            self._insert(table, _arranged(table, rows), action)
-        except Exception:
-            # An empty table left behind would make the next attempt refuse or skip the write.
-            if is_new:
-                self.spark.sql(f"DROP TABLE IF EXISTS {self._qualify(table.name)}")
-            raise
-        log.info("wrote %s.%s (%s)", self.database, table.name, mode)
-        return True
-
-    def write_all(self, contents: Mapping[Table, DataFrame]) -> None:
-        """Overwrite several tables side by side."""
-        concurrently(self.spark, lambda table: self.write(table, contents[table]), contents)
-
-    def truncate(self, table: Table) -> None:
-        """Leave the table without rows, if it exists."""
-        if self.exists(table):
-            self.write(table, literal_frame(self.spark, [], table.schema))
-
-    def replace_partitions(self, table: Table, rows: DataFrame, ranges: int | None = None) -> None:
-        """Replace just the partitions that occur in ``rows``, which may be read from the table.
+    def trips(self) -> DataFrame:
+        """The clean trips in the live table."""
+        return self.read(CLEAN_TRIPS)
 
-        ``ranges`` sets into how many pieces an ordered table's rows are cut; Spark decides if not.
-        """
-        self.require_layout(table)
-        self._insert(table, _arranged(table, rows, ranges), "OVERWRITE", partition_mode="dynamic")
-
-    def add_partitions(self, table: Table, partitions: Collection[Sequence[int]]) -> None:
-        """Enter partitions in the catalog where absent, with any files already in their folders."""
-        clauses = " ".join(_partition(table, values) for values in partitions)
-        self.spark.sql(f"ALTER TABLE {self._qualify(table.name)} ADD IF NOT EXISTS {clauses}")
-
-    def drop_partition(self, table: Table, values: Sequence[int]) -> None:
-        """Empty one partition and take it out of the catalog."""
-        name, partition = self._qualify(table.name), _partition(table, values)
-        nothing = literal_frame(self.spark, [], table.schema).drop(*table.partition_by)
-        self.spark.sql(f"INSERT OVERWRITE {name} {partition} TABLE {{rows}}", rows=nothing)
-        self.spark.sql(f"ALTER TABLE {name} DROP IF EXISTS {partition}")
-
-    def get_property(self, table: Table, key: str) -> str | None:
-        """A table property; ``None`` if it or the table is absent."""
-        if not self.exists(table):
-            return None
-        properties = self.spark.sql(f"SHOW TBLPROPERTIES {self._qualify(table.name)}").collect()
-        return next((row.value for row in properties if row.key == key), None)
-
-    def set_property(self, table: Table, key: str, value: str | None) -> None:
-        """Set a table property, or unset it with ``None``."""
-        change = f"SET TBLPROPERTIES ({key!r} = {value!r})"
-        if value is None:
-            change = f"UNSET TBLPROPERTIES IF EXISTS ({key!r})"
-        self.spark.sql(f"ALTER TABLE {self._qualify(table.name)} {change}")
+    def all_trips(self) -> DataFrame:
+        """The live and the archived trips together."""
+        if TRIP_ARCHIVE.name in self.snapshot().tables:
+            return self.trips().union(self.read(TRIP_ARCHIVE))
+        return self.trips()
 
     def sql(self, query: str) -> DataFrame:
         """Run SQL text in which unqualified table names refer to this database.
@@ -217,7 +163,7 @@ class Warehouse:
         try:
             catalog.setCurrentDatabase(f"`{self.database}`")
             for name in self.table_names():
-                catalog.refreshTable(self._qualify(name))
+                catalog.refreshTable(self._registry.qualify(name))
             result = self.spark.sql(query)
         except AnalysisException as error:
             if error.getCondition() not in _NOT_FOUND:
@@ -228,39 +174,138 @@ class Warehouse:
             catalog.setCurrentDatabase(previous)
         return result.toDF(*(_PREFIXED_NAME.sub(r"\1", name) for name in result.columns))
 
-    def _qualify(self, name: str) -> str:
-        return f"`{self.database}`.`{name}`"
+    def declare(self, *tables: Table) -> None:
+        """Create those of the tables that do not exist, without rows."""
+        absent = [table for table in tables if not self.exists(table)]
+        empty = {table: self._version_in(table, _new_folder(table)) for table in absent}
+        for version in empty.values():
+            storage.make_folder(self.spark, f"{self.location}/{version.folder}")
+        self.publish(empty)
 
-    def _stored_partitioning(self, table: Table) -> tuple[str, ...]:
-        """The partition columns that the table's folder shows."""
-        folder, columns = self.folder_of(table), []
-        while nested := storage.first_entry(self.spark, folder, "*=*"):
-            columns.append(nested.lstrip(".").partition("=")[0])
-            folder = f"{folder}/{nested}"
-        return tuple(columns)
+    def write(self, table: Table, rows: DataFrame, mode: str = "overwrite") -> bool:
+        """Store ``rows`` and tell whether anything was written.
 
-    def _insert(
-        self, table: Table, rows: DataFrame, action: str, partition_mode: str = "static"
-    ) -> None:
+        Every mode creates an absent table. On an existing one, 'overwrite' replaces rows and
+        definition, 'append' adds rows, 'ignore' does nothing and 'error' raises
+        :class:`TableExistsError`.
+        """
+        if mode not in SAVE_MODES:
+            raise ValueError(f"save mode must be one of {', '.join(SAVE_MODES)}, not {mode!r}")
+        if mode == "overwrite" or not self.exists(table):
+            self.publish({table: self.stage(table, rows)})
+        elif mode == "append":
+            self.append(table, rows)
+        elif mode == "ignore":
+            return False
+        else:
+            raise TableExistsError(f"table {self.database}.{table.name} already exists")
+        return True
+
+    def append(self, table: Table, rows: DataFrame, days: Collection[date] | None = None) -> None:
+        """Add files to an existing table. Naming the ``days`` of the rows saves a pass over them.
+
+        New months are published, empty, before any file reaches them, so whatever a killed append
+        has stored is part of the table and is seen by the next attempt.
+        """
+        version = self.snapshot().tables.get(table.name)
+        if version and version.partition_by:
+            if days is None:
+                firsts = rows.select(F.make_date(*MONTH, F.lit(1))).distinct()
+                days = [day for (day,) in firsts.collect()]
+            new_months = dict.fromkeys(map(month_partition, days), _new_folder(table))
+            self.publish({table: replace(version, months=new_months | version.months)})
+        name = self._current(table.name)
+        rows.sparkSession.catalog.refreshTable(name)
         # Hadoop commits every task output that it finds under a job's attempt number. With a number
         # of its own, a write cannot sweep in what a killed one has left behind.
-        options = (
-            f"'partitionOverwriteMode' = '{partition_mode}',"
-            f" 'mapreduce.job.application.attempt.id' = '{secrets.randbits(31)}'"
-        )
-        target = f"{self._qualify(table.name)} WITH ({options})"
-        rows.sparkSession.sql(f"INSERT {action} {target} BY NAME TABLE {{rows}}", rows=rows)
+        attempt = f"'mapreduce.job.application.attempt.id' = '{secrets.randbits(31)}'"
+        insert = f"INSERT INTO {name} WITH ({attempt}) BY NAME TABLE {{rows}}"
+        rows.sparkSession.sql(insert, rows=_arranged(table, rows))
+
+    def stage(self, table: Table, rows: DataFrame, ranges: int | None = None) -> Version:
+        """Write a new version of the table that no reader sees until it is published.
+
+        ``ranges`` sets into how many pieces an ordered table's rows are cut; Spark decides if not.
+        """
+        folder = _new_folder(table)
+        writer = _arranged(table, rows, ranges).write.partitionBy(list(table.partition_by))
+        writer.parquet(f"{self.location}/{folder}", compression="snappy")
+        return self._version_in(table, folder)
+
+    def stage_all(self, contents: Mapping[Table, DataFrame]) -> dict[Table, Version]:
+        """Stage several tables side by side."""
+        staged = concurrently(self.spark, lambda table: self.stage(table, contents[table]), contents)
+        return dict(zip(contents, staged, strict=True))
+
+    def stage_months(
+        self, table: Table, rows: DataFrame, days: Collection[date], ranges: int | None = None
+    ) -> Version:
+        """Stage a version in which the months of ``days`` hold just ``rows``; the rest is shared."""
+        current, replaced = self.by_month(table), set(map(month_partition, days))
+        rest = {month: at for month, at in current.months.items() if month not in replaced}
+        return replace(current, months=rest | self.stage(table, rows, ranges).months)
+
+    def read_staged(self, version: Version) -> DataFrame:
+        """The rows that :meth:`stage` has written."""
+        folder = storage.escape_glob(f"{self.location}/{version.folder}")
+        return self.spark.read.schema(version.schema).parquet(folder)
+
+    def publish(
+        self, versions: Mapping[Table, Version | None], marks: Mapping[str, Any] | None = None
+    ) -> None:
+        """Switch tables to staged versions and set marks, in one commit. ``None`` removes either."""
+        tables = {table.name: version for table, version in versions.items()}
+        while True:
+            current = self.snapshot()
+            following = current.changed(tables, marks or {})
+            if replace(following, number=current.number) == current:
+                return
+            # A job on other tables may have committed meanwhile, and this one then goes on top.
+            with suppress(ConcurrentWriteError):
+                self._log.commit(following.number, following.as_note())
+                break
+        self._registry.advance(current, following)
+        self._snapshot = following
+        log.info("commit %d of %s: %s", following.number, self.database, sorted(tables))
+
+    @cached_property
+    def _log(self) -> CommitLog:
+        return CommitLog(self.spark, f"{self.location}/_commits")
+
+    def _current(self, name: str) -> str:
+        """A table's name in SQL, once the catalog is up to date."""
+        self.snapshot()
+        return self._registry.qualify(name)
+
+    def _version_in(self, table: Table, folder: str) -> Version:
+        months = self._months_in(folder) if table.partition_by else []
+        return Version(table.schema, list(table.partition_by), folder, dict.fromkeys(months, folder))
+
+    def _months_in(self, folder: str) -> list[str]:
+        levels = "/".join(f"{column}=*" for column in MONTH)
+        return storage.entries(self.spark, f"{self.location}/{folder}", levels)
+
+    def _adopt_plain_folders(self) -> None:
+        """Start the log of a database whose tables lie directly in the folders of their names."""
+        found = {}
+        for table in (*CORE_TABLES, QUARANTINE):
+            if self.exists(table):
+                continue
+            if self._months_in(table.name):
+                found[table] = self._version_in(replace(table, partition_by=MONTH), table.name)
+            elif storage.entries(self.spark, f"{self.location}/{table.name}", "*.parquet"):
+                found[table] = self._version_in(table, table.name)
+        self.publish(found)
+
+
+def _new_folder(table: Table) -> str:
+    return f"{VERSIONS_FOLDER}/{table.name}-{secrets.token_hex(8)}"
 
 
 def _arranged(table: Table, rows: DataFrame, ranges: int | None = None) -> DataFrame:
     """The table's columns, spread so that not every task writes a sliver of every partition."""
-    rows = rows.selectExpr(*table.column_names)
+    rows = rows.to(StructType.fromDDL(table.schema))
     if table.order_by:
         rows = rows.repartitionByRange(*([ranges] if ranges else []), *table.order_by)
         return rows.sortWithinPartitions(*table.partition_by, table.order_by[0])
     return rows.hint("rebalance", *table.partition_by) if table.partition_by else rows
-
-
-def _partition(table: Table, values: Sequence[int]) -> str:
-    pairs = zip(table.partition_by, values, strict=True)
-    return f"PARTITION ({', '.join(f'{column} = {value:d}' for column, value in pairs)})"

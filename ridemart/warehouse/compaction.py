@@ -8,22 +8,20 @@ from pyspark.sql import functions as F
 
 from ridemart import storage
 from ridemart.functions import periods
-from ridemart.rules import NO_LIMITS
 from ridemart.schema import MONTH
 from ridemart.warehouse.catalog import Warehouse
-from ridemart.warehouse.incremental import merge_records
-from ridemart.warehouse.tables import CLEAN_TRIPS_BY_MONTH, COMPACTION_BACKUP
+from ridemart.warehouse.tables import CLEAN_TRIPS_BY_MONTH
 
 FILE_BYTES = 256 * 2**20
 
 
 def files_per_month(warehouse: Warehouse) -> DataFrame:
     """The number of ``files`` and their ``bytes`` in each month of the trip table."""
-    warehouse.require_layout(CLEAN_TRIPS_BY_MONTH)
-    folder = storage.escape_glob(warehouse.folder_of(CLEAN_TRIPS_BY_MONTH))
+    folders = warehouse.by_month(CLEAN_TRIPS_BY_MONTH).data_folders
+    patterns = [storage.escape_glob(f"{warehouse.location}/{folder}") for folder in folders]
     month = [F.regexp_extract("path", rf"/{c}=(-?\d+)/", 1).cast("int").alias(c) for c in MONTH]
     return (
-        storage.list_files(warehouse.spark, folder)
+        storage.list_files(warehouse.spark, *patterns)
         .groupBy(*month)
         .agg(F.count("*").alias("files"), F.sum("length").alias("bytes"))
     )
@@ -32,24 +30,14 @@ def files_per_month(warehouse: Warehouse) -> DataFrame:
 def compact_trips(warehouse: Warehouse, file_bytes: int = FILE_BYTES) -> list[date]:
     """Rewrite, in order of pickup time, each month that has over twice the files its size needs.
 
-    Returns those months. No trip changes, but no other job may write to the table meanwhile. Spark
-    removes a month's files before it moves the new ones in, so the months are backed up first, and
-    a run that follows a failed one starts by merging the backup in again.
+    Returns those months. No trip changes, but no other job may write to the table meanwhile.
     """
-    _restore_backup(warehouse)
     needed = F.ceil(F.col("bytes") / file_bytes)
     scattered = files_per_month(warehouse).where(F.col("files") > 2 * needed)
     sizes = dict(scattered.select(F.make_date(*MONTH, F.lit(1)), "bytes").collect())
     if sizes:
         trips = warehouse.trips().where(periods.in_months_of(sizes))
         ranges = math.ceil(sum(sizes.values()) / file_bytes)
-        warehouse.write(COMPACTION_BACKUP, trips)
-        warehouse.replace_partitions(CLEAN_TRIPS_BY_MONTH, trips, ranges)
-    warehouse.truncate(COMPACTION_BACKUP)
+        compacted = warehouse.stage_months(CLEAN_TRIPS_BY_MONTH, trips, sizes, ranges)
+        warehouse.publish({CLEAN_TRIPS_BY_MONTH: compacted})
     return sorted(sizes)
-
-
-def _restore_backup(warehouse: Warehouse) -> None:
-    if warehouse.exists(COMPACTION_BACKUP):
-        records = warehouse.read(COMPACTION_BACKUP).withColumn("has_times", F.lit(True))
-        merge_records(warehouse, records, NO_LIMITS)

@@ -1,26 +1,29 @@
-"""Adding new and late records to a loaded warehouse, at a cost that follows the days they touch.
+"""Adding new and late records to a loaded warehouse, at a cost that follows the hours they touch.
 
-The stored trips are the only memory of what has been seen, so every step here can be repeated after
-a stop without harm. One writer at a time is assumed.
+The stored rows are the only memory of what has been seen, so every step here can be repeated after
+a stop without harm. One writer per table is assumed.
 """
 
-from collections.abc import Collection
-from datetime import date, timedelta
+from collections import Counter, defaultdict
+from collections.abc import Collection, Mapping
+from datetime import date, datetime, timedelta
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridemart.functions import clock, periods
 from ridemart.operators import kpis
-from ridemart.operators.cleaning import enrich, trip_hash
+from ridemart.operators.cleaning import enrich
 from ridemart.operators.joins import fits_broadcast
 from ridemart.rules import STANDARD_RULES, CleaningRules
-from ridemart.schema import DAY, TRIP_KEY
+from ridemart.schema import DAY, MONTH, TRIP_KEY
 from ridemart.session import literal_frame
 from ridemart.storage import materialize
+from ridemart.warehouse.archive import hours_by_table
 from ridemart.warehouse.catalog import Warehouse
-from ridemart.warehouse.tables import CLEAN_TRIPS, CLEAN_TRIPS_BY_MONTH, REVENUE_SUMMARY
+from ridemart.warehouse.summaries import stale_marks
+from ridemart.warehouse.tables import CLEAN_TRIPS_BY_MONTH, REVENUE_SUMMARY, Table
 
 _MERGE_LOG_SCHEMA = (
     "week_start date, rows_received bigint, rows_rejected bigint, rows_inserted bigint,"
@@ -29,26 +32,36 @@ _MERGE_LOG_SCHEMA = (
 
 
 class Delivery(NamedTuple):
-    """What a batch of records held. ``days`` are the pickup dates of its valid rows, new or not."""
+    """What a batch held. ``hours`` are the local pickup hours of its valid rows, new or not."""
 
     rows_received: int
     rows_rejected: int
-    days: frozenset[date]
+    hours: frozenset[datetime]
 
     @classmethod
-    def of(cls, rows_by_day: dict[date | None, int]) -> "Delivery":
-        """From row counts by pickup date, with the rejected rows under ``None``."""
-        days = frozenset(rows_by_day) - {None}
-        return cls(sum(rows_by_day.values()), rows_by_day.get(None, 0), days)
+    def of(cls, rows_by_hour: Mapping[datetime | None, int]) -> "Delivery":
+        """From row counts by pickup hour, with the rejected rows under ``None``."""
+        hours = frozenset(rows_by_hour) - {None}
+        return cls(sum(rows_by_hour.values()), rows_by_hour.get(None, 0), hours)
+
+    @property
+    def rows_valid(self) -> int:
+        """The rows that pass the rules, repeats included."""
+        return self.rows_received - self.rows_rejected
+
+    @property
+    def days(self) -> set[date]:
+        """The pickup dates of the valid rows."""
+        return {hour.date() for hour in self.hours}
 
 
 def merge_records(
     warehouse: Warehouse, records: DataFrame, rules: CleaningRules = STANDARD_RULES
 ) -> Delivery:
-    """Clean a batch and append those of its trips that the trip table does not hold yet."""
-    counts = records.groupBy(F.when(rules.accepts(), clock.pickup_date())).count()
-    delivery = Delivery.of(dict(map(tuple, counts.collect())))
-    _append_unseen(warehouse, records.where(rules.accepts()), delivery)
+    """Clean a batch and append its unseen trips, each to the live table or to the archive."""
+    counts = records.groupBy(_valid_hour(warehouse, rules)).count()
+    delivery = Delivery.of(dict(counts.collect()))
+    _store_unseen_trips(warehouse, records.where(rules.accepts()), delivery)
     return delivery
 
 
@@ -56,34 +69,32 @@ def merge_week_by_week(
     warehouse: Warehouse, feed: DataFrame, rules: CleaningRules = STANDARD_RULES
 ) -> DataFrame:
     """Catch up on a backlog, one week of ``received_at`` at a time; returns a row per batch."""
-    weeks: dict[date, dict[date | None, int]] = {}
+    weeks = defaultdict(dict)
     monday = F.trunc(F.to_date("received_at"), "week")
-    counts = feed.groupBy(monday, F.when(rules.accepts(), clock.pickup_date())).count()
-    for week, day, rows in counts.collect():
-        weeks.setdefault(week, {})[day] = rows
+    counts = feed.groupBy(monday, _valid_hour(warehouse, rules)).count()
+    for week, hour, rows in counts.collect():
+        weeks[week][hour] = rows
 
-    log, stored = [], warehouse.read_or_empty(CLEAN_TRIPS).count()
+    warehouse.declare(CLEAN_TRIPS_BY_MONTH)
+    log, stored = [], _trips_per_month(warehouse.all_trips())
     for week in sorted(weeks):
-        delivery = Delivery.of(weeks[week])
+        delivery, before = Delivery.of(weeks[week]), stored.total()
         batch = feed.where(
             f"received_at >= TIMESTAMP_NTZ '{week}'"
             f" AND received_at < TIMESTAMP_NTZ '{week + timedelta(weeks=1)}'"
         )
-        _append_unseen(warehouse, batch.where(rules.accepts()), delivery)
-        inserted = warehouse.trips().count() - stored
-        stored += inserted
+        _store_unseen_trips(warehouse, batch.where(rules.accepts()), delivery)
+        stored |= _trips_per_month(warehouse.all_trips().where(periods.in_months_of(delivery.hours)))
+        inserted = stored.total() - before
         received, rejected = delivery.rows_received, delivery.rows_rejected
-        log.append((week, received, rejected, inserted, received - rejected - inserted, stored))
+        log.append((week, received, rejected, inserted, delivery.rows_valid - inserted, stored.total()))
     return literal_frame(warehouse.spark, log, _MERGE_LOG_SCHEMA)
 
 
 def upsert_revenue_summary(warehouse: Warehouse, days: Collection[date]) -> DataFrame:
     """Recompute ``days`` in the published revenue summary; returns each day's ``change_kind``."""
     before, is_touched = warehouse.read(REVENUE_SUMMARY), periods.on_days(days)
-    if before.isEmpty():
-        # A write that was cut short has left no rows to build on.
-        is_touched = F.lit(True)
-    renewed = kpis.revenue_summary(warehouse.trips().where(is_touched))
+    renewed = kpis.revenue_summary(warehouse.all_trips().where(is_touched))
     change_kind = (
         F.when(F.isnull("trips_before"), "inserted")
         .when(F.col("trips_before") != F.col("total_trips"), "updated")
@@ -99,30 +110,49 @@ def upsert_revenue_summary(warehouse: Warehouse, days: Collection[date]) -> Data
     return after.select(*DAY, "change_kind")
 
 
-def _append_unseen(warehouse: Warehouse, valid: DataFrame, delivery: Delivery) -> None:
-    """One aggregate removes both the copies within a batch and those of stored trips."""
-    is_first = warehouse.declare(CLEAN_TRIPS_BY_MONTH)
-    if not delivery.days:
-        return
-    candidates = valid.select(*TRIP_KEY, F.lit(False).alias("is_stored"))
-    if not is_first:
-        lookalikes = _stored_lookalikes(warehouse, valid, delivery)
-        candidates = candidates.union(lookalikes.select(*TRIP_KEY, F.lit(True)))
-    trips = candidates.groupBy(*TRIP_KEY).agg(F.bool_or("is_stored").alias("is_stored"))
-    warehouse.write(CLEAN_TRIPS_BY_MONTH, enrich(trips.where("NOT is_stored")), "append")
+def pickup_hour(zone: str) -> Column:
+    """The start of the hour of a record's pickup, by the clocks in ``zone``."""
+    pickup = clock.local_pickup(zone)
+    return clock.midnight(pickup) + F.hour(pickup) * clock.seconds(clock.HOUR)
 
 
-def _stored_lookalikes(warehouse: Warehouse, valid: DataFrame, delivery: Delivery) -> DataFrame:
-    """The stored trips that share a hash with one of the batch.
+def append_unseen(
+    warehouse: Warehouse,
+    table: Table,
+    rows: DataFrame,
+    hours: Collection[datetime],
+    zone: str = "UTC",
+    at_most: int | None = None,
+) -> None:
+    """Append the distinct ``rows`` that ``table`` lacks, with their duration and calendar columns.
 
-    The hashes of a small batch are broadcast, so its days are then scanned but never shuffled.
+    The rows are picked up in ``hours`` by the clocks in ``zone``, and only those hours of the table
+    are read. One aggregate removes both the copies in the batch and those already stored. If the
+    rows are known to count ``at_most`` so few that their hashes can be broadcast, only the stored
+    rows with such a hash are shuffled.
     """
-    if warehouse.has_layout(CLEAN_TRIPS_BY_MONTH):
-        # A killed write may have stored a new month without getting to tell the catalog.
-        months = {(day.year, day.month) for day in delivery.days}
-        warehouse.add_partitions(CLEAN_TRIPS_BY_MONTH, months)
-    hashes = valid.select(trip_hash().alias("hash")).distinct()
-    if fits_broadcast(hashes, delivery.rows_received - delivery.rows_rejected):
-        hashes = F.broadcast(hashes)
-    stored = warehouse.trips().where(periods.on_days(delivery.days))
-    return stored.join(hashes, trip_hash() == F.col("hash"), "left_semi")
+    key = rows.columns
+    stored = warehouse.read(table).where(periods.in_hours(hours)).select(key)
+    hashes = rows.select(F.xxhash64(*key).alias("hash"))
+    if at_most is not None and fits_broadcast(hashes, at_most):
+        stored = stored.join(F.broadcast(hashes), F.xxhash64(*key) == F.col("hash"), "left_semi")
+    both = rows.withColumn("is_new", F.lit(True)).union(stored.withColumn("is_new", F.lit(False)))
+    unseen = both.groupBy(key).agg(F.bool_and("is_new").alias("is_new")).where("is_new")
+    warehouse.append(table, enrich(unseen, zone), hours)
+
+
+def _valid_hour(warehouse: Warehouse, rules: CleaningRules) -> Column:
+    return F.when(rules.accepts(), pickup_hour(warehouse.reporting_zone()))
+
+
+def _store_unseen_trips(warehouse: Warehouse, valid: DataFrame, delivery: Delivery) -> None:
+    warehouse.declare(CLEAN_TRIPS_BY_MONTH)
+    warehouse.publish({}, stale_marks(warehouse, delivery.hours))
+    homes, zone = hours_by_table(warehouse, delivery.hours), warehouse.reporting_zone()
+    for table, hours in homes.items():
+        own = enrich(valid, zone).where(periods.in_hours(hours)) if len(homes) > 1 else valid
+        append_unseen(warehouse, table, own.select(*TRIP_KEY), hours, zone, delivery.rows_valid)
+
+
+def _trips_per_month(trips: DataFrame) -> Counter:
+    return Counter({(year, month): n for year, month, n in trips.groupBy(*MONTH).count().collect()})

@@ -10,7 +10,13 @@ from ridemart.functions import money
 from ridemart.schema import MONTH
 from ridemart.session import literal_frame
 from ridemart.warehouse.catalog import Warehouse
-from ridemart.warehouse.tables import CORE_TABLES, REVENUE_SUMMARY, TRIPS_PER_HOUR, Table
+from ridemart.warehouse.tables import (
+    CORE_TABLES,
+    REVENUE_SUMMARY,
+    TRIP_ARCHIVE,
+    TRIPS_PER_HOUR,
+    Table,
+)
 
 _INVENTORY_SCHEMA = (
     "table_name string, column_name string, ordinal int, data_type string, table_rows bigint"
@@ -52,6 +58,49 @@ def reconcile_kpis(warehouse: Warehouse, current_trips: DataFrame) -> DataFrame:
     )
 
 
+def retention_report(warehouse: Warehouse) -> DataFrame:
+    """Per pickup month, the live and the archived trips beside what the daily revenue reports."""
+    live = warehouse.trips().selectExpr(*MONTH, "true AS is_live")
+    archived = warehouse.read_or_empty(TRIP_ARCHIVE).selectExpr(*MONTH, "false")
+    months = live.union(archived).groupBy(*MONTH)
+    stored = months.agg(
+        F.count_if("is_live").alias("live_trips"),
+        F.count_if(~F.col("is_live")).alias("archived_trips"),
+    )
+    days = warehouse.read_or_empty(REVENUE_SUMMARY)
+    reported = days.groupBy(*MONTH).agg(
+        F.sum("total_trips").alias("reported_trips"),
+        money.exact_sum("total_revenue").alias("reported_revenue"),
+    )
+    return stored.join(reported, list(MONTH), "left")
+
+
+def column_layout(warehouse: Warehouse, of: Iterable[Table] = CORE_TABLES) -> DataFrame:
+    """Every column as the catalog declares it, with the number of its stored non-null values.
+
+    ``ordinal`` counts the columns that do not partition the table, and is null for those that do.
+    """
+    return reduce(DataFrame.union, (_layout(warehouse, warehouse.describe(t.name)) for t in of))
+
+
+def _layout(warehouse: Warehouse, table: Table) -> DataFrame:
+    rows = warehouse.read(table)
+    in_files = [name for name in rows.columns if name not in table.partition_by]
+    ordinals = {name: ordinal for ordinal, name in enumerate(in_files, start=1)}
+    columns = [
+        F.struct(
+            F.lit(table.name).alias("table_name"),
+            F.lit(name).alias("column_name"),
+            F.lit(data_type).alias("data_type"),
+            F.lit(name in table.partition_by).alias("is_partition"),
+            F.lit(ordinals.get(name)).cast("int").alias("ordinal"),
+            F.count(name).alias("filled_values"),
+        )
+        for name, data_type in rows.dtypes
+    ]
+    return rows.agg(F.array(*columns).alias("columns")).select(F.inline("columns"))
+
+
 def _totals(warehouse: Warehouse, table: Table) -> DataFrame:
     names = table.column_names
     trips = "coalesce(sum(total_trips), 0)" if "total_trips" in names else "count(*)"

@@ -9,6 +9,7 @@ from ridemart.storage import materialize
 from ridemart.warehouse import tables
 from ridemart.warehouse.catalog import Warehouse
 from ridemart.warehouse.tables import CLEAN_TRIPS, CLEAN_TRIPS_BY_MONTH, KPI_TABLES, Table
+from ridemart.warehouse.versions import Version
 
 _FROM_TRIPS = {
     tables.TRIPS_PER_HOUR: kpis.trips_per_hour,
@@ -30,8 +31,7 @@ def bootstrap(warehouse: Warehouse, by_month: bool = False) -> list[str]:
 
     Choose ``by_month`` for a warehouse that takes merges or backfills between full refreshes.
     """
-    for table in (CLEAN_TRIPS_BY_MONTH if by_month else CLEAN_TRIPS, *KPI_TABLES):
-        warehouse.declare(table)
+    warehouse.declare(CLEAN_TRIPS_BY_MONTH if by_month else CLEAN_TRIPS, *KPI_TABLES)
     return warehouse.table_names()
 
 
@@ -48,13 +48,19 @@ def publish_kpis(
 def publish_kpis_from_stored_trips(
     warehouse: Warehouse, only: Sequence[Table] = KPI_TABLES
 ) -> None:
-    """Replace KPI tables side by side, each reading only its own columns of the trip table."""
-    trips = warehouse.trips()
-    warehouse.write_all({table: _FROM_TRIPS[table](trips) for table in only})
+    """Replace KPI tables by their values over the live and archived trips."""
+    warehouse.publish(stage_kpis(warehouse, warehouse.all_trips(), only))
+
+
+def stage_kpis(
+    warehouse: Warehouse, trips: DataFrame, only: Sequence[Table] = KPI_TABLES
+) -> dict[Table, Version]:
+    """Stage KPI tables side by side, each reading only its own columns of stored ``trips``."""
+    return warehouse.stage_all({table: _FROM_TRIPS[table](trips) for table in only})
 
 
 def publish_kpis_from_totals(
     warehouse: Warehouse, totals: DataFrame, only: Sequence[Table] = KPI_TABLES
 ) -> None:
-    """Replace KPI tables from ``rollup.daily_totals``, without reading a trip."""
-    warehouse.write_all({table: _FROM_TOTALS[table](totals) for table in only})
+    """Replace KPI tables from the totals of ``operators.rollup``, without reading a trip."""
+    warehouse.publish(warehouse.stage_all({table: _FROM_TOTALS[table](totals) for table in only}))

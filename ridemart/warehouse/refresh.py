@@ -1,27 +1,31 @@
-"""The main batch job: rebuilding the warehouse from delivered files."""
+"""The main batch job, which rebuilds the warehouse from delivered files, and its undoing."""
 
-import hashlib
 import logging
+from dataclasses import asdict
 
-from pyspark.sql import DataFrame
-
+from ridemart import storage
+from ridemart.errors import NothingToUndoError
 from ridemart.operators.cleaning import clean_trips, rejection_counts
 from ridemart.rules import RULE_NAMES, STANDARD_RULES, CleaningRules
 from ridemart.sources.files import TripFiles
-from ridemart.warehouse.catalog import Warehouse
-from ridemart.warehouse.publish import publish_kpis_from_stored_trips
-from ridemart.warehouse.summaries import SUMMARIES
+from ridemart.warehouse.archive import ARCHIVE_CUTOFF
+from ridemart.warehouse.catalog import REPORTING_ZONE, Warehouse
+from ridemart.warehouse.publish import stage_kpis
+from ridemart.warehouse.summaries import rebuild_marks
 from ridemart.warehouse.tables import (
     CLEAN_TRIPS,
     CLEAN_TRIPS_BY_MONTH,
-    COMPACTION_BACKUP,
     CORE_TABLES,
+    SUMMARY_TABLES,
+    TRIP_ARCHIVE,
     Table,
 )
+from ridemart.warehouse.versions import VERSIONS_FOLDER, Version
 
 log = logging.getLogger(__name__)
 
-_UNFINISHED_LOAD = "ridemart.unfinished_load"
+_UNFINISHED_LOAD = "unfinished_load"
+_BEFORE_REFRESH = "commit_before_refresh"
 
 
 def refresh(
@@ -29,53 +33,97 @@ def refresh(
     pattern: str,
     rules: CleaningRules = STANDARD_RULES,
     stop_after: Table = CORE_TABLES[-1],
+    by_month: bool | None = None,
+    zone: str = "UTC",
 ) -> dict[str, int]:
     """Replace the clean trips and the four KPI tables from the files that match ``pattern``.
 
-    Returns the rows read, the rows removed per stage and the trips stored. The input is checked and
-    counted before any table is touched.
+    Returns the rows read, the rows removed per stage and the trips stored. All five tables are
+    staged and then published together, with their definitions, so readers get the earlier tables
+    until then and a failure changes none. The files are all of history, so any archive ends.
+
+    ``by_month`` chooses the layout of the trips; by default it stays as it is. ``zone`` is the time
+    zone of their calendar columns. Times that carry no zone are taken as UTC.
 
-    Until the last table is written, the trip table carries a note of what it was loaded from. A
-    refresh that is started again after a stop finds that note and, if files, rules and stored trips
-    are unchanged, skips the load, which is nearly all of the cost. ``stop_after`` ends a refresh
-    early on purpose, to inspect the trips before the dashboard changes or to rehearse recovery.
+    Staged trips are noted with what they were loaded from. A refresh that is started again after a
+    stop finds that note and, if nothing has changed, reads no input. ``stop_after`` ends a refresh
+    early on purpose, to see the counts before the dashboard changes or to rehearse recovery.
     """
     files = TripFiles.find(warehouse.spark, pattern)
-    for schema, paths in files.paths_by_schema.items():
-        log.info("%d input file(s) with schema %s", len(paths), schema.simpleString())
-    records = files.records()
-    # Counted in a narrow scan of its own: metrics observed during the write would count rows twice
-    # whenever the tasks of a lost executor are run again.
-    counts = rejection_counts(records, rules).first().asDict()
-
-    note = warehouse.get_property(CLEAN_TRIPS, _UNFINISHED_LOAD)
-    if note and note == _load_note(warehouse, files, rules):
-        log.info("resuming: the clean trips of this input are already stored")
-    else:
-        _replace_trips(warehouse, clean_trips(records, rules))
-        warehouse.set_property(CLEAN_TRIPS, _UNFINISHED_LOAD, _load_note(warehouse, files, rules))
+    for group in files.groups:
+        log.info("%d input file(s) with schema %s", group.size, group.schema.simpleString())
+    if by_month is None:
+        by_month = warehouse.has_layout(CLEAN_TRIPS_BY_MONTH)
+    layout = CLEAN_TRIPS_BY_MONTH if by_month else CLEAN_TRIPS
 
-    stored = warehouse.trips().count()
-    valid = counts["rows_received"] - sum(counts[f"removed_{rule}"] for rule in RULE_NAMES)
-    counts |= {"removed_duplicate": valid - stored, "trips_stored": stored}
+    trips, counts = _stage_trips(warehouse, files, rules, layout, zone)
     log.info("%s", ", ".join(f"{name}={count}" for name, count in counts.items()))
-
-    publish_kpis_from_stored_trips(warehouse, CORE_TABLES[1 : CORE_TABLES.index(stop_after) + 1])
+    wanted = CORE_TABLES[1 : CORE_TABLES.index(stop_after) + 1]
+    kpis = stage_kpis(warehouse, warehouse.read_staged(trips), wanted)
     if stop_after == CORE_TABLES[-1]:
-        warehouse.set_property(CLEAN_TRIPS, _UNFINISHED_LOAD, None)
+        marks = {REPORTING_ZONE: zone, _BEFORE_REFRESH: warehouse.snapshot().number}
+        warehouse.publish({layout: trips, TRIP_ARCHIVE: None, **kpis}, _cleared_marks() | marks)
     return counts
 
 
-def _replace_trips(warehouse: Warehouse, trips: DataFrame) -> None:
-    """Write the trips in the layout that the table was set up with; flat if it was not set up."""
-    for summary in SUMMARIES:
-        summary.invalidate(warehouse)
-    warehouse.truncate(COMPACTION_BACKUP)
-    by_month = warehouse.has_layout(CLEAN_TRIPS_BY_MONTH)
-    warehouse.write(CLEAN_TRIPS_BY_MONTH if by_month else CLEAN_TRIPS, trips)
+def roll_back(warehouse: Warehouse) -> None:
+    """Restore the trips, and all that follows from them, as they were before the last refresh.
+
+    It is one commit that points back at the earlier files; nothing is read or copied. Rolling back
+    again undoes the refresh before that. Raises :class:`NothingToUndoError` if there is none.
+    """
+    number = warehouse.snapshot().marks.get(_BEFORE_REFRESH)
+    if number is None:
+        raise NothingToUndoError(f"{warehouse.database} has had no refresh to roll back")
+    earlier = warehouse.snapshot_at(number)
+    restored = (*CORE_TABLES, TRIP_ARCHIVE, *SUMMARY_TABLES)
+    versions = {table: earlier.tables.get(table.name) for table in restored}
+    for version in filter(None, versions.values()):
+        for folder in version.data_folders:
+            if not storage.exists(warehouse.spark, f"{warehouse.location}/{folder}"):
+                raise NothingToUndoError(f"cannot roll back, because {folder} has been removed")
+    marks = {key: earlier.marks.get(key) for key in _cleared_marks()}
+    warehouse.publish(versions, marks | {_UNFINISHED_LOAD: None})
+
+
+def unused_folders(warehouse: Warehouse) -> list[str]:
+    """The folders that neither the tables, nor one rollback, nor a stopped refresh still need.
+
+    The warehouse removes nothing itself. These may be removed while no job is running.
+    """
+    now = warehouse.snapshot()
+    before = warehouse.snapshot_at(now.marks.get(_BEFORE_REFRESH, 0))
+    versions = [*now.tables.values(), *before.tables.values()]
+    if _UNFINISHED_LOAD in now.marks:
+        versions.append(Version(**now.marks[_UNFINISHED_LOAD]["trips"]))
+    needed = {folder for each in versions for folder in (each.folder, *each.months.values())}
+    stored = storage.entries(warehouse.spark, warehouse.location, f"{VERSIONS_FOLDER}/*")
+    return [f"{warehouse.location}/{folder}" for folder in stored if folder not in needed]
+
+
+def _stage_trips(
+    warehouse: Warehouse, files: TripFiles, rules: CleaningRules, layout: Table, zone: str
+) -> tuple[Version, dict[str, int]]:
+    origin = repr((files.fingerprint, rules.limits, layout, zone))
+    note = warehouse.snapshot().marks.get(_UNFINISHED_LOAD, {})
+    if note.get("origin") == origin:
+        log.info("resuming: the clean trips of this input are already staged")
+        return Version(**note["trips"]), note["counts"]
+
+    records = files.records()
+    # Counted in a narrow scan of its own: metrics observed during the write would count rows twice
+    # whenever the tasks of a lost executor are run again.
+    counts = rejection_counts(records, rules).first().asDict()
+    trips = warehouse.stage(layout, clean_trips(records, rules, zone))
+    stored = warehouse.read_staged(trips).count()
+    valid = counts["rows_received"] - sum(counts[f"removed_{rule}"] for rule in RULE_NAMES)
+    counts |= {"removed_duplicate": valid - stored, "trips_stored": stored}
+    note = {"origin": origin, "trips": asdict(trips), "counts": counts}
+    warehouse.publish({}, {_UNFINISHED_LOAD: note})
+    return trips, counts
 
 
-def _load_note(warehouse: Warehouse, files: TripFiles, rules: CleaningRules) -> str:
-    stored_files = sorted(warehouse.trips().inputFiles())
-    state = repr((files.fingerprint, rules.limits, stored_files))
-    return hashlib.sha256(state.encode()).hexdigest()
+def _cleared_marks() -> dict[str, None]:
+    """Every mark that describes the loaded trips."""
+    own = dict.fromkeys([_UNFINISHED_LOAD, _BEFORE_REFRESH, REPORTING_ZONE, ARCHIVE_CUTOFF])
+    return own | rebuild_marks()

@@ -1,110 +1,153 @@
-"""Tables that follow the stored trips day by day: the KPI tables, demand windows and busy spells.
+"""Tables that follow the stored trips hour by hour: the KPI tables, demand windows and busy spells.
 
-They are recomputed for the days that changed and never added to, so an update can be repeated
-after a stop without harm. One writer at a time is assumed.
+A job that changes trips first marks their pickup hours as stale for every summary. An update reads
+the trips of just those hours, rewrites the months that hold them, and clears the mark in the same
+commit. Summaries are recomputed and never added to, so any step can be repeated after a stop. One
+that has no mark at all, because it is new or the trips were reloaded, is built from all trips.
 """
 
 from collections.abc import Callable, Collection
 from dataclasses import dataclass
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ridemart.functions import clock, periods
 from ridemart.operators import activity, rollup
 from ridemart.warehouse import tables
 from ridemart.warehouse.catalog import Warehouse
 from ridemart.warehouse.publish import publish_kpis_from_totals
-from ridemart.warehouse.tables import Table
+from ridemart.warehouse.tables import BUSY_SPELLS, SUMMARY_TABLES, Table
+from ridemart.warehouse.versions import Version
 
-Upkeep = Callable[[Warehouse, Collection[date]], None]
+Upkeep = Callable[[Warehouse], None]
 
-_IS_INTACT = "ridemart.is_intact"
-_ONE_DAY = timedelta(days=1)
+_ONE_HOUR = timedelta(hours=1)
+
+
+def stale_marks(warehouse: Warehouse, hours: Collection[datetime]) -> dict[str, list[str]]:
+    """The marks to publish when the trips of ``hours`` are about to change."""
+    marks, changed = warehouse.snapshot().marks, {hour.isoformat() for hour in hours}
+    keys = [_mark(table) for table in SUMMARY_TABLES if _mark(table) in marks]
+    return {key: sorted(changed.union(marks[key])) for key in keys}
+
+
+def rebuild_marks() -> dict[str, None]:
+    """The marks to publish when all trips are replaced."""
+    return {_mark(table): None for table in SUMMARY_TABLES}
 
 
 @dataclass(frozen=True)
-class DailySummary:
-    """A table, partitioned by month, whose rows are filed under the day whose trips they sum up.
+class HourlySummary:
+    """A table whose rows are filed under the hour whose trips they sum up, in local time.
 
-    With ``reaches_next_day``, a row may also cover trips of the day after its own.
+    With ``reaches_next_hour``, a row may also cover trips of the hour after its own.
     """
 
     table: Table
     summarise: Callable[[DataFrame], DataFrame]
-    reaches_next_day: bool = False
-
-    def renew(self, warehouse: Warehouse, days: Collection[date]) -> None:
-        """Recompute what the trips of ``days`` bear on, and rewrite only those months.
-
-        The table is marked as intact only between writes. One that lacks the mark, because it is
-        new, was invalidated or a write was cut short, is rebuilt from all trips.
-        """
-        trips = warehouse.trips()
-        if not warehouse.get_property(self.table, _IS_INTACT):
-            warehouse.write(self.table, self.summarise(trips))
-        elif days:
-            filed, needed = self._days_affected(days)
-            renewed = self.summarise(trips.where(periods.on_days(needed)))
-            rest_of_months = periods.in_months_of(filed) & ~periods.on_days(filed)
-            rows = warehouse.read(self.table).where(rest_of_months)
-            rows = rows.unionByName(renewed.where(periods.on_days(filed)))
-            self.invalidate(warehouse)
-            warehouse.replace_partitions(self.table, rows)
-        warehouse.set_property(self.table, _IS_INTACT, "true")
-
-    def invalidate(self, warehouse: Warehouse) -> None:
-        """Have the next renewal start from all trips."""
-        if warehouse.exists(self.table):
-            warehouse.set_property(self.table, _IS_INTACT, None)
-
-    def _days_affected(self, days: Collection[date]) -> tuple[set[date], set[date]]:
-        """The days whose rows change, and the days whose trips it takes to recompute them."""
-        if not self.reaches_next_day:
-            return set(days), set(days)
-        filed = {*days, *(day - _ONE_DAY for day in days if day > date.min)}
-        return filed, {*filed, *(day + _ONE_DAY for day in days if day < date.max)}
-
-
-TOTALS = DailySummary(tables.DAILY_TOTALS, rollup.daily_totals)
-WINDOWS = DailySummary(
+    reaches_next_hour: bool = False
+
+    def renew(self, warehouse: Warehouse) -> None:
+        """Recompute the rows that the trips of the stale hours bear on."""
+        local_pickup = clock.local_pickup(warehouse.reporting_zone())
+        trips = warehouse.all_trips().withColumn("pickup_datetime", local_pickup)
+
+        def patch(stale: set[datetime]) -> Version:
+            filed = _with_previous(stale) if self.reaches_next_hour else stale
+            needed = _with_next(filed) if self.reaches_next_hour else filed
+            is_filed = periods.in_hours(filed)
+            renewed = self.summarise(trips.where(periods.in_hours(needed))).where(is_filed)
+            rest = warehouse.read(self.table).where(periods.in_months_of(filed) & ~is_filed)
+            return warehouse.stage_months(self.table, rest.unionByName(renewed), filed)
+
+        _renew(warehouse, self.table, lambda: self.summarise(trips), patch)
+
+
+TOTALS = HourlySummary(tables.HOURLY_TOTALS, rollup.hourly_totals)
+WINDOWS = HourlySummary(
     tables.DEMAND_WINDOWS,
-    lambda trips: activity.demand_windows(trips).withColumns(clock.day_columns("window_start")),
-    reaches_next_day=True,
+    lambda trips: activity.demand_windows(trips).withColumns(clock.hour_columns("window_start")),
+    reaches_next_hour=True,
 )
-SPELL_PIECES = DailySummary(
-    tables.DAILY_SPELLS,
-    lambda trips: activity.daily_spells(trips).withColumns(clock.day_columns("spell_start")),
+SPELL_PIECES = HourlySummary(
+    tables.HOURLY_SPELLS,
+    lambda trips: activity.hourly_spells(trips).withColumns(clock.hour_columns("spell_start")),
 )
-SUMMARIES = (TOTALS, WINDOWS, SPELL_PIECES)
 
 
-def update_kpis(warehouse: Warehouse, days: Collection[date]) -> None:
-    """Bring all four KPI tables up to date after the stored trips of ``days`` have changed."""
-    TOTALS.renew(warehouse, days)
+def update_kpis(warehouse: Warehouse) -> None:
+    """Bring all four KPI tables up to date with the live and archived trips."""
+    TOTALS.renew(warehouse)
     publish_kpis_from_totals(warehouse, warehouse.read(TOTALS.table))
 
 
-def update_demand_windows(warehouse: Warehouse, days: Collection[date]) -> None:
-    """Republish the sliding windows that trips picked up on ``days`` can belong to."""
-    WINDOWS.renew(warehouse, days)
+def update_demand_windows(warehouse: Warehouse) -> None:
+    """Republish the sliding windows that changed trips can belong to."""
+    WINDOWS.renew(warehouse)
 
 
-def update_busy_spells(warehouse: Warehouse, days: Collection[date]) -> None:
-    """Republish the busy spells after the stored trips of ``days`` have changed.
+def update_busy_spells(warehouse: Warehouse) -> None:
+    """Republish the busy spells that changed trips can extend, join or split.
 
-    A busy zone's spell can last for months, and a late trip may join two of them. Spells are
-    therefore also kept cut at midnight: only the pieces of ``days`` are recomputed from trips, and
-    the published spells are stitched together from the pieces.
+    A busy zone's spell can last for months. Spells are therefore also kept cut at the full hour:
+    only the pieces of stale hours are recomputed from trips, and only the spells that reach into
+    the months around those hours are stitched together again.
     """
-    SPELL_PIECES.renew(warehouse, days)
-    warehouse.write(tables.BUSY_SPELLS, activity.join_spells(warehouse.read(SPELL_PIECES.table)))
+    SPELL_PIECES.renew(warehouse)
+    pieces = warehouse.read(SPELL_PIECES.table)
+
+    def patch(stale: set[datetime]) -> Version:
+        months = periods.months_of(_with_previous(stale) | _with_next(stale))
+        spanned = F.expr("sequence(trunc(date(spell_start), 'MM'), date(spell_end), INTERVAL 1 MONTH)")
+        is_disturbed = F.arrays_overlap(spanned, F.lit(sorted(months)))
+
+        published = warehouse.read(BUSY_SPELLS)
+        disturbed = published.where(periods.from_month_of(min(months)) & is_disturbed)
+        spans: list[list[date]] = [span for (span,) in disturbed.select(spanned).distinct().collect()]
+        reached, rewritten = months.union(*spans), months.union(span[-1] for span in spans)
+
+        renewed = _stitched(pieces.where(periods.in_months_of(reached))).where(is_disturbed)
+        rest = published.where(periods.in_months_of(rewritten) & ~is_disturbed)
+        return warehouse.stage_months(BUSY_SPELLS, rest.unionByName(renewed), rewritten)
 
+    _renew(warehouse, BUSY_SPELLS, lambda: _stitched(pieces), patch)
 
-def update_all(warehouse: Warehouse, days: Collection[date]) -> None:
+
+def update_all(warehouse: Warehouse) -> None:
     """Update the KPI tables, and the windows and spells if the warehouse has them."""
-    update_kpis(warehouse, days)
+    update_kpis(warehouse)
     if warehouse.exists(tables.DEMAND_WINDOWS):
-        update_demand_windows(warehouse, days)
-    if warehouse.exists(tables.BUSY_SPELLS):
-        update_busy_spells(warehouse, days)
+        update_demand_windows(warehouse)
+    if warehouse.exists(BUSY_SPELLS):
+        update_busy_spells(warehouse)
+
+
+def _renew(
+    warehouse: Warehouse,
+    table: Table,
+    whole: Callable[[], DataFrame],
+    patch: Callable[[set[datetime]], Version],
+) -> None:
+    stale = warehouse.snapshot().marks.get(_mark(table))
+    if stale is None:
+        warehouse.publish({table: warehouse.stage(table, whole())}, {_mark(table): []})
+    elif stale:
+        warehouse.publish({table: patch(set(map(datetime.fromisoformat, stale)))}, {_mark(table): []})
+
+
+def _stitched(pieces: DataFrame) -> DataFrame:
+    return activity.join_spells(pieces).withColumns(clock.hour_columns("spell_end"))
+
+
+def _mark(table: Table) -> str:
+    return f"stale_hours.{table.name}"
+
+
+def _with_previous(hours: set[datetime]) -> set[datetime]:
+    return hours | {hour - _ONE_HOUR for hour in hours if hour > datetime.min}
+
+
+def _with_next(hours: set[datetime]) -> set[datetime]:
+    return hours | {hour + _ONE_HOUR for hour in hours if hour < datetime.max - _ONE_HOUR}

@@ -3,8 +3,9 @@
 from dataclasses import dataclass, replace
 
 from ridemart.functions.money import SUBTOTAL_TYPE
+from ridemart.operators.reversals import MATCH_COLUMNS, MATCH_KEY
 from ridemart.rules import RULE_NAMES
-from ridemart.schema import DAY, METER_COLUMNS, MONTH, TRIP_KEY
+from ridemart.schema import DAY, HOUR, METER_COLUMNS, MONTH, TRIP_KEY
 
 
 @dataclass(frozen=True)
@@ -32,18 +33,17 @@ class Table:
 
 
 DAY_COLUMNS = tuple(f"{part} int" for part in DAY)
-_TRIP_COLUMNS = tuple(f"{column.name} {column.data_type}" for column in METER_COLUMNS)
+_HOUR_COLUMNS = tuple(f"{part} int" for part in HOUR)
+_DECLARED = {column.name: f"{column.name} {column.data_type}" for column in METER_COLUMNS}
+_TRIP_COLUMNS = tuple(_DECLARED.values())
 
-CLEAN_TRIPS = Table(
-    "taxi_trips_clean", (*_TRIP_COLUMNS, "trip_duration_min double", *DAY_COLUMNS, "trip_hour int")
-)
+CLEAN_TRIPS = Table("taxi_trips_clean", (*_TRIP_COLUMNS, "trip_duration_min double", *_HOUR_COLUMNS))
 
 # The same table laid out for upkeep: a month can be replaced and a day read on its own. The price
 # is one more shuffle per write, and that the catalog lists the two partition columns last.
 CLEAN_TRIPS_BY_MONTH = replace(CLEAN_TRIPS, partition_by=MONTH, order_by=TRIP_KEY)
 
-# A copy of the months that are being compacted; empty at all other times.
-COMPACTION_BACKUP = replace(CLEAN_TRIPS, name="compaction_backup")
+TRIP_ARCHIVE = replace(CLEAN_TRIPS_BY_MONTH, name="taxi_trips_archive")
 
 TRIPS_PER_HOUR = Table(
     "trips_per_hour", ("trip_year int", "trip_month int", "trip_hour int", "total_trips bigint")
@@ -82,15 +82,14 @@ ROUTE_SKETCHES = Table(
 )
 
 
-def _by_day(name: str, *columns: str) -> Table:
-    return Table(name, (*columns, *DAY_COLUMNS), partition_by=MONTH)
+def _by_hour(name: str, *columns: str, order_by: tuple[str, ...] = ()) -> Table:
+    return Table(name, (*columns, *_HOUR_COLUMNS), MONTH, order_by)
 
 
-DAILY_TOTALS = _by_day(
-    "daily_totals",
+HOURLY_TOTALS = _by_hour(
+    "hourly_totals",
     "is_zone boolean",
     "pickup_location_id bigint",
-    "trip_hour int",
     "payment_type bigint",
     "trips bigint",
     *(f"{name} {SUBTOTAL_TYPE}" for name in ("revenue", "fares", "minutes", "tips")),
@@ -101,9 +100,24 @@ _ACTIVITY = ("total_trips bigint", "total_revenue double")
 _WINDOW = ("window_start timestamp_ntz", "window_end timestamp_ntz", "pickup_location_id bigint")
 _SPELL = ("pickup_location_id bigint", "spell_start timestamp_ntz", "spell_end timestamp_ntz")
 
-DEMAND_WINDOWS = _by_day("zone_demand_windows", *_WINDOW, *_ACTIVITY)
-DAILY_SPELLS = _by_day("zone_daily_spells", *_SPELL, *_ACTIVITY)
-BUSY_SPELLS = Table("zone_busy_spells", (*_SPELL, *_ACTIVITY))
+DEMAND_WINDOWS = _by_hour("zone_demand_windows", *_WINDOW, *_ACTIVITY)
+HOURLY_SPELLS = _by_hour("zone_hourly_spells", *_SPELL, *_ACTIVITY)
+
+# Filed under the hour of their end, so that a spell that goes on rewrites only the current month.
+BUSY_SPELLS = _by_hour("zone_busy_spells", *_SPELL, *_ACTIVITY)
+
+_COMPARED = tuple(_DECLARED[name] for name in MATCH_COLUMNS)
+
+FEED_CHARGES = _by_hour(
+    "feed_charges",
+    *_COMPARED,
+    "is_reversal boolean",
+    "received_at timestamp_ntz",
+    order_by=MATCH_KEY,
+)
+REVERSAL_MATCHES = _by_hour(
+    "reversal_matches", *_COMPARED, "charged_at timestamp_ntz", "reversed_at timestamp_ntz"
+)
 
 FEED_QUALITY = Table(
     "feed_quality",
@@ -118,14 +132,4 @@ FEED_QUALITY = Table(
 
 KPI_TABLES = (TRIPS_PER_HOUR, REVENUE_SUMMARY, TOP_PICKUP_ZONES, PAYMENT_SUMMARY)
 CORE_TABLES = (CLEAN_TRIPS, *KPI_TABLES)
-ALL_TABLES = (
-    *CORE_TABLES,
-    COMPACTION_BACKUP,
-    QUARANTINE,
-    DAILY_TOTALS,
-    ROUTE_SKETCHES,
-    DEMAND_WINDOWS,
-    DAILY_SPELLS,
-    BUSY_SPELLS,
-    FEED_QUALITY,
-)
+SUMMARY_TABLES = (HOURLY_TOTALS, DEMAND_WINDOWS, HOURLY_SPELLS, BUSY_SPELLS)

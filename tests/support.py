@@ -8,12 +8,14 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from ridemart.operators import kpis
 from ridemart.operators.audits import OTHER_CHARGES
 from ridemart.operators.cleaning import clean_trips
 from ridemart.sources import dataset
 from ridemart.sources.conform import conform
+from ridemart.warehouse.catalog import Warehouse
 from ridemart.warehouse.tables import KPI_TABLES
 
 NOON = datetime(2025, 1, 15, 12)
@@ -91,8 +93,13 @@ def write_file(path, rows, schema=MONTHLY_SCHEMA):
     pq.write_table(rows if isinstance(rows, pa.Table) else as_arrow(rows, schema), path)
 
 
+def as_frame(spark, table):
+    """An Arrow table in Spark, with times that carry no zone left without one."""
+    return spark.createDataFrame(table, from_arrow_schema(table.schema, prefer_timestamp_ntz=True))
+
+
 def records_of(spark, rows):
-    return conform(spark.createDataFrame(as_arrow(rows)), "file_month", *OTHER_CHARGES)
+    return conform(as_frame(spark, as_arrow(rows)), "file_month", *OTHER_CHARGES)
 
 
 def trips_of(spark, rows):
@@ -128,7 +135,12 @@ def assert_same_rows(actual, expected):
 def assert_kpis_follow_trips(warehouse):
     """Each stored KPI table holds what the function of its name finds in the stored trips."""
     for table in KPI_TABLES:
-        assert_same_rows(warehouse.read(table), getattr(kpis, table.name)(warehouse.trips()))
+        assert_same_rows(warehouse.read(table), getattr(kpis, table.name)(warehouse.all_trips()))
+
+
+def in_a_new_catalog(warehouse):
+    """The same folder as a process without a metastore finds it."""
+    return Warehouse.open(warehouse.spark, f"{warehouse.database}_new", warehouse.location)
 
 
 def assert_matches_sql(frame, statement, data_dir):

@@ -6,11 +6,13 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
+from ridemart.commit_log import CommitLog
 from ridemart.errors import TableExistsError
 from ridemart.plans import loading
 from ridemart.session import temporary_settings
 from ridemart.warehouse.catalog import Warehouse
 from ridemart.warehouse.publish import bootstrap
+from ridemart.warehouse.registry import Registry
 from ridemart.warehouse.tables import CLEAN_TRIPS, CLEAN_TRIPS_BY_MONTH, CORE_TABLES
 from tests.support import assert_same_rows, later, row, trips_of, tuples
 
@@ -52,6 +54,48 @@ def test_a_failed_first_write_does_not_block_the_next(spark, warehouse):
     assert zones_in(warehouse) == [1]
 
 
+@pytest.mark.parametrize("layout", [CLEAN_TRIPS, CLEAN_TRIPS_BY_MONTH], ids=["flat", "by month"])
+def test_a_failed_overwrite_leaves_the_old_rows_readable(spark, warehouse, layout):
+    trips = trips_of(spark, [row(zone=1), row(zone=2)])
+    warehouse.write(layout, trips)
+    with pytest.raises(Exception, match="disk full"):
+        warehouse.write(layout, trips.withColumn("tip_amount", F.raise_error("disk full")))
+    assert zones_in(warehouse) == [1, 2]
+    assert spark.table(f"{warehouse.database}.{layout.name}").count() == 2
+
+
+def test_two_jobs_can_publish_different_tables(spark, warehouse, monkeypatch):
+    other, commit = Warehouse(spark, warehouse.database), CommitLog.commit
+
+    def overtaken(log, number, note):
+        monkeypatch.undo()
+        other.declare(CORE_TABLES[1])
+        commit(log, number, note)
+
+    monkeypatch.setattr(CommitLog, "commit", overtaken)
+    warehouse.write(CLEAN_TRIPS, trips_of(spark, [row()]))
+    assert other.table_names() == [table.name for table in CORE_TABLES[:2]]
+    assert zones_in(other) == [1]
+
+
+def test_a_catalog_that_missed_a_commit_catches_up(spark, warehouse, monkeypatch):
+    warehouse.write(CLEAN_TRIPS, trips_of(spark, [row(zone=1)]))
+    with monkeypatch.context() as patched:
+        patched.setattr(Registry, "advance", lambda *_: None)
+        warehouse.write(CLEAN_TRIPS_BY_MONTH, trips_of(spark, [row(zone=2)]))
+    assert zones_in(Warehouse.open(spark, warehouse.database)) == [2]
+
+
+@pytest.mark.parametrize("layout", [CLEAN_TRIPS, CLEAN_TRIPS_BY_MONTH], ids=["flat", "by month"])
+def test_a_plain_parquet_folder_is_adopted_as_its_table(spark, tmp_path, layout):
+    writer = trips_of(spark, [row()]).write.partitionBy(list(layout.partition_by))
+    writer.parquet(str(tmp_path / layout.name))
+    adopted = Warehouse.open(spark, tmp_path.name, str(tmp_path))
+    adopted.write(layout, trips_of(spark, [row(zone=2)]), "append")
+    assert adopted.has_layout(layout)
+    assert zones_in(adopted) == [1, 2]
+
+
 def test_writes_do_not_depend_on_the_settings_of_the_session(spark, warehouse):
     settings = {
         "spark.sql.parquet.compression.codec": "gzip",
@@ -67,13 +111,13 @@ def test_writes_do_not_depend_on_the_settings_of_the_session(spark, warehouse):
 
 @pytest.mark.parametrize("layout", [CLEAN_TRIPS, CLEAN_TRIPS_BY_MONTH], ids=["flat", "by month"])
 def test_a_new_catalog_takes_up_the_stored_tables(spark, tmp_path, layout):
-    location, name = str(tmp_path / "city warehouse"), tmp_path.name
+    location, name = str(tmp_path / "city's 100% warehouse"), tmp_path.name
     Warehouse.open(spark, f"{name}_old", location).write(layout, trips_of(spark, [row()]))
     reopened = Warehouse.open(spark, f"{name}_new", location)
     assert len(bootstrap(reopened)) == 5
     assert reopened.has_layout(layout)
     assert zones_in(reopened) == [1]
-    assert len(list(Path(location).iterdir())) == 5
+    assert len(list(Path(location, "versions").iterdir())) == 5
 
 
 def test_a_new_catalog_finds_the_layout_of_tables_without_rows(spark, warehouse):

@@ -11,6 +11,7 @@ from ridemart.sources.dataset import load_trips
 from tests.support import (
     INF,
     NAN,
+    as_frame,
     as_older_export,
     assert_same_rows,
     later,
@@ -109,7 +110,7 @@ def test_copies_are_told_by_the_kept_columns_alone(spark):
 
 def test_an_unreadable_time_has_no_duration_but_is_not_missing(spark):
     table = with_column(as_older_export([row(), row()]), "tpep_pickup_datetime", ["soon", None])
-    rejected = cleaning.rejected_records(conform(spark.createDataFrame(table)))
+    rejected = cleaning.rejected_records(conform(as_frame(spark, table)))
     assert tuples(rejected, "broken_rules") == [("duration",), ("missing",)]
 
 

@@ -53,7 +53,7 @@ def test_the_life_of_a_warehouse(on_warehouse, tmp_path):
     assert on_warehouse("quarantine --input {}/in") == {"fare": 1}
     assert on_warehouse("merge --input {}/late")["days_touched"] == 1
     assert cards() == ("3", "$36.00")
-    backfill = "backfill --input {0}/in --reissued {0}/fixed --merged {0}/late"
+    backfill = "backfill --input {0}/in --reissued {0}/fixed"
     assert on_warehouse(backfill) == {"months_rebuilt": ["2025-01"]}
     assert cards() == ("2", "$1,012.00")
     assert on_warehouse("compact") == {"months_compacted": []}
@@ -67,6 +67,13 @@ def test_the_life_of_a_warehouse(on_warehouse, tmp_path):
     on_warehouse("export --to {}/export")
     assert list((tmp_path / "export/records").glob("*.json"))
 
+    assert on_warehouse("archive --before 2025-02-01")["taxi_trips_archive"] == 3
+    on_warehouse("refresh --input {}/late --no-by-month --zone Europe/Paris")
+    assert cards() == ("1", "$12.00")
+    assert on_warehouse("rollback")["taxi_trips_archive"] == 3
+    assert cards() == ("3", "$1,024.00")
+    assert on_warehouse("unused")
+
 
 def test_stream_commands_catch_up_and_stop(run, on_warehouse, tmp_path):
     rows = [row(), row(at=later(hours=1)), row(fare=-10.0, total=-12.0)]
@@ -74,10 +81,10 @@ def test_stream_commands_catch_up_and_stop(run, on_warehouse, tmp_path):
     on_warehouse("stream-trips --inbox {}/inbox --checkpoint {}/a --add zone_busy_spells")
     on_warehouse("stream-quality --inbox {}/inbox --checkpoint {}/b")
     run("stream-lanes --inbox {}/inbox --checkpoint {}/c --to {}/lanes")
-    run("stream-reversals --inbox {}/inbox --checkpoint {}/d --to {}/matches")
+    on_warehouse("stream-reversals --inbox {}/inbox --checkpoint {}/d")
     sizes = on_warehouse("tables")
     assert sizes["trips_per_hour"] == sizes["zone_busy_spells"] == sizes["feed_quality"] == 2
-    assert [pq.read_table(tmp_path / name).num_rows for name in ("lanes", "matches")] == [3, 1]
+    assert (pq.read_table(tmp_path / "lanes").num_rows, sizes["reversal_matches"]) == (3, 1)
 
 
 @pytest.fixture(scope="module")

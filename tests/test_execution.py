@@ -12,8 +12,11 @@ from ridemart.operators import kpis, routes
 from ridemart.plans import named_queries
 from ridemart.session import temporary_settings
 from ridemart.sources.dataset import load_trips
+from ridemart.warehouse import catalog
+from ridemart.warehouse.incremental import merge_records
+from ridemart.warehouse.summaries import update_kpis
 from ridemart.warehouse.tables import CLEAN_TRIPS_BY_MONTH
-from tests.support import row, trips_of, tuples
+from tests.support import records_of, row, trips_of, tuples
 
 # A shuffle on all twelve kept columns, with the most selective one first.
 TRIP_SHUFFLE = re.compile(r"(?<!, )Exchange hashpartitioning\(pickup_datetime.*tip_amount")
@@ -92,6 +95,27 @@ def test_reading_a_day_skips_other_months_days_and_columns(spark, town, warehous
     assert "ReadSchema: struct<trip_day:int,trip_hour:int>" in plan
 
 
+def test_a_merge_and_its_summaries_read_only_the_pickup_hours_of_the_batch(
+    spark, town, warehouse, plan_of, monkeypatch
+):
+    warehouse.write(CLEAN_TRIPS_BY_MONTH, load_trips(spark, town.folder))
+    update_kpis(warehouse)
+    plans, arranged = [], catalog._arranged
+
+    def explained(table, rows, *ranges):
+        plans.append(plan_of(rows))
+        return arranged(table, rows, *ranges)
+
+    monkeypatch.setattr(catalog, "_arranged", explained)
+    merge_records(warehouse, records_of(spark, [row()]))
+    update_kpis(warehouse)
+    scans = re.findall(r"FileScan parquet \S+taxi_trips_clean\[.*", "".join(plans))
+    assert len(scans) == 2
+    for scan in scans:
+        assert re.search(r"PartitionFilters: \[[^\]]*make_date\(trip_year", scan)
+        assert "EqualTo(trip_day,15), EqualTo(trip_hour,12)" in scan
+
+
 def test_trips_of_one_instant_are_written_by_many_tasks(spark, warehouse):
     crowd = trips_of(spark, [row(tip=cents / 100) for cents in range(4000)])
     with temporary_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):

@@ -79,14 +79,21 @@ def test_slots_ignore_daylight_saving_and_reach_back_before_1970(spark):
 
 
 def test_a_day_filter_does_not_mix_days_and_months(spark):
-    days = sorted(periods.days_of([date(2024, 1, 1), date(2024, 2, 1), date(2025, 1, 1)]))
-    frame = literal_frame(spark, zip(days), "day date").withColumns(clock.day_columns("day"))
+    days = [date(2024, 1, 1) + timedelta(days=no) for no in range(400)]
+    frame = literal_frame(spark, zip(days), "day date").withColumns(clock.hour_columns("day"))
     wanted = [date(2024, 2, 29), date(2025, 1, 3)]
-    assert len(days) == 31 + 29 + 31
     assert tuples(frame.where(periods.on_days(wanted)), "day") == list(zip(wanted))
     assert frame.where(periods.on_days([])).isEmpty()
 
 
+def test_an_hour_filter_does_not_mix_hours_days_and_months(spark):
+    wanted = [datetime(1, 1, 1), datetime(2025, 1, 9, 23), datetime(2025, 3, 9, 2)]
+    hours = [wanted[0], *(datetime(2025, 1, 1) + timedelta(hours=no) for no in range(2000))]
+    frame = literal_frame(spark, zip(hours), "at timestamp_ntz").withColumns(clock.hour_columns("at"))
+    assert tuples(frame.where(periods.in_hours(wanted)), "at") == list(zip(wanted))
+    assert frame.where(periods.in_hours([])).isEmpty()
+
+
 def test_numbers_are_shown_as_python_shows_them(spark):
     chance = random.Random(2)
     values = [0.125, 0.375, 2.675, 0.25, -5.0, 1234567.895]

@@ -4,19 +4,25 @@ from datetime import date
 
 import pytest
 
-from ridemart.errors import MissingColumnsError, UnreadableInputError
+from ridemart.errors import MissingColumnsError, NothingToUndoError, UnreadableInputError
 from ridemart.plans import loading
 from ridemart.rules import CleaningRules
+from ridemart.sources.files import TripFiles
 from ridemart.warehouse.catalog import Warehouse
+from ridemart.warehouse.incremental import merge_records
 from ridemart.warehouse.inventory import table_totals
 from ridemart.warehouse.publish import bootstrap
-from ridemart.warehouse.refresh import refresh
+from ridemart.warehouse.refresh import refresh, roll_back, unused_folders
+from ridemart.warehouse.summaries import update_kpis
 from ridemart.warehouse.tables import CLEAN_TRIPS, CLEAN_TRIPS_BY_MONTH, REVENUE_SUMMARY
 from tests.support import (
     as_arrow,
     as_older_export,
     assert_kpis_follow_trips,
+    assert_same_rows,
+    in_a_new_catalog,
     later,
+    records_of,
     row,
     tuples,
     with_column,
@@ -75,28 +81,66 @@ def test_bad_input_leaves_the_tables_alone(warehouse, pattern, tmp_path):
     assert trips_covered(warehouse) == {3}
 
 
-def test_a_failed_write_fails_the_job_and_a_restart_skips_the_load(warehouse, pattern, monkeypatch):
-    write = Warehouse.write
+def test_a_failed_write_changes_no_table_and_a_restart_reads_no_input(warehouse, pattern, monkeypatch):
+    stage = Warehouse.stage
 
-    def failing_write(self, table, rows):
+    def failing_stage(self, table, rows):
         if table == REVENUE_SUMMARY:
             raise OSError("disk full")
-        return write(self, table, rows)
+        return stage(self, table, rows)
 
+    refresh(warehouse, pattern.replace("*", "*01"))
     with monkeypatch.context() as patched, pytest.raises(OSError, match="disk full"):
-        patched.setattr(Warehouse, "write", failing_write)
+        patched.setattr(Warehouse, "stage", failing_stage)
         refresh(warehouse, pattern)
-    loaded = set(warehouse.trips().inputFiles())
-    assert refresh(warehouse, pattern)["trips_stored"] == 3
-    assert set(warehouse.trips().inputFiles()) == loaded
-    assert trips_covered(warehouse) == {3}
+    assert trips_covered(warehouse) == {2}
+
+    monkeypatch.delattr(TripFiles, "records")
+    restarted = in_a_new_catalog(warehouse)
+    assert refresh(restarted, pattern)["trips_stored"] == 3
+    assert trips_covered(restarted) == {3}
+
+
+def test_a_refresh_replaces_outdated_columns_and_changes_the_layout(warehouse, pattern):
+    warehouse.sql("CREATE TABLE taxi_trips_clean USING PARQUET AS SELECT 1.5 AS minutes")
+    for by_month, layout in [(True, CLEAN_TRIPS_BY_MONTH), (False, CLEAN_TRIPS)]:
+        refresh(warehouse, pattern, by_month=by_month)
+        declared = warehouse.describe(layout.name)
+        assert (set(declared.columns), declared.partition_by) == (set(layout.columns), layout.partition_by)
+        assert trips_covered(warehouse) == {3}
+
+
+def test_each_rollback_undoes_one_refresh_with_all_that_came_after(spark, warehouse, pattern):
+    refresh(warehouse, pattern, by_month=True)
+    merge_records(warehouse, records_of(spark, [row(zone=9)]))
+    update_kpis(warehouse)
+    before = tuples(warehouse.trips())
+
+    refresh(warehouse, pattern.replace("*", "*01"), by_month=False)
+    merge_records(warehouse, records_of(spark, [row(zone=8)]))
+    roll_back(warehouse)
+    assert_same_rows(warehouse.trips(), before)
+    assert trips_covered(warehouse) == {4}
+    roll_back(warehouse)
+    assert warehouse.table_names() == []
+    with pytest.raises(NothingToUndoError):
+        roll_back(warehouse)
+
+
+def test_only_folders_beyond_one_rollback_are_reported_as_unused(warehouse, pattern):
+    folders = []
+    for _ in range(3):
+        refresh(warehouse, pattern)
+        versions = warehouse.snapshot().tables.values()
+        folders.append({f"{warehouse.location}/{version.folder}" for version in versions})
+    assert set(unused_folders(warehouse)) == folders[0]
 
 
 def test_a_restart_loads_again_if_rules_or_files_have_changed(warehouse, pattern, tmp_path, caplog):
     caplog.set_level(logging.INFO, "ridemart")
     lenient = CleaningRules(min_fare=0)
     assert refresh(warehouse, pattern, stop_after=CLEAN_TRIPS)["trips_stored"] == 3
-    assert warehouse.table_names() == [CLEAN_TRIPS.name]
+    assert warehouse.table_names() == []
     assert refresh(warehouse, pattern, lenient, stop_after=CLEAN_TRIPS)["trips_stored"] == 4
     write_file(tmp_path / "trips_2025-03.parquet", [row(at=later(days=60))])
     assert refresh(warehouse, pattern, lenient)["trips_stored"] == 5
@@ -113,8 +157,8 @@ def test_the_recovery_rehearsal_ends_like_an_uninterrupted_refresh(spark, town):
 
     found = loading.warehouse_refresh_restart(spark, town.folder)
     assert {name: rest for name, *rest in tuples(found)} == {
-        "taxi_trips_clean": [before, after, after, after],
-        "trips_per_hour": [before, after, after, groups(lambda t: f"{t.pickup_datetime:%Y%m%H}")],
+        "taxi_trips_clean": [before, before, after, after],
+        "trips_per_hour": [before, before, after, groups(lambda t: f"{t.pickup_datetime:%Y%m%H}")],
         "revenue_summary": [before, before, after, groups(lambda t: t.pickup_datetime.date())],
         "top_pickup_zones": [before, before, after, groups(lambda t: t.pickup_location_id)],
         "payment_summary": [before, before, after, groups(lambda t: t.payment_type)],

@@ -77,7 +77,7 @@ def test_a_polling_stream_picks_up_files_while_it_runs(spark, warehouse, tmp_pat
 
 
 def test_a_batch_that_failed_halfway_is_completed_and_not_doubled(warehouse, deliver):
-    def lose_power(_warehouse, _days):
+    def lose_power(_warehouse):
         raise OSError("power cut")
 
     deliver(lambda feed: ingest_trips(feed, warehouse, update_kpis), row())
@@ -132,22 +132,22 @@ def test_every_row_lands_in_the_folder_of_its_lane_once(spark, tmp_path, deliver
     assert len(list((tmp_path / "lanes").glob("lane=*"))) == 4
 
 
-def test_reversals_match_across_batches_in_either_order_up_to_the_limit(spark, tmp_path, deliver):
-    folder = str(tmp_path / "matches")
+def charge(zone, total=12.0, **offset):
+    return row(zone=zone, VendorID=None, total=total, received_at=later(**offset))
 
-    def job(feed):
-        return match_reversals(feed, folder, state_partitions=2)
 
-    def charge(zone, total=12.0, **offset):
-        return row(zone=zone, VendorID=None, total=total, received_at=later(**offset))
+def reversal(zone, total=-12.0, **offset):
+    return charge(zone, total, **offset) | {"fare_amount": -10.0, "payment_type": 4}
+
 
-    def reversal(zone, total=-12.0, **offset):
-        return charge(zone, total, **offset) | {"fare_amount": -10.0, "payment_type": 4}
+def test_reversals_match_across_batches_in_either_order_up_to_the_limit(warehouse, deliver):
+    def job(feed):
+        return match_reversals(feed, warehouse)
 
     deliver(job, charge(1), charge(1), charge(1, minutes=1), reversal(2), charge(3), charge(4, 0.0))
     deliver(job, reversal(4, 0.0, hours=1), charge(9, hours=71))
     deliver(job, reversal(1, hours=72), charge(2, hours=72), reversal(3, hours=72, seconds=0.5))
-    found = tuples(read_matches(spark, folder), "pickup_location_id", "charged_at", "reversed_at")
+    found = tuples(read_matches(warehouse), "pickup_location_id", "charged_at", "reversed_at")
     assert sorted(found) == [
         (1, NOON, later(hours=72)),
         (1, later(minutes=1), later(hours=72)),
@@ -156,11 +156,16 @@ def test_reversals_match_across_batches_in_either_order_up_to_the_limit(spark, t
     ]
 
 
-def test_rows_that_are_too_far_out_of_arrival_order_are_reported(tmp_path, deliver, caplog):
-    def job(feed):
-        return match_reversals(feed, str(tmp_path / "matches"), state_partitions=1)
+ARRIVALS = [charge(1), reversal(1, hours=2), charge(2, hours=40), charge(3, days=16 * 366)]
+
 
-    for day in (10, 11, 0):
-        deliver(job, row(received_at=later(days=day)))
-    [warning] = [record.message for record in caplog.records if record.levelname == "WARNING"]
-    assert warning.startswith("batch 2 has rows from 2025-01-15T12:00:00")
+@pytest.mark.parametrize(
+    "batches",
+    [[[0, 1, 2, 3]], [[3], [2], [1], [0]], [[0, 3], [2], [1], [0, 1]]],
+    ids=["one batch", "reverse order", "after a row of 2041, and sent again"],
+)
+def test_matches_do_not_depend_on_batches_or_their_order(warehouse, deliver, batches):
+    for batch in batches:
+        deliver(lambda feed: match_reversals(feed, warehouse), *(ARRIVALS[no] for no in batch))
+    found = tuples(read_matches(warehouse), "pickup_location_id", "charged_at", "reversed_at")
+    assert found == [(1, NOON, later(hours=2))]

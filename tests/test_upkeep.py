@@ -4,24 +4,30 @@ from urllib.parse import urlparse
 
 import pytest
 
+from ridemart.commit_log import CommitLog
 from ridemart.errors import LayoutError
-from ridemart.operators import activity
+from ridemart.operators import activity, kpis
 from ridemart.plans import upkeep
-from ridemart.schema import DAY, MONTH
-from ridemart.session import literal_frame
+from ridemart.rules import CleaningRules
+from ridemart.schema import HOUR, MONTH
+from ridemart.sources.dataset import MONTHLY_FILES, table_path
 from ridemart.warehouse import summaries, tables
+from ridemart.warehouse.archive import archive_trips
 from ridemart.warehouse.backfill import backfill_reissued_files
 from ridemart.warehouse.catalog import Warehouse
 from ridemart.warehouse.compaction import compact_trips
 from ridemart.warehouse.incremental import merge_records, upsert_revenue_summary
 from ridemart.warehouse.publish import publish_kpis_from_stored_trips
+from ridemart.warehouse.quarantine import quarantine_rejects, readmit_quarantined
 from ridemart.warehouse.refresh import refresh
 from ridemart.warehouse.tables import CLEAN_TRIPS, CLEAN_TRIPS_BY_MONTH
+from ridemart.warehouse.versions import month_partition
 from tests.support import (
     NAN,
     NOON,
     assert_kpis_follow_trips,
     assert_same_rows,
+    in_a_new_catalog,
     later,
     records_of,
     row,
@@ -37,6 +43,10 @@ def merge(warehouse, rows):
     return merge_records(warehouse, records_of(warehouse.spark, rows))
 
 
+def lose_storage(*_):
+    raise OSError("storage went away")
+
+
 def files_of(warehouse, month, table=CLEAN_TRIPS):
     return {file for file in warehouse.read(table).inputFiles() if f"trip_month={month}/" in file}
 
@@ -47,20 +57,19 @@ def test_a_merge_adds_only_unseen_trips_and_can_be_repeated(spark, warehouse):
     batch = [*loaded, row(tip=-0.0), *new, *new, row(fare=-1.0)]
     merge(warehouse, loaded)
     for _ in range(2):
-        days = {date(2003, 5, 1), NOON.date(), later(days=50).date()}
-        assert merge(warehouse, batch) == (9, 1, days)
+        assert merge(warehouse, batch) == (9, 1, {datetime(2003, 5, 1), NOON, later(days=50)})
         assert_same_rows(warehouse.trips(), trips_of(spark, loaded + new))
 
 
-@pytest.mark.parametrize(
-    "left_in", ["_temporary/0/task_0001_m_000000", "."], ids=["before commit", "before the catalog"]
-)
-def test_a_merge_repeated_after_a_kill_doubles_nothing(spark, warehouse, left_in):
-    loaded, batch = [row()], [row(at=later(days=31))]
+@pytest.mark.parametrize("committed", [False, True], ids=["before commit", "during commit"])
+def test_a_merge_repeated_after_a_kill_doubles_nothing(spark, warehouse, committed):
+    loaded, batch = [row()], [row(at=later(days=31)), row(at=later(days=32))]
     merge(warehouse, loaded)
-    folder = urlparse(warehouse.folder_of(CLEAN_TRIPS)).path
-    leftover = trips_of(spark, batch).drop(*MONTH).toArrow()
-    write_file(f"{folder}/{left_in}/trip_year=2025/trip_month=2/part-0.parquet", leftover)
+    warehouse.append(CLEAN_TRIPS_BY_MONTH, trips_of(spark, []), [FEBRUARY])
+    version, month = warehouse.by_month(CLEAN_TRIPS), month_partition(FEBRUARY)
+    left_in = version.months[month] if committed else f"{version.folder}/_temporary/0/task_1_m_0"
+    leftover = trips_of(spark, batch[:1]).drop(*MONTH).toArrow()
+    write_file(f"{urlparse(warehouse.location).path}/{left_in}/{month}/part-0.parquet", leftover)
     merge(warehouse, batch)
     assert_same_rows(warehouse.trips(), trips_of(spark, loaded + batch))
 
@@ -87,62 +96,159 @@ def test_an_upsert_changes_only_the_days_that_gained_trips(warehouse):
     assert dict(stored) == {15: 10.0, 16: 10.0, 17: 12.5, 18: 10.0}
 
 
-def test_summaries_follow_a_late_trip_across_the_turn_of_a_month(warehouse):
+def start_summaries(warehouse):
+    warehouse.declare(tables.DEMAND_WINDOWS, tables.BUSY_SPELLS)
+    summaries.update_all(warehouse)
+
+
+def assert_summaries_follow_trips(warehouse):
+    trips = warehouse.all_trips()
+    windows, spells = (warehouse.read(t) for t in (tables.DEMAND_WINDOWS, tables.BUSY_SPELLS))
+    assert_same_rows(windows.drop(*HOUR), activity.demand_windows(trips))
+    assert_same_rows(spells.drop(*HOUR), activity.join_spells(activity.hourly_spells(trips)))
+    assert_kpis_follow_trips(warehouse)
+
+
+def test_a_late_trip_across_the_turn_of_a_month_leaves_other_months_untouched(warehouse):
     times = [datetime(2025, 1, 31, 23, 50), datetime(2025, 2, 1, 0, 20), datetime(2025, 1, 31, 0)]
     times += [datetime(2025, 2, 2, 0, 5), datetime(2025, 6, 15)]
-    days = merge(warehouse, [row(at=time) for time in times]).days
-    summaries.update_demand_windows(warehouse, days)
-    summaries.update_busy_spells(warehouse, days)
-    summaries.update_kpis(warehouse, days)
-    june = files_of(warehouse, 6, tables.DEMAND_WINDOWS)
-
-    summaries.update_all(warehouse, merge(warehouse, [row(at=datetime(2025, 2, 1, 0, 5))]).days)
-    windows = warehouse.read(tables.DEMAND_WINDOWS).drop(*DAY)
-    assert_same_rows(windows, activity.demand_windows(warehouse.trips()))
-    assert (1, times[0], times[1], 3, 36.0) in tuples(warehouse.read(tables.BUSY_SPELLS))
-    assert_kpis_follow_trips(warehouse)
-    assert june and files_of(warehouse, 6, tables.DEMAND_WINDOWS) == june
+    merge(warehouse, [row(at=time) for time in times])
+    start_summaries(warehouse)
+    june = [files_of(warehouse, 6, table) for table in tables.SUMMARY_TABLES]
+
+    warehouse = in_a_new_catalog(warehouse)
+    merge(warehouse, [row(at=datetime(2025, 2, 1, 0, 5))])
+    summaries.update_all(warehouse)
+    assert (1, times[0], times[1], 3, 36.0) in tuples(warehouse.read(tables.BUSY_SPELLS).drop(*HOUR))
+    assert_summaries_follow_trips(warehouse)
+    assert all(june) and [files_of(warehouse, 6, table) for table in tables.SUMMARY_TABLES] == june
+
+
+def test_a_spell_of_several_months_is_joined_and_split_again(spark, warehouse):
+    unbroken = [row(at=later(minutes=15 * no), file_month=FEBRUARY) for no in range(96 * 100)]
+    link = unbroken.pop(96 * 30) | {"file_month": date(2025, 1, 1)}
+    merge(warehouse, [*unbroken, row(zone=2), row(zone=2, at=later(days=90))])
+    start_summaries(warehouse)
 
+    merge(warehouse, [link])
+    summaries.update_all(warehouse)
+    assert warehouse.read(tables.BUSY_SPELLS).count() == 3
+    assert_summaries_follow_trips(warehouse)
 
-def test_a_summary_that_lost_rows_in_a_failed_write_is_rebuilt(spark, warehouse, monkeypatch):
-    def fail_halfway(self, table, _rows):
-        self.write(table, literal_frame(spark, [], table.schema))
-        raise OSError("storage went away")
+    backfill_reissued_files(warehouse, records_of(spark, [link]), records_of(spark, [row(fare=0.0)]))
+    summaries.update_all(warehouse)
+    assert warehouse.read(tables.BUSY_SPELLS).count() == 4
+    assert_summaries_follow_trips(warehouse)
 
-    summaries.update_kpis(warehouse, merge(warehouse, [row()]).days)
-    days = merge(warehouse, [row(at=later(days=1))]).days
+
+def test_hours_stay_stale_until_an_update_succeeds(warehouse, monkeypatch):
+    merge(warehouse, [row()])
+    summaries.update_kpis(warehouse)
+    merge(warehouse, [row(at=later(days=1))])
     with monkeypatch.context() as patched, pytest.raises(OSError):
-        patched.setattr(Warehouse, "replace_partitions", fail_halfway)
-        summaries.update_kpis(warehouse, days)
-    summaries.update_kpis(warehouse, days)
+        patched.setattr(Warehouse, "publish", lose_storage)
+        summaries.update_kpis(warehouse)
+    merge(warehouse, [row(at=later(days=2))])
+    summaries.update_kpis(warehouse)
     assert_kpis_follow_trips(warehouse)
 
 
 def test_totals_from_before_a_full_refresh_are_not_built_upon(warehouse, tmp_path):
-    summaries.update_kpis(warehouse, merge(warehouse, [row()]).days)
+    merge(warehouse, [row()])
+    summaries.update_kpis(warehouse)
     write_file(tmp_path / "trips.parquet", [row(at=later(days=1))])
     refresh(warehouse, str(tmp_path))
-    summaries.update_kpis(warehouse, merge(warehouse, [row(at=later(days=2))]).days)
+    merge(warehouse, [row(at=later(days=2))])
+    summaries.update_kpis(warehouse)
     assert sorted(tuples(warehouse.read(tables.REVENUE_SUMMARY), "trip_day")) == [(16,), (17,)]
 
 
-def test_a_backfill_rewrites_only_the_months_that_either_version_touches(spark, warehouse):
+def test_merges_and_summaries_keep_to_the_reporting_zone(warehouse, tmp_path):
+    night = row(at=datetime(2025, 2, 1, 3))
+    write_file(tmp_path / "trips.parquet", [night])
+    refresh(warehouse, str(tmp_path), by_month=True, zone="America/Chicago")
+    start_summaries(warehouse)
+    merge(warehouse, [night, night | {"tip_amount": 5.0}])
+    summaries.update_all(warehouse)
+    assert tuples(warehouse.read(tables.TRIPS_PER_HOUR)) == [(2025, 1, 21, 2)]
+    spells = tuples(warehouse.read(tables.BUSY_SPELLS), "spell_start", "total_trips")
+    assert spells == [(datetime(2025, 1, 31, 21), 2)]
+
+
+def test_a_backfill_rewrites_only_the_months_in_which_the_versions_differ(spark, warehouse):
     in_both_files, dropped = row(zone=5), row(zone=6)
     other_files = [row(at=later(days=20), file_month=FEBRUARY), row(zone=5, file_month=FEBRUARY)]
     original = [*other_files, in_both_files, dropped, row(zone=7, at=datetime(2003, 1, 15))]
     reissued = [row(zone=7), row(zone=8, at=datetime(2024, 12, 31))]
-    summaries.update_kpis(warehouse, merge(warehouse, original).days)
+    merge(warehouse, original)
+    summaries.update_kpis(warehouse)
     february = files_of(warehouse, 2)
 
-    for _ in range(2):
+    for changed_months in (3, 0):
         versions = records_of(spark, original), records_of(spark, reissued)
-        summaries.update_all(warehouse, backfill_reissued_files(warehouse, *versions))
+        assert len(backfill_reissued_files(warehouse, *versions)) == changed_months
+        summaries.update_all(warehouse)
         assert_same_rows(warehouse.trips(), trips_of(spark, other_files + reissued))
     assert_kpis_follow_trips(warehouse)
     assert february and files_of(warehouse, 2) == february
     assert warehouse.sql("SHOW PARTITIONS taxi_trips_clean").count() == 3
 
 
+def test_a_backfill_keeps_merged_and_readmitted_trips(spark, warehouse, tmp_path):
+    original = [row(zone=1), row(zone=2, tip=NAN, to=None), row(zone=3, fare=1.0), row(zone=4, fare=1.0)]
+    write_file(tmp_path / "trips.parquet", original)
+    refresh(warehouse, str(tmp_path))
+    refresh(warehouse, str(tmp_path), by_month=True)
+    merge(warehouse, [row(zone=5)])
+    quarantine_rejects(warehouse, records_of(spark, original))
+    readmit_quarantined(warehouse, CleaningRules(min_fare=0))
+
+    reissued = [row(zone=1), row(zone=3, fare=1.0), row(zone=6), row(zone=7, fare=1.0)]
+    backfill_reissued_files(warehouse, records_of(spark, original), records_of(spark, reissued))
+    assert sorted(tuples(warehouse.trips(), "pickup_location_id")) == [(1,), (3,), (5,), (6,)]
+
+
+def test_readmission_equals_a_full_refresh_under_the_relaxed_rules(spark, town, warehouse):
+    refresh(warehouse, table_path(town.folder, MONTHLY_FILES), upkeep.FAULTY_METERS_ALLOWED)
+    months = warehouse.trips().groupBy(*MONTH).agg(kpis.trip_count(), kpis.revenue())
+    found = upkeep.quarantine_readmission(spark, town.folder)
+    assert_same_rows(found.select(*MONTH, "trips_after", "revenue_after"), months)
+    assert not found.where("trips_after > trips_before").isEmpty()
+
+
+def test_archiving_moves_trips_without_changing_a_kpi_and_routes_late_ones(spark, warehouse):
+    def days_in(table):
+        return sorted((at - NOON).days for (at,) in tuples(warehouse.read(table), "pickup_datetime"))
+
+    loaded = [row(at=later(days=no)) for no in (-9000, 0, 20, 30, 50, 80)]
+    merge(warehouse, loaded)
+    start_summaries(warehouse)
+    march = files_of(warehouse, 3)
+    for cutoff in (date(2025, 2, 10), date(2025, 2, 10), date(2025, 1, 1)):
+        archive_trips(warehouse, cutoff)
+        assert (days_in(tables.TRIP_ARCHIVE), days_in(CLEAN_TRIPS)) == ([-9000, 0, 20], [30, 50, 80])
+    archive_trips(warehouse, date(2025, 4, 1))
+    assert march and files_of(warehouse, 3, tables.TRIP_ARCHIVE) == march
+
+    merge(warehouse, [*loaded, row(at=later(days=1)), row(at=later(days=81))])
+    backfill_reissued_files(warehouse, records_of(spark, loaded), records_of(spark, loaded[2:-1]))
+    summaries.update_all(warehouse)
+    assert (days_in(tables.TRIP_ARCHIVE), days_in(CLEAN_TRIPS)) == ([1, 20, 30, 50], [81])
+    assert_summaries_follow_trips(warehouse)
+
+
+def test_archiving_a_flat_table_survives_a_stop_at_every_commit(spark, warehouse, monkeypatch):
+    trips, commit = trips_of(spark, [row(), row(at=later(days=31))]), CommitLog.commit
+    warehouse.write(CLEAN_TRIPS, trips)
+    monkeypatch.setattr(CommitLog, "commit", lambda *note: commit(*note) or lose_storage())
+    for _ in range(3):
+        with pytest.raises(OSError):
+            archive_trips(warehouse, FEBRUARY)
+        assert_same_rows(warehouse.all_trips(), trips)
+    archive_trips(warehouse, FEBRUARY)
+    assert warehouse.trips().count() == warehouse.read(tables.TRIP_ARCHIVE).count() == 1
+
+
 def test_a_backfill_refuses_a_table_that_is_not_partitioned(spark, warehouse):
     warehouse.write(CLEAN_TRIPS, trips_of(spark, [row(), row(at=later(days=31))]))
     with pytest.raises(LayoutError):
@@ -161,21 +267,16 @@ def test_compaction_merges_the_files_of_scattered_months_and_changes_no_trip(spa
     assert compact_trips(warehouse) == []
 
 
-def test_a_month_lost_in_a_failed_compaction_comes_back(spark, warehouse, monkeypatch):
-    def fail_halfway(self, table, _rows, _ranges):
-        self.drop_partition(table, (2025, 1))
-        raise OSError("storage went away")
-
+def test_a_failed_compaction_loses_no_trip(spark, warehouse, monkeypatch):
     rows = [row(zone=zone) for zone in range(3)]
     for record in rows:
         merge(warehouse, [record])
     with monkeypatch.context() as patched, pytest.raises(OSError):
-        patched.setattr(Warehouse, "replace_partitions", fail_halfway)
+        patched.setattr(Warehouse, "publish", lose_storage)
         compact_trips(warehouse)
-    assert warehouse.trips().isEmpty()
-    compact_trips(warehouse)
     assert_same_rows(warehouse.trips(), trips_of(spark, rows))
-    assert warehouse.read(tables.COMPACTION_BACKUP).isEmpty()
+    assert compact_trips(warehouse) == [date(2025, 1, 1)]
+    assert_same_rows(warehouse.trips(), trips_of(spark, rows))
 
 
 def test_the_compaction_query_keeps_every_month_whole(spark, town):
