@@ -22,7 +22,7 @@ class CommitLog:
     _known: int = 0
 
     def last_number(self) -> int:
-        """The number of the latest note, or zero. Found by probing, so age costs next to nothing."""
+        """The number of the latest note, or zero. It is found by probing, not by listing."""
         last, stride = self._known, 1
         while stride:
             if storage.exists(self.spark, self._path(last + stride)):

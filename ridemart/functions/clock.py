@@ -77,7 +77,7 @@ def slot_start(time: str, length: int) -> Column:
     return from_epoch_seconds(slot_number(time, length) * length)
 
 
-def midnight(time: str) -> Column:
+def midnight(time: str | Column) -> Column:
     """The start of the day that holds ``time``."""
     return F.to_date(time).cast("timestamp_ntz")
 

@@ -11,7 +11,7 @@ _HOUR_DIGITS = "((trip_year * 100L + trip_month) * 100 + trip_day) * 100 + trip_
 
 
 def in_hours(hours: Collection[datetime]) -> Column:
-    """Rows whose ``trip_year``, ``trip_month``, ``trip_day`` and ``trip_hour`` are one of ``hours``.
+    """Rows whose calendar columns, ``trip_year`` to ``trip_hour``, are one of ``hours``.
 
     The last test alone decides. The first lets Spark skip partitions, and the second the row groups
     and pages of files that are in order of time; Parquet takes no filter on a time without a zone.

@@ -70,7 +70,9 @@ def learn_norms(trips: DataFrame, min_trips: int = 8) -> DataFrame:
     A context with fewer than ``min_trips`` is left to the next wider one. The trips are counted
     once, in their narrowest contexts, and the wider ones are rolled up from those counts.
     """
-    cells = ", ".join(f"'{a.name}', array({', '.join(a.keys)}), {_finite(a.value)}" for a in ASPECTS)
+    cells = ", ".join(
+        f"'{each.name}', array({', '.join(each.keys)}), {_finite(each.value)}" for each in ASPECTS
+    )
     values = (
         trips.selectExpr(f"stack({len(ASPECTS)}, {cells}) AS (aspect, contexts, value)")
         .where("value IS NOT NULL")

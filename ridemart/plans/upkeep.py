@@ -107,7 +107,7 @@ def trip_table_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trip_retention_archive(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Archive the closed quarters, load the feed, and set each month's stored trips beside its KPIs.
+    """Archive the closed quarters, load the feed, and set each month's trips beside its KPIs.
 
     Late records of archived months go straight to the archive. ``reported_trips`` must equal the
     live and the archived trips together.

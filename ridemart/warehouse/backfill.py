@@ -52,7 +52,7 @@ def backfill_reissued_files(
 def _changes(
     warehouse: Warehouse, original: DataFrame, reissued: DataFrame, rules: CleaningRules
 ) -> DataFrame:
-    """The trips to remove (``is_stored``) and to add, from one shuffle of the months in question."""
+    """The trips to remove (``is_stored``) and to add, from one shuffle of the months involved."""
     zone = warehouse.reporting_zone()
     is_replaced = F.col("file_month").isin(file_months(reissued)).eqNullSafe(True)
     original, reissued = enrich(original, zone), enrich(reissued, zone)

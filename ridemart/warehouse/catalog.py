@@ -234,13 +234,13 @@ class Warehouse:
 
     def stage_all(self, contents: Mapping[Table, DataFrame]) -> dict[Table, Version]:
         """Stage several tables side by side."""
-        staged = concurrently(self.spark, lambda table: self.stage(table, contents[table]), contents)
+        staged = concurrently(self.spark, lambda item: self.stage(*item), contents.items())
         return dict(zip(contents, staged, strict=True))
 
     def stage_months(
         self, table: Table, rows: DataFrame, days: Collection[date], ranges: int | None = None
     ) -> Version:
-        """Stage a version in which the months of ``days`` hold just ``rows``; the rest is shared."""
+        """Stage a version in which the months of ``days`` hold just ``rows``, sharing the rest."""
         current, replaced = self.by_month(table), set(map(month_partition, days))
         rest = {month: at for month, at in current.months.items() if month not in replaced}
         return replace(current, months=rest | self.stage(table, rows, ranges).months)
@@ -253,7 +253,7 @@ class Warehouse:
     def publish(
         self, versions: Mapping[Table, Version | None], marks: Mapping[str, Any] | None = None
     ) -> None:
-        """Switch tables to staged versions and set marks, in one commit. ``None`` removes either."""
+        """Switch tables to staged versions and set marks in one commit; ``None`` removes one."""
         tables = {table.name: version for table, version in versions.items()}
         while True:
             current = self.snapshot()
@@ -278,8 +278,8 @@ class Warehouse:
         return self._registry.qualify(name)
 
     def _version_in(self, table: Table, folder: str) -> Version:
-        months = self._months_in(folder) if table.partition_by else []
-        return Version(table.schema, list(table.partition_by), folder, dict.fromkeys(months, folder))
+        months = dict.fromkeys(self._months_in(folder) if table.partition_by else [], folder)
+        return Version(table.schema, list(table.partition_by), folder, months)
 
     def _months_in(self, folder: str) -> list[str]:
         levels = "/".join(f"{column}=*" for column in MONTH)

@@ -4,7 +4,7 @@ The stored rows are the only memory of what has been seen, so every step here ca
 a stop without harm. One writer per table is assumed.
 """
 
-from collections import Counter, defaultdict
+from collections import defaultdict
 from collections.abc import Collection, Mapping
 from datetime import date, datetime, timedelta
 from typing import NamedTuple
@@ -78,16 +78,18 @@ def merge_week_by_week(
     warehouse.declare(CLEAN_TRIPS_BY_MONTH)
     log, stored = [], _trips_per_month(warehouse.all_trips())
     for week in sorted(weeks):
-        delivery, before = Delivery.of(weeks[week]), stored.total()
+        delivery, before = Delivery.of(weeks[week]), sum(stored.values())
         batch = feed.where(
             f"received_at >= TIMESTAMP_NTZ '{week}'"
             f" AND received_at < TIMESTAMP_NTZ '{week + timedelta(weeks=1)}'"
         )
         _store_unseen_trips(warehouse, batch.where(rules.accepts()), delivery)
-        stored |= _trips_per_month(warehouse.all_trips().where(periods.in_months_of(delivery.hours)))
-        inserted = stored.total() - before
+        touched = warehouse.all_trips().where(periods.in_months_of(delivery.hours))
+        stored |= _trips_per_month(touched)
+        total = sum(stored.values())
+        inserted = total - before
         received, rejected = delivery.rows_received, delivery.rows_rejected
-        log.append((week, received, rejected, inserted, delivery.rows_valid - inserted, stored.total()))
+        log.append((week, received, rejected, inserted, delivery.rows_valid - inserted, total))
     return literal_frame(warehouse.spark, log, _MERGE_LOG_SCHEMA)
 
 
@@ -154,5 +156,5 @@ def _store_unseen_trips(warehouse: Warehouse, valid: DataFrame, delivery: Delive
         append_unseen(warehouse, table, own.select(*TRIP_KEY), hours, zone, delivery.rows_valid)
 
 
-def _trips_per_month(trips: DataFrame) -> Counter:
-    return Counter({(year, month): n for year, month, n in trips.groupBy(*MONTH).count().collect()})
+def _trips_per_month(trips: DataFrame) -> dict[tuple[int, int], int]:
+    return {(year, month): n for year, month, n in trips.groupBy(*MONTH).count().collect()}

@@ -96,9 +96,14 @@ def unused_folders(warehouse: Warehouse) -> list[str]:
     versions = [*now.tables.values(), *before.tables.values()]
     if _UNFINISHED_LOAD in now.marks:
         versions.append(Version(**now.marks[_UNFINISHED_LOAD]["trips"]))
-    needed = {folder for each in versions for folder in (each.folder, *each.months.values())}
-    stored = storage.entries(warehouse.spark, warehouse.location, f"{VERSIONS_FOLDER}/*")
-    return [f"{warehouse.location}/{folder}" for folder in stored if folder not in needed]
+    data = {folder for version in versions for folder in version.data_folders}
+    roots = {folder for each in versions for folder in (each.folder, *each.months.values())}
+
+    unused = []
+    for root in storage.entries(warehouse.spark, warehouse.location, f"{VERSIONS_FOLDER}/*"):
+        months = storage.entries(warehouse.spark, warehouse.location, f"{root}/*=*/*=*")
+        unused += [month for month in months if month not in data] if root in roots else [root]
+    return [f"{warehouse.location}/{folder}" for folder in unused]
 
 
 def _stage_trips(

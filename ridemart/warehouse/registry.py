@@ -14,7 +14,7 @@ _SHOWN_COMMIT = "ridemart.commit"
 
 @dataclass(frozen=True)
 class Registry:
-    """The catalog entries of one database. They are external tables, so no change here touches data.
+    """The catalog entries of one database, which are external tables and own no data.
 
     Every step can be repeated, and the database notes which commit it shows only after the last.
     A catalog that is new, or was left halfway, thus catches up when the warehouse is next opened.

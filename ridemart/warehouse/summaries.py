@@ -8,7 +8,7 @@ that has no mark at all, because it is new or the trips were reloaded, is built
 
 from collections.abc import Callable, Collection
 from dataclasses import dataclass
-from datetime import date, datetime, timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -100,12 +100,13 @@ def update_busy_spells(warehouse: Warehouse) -> None:
 
     def patch(stale: set[datetime]) -> Version:
         months = periods.months_of(_with_previous(stale) | _with_next(stale))
-        spanned = F.expr("sequence(trunc(date(spell_start), 'MM'), date(spell_end), INTERVAL 1 MONTH)")
+        first_month = F.trunc(F.to_date("spell_start"), "month")
+        spanned = F.sequence(first_month, F.to_date("spell_end"), F.expr("INTERVAL 1 MONTH"))
         is_disturbed = F.arrays_overlap(spanned, F.lit(sorted(months)))
 
         published = warehouse.read(BUSY_SPELLS)
         disturbed = published.where(periods.from_month_of(min(months)) & is_disturbed)
-        spans: list[list[date]] = [span for (span,) in disturbed.select(spanned).distinct().collect()]
+        spans = [span for (span,) in disturbed.select(spanned).distinct().collect()]
         reached, rewritten = months.union(*spans), months.union(span[-1] for span in spans)
 
         renewed = _stitched(pieces.where(periods.in_months_of(reached))).where(is_disturbed)
@@ -134,7 +135,8 @@ def _renew(
     if stale is None:
         warehouse.publish({table: warehouse.stage(table, whole())}, {_mark(table): []})
     elif stale:
-        warehouse.publish({table: patch(set(map(datetime.fromisoformat, stale)))}, {_mark(table): []})
+        hours = set(map(datetime.fromisoformat, stale))
+        warehouse.publish({table: patch(hours)}, {_mark(table): []})
 
 
 def _stitched(pieces: DataFrame) -> DataFrame:

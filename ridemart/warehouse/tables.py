@@ -37,7 +37,9 @@ _HOUR_COLUMNS = tuple(f"{part} int" for part in HOUR)
 _DECLARED = {column.name: f"{column.name} {column.data_type}" for column in METER_COLUMNS}
 _TRIP_COLUMNS = tuple(_DECLARED.values())
 
-CLEAN_TRIPS = Table("taxi_trips_clean", (*_TRIP_COLUMNS, "trip_duration_min double", *_HOUR_COLUMNS))
+CLEAN_TRIPS = Table(
+    "taxi_trips_clean", (*_TRIP_COLUMNS, "trip_duration_min double", *_HOUR_COLUMNS)
+)
 
 # The same table laid out for upkeep: a month can be replaced and a day read on its own. The price
 # is one more shuffle per write, and that the catalog lists the two partition columns last.

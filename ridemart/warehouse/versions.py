@@ -35,7 +35,7 @@ class Version:
 
 @dataclass(frozen=True)
 class Snapshot:
-    """The warehouse after commit ``number``. ``marks`` are what jobs need to know when they resume."""
+    """The warehouse after commit ``number``. ``marks`` are what jobs need to resume."""
 
     number: int = 0
     tables: Mapping[str, Version] = field(default_factory=dict)

@@ -89,7 +89,8 @@ def test_a_day_filter_does_not_mix_days_and_months(spark):
 def test_an_hour_filter_does_not_mix_hours_days_and_months(spark):
     wanted = [datetime(1, 1, 1), datetime(2025, 1, 9, 23), datetime(2025, 3, 9, 2)]
     hours = [wanted[0], *(datetime(2025, 1, 1) + timedelta(hours=no) for no in range(2000))]
-    frame = literal_frame(spark, zip(hours), "at timestamp_ntz").withColumns(clock.hour_columns("at"))
+    frame = literal_frame(spark, zip(hours), "at timestamp_ntz")
+    frame = frame.withColumns(clock.hour_columns("at"))
     assert tuples(frame.where(periods.in_hours(wanted)), "at") == list(zip(wanted))
     assert frame.where(periods.in_hours([])).isEmpty()
 

@@ -81,7 +81,9 @@ def test_bad_input_leaves_the_tables_alone(warehouse, pattern, tmp_path):
     assert trips_covered(warehouse) == {3}
 
 
-def test_a_failed_write_changes_no_table_and_a_restart_reads_no_input(warehouse, pattern, monkeypatch):
+def test_a_failed_write_changes_no_table_and_a_restart_reads_no_input(
+    warehouse, pattern, monkeypatch
+):
     stage = Warehouse.stage
 
     def failing_stage(self, table, rows):
@@ -106,7 +108,8 @@ def test_a_refresh_replaces_outdated_columns_and_changes_the_layout(warehouse, p
     for by_month, layout in [(True, CLEAN_TRIPS_BY_MONTH), (False, CLEAN_TRIPS)]:
         refresh(warehouse, pattern, by_month=by_month)
         declared = warehouse.describe(layout.name)
-        assert (set(declared.columns), declared.partition_by) == (set(layout.columns), layout.partition_by)
+        assert set(declared.columns) == set(layout.columns)
+        assert declared.partition_by == layout.partition_by
         assert trips_covered(warehouse) == {3}
 
 

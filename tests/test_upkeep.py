@@ -19,7 +19,7 @@ from ridemart.warehouse.compaction import compact_trips
 from ridemart.warehouse.incremental import merge_records, upsert_revenue_summary
 from ridemart.warehouse.publish import publish_kpis_from_stored_trips
 from ridemart.warehouse.quarantine import quarantine_rejects, readmit_quarantined
-from ridemart.warehouse.refresh import refresh
+from ridemart.warehouse.refresh import refresh, unused_folders
 from ridemart.warehouse.tables import CLEAN_TRIPS, CLEAN_TRIPS_BY_MONTH
 from ridemart.warehouse.versions import month_partition
 from tests.support import (
@@ -119,7 +119,8 @@ def test_a_late_trip_across_the_turn_of_a_month_leaves_other_months_untouched(wa
     warehouse = in_a_new_catalog(warehouse)
     merge(warehouse, [row(at=datetime(2025, 2, 1, 0, 5))])
     summaries.update_all(warehouse)
-    assert (1, times[0], times[1], 3, 36.0) in tuples(warehouse.read(tables.BUSY_SPELLS).drop(*HOUR))
+    spells = warehouse.read(tables.BUSY_SPELLS).drop(*HOUR)
+    assert (1, times[0], times[1], 3, 36.0) in tuples(spells)
     assert_summaries_follow_trips(warehouse)
     assert all(june) and [files_of(warehouse, 6, table) for table in tables.SUMMARY_TABLES] == june
 
@@ -135,7 +136,8 @@ def test_a_spell_of_several_months_is_joined_and_split_again(spark, warehouse):
     assert warehouse.read(tables.BUSY_SPELLS).count() == 3
     assert_summaries_follow_trips(warehouse)
 
-    backfill_reissued_files(warehouse, records_of(spark, [link]), records_of(spark, [row(fare=0.0)]))
+    without_trips = records_of(spark, [row(fare=0.0)])
+    backfill_reissued_files(warehouse, records_of(spark, [link]), without_trips)
     summaries.update_all(warehouse)
     assert warehouse.read(tables.BUSY_SPELLS).count() == 4
     assert_summaries_follow_trips(warehouse)
@@ -195,7 +197,8 @@ def test_a_backfill_rewrites_only_the_months_in_which_the_versions_differ(spark,
 
 
 def test_a_backfill_keeps_merged_and_readmitted_trips(spark, warehouse, tmp_path):
-    original = [row(zone=1), row(zone=2, tip=NAN, to=None), row(zone=3, fare=1.0), row(zone=4, fare=1.0)]
+    original = [row(zone=1), row(zone=2, tip=NAN, to=None)]
+    original += [row(zone=3, fare=1.0), row(zone=4, fare=1.0)]
     write_file(tmp_path / "trips.parquet", original)
     refresh(warehouse, str(tmp_path))
     refresh(warehouse, str(tmp_path), by_month=True)
@@ -218,7 +221,8 @@ def test_readmission_equals_a_full_refresh_under_the_relaxed_rules(spark, town,
 
 def test_archiving_moves_trips_without_changing_a_kpi_and_routes_late_ones(spark, warehouse):
     def days_in(table):
-        return sorted((at - NOON).days for (at,) in tuples(warehouse.read(table), "pickup_datetime"))
+        pickups = tuples(warehouse.read(table), "pickup_datetime")
+        return sorted((pickup - NOON).days for (pickup,) in pickups)
 
     loaded = [row(at=later(days=no)) for no in (-9000, 0, 20, 30, 50, 80)]
     merge(warehouse, loaded)
@@ -226,7 +230,8 @@ def test_archiving_moves_trips_without_changing_a_kpi_and_routes_late_ones(spark
     march = files_of(warehouse, 3)
     for cutoff in (date(2025, 2, 10), date(2025, 2, 10), date(2025, 1, 1)):
         archive_trips(warehouse, cutoff)
-        assert (days_in(tables.TRIP_ARCHIVE), days_in(CLEAN_TRIPS)) == ([-9000, 0, 20], [30, 50, 80])
+        assert days_in(tables.TRIP_ARCHIVE) == [-9000, 0, 20]
+        assert days_in(CLEAN_TRIPS) == [30, 50, 80]
     archive_trips(warehouse, date(2025, 4, 1))
     assert march and files_of(warehouse, 3, tables.TRIP_ARCHIVE) == march
 
@@ -265,6 +270,8 @@ def test_compaction_merges_the_files_of_scattered_months_and_changes_no_trip(spa
     assert (len(files_of(warehouse, 1)), files_of(warehouse, 2)) == (1, february)
     assert_same_rows(warehouse.trips(), trips_of(spark, rows))
     assert compact_trips(warehouse) == []
+    [superseded] = unused_folders(warehouse)
+    assert not any(urlparse(superseded).path in file for file in warehouse.trips().inputFiles())
 
 
 def test_a_failed_compaction_loses_no_trip(spark, warehouse, monkeypatch):
