@@ -1,16 +1,16 @@
-"""Word shingles, their bottom-k sketches, and the two similarity tests on pairs of documents.
+"""Word shingles, their bottom-k sketches, and the tests that link two documents.
 
-A sketch holds the ``k`` least values of one hash function over a document's shingles. The ``k`` least
-values of two sketches together are a uniform sample of the union of the two sets, and the share of
-that sample which both hold estimates their Jaccard similarity (Broder, "On the resemblance and
-containment of documents", 1997).
+A sketch holds the ``k`` least values of one hash function over a document's shingles. The ``k``
+least values of two sketches together are a uniform sample of the union of the two sets, and the
+share of that sample which both hold estimates their Jaccard similarity (Broder, "On the resemblance
+and containment of documents", 1997).
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
-from functools import cached_property, lru_cache
+from functools import cached_property
 from itertools import accumulate
 
 import numpy as np
@@ -19,11 +19,13 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ridemart.llm.vectors import text_slices
+from ridemart.llm.vectors import offsets_of, text_slices
 
 _SKETCH_SCHEMA = "doc_id long, n_shingles long, set_digest binary, sketch array<long>"
 _SLICE_BYTES = 2**20
 
+Numbers = Column | np.ndarray
+
 
 @dataclass(frozen=True)
 class Resemblance:
@@ -49,8 +51,8 @@ class Resemblance:
     def min_matches(self) -> int:
         """The shared values that a full union sketch must show: a quantile of the binomial."""
         k, p = self.sketch_size, self._exact_threshold
-        chances = (math.comb(k, hits) * p**hits * (1 - p) ** (k - hits) for hits in range(k + 1))
-        return next(hits for hits, tail in enumerate(accumulate(chances)) if tail > self.miss_chance)
+        tails = accumulate(math.comb(k, n) * p**n * (1 - p) ** (k - n) for n in range(k + 1))
+        return next(matches for matches, tail in enumerate(tails) if tail > self.miss_chance)
 
     @cached_property
     def _exact_threshold(self) -> Fraction:
@@ -63,36 +65,40 @@ class Resemblance:
         return set(map(b" ".join, zip(*(words[skip:] for skip in range(width)))))
 
     def sketches(self, corpus: DataFrame) -> DataFrame:
-        """Per non-null text: ``doc_id``, ``n_shingles``, a digest of the set, and its ``sketch``."""
+        """Per non-null text: ``doc_id``, ``n_shingles``, a digest of the set and its ``sketch``."""
         encoded = corpus.select("doc_id", F.col("text").cast("binary"))
         return encoded.mapInArrow(self._sketch_batches, _SKETCH_SCHEMA)
 
-    def reaches_threshold(self, shared: Column | int, union: Column | int) -> Column | bool:
+    def reaches_threshold(self, shared: Numbers, union: Numbers) -> Numbers:
         """Whether ``shared / union`` reaches the threshold, in integer arithmetic."""
         return shared * self._exact_threshold.denominator >= union * self._exact_threshold.numerator
 
     def min_overlap(self, n_shingles: Column) -> Column:
-        """How many sketch values a document shares with any that passes :meth:`is_plausible`."""
+        """How many sketch values a document shares with any that passes :meth:`are_plausible`."""
         share = self._exact_threshold
         certain = F.ceil(n_shingles * share.numerator / share.denominator)
         return F.least(certain, F.lit(self.min_matches))
 
-    def is_plausible(self, sketch: Column, other: Column) -> Column:
+    def are_plausible(self, sketch: np.ndarray, others: Sequence[np.ndarray]) -> np.ndarray:
         """The union-sketch estimate as a filter. It is exact where the union fits in a sketch."""
-        union = F.slice(F.sort_array(F.array_union(sketch, other)), 1, self.sketch_size)
-        matches = F.size(F.array_intersect(F.array_intersect(sketch, other), union))
-        return F.when(F.size(union) == self.sketch_size, matches >= self.min_matches).otherwise(
-            self.reaches_threshold(matches.cast("long"), F.size(union).cast("long"))
+        values, sizes = np.concatenate(others), np.array([len(other) for other in others])
+        firsts = offsets_of(sizes)[:-1]
+        below = np.searchsorted(sketch, values)
+        is_shared = sketch.take(below, mode="clip") == values
+
+        # In the union, a value comes after the sketch's lesser values and its own set's unshared.
+        unshared = offsets_of(~is_shared)
+        place = below + unshared[:-1] - np.repeat(unshared[firsts], sizes)
+        matches = np.add.reduceat(is_shared & (place < self.sketch_size), firsts)
+        union = len(sketch) + unshared[firsts + sizes] - unshared[firsts]
+        is_sample = union >= self.sketch_size
+        return np.where(
+            is_sample, matches >= self.min_matches, self.reaches_threshold(matches, union)
         )
 
-    def confirmed(self, pairs: DataFrame) -> DataFrame:
-        """``a`` and ``b`` of the pairs whose ``text`` and ``other`` resemble on their full sets."""
-        encoded = pairs.select("a", "b", F.col("text").cast("binary"), F.col("other").cast("binary"))
-        return encoded.mapInArrow(self._confirm_batches, "a long, b long")
-
     def _sketch_batches(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, _SLICE_BYTES):
-            sets = [self._sorted_hashes(text) for text in batch["text"].to_pylist()]
+            sets = [sorted_hashes(self.shingles(text)) for text in batch["text"].to_pylist()]
             sketches = [hashes[: self.sketch_size] for hashes in sets]
             yield pa.record_batch(
                 {
@@ -103,19 +109,7 @@ class Resemblance:
                 }
             )
 
-    def _sorted_hashes(self, text: bytes) -> np.ndarray:
-        hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, self.shingles(text)), np.uint64)
-        return np.sort(hashes.view(np.int64))
-
-    def _confirm_batches(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # The pairs of one document arrive together, so its set is built once.
-        shingles = lru_cache(maxsize=4)(self.shingles)
-
-        def resembles(text: pa.Scalar, other: pa.Scalar) -> bool:
-            first, second = shingles(text.as_py()), shingles(other.as_py())
-            shared = len(first & second)
-            return self.reaches_threshold(shared, len(first) + len(second) - shared)
 
-        for batch in batches:
-            verdicts = pa.array(map(resembles, batch["text"], batch["other"]), pa.bool_())
-            yield batch.select(["a", "b"]).filter(verdicts)
+def sorted_hashes(shingles: set[bytes]) -> np.ndarray:
+    """The hash of every shingle in ascending order; a sketch is the start of this."""
+    return np.sort(np.fromiter(map(xxhash.xxh3_64_intdigest, shingles), np.uint64).view(np.int64))

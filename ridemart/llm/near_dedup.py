@@ -1,15 +1,17 @@
 """Near-duplicate detection with bottom-k MinHash sketches.
 
-Inverted lists of sketch values propose pairs, the union-sketch estimate filters them, exact Jaccard
-similarity on the full shingle sets confirms them, and linked documents form components. No list is
-capped or dropped. Four exact steps keep the lists from turning into all their pairs:
+Inverted lists of sketch values bring candidates together, the union-sketch estimate filters them,
+exact Jaccard similarity on the full shingle sets confirms them, and linked documents form
+components. No list is capped or dropped, and yet no list is turned into rows of pairs:
 
-- documents with the same set are one representative;
+- documents with the same set have one representative;
 - a document is listed under only its rarest sketch values, as many as it takes to meet every
   document whose estimate can pass, so a phrase that half the corpus holds makes no long list;
-- each list is first linked as a star around its most typical member, which settles a group of
-  near copies with one comparison per member;
-- what remains is paired only across the components that the stars have formed.
+- lists with much the same members form a *family*, to which each text is sent only once;
+- a family is cut into tiles of bounded size, and a task returns just enough links to connect what
+  resembles within its tile. The family's most typical member is in every tile, so a group of near
+  copies of any size is settled with about one comparison per member;
+- only the members that are then outside their family's largest component visit its other tiles.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -18,13 +20,15 @@ from pyspark.sql import functions as F
 from ridemart.graph.components import connected_components
 from ridemart.llm.bottom_k import Resemblance
 from ridemart.llm.corpus import documents, only, texts, without
+from ridemart.llm.tile_links import LINK_SCHEMA, spanning_links
 from ridemart.storage import materialize
 
 # A pair must meet in this many lists. One rare value is often shared by chance, several are not.
 _MEETINGS = 3
 
-# A long list is paired in tiles of about this many members, each of which may go to its own task.
-_TILE_MEMBERS = 128
+# A tile holds about this many documents, or fewer where they would exceed this many shingles.
+_TILE_MEMBERS = 512
+_TILE_SHINGLES = 500_000
 
 
 def near_duplicates(docs: DataFrame, resemblance: Resemblance = Resemblance()) -> DataFrame:
@@ -38,12 +42,11 @@ def near_duplicates(docs: DataFrame, resemblance: Resemblance = Resemblance()) -
     sketches = materialize(resemblance.sketches(corpus))
     copies = _copies(sketches)
     postings = _postings(without(sketches, copies), resemblance)
+    members = _family_members(_well_met(postings, resemblance), corpus)
 
-    stars = materialize(_star_pairs(postings, resemblance))
-    roots = connected_components(_links(stars, sketches, corpus, resemblance))
-    others = _pairs_across(postings, roots, resemblance).join(stars, ["a", "b"], "left_anti")
-    links = _links(materialize(others), sketches, corpus, resemblance)
-    roots = connected_components(links.union(roots).union(copies))
+    roots = connected_components(_links(_own_tiles(members), resemblance))
+    further = _links(_visited_tiles(_with_component(members, roots)), resemblance)
+    roots = connected_components(further.union(roots).union(copies))
 
     grouped = _with_component(sketches.select("doc_id", "n_shingles"), roots)
     return grouped.withColumn("kept", F.col("doc_id") == F.col("component_id"))
@@ -70,14 +73,15 @@ def _postings(sketches: DataFrame, resemblance: Resemblance) -> DataFrame:
 
     All sketches order their values alike, rarest first. Two sketches that share ``overlap`` values
     have the first ``meetings`` of those before their last ``overlap - meetings`` places, so those
-    places need no listing. Nor do the values that no other sketch holds. ``place`` is the value's
-    rank in its sketch, and ``earlier`` the listed values before it.
+    places need no listing. Nor do the values that no other sketch holds. ``earlier`` are the values
+    listed before this one, and ``oddity`` is low for a document whose values many others hold.
     """
     sizes = sketches.select("doc_id", "n_shingles")
     held = sketches.select("doc_id", F.explode("sketch").alias("value"))
     shared = materialize(held.groupBy("value").count().where("count > 1"))
     rarest_first = F.sort_array(F.collect_list(F.struct("count", "value")))["value"]
-    ordered = held.join(shared, "value").groupBy("doc_id").agg(rarest_first.alias("values"))
+    per_document = held.join(shared, "value").groupBy("doc_id")
+    ordered = per_document.agg(rarest_first.alias("values"), F.expr("sum(1 / count) AS oddity"))
 
     overlap = resemblance.min_overlap(F.col("n_shingles"))
     meetings = F.least(overlap, F.lit(_MEETINGS))
@@ -90,7 +94,7 @@ def _postings(sketches: DataFrame, resemblance: Resemblance) -> DataFrame:
             "doc_id",
             "n_shingles",
             meetings.alias("meetings"),
-            n_unshared.alias("n_unshared"),
+            (F.col("oddity") + n_unshared).cast("float").alias("oddity"),
             F.slice("values", 1, n_listed).alias("values"),
         )
     )
@@ -99,82 +103,98 @@ def _postings(sketches: DataFrame, resemblance: Resemblance) -> DataFrame:
         "doc_id",
         "n_shingles",
         "meetings",
-        (F.col("n_unshared") + F.col("index")).alias("place"),
+        "oddity",
         F.slice("values", 1, F.col("index")).alias("earlier"),
     )
 
 
-def _star_pairs(postings: DataFrame, resemblance: Resemblance) -> DataFrame:
-    """Pair the members of each list with the one that has the fewest rarer values."""
-    centre = F.min(F.struct("place", "doc_id", "n_shingles", "meetings"))
-    lists = postings.groupBy("value").agg(centre.alias("y"), F.count("*").alias("members"))
-    centres = materialize(lists.where("members > 1").select("value", "y.*"))
-    met = postings.alias("x").join(centres.alias("y"), "value")
-    return met.where(_may_resemble(resemblance)).select(_ordered_pair()).distinct()
+def _well_met(postings: DataFrame, resemblance: Resemblance) -> DataFrame:
+    """``value``, ``doc_id`` and the list's ``centre`` for the postings that may lead to a link.
 
-
-def _pairs_across(postings: DataFrame, roots: DataFrame, resemblance: Resemblance) -> DataFrame:
-    """Every pair from two components that meets in enough lists, made once, in the last of them.
-
-    Such a pair has a member outside the list's largest component, so only those look for partners.
+    A posting stays if another in its list has a like size and enough earlier values in common. A
+    list that is longer than a tile is not gathered for this test, and stays whole.
     """
-    members = _with_component(postings, roots)
-    lists = (
-        members.groupBy("value", "component_id")
-        .count()
-        .groupBy("value")
-        .agg(
-            F.count("*").alias("components"),
-            F.max(F.struct("count", "component_id"))["component_id"].alias("largest"),
-            F.ceil(F.sum("count") / _TILE_MEMBERS).alias("tiles"),
-        )
+    centre = F.min(F.struct("oddity", "doc_id")).alias("centre")
+    lists = postings.groupBy("value").agg(centre, F.count("*").alias("length"))
+    listed = materialize(postings.join(materialize(lists.where("length > 1")), "value"))
+
+    short = listed.where(F.col("length") <= _TILE_MEMBERS)
+    sizes = "x.n_shingles", "y.n_shingles"
+    is_partner = (
+        F.expr("x.value = y.value AND x.doc_id != y.doc_id")
+        & resemblance.reaches_threshold(F.least(*sizes), F.greatest(*sizes))
+        & F.expr("size(array_intersect(x.earlier, y.earlier)) + 1 >= least(x.meetings, y.meetings)")
     )
-    unsettled = members.join(materialize(lists.where("components > 1")), "value")
-    partners = unsettled.withColumn("tile", F.expr("pmod(xxhash64(doc_id), tiles)"))
-    outsiders = unsettled.where("component_id != largest").withColumn(
-        "tile", F.expr("explode(sequence(0, tiles - 1))")
-    )
-    met = outsiders.alias("x").join(partners.alias("y"), ["value", "tile"])
-    return met.where(
-        F.expr("y.component_id = y.largest OR x.component_id < y.component_id")
-        & _may_resemble(resemblance)
-        & F.expr("size(array_intersect(x.earlier, y.earlier)) + 1 = least(x.meetings, y.meetings)")
-    ).select(_ordered_pair())
+    met = short.alias("x").join(short.alias("y"), is_partner, "left_semi")
+    return materialize(met.union(listed.where(F.col("length") > _TILE_MEMBERS)).drop("earlier"))
 
 
-def _may_resemble(resemblance: Resemblance) -> Column:
-    """Whether postings ``x`` and ``y`` leave room for a link, by the sizes of their sets.
+def _family_members(postings: DataFrame, corpus: DataFrame) -> DataFrame:
+    """A row per ``family`` and document, with its ``text`` and its ``values`` in that family.
 
-    Where both sketches are whole sets, the values before a pair's first meetings are not shared.
+    A list joins the family of the most typical centre that any of its members has. Any choice would
+    give the same links, as long as a list stays whole. This one sends few texts twice, and it does
+    not chain lists without limit.
     """
-    size, other_size = F.col("x.n_shingles"), F.col("y.n_shingles")
-    most_shared = F.least(size, other_size)
-    from_here = F.least(size - F.col("x.place"), other_size - F.col("y.place")) + _MEETINGS - 1
-    whole = F.greatest(size, other_size) <= resemblance.sketch_size
-    most_shared = F.least(most_shared, F.when(whole, from_here))
-    return F.expr("x.doc_id != y.doc_id") & resemblance.reaches_threshold(
-        most_shared, size + other_size - most_shared
+    nearest = materialize(postings.groupBy("doc_id").agg(F.min("centre").alias("nearest")))
+    lists = postings.select("doc_id", "value").join(nearest, "doc_id").groupBy("value")
+    families = materialize(lists.agg(F.min("nearest")["doc_id"].alias("family")))
+    members = materialize(
+        postings.join(families, "value")
+        .groupBy("family", "doc_id", "n_shingles", "oddity")
+        .agg(F.collect_list("value").alias("values"))
+    )
+    wanted = only(corpus, nearest).withColumn("text", F.col("text").cast("binary"))
+    return materialize(members.join(wanted, "doc_id"))
+
+
+def _own_tiles(members: DataFrame) -> DataFrame:
+    """Every member in one tile of its family, and the most typical member in all of them."""
+    families = members.groupBy("family").agg(
+        _tiles(F.count("*"), F.sum("n_shingles")).alias("tiles"),
+        F.min(F.struct("oddity", "doc_id"))["doc_id"].alias("typical"),
     )
+    homes = F.expr("if(doc_id = typical, sequence(0, tiles - 1), array(pmod(hash(doc_id), tiles)))")
+    placed = members.join(materialize(families), "family").withColumn("tile", F.explode(homes))
+    return placed.withColumns({"component_id": F.col("doc_id"), "seeks": F.lit(True)})
+
 
+def _visited_tiles(members: DataFrame) -> DataFrame:
+    """In families of several tiles, every tile together with every party of outsiders."""
+    components = members.groupBy("family", "component_id").agg(
+        F.count("*").alias("members"), F.sum("n_shingles").alias("shingles")
+    )
+    largest = F.max(F.struct("members", "shingles", "component_id"))
+    outside = (F.sum(size) - largest[size] for size in ("members", "shingles"))
+    families = components.groupBy("family").agg(
+        _tiles(F.sum("members"), F.sum("shingles")).alias("tiles"),
+        _tiles(*outside).alias("parties"),
+        largest["component_id"].alias("largest"),
+    )
+    unsettled = members.join(materialize(families.where("tiles > 1 AND parties > 0")), "family")
 
-def _ordered_pair() -> list[Column]:
-    return [F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b")]
+    home, party = "pmod(hash(doc_id), tiles)", "pmod(hash(doc_id), parties)"
+    hosts = unsettled.selectExpr(
+        "*",
+        "false AS seeks",
+        f"explode(sequence({home}, tiles * parties - 1, tiles)) AS tile",
+    )
+    visitors = unsettled.where("component_id != largest").selectExpr(
+        "*",
+        "true AS seeks",
+        f"explode(sequence({party} * tiles, ({party} + 1) * tiles - 1)) AS tile",
+    )
+    return hosts.union(visitors)
 
 
-def _links(
-    pairs: DataFrame, sketches: DataFrame, corpus: DataFrame, resemblance: Resemblance
-) -> DataFrame:
-    """The stored ``pairs`` that pass the estimate and then the exact comparison."""
-    sketched = _with_both(pairs, sketches, "sketch")
-    plausible = sketched.where(resemblance.is_plausible(F.col("sketch"), F.col("other")))
-    return resemblance.confirmed(_with_both(materialize(plausible.select("a", "b")), corpus, "text"))
+def _tiles(members: Column, shingles: Column) -> Column:
+    return F.ceil(F.greatest(members / _TILE_MEMBERS, shingles / _TILE_SHINGLES))
 
 
-def _with_both(pairs: DataFrame, docs: DataFrame, column: str) -> DataFrame:
-    """Add ``column`` of document ``a``, and that of document ``b`` as ``other``."""
-    ends = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    paired = materialize(only(docs.select("doc_id", column), ends))
-    return pairs.join(paired.toDF("b", "other"), "b").join(paired.toDF("a", column), "a")
+def _links(tiled: DataFrame, resemblance: Resemblance) -> DataFrame:
+    rows = tiled.select("family", "tile", "component_id", "seeks", "values", "text")
+    tiles = rows.groupBy("family", "tile")
+    return tiles.applyInArrow(lambda tile: spanning_links(tile, resemblance), LINK_SCHEMA)
 
 
 def _with_component(rows: DataFrame, roots: DataFrame) -> DataFrame:

@@ -2,8 +2,8 @@ import random
 import re
 from itertools import combinations
 
+import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from ridemart.llm import near_dedup
 from ridemart.llm.bottom_k import Resemblance
@@ -56,36 +56,44 @@ def test_borderline_texts_match_brute_force(spark, resemblance):
     assert by_id(result) == brute_force(borderline_rows(), resemblance.shingle_words)
 
 
-def test_pairing_across_components_finds_every_link_by_itself(spark, monkeypatch):
-    star_pairs = near_dedup._star_pairs
-    monkeypatch.setattr(near_dedup, "_star_pairs", lambda *given: star_pairs(*given).limit(0))
-    monkeypatch.setattr(near_dedup, "_TILE_MEMBERS", 4)
+@pytest.mark.parametrize("limit", [("_TILE_MEMBERS", 4), ("_TILE_SHINGLES", 600)])
+def test_no_link_is_lost_between_tiles(spark, monkeypatch, limit):
+    monkeypatch.setattr(near_dedup, *limit)
     result = near_duplicates(corpus(spark, borderline_rows()), WORD_PAIRS)
     assert by_id(result) == brute_force(borderline_rows(), 2)
 
 
-def test_a_large_group_of_near_copies_takes_few_comparisons_per_member(spark, monkeypatch):
-    rng, compared, links = random.Random(2), [], near_dedup._links
+def test_a_large_group_of_near_copies_is_settled_in_bounded_tiles(spark, monkeypatch):
+    rng, tile_sizes, links = random.Random(2), [], near_dedup._links
     original = prose(rng, 200)
-    rows = [(doc_id, edited(rng, original, rng.randint(1, 6))) for doc_id in range(1500)]
+    rows = [(doc_id, edited(rng, original, rng.randint(1, 6))) for doc_id in range(3000)]
 
-    def counted(pairs, *rest):
-        compared.append(pairs.count())
-        return links(pairs, *rest)
+    def counted(tiled, resemblance):
+        tile_sizes.extend(size for *_, size in tiled.groupBy("family", "tile").count().collect())
+        return links(tiled, resemblance)
 
     monkeypatch.setattr(near_dedup, "_links", counted)
     assert near_duplicates(corpus(spark, rows), WORD_PAIRS).where("kept").count() == 1
-    assert sum(compared) < 10 * len(rows)
+    assert max(tile_sizes) < 600
+    assert sum(tile_sizes) < 1.1 * len(rows)
 
 
-def test_the_estimate_filters_out_distant_pairs(spark):
+def test_the_estimate_is_the_shared_part_of_the_union_sketch():
     rng = random.Random(3)
-    original = prose(rng, 2000)
-    rows = [(1, original), (2, edited(rng, original, 100)), (3, edited(rng, original, 500))]
-    sketches = WORD_PAIRS.sketches(corpus(spark, rows))
-    first = F.lit(sketches.where("doc_id = 1").first().sketch)
-    plausible = sketches.where(WORD_PAIRS.is_plausible(first, F.col("sketch")))
-    assert set(by_id(plausible)) == {1, 2}
+    for size in (5, 100, 140, 2000):
+        own = set(rng.sample(range(10**9), size))
+        others = [
+            set(rng.sample(sorted(own), size - n)) | set(rng.sample(range(10**9), n))
+            for n in rng.choices(range(size // 2), k=200)
+        ]
+        expected = []
+        for other in others:
+            union = set(sorted(own | other)[:128])
+            needed = WORD_PAIRS.min_matches if len(union) == 128 else 0.8 * len(union) - 1e-9
+            expected.append(len(union & own & other) >= needed)
+        sketch, *sketches = (np.array(sorted(values)[:128]) for values in (own, *others))
+        assert WORD_PAIRS.are_plausible(sketch, sketches).tolist() == expected
+        assert len(set(expected)) == 2
 
 
 def test_odd_rows(spark):
