@@ -15,7 +15,6 @@ The input has a row per message: ``conv_id``, ``turn``, ``role`` and ``text``.
 """
 
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -47,7 +46,8 @@ class ChatTemplate:
         def advance(state: Column, turn: Column) -> Column:
             start = state["at"] + F.length(self._header(turn))
             end = start + F.length(self._body(turn))
-            extended = F.array_append(state["spans"], F.struct(start.alias("start"), end.alias("end")))
+            span = F.struct(start.alias("start"), end.alias("end"))
+            extended = F.array_append(state["spans"], span)
             spans = F.when(turn["role"] == self.trained_role, extended).otherwise(state["spans"])
             return F.struct((end + 1).alias("at"), spans.alias("spans"))
 
@@ -63,11 +63,9 @@ class ChatTemplate:
 
     def _defused(self, text: Column) -> Column:
         """A marker in logged text gets a space after its first character, so it forges no turn."""
-        return reduce(
-            lambda rest, marker: F.replace(rest, F.lit(marker), F.lit(f"{marker[:1]} {marker[1:]}")),
-            (self.opener, self.closer),
-            text,
-        )
+        for marker in (self.opener, self.closer):
+            text = F.replace(text, F.lit(marker), F.lit(f"{marker[:1]} {marker[1:]}"))
+        return text
 
 
 def render_conversations(
@@ -133,7 +131,7 @@ def _maximal(prefixes: DataFrame) -> DataFrame:
     """``conv_id`` of the maximal conversations. Both sides of the anti-join have unique keys."""
     lengths = materialize(prefixes.groupBy("conv_id").agg(F.max("position").alias("length")))
     placed = prefixes.join(lengths, "conv_id")
-    whole = placed.where("position = length").groupBy(_PREFIX_HASH)
+    equals = placed.where("position = length").groupBy(_PREFIX_HASH)
+    whole = equals.agg(F.min("conv_id").alias("conv_id"))
     continued = placed.where("position < length").select(_PREFIX_HASH).distinct()
-    maximal = whole.agg(F.min("conv_id").alias("conv_id")).join(continued, _PREFIX_HASH, "left_anti")
-    return materialize(maximal.select("conv_id"))
+    return materialize(whole.join(continued, _PREFIX_HASH, "left_anti").select("conv_id"))

@@ -52,7 +52,7 @@ class GearChunker:
             raise ValueError("radius must lie between 4 and max_bytes")
 
     def chunks(self, docs: DataFrame) -> DataFrame:
-        """``doc_id``, byte range ``[start, end)`` and ``digest`` of the chunks of non-null texts."""
+        """``doc_id``, bytes ``[start, end)`` and ``digest`` of the chunks of non-null texts."""
         encoded = docs.select("doc_id", F.col("text").cast("binary"))
         return encoded.mapInArrow(self._chunk_batches, _CHUNK_SCHEMA)
 
@@ -85,7 +85,7 @@ class GearChunker:
 
         cuts = np.sort(np.concatenate([cuts, firsts, stops]))
         cuts = split_long_runs(cuts, len(data), self.max_bytes)
-        # A cut inside a character moves past its continuation bytes, of which there are up to three.
+        # A cut inside a character moves past its up to three continuation bytes.
         for _ in range(3):
             cuts += (data[cuts] & 0xC0 == 0x80) & (data[cuts - 1] >= 0x80)
 

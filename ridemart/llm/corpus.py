@@ -1,6 +1,7 @@
 """What the operators take as a document, and ways to select documents by id.
 
-A corpus is a DataFrame with an integer ``doc_id`` and a ``text``. Unless an operator says otherwise:
+A corpus is a DataFrame with an integer ``doc_id`` and a ``text``. Unless an operator says
+otherwise:
 
 - a null text counts as an empty one, and a text of any length is read whole;
 - a row without a ``doc_id`` cannot be reported on and is left out;

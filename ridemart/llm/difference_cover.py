@@ -1,9 +1,10 @@
 """Blockwise suffix sorting with a difference cover.
 
-See Kärkkäinen, "Fast BWT in small space by blockwise suffix sorting" (2007). Any two positions reach
-the cover sample together within ``PERIOD`` steps. Two suffixes that agree in their first ``PERIOD``
-bytes therefore compare as two sampled suffixes do, however long they go on agreeing. The ranks of
-the sample are computed once, and then only one bucket of suffixes is being sorted at any time.
+See Kärkkäinen, "Fast BWT in small space by blockwise suffix sorting" (2007). Any two positions
+reach the cover sample together within ``PERIOD`` steps. Two suffixes that agree in their first
+``PERIOD`` bytes therefore compare as two sampled suffixes do, however long they go on agreeing. The
+ranks of the sample are computed once, and then only one bucket of suffixes is being sorted at any
+time.
 """
 
 from collections.abc import Iterator

@@ -1,10 +1,10 @@
 """Exact duplicate removal by deterministic naming, which no hash collision can mislead.
 
 See Karp, Miller and Rosenberg, "Rapid identification of repeated patterns in strings, trees and
-arrays" (1972). Texts are cut into blocks of a fixed size, and sorting the blocks gives each distinct
-one an integer name. Adjacent names are then paired and named in the same way, level by level, until
-a document has a single name. That name and its level are the document's identity: two documents
-share it exactly if their texts are equal. Hashes only decide where a value is sorted.
+arrays" (1972). Texts are cut into blocks of a fixed size, and sorting the blocks gives each
+distinct one an integer name. Adjacent names are then paired and named in the same way, level by
+level, until a document has a single name. That name and its level are the document's identity: two
+documents share it exactly if their texts are equal. Hashes only decide where a value is sorted.
 
 Everything here is a built-in Spark expression. The blocks are shuffled once; the levels above them
 move a few integers per block, and each has about half the rows of the one below.

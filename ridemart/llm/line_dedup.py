@@ -1,9 +1,9 @@
 """Removal of repeated runs of lines, such as menus, footers and licence blocks.
 
 Each line is hashed, a polynomial hash rolls over the line hashes, and a chunk of lines ends where
-that hash divides by the mean chunk length. A boundary depends on the last few lines only, so a block
-is cut alike wherever it stands. Fingerprints find the chunks that may repeat; only those are then
-shuffled with their text and compared byte for byte. Everything is a built-in Spark expression.
+that hash divides by the mean chunk length. A boundary depends on the last few lines only, so a
+block is cut alike wherever it stands. Fingerprints find the chunks that may repeat; only those are
+then shuffled with their text and compared byte for byte. Everything is a built-in Spark expression.
 """
 
 from functools import reduce
@@ -24,10 +24,10 @@ def remove_repeated_lines(
 ) -> DataFrame:
     """Keep the first occurrence of each chunk of lines, by ``doc_id`` and line, and cut the others.
 
-    Returns, per document, ``doc_id``, ``n_lines``, the ``removed`` chunks as ranges ``[start, end)``
-    of line numbers from zero, and the remaining ``text``. Lines end at ``\\n``. A chunk with fewer
-    than ``min_lines`` lines that hold a word always stays. A null or empty text is one empty line
-    and comes back empty. Odd rows are treated as :mod:`ridemart.llm.corpus` says.
+    Returns, per document, ``doc_id``, ``n_lines``, the ``removed`` chunks as ranges ``[start,
+    end)`` of line numbers from zero, and the remaining ``text``. Lines end at ``\\n``. A chunk with
+    fewer than ``min_lines`` lines that hold a word always stays. A null or empty text is one empty
+    line and comes back empty. Odd rows are treated as :mod:`ridemart.llm.corpus` says.
 
     Chunks have ``mean_lines`` lines on average, and the hash rolls over ``window_lines`` lines.
     """
@@ -53,7 +53,8 @@ def _chunks(lines: Column, mean_lines: int, window_lines: int, min_lines: int) -
 
     def borders(hashes: Column) -> Column:
         def is_border(line: Column) -> Column:
-            window = (F.zeroifnull(F.get(hashes, line - back)) for back in range(window_lines, 0, -1))
+            preceding = (line - back for back in range(window_lines, 0, -1))
+            window = (F.zeroifnull(F.get(hashes, earlier)) for earlier in preceding)
             rolled = reduce(lambda state, value: (state * _BASE + value) % _MODULUS, window)
             return (line == 0) | (line == F.size(hashes)) | (rolled % mean_lines == 0)
 

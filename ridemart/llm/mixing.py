@@ -129,7 +129,8 @@ def _finish_times(sizes: DataFrame, sources: DataFrame, max_epochs: int, seed: i
     """The uses that start before their source reaches its target, which it does at time 1."""
     uses = sizes.where("size > 0").withColumn("epoch", F.explode(F.lit(list(range(max_epochs)))))
     shuffled = uses.withColumn("lot", F.xxhash64(F.lit(seed), "epoch", "doc_id"))
-    queues = running_totals(shuffled, ["epoch", "lot", "doc_id"], {"sent": F.col("size")}, ["source"])
+    queue_order = ["epoch", "lot", "doc_id"]
+    queues = running_totals(shuffled, queue_order, {"sent": F.col("size")}, within=["source"])
     eligible = join_null_safe(queues, sources, ["source"]).where("sent - size < target")
     return materialize(
         eligible.selectExpr("doc_id", "source", "size", "epoch", "sent / target AS finish")

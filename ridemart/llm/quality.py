@@ -68,8 +68,8 @@ def quality_report(
 
     - ``n_words``, ``word_chars``: runs between ASCII white space, and the code points in them;
     - ``n_symbols``: characters of ``SYMBOL``;
-    - ``n_stop_words``: words on any list of ``stop_words``, also in capitals. It is null, and its rule
-      passed, where ``lang`` names a language without a list; a null ``lang`` is counted;
+    - ``n_stop_words``: words on any list of ``stop_words``, also in capitals. It is null, and its
+      rule passed, where ``lang`` names a language without a list; a null ``lang`` is counted;
     - ``n_repeat_words``: words in three-word windows that occur more than once, the first included;
     - ``n_lines``: lines with a word, of which ``n_dup_lines`` equal an earlier one,
       ``n_bullet_lines`` start with a bullet and ``n_ellipsis_lines`` end in an ellipsis.

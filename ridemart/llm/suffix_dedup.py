@@ -1,9 +1,9 @@
 """Exact removal of repeated byte strings, with suffix arrays that are built shard by shard.
 
-A *window* is the first ``min_bytes`` bytes of a suffix, and its *anchor* is the least hash among its
-half-length substrings. Equal windows have equal anchors, so anchors deal the suffixes of the corpus
-into shards that can be sorted independently. Neighbouring windows mostly share an anchor and travel
-together as one *segment* of text.
+A *window* is the first ``min_bytes`` bytes of a suffix, and its *anchor* is the least hash among
+its half-length substrings. Equal windows have equal anchors, so anchors deal the suffixes of the
+corpus into shards that can be sorted independently. Neighbouring windows mostly share an anchor and
+travel together as one *segment* of text.
 
 Documents are shuffled once, into blocks of bounded size. Blocks and shards then exchange parcels:
 

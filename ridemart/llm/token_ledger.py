@@ -33,11 +33,11 @@ def count_tokens(docs: DataFrame, tokenizers: Sequence[Tokenizer]) -> DataFrame:
 
     A null or empty text has no tokens. Odd rows are treated as :mod:`ridemart.llm.corpus` says.
     """
+    corpus = texts(docs, "source", "lang")
     counts = (
-        F.struct(F.lit(each.version).alias("tokenizer"), each.count(F.col("text")).alias("n_tokens"))
+        F.struct(F.lit(each.version).alias("tokenizer"), each.count(corpus.text).alias("n_tokens"))
         for each in tokenizers
     )
-    corpus = texts(docs, "source", "lang")
     return corpus.select("doc_id", "source", "lang", F.inline(F.array(*counts)))
 
 
@@ -79,9 +79,8 @@ class TokenLedger:
         )
         changes = self._read([entries], _TOTALS)
         totals = self._write(_net(self._read(state.totals, _TOTALS).union(changes), GROUP))
-        self._advance(
-            state, batches=[*state.batches, batch_id], journal=[*state.journal, entries], totals=[totals]
-        )
+        batches, journal = [*state.batches, batch_id], [*state.journal, entries]
+        self._advance(state, batches=batches, journal=journal, totals=[totals])
         return True
 
     def compact(self) -> None:
@@ -120,7 +119,7 @@ class _State:
 
 
 def _signed_entries(journal: DataFrame, counts: DataFrame, deleted: DataFrame) -> DataFrame:
-    """A negative entry for every count that is deleted or revised, and a positive one for the new."""
+    """A negative entry for each deleted or revised count, and a positive one for each new one."""
     greatest = F.max(F.struct(F.zeroifnull("n_tokens").alias("n_tokens"), "source", "lang"))
     entered = materialize(
         counts.to(StructType.fromDDL(_COUNTS))
@@ -140,5 +139,5 @@ def _signed_entries(journal: DataFrame, counts: DataFrame, deleted: DataFrame) -
 
 
 def _net(entries: DataFrame, keys: Sequence[str]) -> DataFrame:
-    summed = entries.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in ("n_docs", "n_tokens")))
-    return summed.where("n_docs != 0")
+    sums = (F.sum(name).alias(name) for name in ("n_docs", "n_tokens"))
+    return entries.groupBy(*keys).agg(*sums).where("n_docs != 0")

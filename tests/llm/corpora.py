@@ -57,7 +57,7 @@ def odd_rows() -> list[tuple]:
         (-(2**63), "\x00" * 300),
         (2**63 - 1, "\x00" * 200 + "🚕" * 100),
         (9008, "語" * 400),
-        (9009, "日本" + "語" * 300 + "  \x1c\x85"),
+        (9009, "日本" + "語" * 300 + "\u00a0\u2003\x1c\x85"),
     ]
 
 

@@ -29,7 +29,7 @@ def confusable_rows():
 
 
 def test_the_longest_spelling_stays_and_then_the_smallest_id(spark):
-    rows = [(1, "ab c"), (2, "a\tb\r\nc"), (3, "a b  c"), (4, "ab c"), (5, "Abc")]
+    rows = [(1, "ab c"), (2, "a\tb\r\nc"), (3, "a b  c"), (4, "ab\u00a0c"), (5, "Abc")]
     assert by_id(exact_duplicates(corpus(spark, rows))) == {
         1: (2, 3, False),
         2: (2, 3, True),

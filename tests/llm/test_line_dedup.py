@@ -1,5 +1,5 @@
 import random
-from itertools import pairwise
+from itertools import chain, pairwise
 
 from pyspark.sql import functions as F
 
@@ -13,7 +13,7 @@ MODULUS = 2**31 - 1
 
 def brute_force(spark, rows):
     lines_of = {doc_id: text.split("\n") for doc_id, text in texts_by_id(rows).items()}
-    every = literal_frame(spark, [(x,) for lines in lines_of.values() for x in lines], "line string")
+    every = literal_frame(spark, zip(chain(*lines_of.values())), "line string")
     hash_of = dict(every.select("line", F.pmod(F.xxhash64("line"), MODULUS)).collect())
     seen, expected = set(), {}
     for doc_id, lines in lines_of.items():

@@ -21,7 +21,8 @@ def water_filled(sizes, weights, budget, epochs):
 
 def uneven_rows():
     rng = random.Random(1)
-    sources = rng.choices(["hot", "Z", "a", "é", "￿", "🚕", "", None], [20, 9, 9, 1, 4, 4, 2, 9], k=900)
+    names = ["hot", "Z", "a", "é", "\uffff", "🚕", "", None]
+    sources = rng.choices(names, [20, 9, 9, 1, 4, 4, 2, 9], k=900)
     rows = [(i, "w " * rng.randint(0, 30), None, source) for i, source in enumerate(sources)]
     return [*rows, (1000, None, None, "wordless")]
 
@@ -36,7 +37,8 @@ def test_targets_are_water_filled_and_met_within_one_document(spark):
     usage, taken = standard_mix(corpus(spark, rows)).usage().collect(), Counter()
     assert len(usage) == len(rows)
     for row in usage:
-        assert (row.source_size, row.target) == (sizes[row.source], pytest.approx(targets[row.source]))
+        assert row.source_size == sizes[row.source]
+        assert row.target == pytest.approx(targets[row.source])
         assert row.taken in (0, row.size, 2 * row.size)
         taken[row.source] += row.taken
     assert all(abs(taken[source] - target) < 30 for source, target in targets.items())

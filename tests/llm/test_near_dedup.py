@@ -45,9 +45,9 @@ def borderline_rows():
 
 
 def test_the_threshold_is_inclusive_and_only_ascii_is_lowered(spark):
-    rows = [(1, "a b c d e f"), (2, "A\tB C\nD E"), (3, "p q r s t"), (4, "p q r s"), (5, "É"), (6, "é")]
-    result = by_id(near_duplicates(corpus(spark, rows), WORD_PAIRS))
-    assert {doc_id: row[1] for doc_id, row in result.items()} == {1: 1, 2: 1, 3: 3, 4: 4, 5: 5, 6: 6}
+    texts = ["a b c d e f", "A\tB C\nD E", "p q r s t", "p q r s", "É", "é"]
+    result = near_duplicates(corpus(spark, enumerate(texts)), WORD_PAIRS)
+    assert [row.component_id for row in sorted(result.collect())] == [0, 0, 2, 3, 4, 5]
 
 
 @pytest.mark.parametrize("resemblance", [WORD_PAIRS, Resemblance(sketch_size=32)])

@@ -20,8 +20,9 @@ def test_no_other_boundaries_pad_less(histogram, max_buckets):
     boundaries = optimal_boundaries(histogram, max_buckets)
     choices = combinations(sorted(histogram), min(max_buckets, len(histogram)))
     covering = (choice for choice in choices if not histogram or choice[-1] == max(histogram))
+    least = min(padded_tokens(histogram, choice) for choice in covering)
     assert len(boundaries) <= max_buckets
-    assert padded_tokens(histogram, boundaries) == min(padded_tokens(histogram, c) for c in covering)
+    assert padded_tokens(histogram, boundaries) == least
 
 
 def test_batches_fill_the_budget_within_optimal_buckets(spark):
@@ -37,7 +38,8 @@ def test_batches_fill_the_budget_within_optimal_buckets(spark):
     boundaries = optimal_boundaries(Counter(length for *_, length in pieces), 4)
     batches = defaultdict(list)
     for row in plan:
-        assert row.padded_length == boundaries[row.bucket] == padded_tokens({row.n_tokens: 1}, boundaries)
+        assert row.padded_length == boundaries[row.bucket]
+        assert row.padded_length == padded_tokens({row.n_tokens: 1}, boundaries)
         batches[row.batch_id, row.padded_length].append(row.slot)
     assert sorted(batch_id for batch_id, _ in batches) == list(range(len(batches)))
     for (batch_id, length), slots in batches.items():

@@ -15,7 +15,8 @@ def brute_force(doc_id, text):
     times = Counter(windows)
     covered = {at + step for at, w in enumerate(windows) if times[w] > 1 for step in range(3)}
     symbols = sum(character in "#*$%&|<>" for character in text)
-    return doc_id, len(words), len("".join(words)), symbols, len(lines) - len(set(lines)), len(covered)
+    repeated_lines = len(lines) - len(set(lines))
+    return doc_id, len(words), len("".join(words)), symbols, repeated_lines, len(covered)
 
 
 def test_counts_of_random_and_odd_rows_match_brute_force(spark):
@@ -24,7 +25,8 @@ def test_counts_of_random_and_odd_rows_match_brute_force(spark):
     rows = [(doc_id, "".join(rng.choices(pieces, k=doc_id % 40))) for doc_id in range(300)]
     rows += odd_rows()
     report = quality_report(corpus(spark, rows, clashing=True)).select(BASE_COUNTS)
-    assert Counter(map(tuple, report.collect())) == Counter(brute_force(i, t or "") for i, t in rows)
+    expected = Counter(brute_force(doc_id, text or "") for doc_id, text in rows)
+    assert Counter(report.collect()) == expected
 
 
 def test_each_rule_rejects_its_kind_of_junk(spark):
@@ -66,6 +68,7 @@ def test_filtering_is_one_scan_that_measures_once_and_keeps_every_column(spark):
     docs = corpus(spark, odd_rows(), clashing=True)
     kept = drop_low_quality(docs)
     assert kept.dtypes == docs.dtypes
-    assert Counter(row.doc_id for row in kept.collect()) == {9004: 1, 9005: 1, 9006: 2, 9007: 2, None: 1}
+    rows_by_id = Counter(row.doc_id for row in kept.collect())
+    assert rows_by_id == {9004: 1, 9005: 1, 9006: 2, 9007: 2, None: 1}
     assert plan_of(kept).count("sort_array") == 1
     assert not re.search("Exchange|Python|Arrow", plan_of(kept))

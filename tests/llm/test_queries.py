@@ -46,7 +46,8 @@ def test_the_suffix_query_digests_what_brute_force_keeps(spark, sample_dir):
 def test_quality_verdicts_agree_with_the_labels(spark, sample_dir):
     verdicts = queries.quality_rules(spark, sample_dir).where("n_words >= 50")
     labelled = verdicts.join(load_table(spark, sample_dir, "labels"), "doc_id")
-    share_kept = dict(labelled.selectExpr("quality", "int(kept)").groupBy("quality").avg("kept").collect())
+    by_label = labelled.selectExpr("quality", "int(kept)").groupBy("quality")
+    share_kept = dict(by_label.avg("kept").collect())
     assert share_kept[1] > 0.98
     assert share_kept[0] < 0.05
 

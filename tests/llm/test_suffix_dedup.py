@@ -55,7 +55,8 @@ def test_only_strings_of_the_full_length_in_an_earlier_document_go(spark):
         (5, "(" + passage[:50] + ")"),
         (6, "x" * 500),
     ]
-    removed = {i: spans for i, (_, spans, _) in by_id(remove_repeated_strings(corpus(spark, rows))).items()}
+    result = remove_repeated_strings(corpus(spark, rows))
+    removed = {row.doc_id: row.removed for row in result.collect()}
     assert removed == {1: [], 2: [], 3: [], 4: [], 5: [(1, 51)], 6: []}
 
 

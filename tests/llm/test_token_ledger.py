@@ -88,4 +88,5 @@ def test_odd_rows_are_counted_under_each_version(spark, byte_tokenizer, pair_tok
 
 def test_a_text_of_one_endless_word_or_blank_is_counted(spark, pair_tokenizer):
     docs = corpus(spark, [(1, "ab" * 1_000_000), (2, " " * 2_000_000)]).orderBy("doc_id")
-    assert docs.select(pair_tokenizer.count(F.col("text"))).collect() == [(1_000_000,), (2_000_000,)]
+    counts = docs.select(pair_tokenizer.count(F.col("text")))
+    assert counts.collect() == [(1_000_000,), (2_000_000,)]
