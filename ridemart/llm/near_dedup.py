@@ -42,10 +42,10 @@ def near_duplicates(docs: DataFrame, resemblance: Resemblance = Resemblance()) -
     sketches = materialize(resemblance.sketches(corpus))
     copies = _copies(sketches)
     postings = _postings(without(sketches, copies), resemblance)
-    members = _family_members(_well_met(postings, resemblance), corpus)
+    members = _family_members(_well_met(postings, resemblance))
 
-    roots = connected_components(_links(_own_tiles(members), resemblance))
-    further = _links(_visited_tiles(_with_component(members, roots)), resemblance)
+    roots = connected_components(_links(_own_tiles(members), corpus, resemblance))
+    further = _links(_visited_tiles(_with_component(members, roots)), corpus, resemblance)
     roots = connected_components(further.union(roots).union(copies))
 
     grouped = _with_component(sketches.select("doc_id", "n_shingles"), roots)
@@ -69,18 +69,19 @@ def _copies(sketches: DataFrame) -> DataFrame:
 
 
 def _postings(sketches: DataFrame, resemblance: Resemblance) -> DataFrame:
-    """The inverted lists: a row per ``value`` and ``doc_id`` listed under it.
+    """The inverted lists: a row per ``value`` and ``member`` listed under it.
 
     All sketches order their values alike, rarest first. Two sketches that share ``overlap`` values
     have the first ``meetings`` of those before their last ``overlap - meetings`` places, so those
     places need no listing. Nor do the values that no other sketch holds. ``earlier`` are the values
-    listed before this one, and ``oddity`` is low for a document whose values many others hold.
+    listed before this one, and a member's ``oddity`` is low if many others hold its values.
     """
     sizes = sketches.select("doc_id", "n_shingles")
     held = sketches.select("doc_id", F.explode("sketch").alias("value"))
     shared = materialize(held.groupBy("value").count().where("count > 1"))
     rarest_first = F.sort_array(F.collect_list(F.struct("count", "value")))["value"]
-    per_document = held.join(shared, "value").groupBy("doc_id")
+    # Few values of a document meet in one task, so partial lists would only add to the shuffle.
+    per_document = held.join(shared, "value").repartition("doc_id").groupBy("doc_id")
     ordered = per_document.agg(rarest_first.alias("values"), F.expr("sum(1 / count) AS oddity"))
 
     overlap = resemblance.min_overlap(F.col("n_shingles"))
@@ -100,67 +101,79 @@ def _postings(sketches: DataFrame, resemblance: Resemblance) -> DataFrame:
     )
     return prefixes.select("*", F.posexplode("values").alias("index", "value")).select(
         "value",
-        "doc_id",
+        F.struct("oddity", "doc_id").alias("member"),
         "n_shingles",
         "meetings",
-        "oddity",
         F.slice("values", 1, F.col("index")).alias("earlier"),
     )
 
 
 def _well_met(postings: DataFrame, resemblance: Resemblance) -> DataFrame:
-    """``value``, ``doc_id`` and the list's ``centre`` for the postings that may lead to a link.
+    """The postings that may lead to a link.
 
     A posting stays if another in its list has a like size and enough earlier values in common. A
     list that is longer than a tile is not gathered for this test, and stays whole.
     """
-    centre = F.min(F.struct("oddity", "doc_id")).alias("centre")
-    lists = postings.groupBy("value").agg(centre, F.count("*").alias("length"))
-    listed = materialize(postings.join(materialize(lists.where("length > 1")), "value"))
-
-    short = listed.where(F.col("length") <= _TILE_MEMBERS)
+    long = materialize(postings.groupBy("value").count().where(F.col("count") > _TILE_MEMBERS))
+    short = postings.join(long, "value", "left_anti")
     sizes = "x.n_shingles", "y.n_shingles"
     is_partner = (
-        F.expr("x.value = y.value AND x.doc_id != y.doc_id")
+        F.expr("x.value = y.value AND x.member != y.member")
         & resemblance.reaches_threshold(F.least(*sizes), F.greatest(*sizes))
         & F.expr("size(array_intersect(x.earlier, y.earlier)) + 1 >= least(x.meetings, y.meetings)")
     )
     met = short.alias("x").join(short.alias("y"), is_partner, "left_semi")
-    return materialize(met.union(listed.where(F.col("length") > _TILE_MEMBERS)).drop("earlier"))
+    whole = postings.join(long, "value", "left_semi")
+    kept = met.withColumn("is_long", F.lit(False)).union(whole.withColumn("is_long", F.lit(True)))
+    return materialize(kept.select("value", "is_long", "member.*", "n_shingles"))
 
 
-def _family_members(postings: DataFrame, corpus: DataFrame) -> DataFrame:
-    """A row per ``family`` and document, with its ``text`` and its ``values`` in that family.
+def _families(postings: DataFrame) -> DataFrame:
+    """The ``family`` of each ``value``'s list.
 
-    A list joins the family of the most typical centre that any of its members has. Any choice would
-    give the same links, as long as a list stays whole. This one sends few texts twice, and it does
-    not chain lists without limit.
+    A list's centre is its most typical member, and the list joins the family of the most typical
+    centre that any of its members has. Any choice would give the same links, as long as a list
+    stays whole. This one sends few texts twice, and it does not chain lists without limit. A short
+    list joins long ones only if it brings no new member, who would have to visit all their tiles.
     """
-    nearest = materialize(postings.groupBy("doc_id").agg(F.min("centre").alias("nearest")))
-    lists = postings.select("doc_id", "value").join(nearest, "doc_id").groupBy("value")
-    families = materialize(lists.agg(F.min("nearest")["doc_id"].alias("family")))
-    members = materialize(
-        postings.join(families, "value")
+    centre = F.min(F.struct("oddity", "doc_id", "is_long")).alias("centre")
+    centred = postings.join(materialize(postings.groupBy("value").agg(centre)), "value")
+    nearest = centred.groupBy("doc_id").agg(
+        F.expr("min(centre) FILTER (WHERE is_long) AS of_long"),
+        F.expr("min(centre) FILTER (WHERE NOT is_long) AS of_short"),
+    )
+    joins_long = "is_long OR (count(of_long) = count(*) AND min(of_long) = max(of_long))"
+    family = F.expr(f"xxhash64(if({joins_long}, min(of_long), min(of_short))) AS family")
+    lists = postings.join(materialize(nearest), "doc_id").groupBy("value", "is_long")
+    return materialize(lists.agg(family).drop("is_long"))
+
+
+def _family_members(postings: DataFrame) -> DataFrame:
+    """A row per ``family`` and document, with the ``values`` that it has in that family."""
+    return materialize(
+        postings.join(_families(postings), "value")
+        .repartition("doc_id")
         .groupBy("family", "doc_id", "n_shingles", "oddity")
         .agg(F.collect_list("value").alias("values"))
     )
-    wanted = only(corpus, nearest).withColumn("text", F.col("text").cast("binary"))
-    return materialize(members.join(wanted, "doc_id"))
 
 
 def _own_tiles(members: DataFrame) -> DataFrame:
-    """Every member in one tile of its family, and the most typical member in all of them."""
+    """Place every member in one tile of its family, and the most typical member in all of them."""
     families = members.groupBy("family").agg(
         _tiles(F.count("*"), F.sum("n_shingles")).alias("tiles"),
         F.min(F.struct("oddity", "doc_id"))["doc_id"].alias("typical"),
     )
-    homes = F.expr("if(doc_id = typical, sequence(0, tiles - 1), array(pmod(hash(doc_id), tiles)))")
-    placed = members.join(materialize(families), "family").withColumn("tile", F.explode(homes))
-    return placed.withColumns({"component_id": F.col("doc_id"), "seeks": F.lit(True)})
+    return members.join(materialize(families), "family").selectExpr(
+        "*",
+        "doc_id AS component_id",
+        "true AS seeks",
+        "if(doc_id = typical, sequence(0, tiles - 1), array(pmod(hash(doc_id), tiles))) AS places",
+    )
 
 
 def _visited_tiles(members: DataFrame) -> DataFrame:
-    """In families of several tiles, every tile together with every party of outsiders."""
+    """In families of several tiles, place every tile together with every party of outsiders."""
     components = members.groupBy("family", "component_id").agg(
         F.count("*").alias("members"), F.sum("n_shingles").alias("shingles")
     )
@@ -175,14 +188,10 @@ def _visited_tiles(members: DataFrame) -> DataFrame:
 
     home, party = "pmod(hash(doc_id), tiles)", "pmod(hash(doc_id), parties)"
     hosts = unsettled.selectExpr(
-        "*",
-        "false AS seeks",
-        f"explode(sequence({home}, tiles * parties - 1, tiles)) AS tile",
+        "*", "false AS seeks", f"sequence({home}, tiles * parties - 1, tiles) AS places"
     )
     visitors = unsettled.where("component_id != largest").selectExpr(
-        "*",
-        "true AS seeks",
-        f"explode(sequence({party} * tiles, ({party} + 1) * tiles - 1)) AS tile",
+        "*", "true AS seeks", f"sequence({party} * tiles, ({party} + 1) * tiles - 1) AS places"
     )
     return hosts.union(visitors)
 
@@ -191,8 +200,17 @@ def _tiles(members: Column, shingles: Column) -> Column:
     return F.ceil(F.greatest(members / _TILE_MEMBERS, shingles / _TILE_SHINGLES))
 
 
-def _links(tiled: DataFrame, resemblance: Resemblance) -> DataFrame:
-    rows = tiled.select("family", "tile", "component_id", "seeks", "values", "text")
+def _links(placed: DataFrame, corpus: DataFrame, resemblance: Resemblance) -> DataFrame:
+    """Send the text of each member to the tiles in its ``places``, and link within every tile."""
+    placed = materialize(placed)
+    rows = placed.join(only(corpus, placed), "doc_id").select(
+        "family",
+        F.explode("places").alias("tile"),
+        "component_id",
+        "seeks",
+        "values",
+        F.col("text").cast("binary"),
+    )
     tiles = rows.groupBy("family", "tile")
     return tiles.applyInArrow(lambda tile: spanning_links(tile, resemblance), LINK_SCHEMA)
 

@@ -1,5 +1,6 @@
 import random
 import re
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
@@ -64,18 +65,18 @@ def test_no_link_is_lost_between_tiles(spark, monkeypatch, limit):
 
 
 def test_a_large_group_of_near_copies_is_settled_in_bounded_tiles(spark, monkeypatch):
-    rng, tile_sizes, links = random.Random(2), [], near_dedup._links
+    rng, tile_sizes, links = random.Random(2), Counter(), near_dedup._links
     original = prose(rng, 200)
     rows = [(doc_id, edited(rng, original, rng.randint(1, 6))) for doc_id in range(3000)]
 
-    def counted(tiled, resemblance):
-        tile_sizes.extend(size for *_, size in tiled.groupBy("family", "tile").count().collect())
-        return links(tiled, resemblance)
+    def counted(placed, *rest):
+        tile_sizes.update((row.family, tile) for row in placed.collect() for tile in row.places)
+        return links(placed, *rest)
 
     monkeypatch.setattr(near_dedup, "_links", counted)
     assert near_duplicates(corpus(spark, rows), WORD_PAIRS).where("kept").count() == 1
-    assert max(tile_sizes) < 600
-    assert sum(tile_sizes) < 1.1 * len(rows)
+    assert max(tile_sizes.values()) < 600
+    assert tile_sizes.total() < 1.1 * len(rows)
 
 
 def test_the_estimate_is_the_shared_part_of_the_union_sketch():
