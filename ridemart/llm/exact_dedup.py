@@ -24,6 +24,8 @@ _BUCKETS = 2**24
 # The most frequent blocks are named through a broadcast list of at most this many bytes.
 _FREQUENT_BYTES = 8 * 2**20
 
+_DOCUMENT = ("doc_id", "n_chars")
+
 
 def without_whitespace(text: Column) -> Column:
     """``text`` with all ASCII white space deleted."""
@@ -45,10 +47,7 @@ def exact_duplicates(
     """
     if not 0 < block_bytes <= _FREQUENT_BYTES:
         raise ValueError(f"block_bytes must lie between 1 and {_FREQUENT_BYTES}")
-    corpus = texts(docs)
-    lengths = corpus.select("doc_id", F.length("text").alias("n_chars"))
-    members = materialize(_identities(corpus, block_bytes, frequent_copies).join(lengths, "doc_id"))
-
+    members = _identities(texts(docs), block_bytes, frequent_copies)
     groups = members.groupBy("level", "name").agg(
         F.min(F.struct(-F.col("n_chars"), "doc_id"))["doc_id"].alias("keep_id"),
         F.count("*").alias("group_size"),
@@ -69,14 +68,14 @@ def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
 
 
 def _identities(corpus: DataFrame, block_bytes: int, frequent_copies: int) -> DataFrame:
-    """``doc_id``, ``level`` and ``name``. On each level, ``width`` counts a document's names."""
+    """Each document's ``level`` and ``name``. On a level, ``width`` counts a document's names."""
     frequent = _frequent_blocks(corpus, block_bytes, frequent_copies)
     levels = [materialize(_name_blocks(_blocks(corpus, block_bytes), frequent))]
     widest = levels[0].agg(F.max("width")).first()[0] or 1
     for _ in range((widest - 1).bit_length()):
         levels.append(materialize(_name_pairs(levels[-1].where("width > 1"))))
     finished = (
-        names.where("width = 1").select("doc_id", F.lit(level).alias("level"), "name")
+        names.where("width = 1").select(*_DOCUMENT, F.lit(level).alias("level"), "name")
         for level, names in enumerate(levels)
     )
     return reduce(DataFrame.unionByName, finished)
@@ -84,11 +83,13 @@ def _identities(corpus: DataFrame, block_bytes: int, frequent_copies: int) -> Da
 
 def _blocks(corpus: DataFrame, block_bytes: int) -> DataFrame:
     """The blocks of each normalised text; an empty text has one empty block."""
-    normal = corpus.select("doc_id", without_whitespace(F.col("text")).cast("binary").alias("text"))
+    normal = corpus.withColumns(
+        {"n_chars": F.length("text"), "text": without_whitespace(F.col("text")).cast("binary")}
+    )
     width = F.greatest(F.ceil(F.length("text") / block_bytes), F.lit(1)).cast("int")
     placed = normal.select("*", F.explode(F.sequence(F.lit(0), width - 1)).alias("place"))
     block = F.substring("text", F.col("place") * block_bytes + 1, block_bytes)
-    return placed.select("doc_id", "place", width.alias("width"), block.alias("block"))
+    return placed.select(*_DOCUMENT, "place", width.alias("width"), block.alias("block"))
 
 
 def _frequent_blocks(corpus: DataFrame, block_bytes: int, frequent_copies: int) -> DataFrame:
@@ -121,14 +122,14 @@ def _name_blocks(blocks: DataFrame, frequent: DataFrame) -> DataFrame:
         }
     )
     name = F.coalesce("listed", _name(F.col("bucket"), "block"))
-    return routed.select("doc_id", "place", "width", name.alias("name"))
+    return routed.select(*_DOCUMENT, "place", "width", name.alias("name"))
 
 
 def _name_pairs(names: DataFrame) -> DataFrame:
     """The next level. A last name without a neighbour is paired with zero, which names nothing."""
     pairs = materialize(
         names.groupBy(
-            "doc_id", F.expr("place div 2 AS place"), F.expr("(width + 1) div 2 AS width")
+            *_DOCUMENT, F.expr("place div 2 AS place"), F.expr("(width + 1) div 2 AS width")
         ).agg(
             F.expr("sum(if(place % 2 = 0, name, 0)) AS former"),
             F.expr("sum(if(place % 2 = 1, name, 0)) AS latter"),
