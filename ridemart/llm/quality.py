@@ -69,7 +69,7 @@ def quality_report(
     - ``n_words``, ``word_chars``: runs between ASCII white space, and the code points in them;
     - ``n_symbols``: characters of ``SYMBOL``;
     - ``n_stop_words``: words on any list of ``stop_words``, also in capitals. It is null, and its
-      rule passed, where ``lang`` names a language without a list; a null ``lang`` is counted;
+      rule passed, where ``lang`` names a language without a list; without a ``lang`` it is counted;
     - ``n_repeat_words``: words in three-word windows that occur more than once, the first included;
     - ``n_lines``: lines with a word, of which ``n_dup_lines`` equal an earlier one,
       ``n_bullet_lines`` start with a bullet and ``n_ellipsis_lines`` end in an ellipsis.
@@ -93,7 +93,8 @@ def drop_low_quality(
 def _judged(
     docs: DataFrame, subject: Column, thresholds: Sequence[Threshold], stop_words: Mapping[str, str]
 ) -> DataFrame:
-    text, language = text_or_empty(), F.col("lang").cast("string")
+    text = text_or_empty()
+    language = (F.col("lang") if "lang" in docs.columns else F.lit(None)).cast("string")
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
     parts = F.struct(text.alias("text"), words(text).alias("words"), lines.alias("lines"))
     counts = let(parts, lambda bound: _counts(bound, language, stop_words))

@@ -55,6 +55,7 @@ def test_a_language_without_stop_words_is_not_held_to_them(spark):
     text = " ".join(f"sana{number}" for number in range(60))
     report = quality_report(corpus(spark, [(1, text, "fi"), (2, text, "en"), (3, text, None)]))
     assert by_id(report.select("doc_id", "kept")) == {1: (True,), 2: (False,), 3: (False,)}
+    assert not quality_report(corpus(spark, [(1, text, "fi")]).drop("lang")).first().kept
 
 
 def test_thresholds_are_data_and_their_bounds_inclusive(spark):
