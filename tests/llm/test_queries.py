@@ -6,11 +6,12 @@ import pytest
 
 import corpus_pipeline
 from ridemart.llm import queries, sql
+from ridemart.llm.__main__ import main
 from ridemart.session import literal_frame
 from ridemart.sources.dataset import load_table, table_path
 from ridemart.storage import materialize
 from tests.llm import test_suffix_dedup
-from tests.llm.corpora import by_id, corpus, odd_rows
+from tests.llm.corpora import by_id, corpus, odd_rows, texts_by_id
 
 needs_vocabulary = pytest.mark.skipif(
     "TOKENIZER_DIR" not in os.environ, reason="TOKENIZER_DIR does not name a vocabulary folder"
@@ -80,6 +81,12 @@ def test_an_empty_table_gives_an_empty_result(spark, empty_dir, query):
     assert query(spark, empty_dir).collect() == []
 
 
+def test_the_command_line_writes_a_whole_result(spark, tmp_path):
+    corpus(spark, odd_rows()).write.parquet(table_path(str(tmp_path), "documents"))
+    main(["line_dedup", "--data", str(tmp_path), "--to", str(tmp_path / "result")])
+    assert set(by_id(spark.read.parquet(str(tmp_path / "result")))) == set(texts_by_id(odd_rows()))
+
+
 @needs_vocabulary
 def test_each_pipeline_stage_acts_on_what_the_one_before_kept(spark):
     rows = [*odd_rows(), (1, dict(odd_rows())[9006].replace(" ", "  "))]
