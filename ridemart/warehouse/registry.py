@@ -1,6 +1,8 @@
 """Keeping the session's catalog pointed at the committed versions of a warehouse's tables."""
 
+import logging
 import re
+import secrets
 from dataclasses import dataclass
 from functools import cached_property
 from urllib.parse import unquote
@@ -9,6 +11,8 @@ from pyspark.sql import SparkSession
 
 from ridemart.warehouse.versions import Snapshot, Version
 
+log = logging.getLogger(__name__)
+
 _SHOWN_COMMIT = "ridemart.commit"
 
 
@@ -41,21 +45,34 @@ class Registry:
     def advance(self, shown: Snapshot, latest: Snapshot) -> None:
         """Bring the catalog from one snapshot to another."""
         for name in shown.tables.keys() - latest.tables.keys():
-            self.spark.sql(f"DROP TABLE IF EXISTS {self.qualify(name)}")
+            self._withdraw(name)
         for name, version in latest.tables.items():
             if version != shown.tables.get(name):
-                self._point(self.qualify(name), shown.tables.get(name), version)
+                self._point(name, shown.tables.get(name), version)
         noted = f"'{_SHOWN_COMMIT}' = '{latest.number}'"
         self.spark.sql(f"ALTER DATABASE `{self.database}` SET DBPROPERTIES ({noted})")
 
-    def _point(self, table: str, old: Version | None, new: Version) -> None:
+    def _withdraw(self, name: str) -> None:
+        """Free a name. Dropping a managed table would delete its files, so that one is renamed."""
+        table = self.qualify(name)
+        if not self.spark.catalog.tableExists(table):
+            return
+        if self.spark.catalog.getTable(table).tableType == "MANAGED":
+            aside = self.qualify(f"{name}_replaced_{secrets.token_hex(4)}")
+            self.spark.sql(f"ALTER TABLE {table} RENAME TO {aside}")
+            log.warning("%s was created by other means, and is kept as %s", table, aside)
+        else:
+            self.spark.sql(f"DROP TABLE {table}")
+
+    def _point(self, name: str, old: Version | None, new: Version) -> None:
+        table = self.qualify(name)
         if old and old.is_defined_like(new) and self.spark.catalog.tableExists(table):
             if new.folder != old.folder:
                 self.spark.sql(f"ALTER TABLE {table} SET {self._at(new.folder)}")
             self._point_months(table, old.months, new.months)
             return
         layout = f"PARTITIONED BY ({', '.join(new.partition_by)})" if new.partition_by else ""
-        self.spark.sql(f"DROP TABLE IF EXISTS {table}")
+        self._withdraw(name)
         self.spark.sql(
             f"CREATE TABLE {table} ({new.schema})"
             f" USING PARQUET OPTIONS (compression 'snappy') {layout} {self._at(new.folder)}"

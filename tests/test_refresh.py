@@ -111,6 +111,8 @@ def test_a_refresh_replaces_outdated_columns_and_changes_the_layout(warehouse, p
         assert set(declared.columns) == set(layout.columns)
         assert declared.partition_by == layout.partition_by
         assert trips_covered(warehouse) == {3}
+    [set_aside] = [name for name in warehouse.table_names() if "replaced" in name]
+    assert warehouse.sql(f"SELECT minutes FROM {set_aside}").count() == 1
 
 
 def test_each_rollback_undoes_one_refresh_with_all_that_came_after(spark, warehouse, pattern):
