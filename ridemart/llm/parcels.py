@@ -1,33 +1,43 @@
-"""Shuffling many small fixed-width records as a few compressed rows, one per destination."""
+"""Shuffling many small fixed-width records as a few rows, one per destination."""
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 
-from ridemart.llm.vectors import run_starts
+from ridemart.llm.vectors import binary_array, flat_bytes, run_starts
 
-PARCEL_SCHEMA = "destination int, parcel binary"
+PARCEL_SCHEMA = "destination int, is_compressed boolean, parcel binary"
+
+# The more destinations there are, the smaller the parcels. Below this size they go as they are,
+# which spares a call from Python for each.
+_WORTH_COMPRESSING = 1024
 
 
 def pack(records: np.ndarray, destinations: np.ndarray) -> pa.Table:
     """Rows of ``PARCEL_SCHEMA`` that take each record to its destination."""
     order = np.argsort(destinations, kind="stable")
-    records, destinations = records.take(order), destinations[order]
-    firsts = np.flatnonzero(run_starts(destinations))
-    compressor = zstandard.ZstdCompressor(level=1)
-    parcels = [compressor.compress(part.view(np.uint8)) for part in np.split(records, firsts)[1:]]
+    firsts = np.flatnonzero(run_starts(destinations[order]))
+    offsets = np.append(firsts, len(order)) * records.itemsize
+    parcels = binary_array(records.take(order).view(np.uint8), offsets)
+
+    is_large = pa.array(np.diff(offsets) >= _WORTH_COMPRESSING)
+    compress = zstandard.ZstdCompressor(level=1).compress
+    compressed = pa.array(map(compress, parcels.filter(is_large).to_pylist()), pa.binary())
     return pa.table(
         {
-            "destination": destinations[firsts].astype(np.int32),
-            "parcel": pa.array(parcels, pa.binary()),
+            "destination": destinations[order[firsts]].astype(np.int32),
+            "is_compressed": is_large,
+            "parcel": pc.replace_with_mask(parcels, is_large, compressed),
         }
     )
 
 
 def unpack(parcels: pa.Table, record_type: np.dtype) -> np.ndarray:
     """The records in rows that :func:`pack` made."""
-    decompressor, contents = zstandard.ZstdDecompressor(), bytearray()
-    for parcel in parcels["parcel"]:
+    plain, _ = flat_bytes(parcels["parcel"].filter(pc.invert(parcels["is_compressed"])))
+    decompressor, contents = zstandard.ZstdDecompressor(), bytearray(plain)
+    for parcel in parcels["parcel"].filter(parcels["is_compressed"]):
         contents += decompressor.decompress(parcel.as_py())
     return np.frombuffer(contents, record_type)
 
