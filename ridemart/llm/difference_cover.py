@@ -11,7 +11,7 @@ from collections.abc import Iterator
 
 import numpy as np
 
-from ridemart.llm.vectors import integers_at, run_starts
+from ridemart.llm.vectors import values_at, run_starts
 
 # Every remainder modulo the period is the difference of two members of the cover.
 PERIOD = 32
@@ -33,10 +33,10 @@ def sorted_buckets(
     Suffixes are in order for at least their first ``depth`` bytes, the text being followed by
     zeros. Suffixes that share their first four bytes share a bucket.
     """
-    keys = integers_at(np.pad(text, (0, 4 * PERIOD)), f">u{_KEY_BYTES}")
+    keys = values_at(np.pad(text, (0, 4 * PERIOD)), f">u{_KEY_BYTES}").astype(np.uint32)
     ranks = _sample_ranks(keys, len(text), depth)
 
-    leading = keys[starts].astype(np.uint32)
+    leading = keys[starts]
     splitters = np.unique(np.sort(leading)[bucket_suffixes::bucket_suffixes])
     bucket_of = np.searchsorted(splitters, leading, "right").astype(np.int32)
     for bucket in np.flatnonzero(np.bincount(bucket_of)):
@@ -60,20 +60,21 @@ class _PartialOrder:
     def tied_suffixes(self) -> np.ndarray:
         return self.suffixes[self.tied]
 
-    def refine(self, keys: np.ndarray) -> None:
-        """Sort each tie by 32-bit ``keys``, one for each tied slot."""
+    def refine(self, keys: np.ndarray, is_settled: np.ndarray | None = None) -> None:
+        """Sort each tie by 32-bit ``keys``, one per tied slot. Settled slots may stay tied."""
         keys = self.head[self.tied] << 32 | keys
         by_key = np.argsort(keys)
         self.suffixes[self.tied] = self.tied_suffixes()[by_key]
         opens = run_starts(keys[by_key])
-        self.head[self.tied] = np.maximum.accumulate(np.where(opens, self.tied, 0))
-        self.tied = self.tied[~(opens & np.roll(opens, -1))]
+        self.head[self.tied] = np.maximum.accumulate(self.tied * opens)
+        is_done = opens & np.roll(opens, -1)
+        self.tied = self.tied[~(is_done if is_settled is None else is_done | is_settled[by_key])]
 
 
 def _sorted_by_period(keys: np.ndarray, suffixes: np.ndarray) -> _PartialOrder:
     order = _PartialOrder(suffixes)
     for offset in range(0, PERIOD, _KEY_BYTES):
-        order.refine(keys[order.tied_suffixes() + offset])
+        order.refine(keys[offset:].take(order.tied_suffixes()))
     return order
 
 
@@ -102,5 +103,4 @@ def _resolve_long_ties(order: _PartialOrder, ranks: np.ndarray) -> None:
         pivots = order.suffixes[heads + np.bincount(heads)[heads] // 2]
         steps = _STEPS_TO_COVER[suffixes % PERIOD, pivots % PERIOD]
         own, other = ranks[_sample_index(suffixes + steps)], ranks[_sample_index(pivots + steps)]
-        order.refine((own >= other).astype(np.int64) + (own > other))
-        order.tied = order.tied[~np.isin(order.tied_suffixes(), suffixes[own == other])]
+        order.refine((own >= other).astype(np.int64) + (own > other), is_settled=own == other)

@@ -35,11 +35,11 @@ from ridemart.llm.vectors import (
     binary_array,
     enumerate_runs,
     flat_bytes,
-    integers_at,
     offsets_of,
     run_starts,
     sliding_minimum,
     split_long_runs,
+    values_at,
 )
 
 _WORD_BYTES = 8
@@ -226,7 +226,7 @@ class _Search:
 
         is_later = np.zeros(len(data), bool)
         for suffixes in sorted_buckets(data, offsets[owner] + place, self.window):
-            opens = _differs_from_previous(data, suffixes, self.window)
+            opens = run_starts(values_at(data, f"S{self.window}")[suffixes])
             holders = doc_ids[owner_at[suffixes]]
             earliest = np.minimum.reduceat(holders, np.flatnonzero(opens))
             is_later[suffixes[holders > earliest[np.cumsum(opens) - 1]]] = True
@@ -244,30 +244,15 @@ def _cut_block(docs: pa.Table, parcels: pa.Table) -> pa.Table:
 
 def _hashes(data: np.ndarray, length: int) -> np.ndarray:
     """A 64-bit hash of every ``length`` successive bytes."""
-    words = integers_at(data, "<u8").copy()
+    words = values_at(data, "<u8").copy()
     hashes = np.zeros(len(data) - length + 1, np.uint64)
-    for offset in _word_offsets(length):
+    for offset in (*range(0, length - _WORD_BYTES, _WORD_BYTES), length - _WORD_BYTES):
         hashes ^= hashes >> 32
         hashes += words[offset : offset + len(hashes)]
         hashes *= _MULTIPLIER
     return hashes
 
 
-def _word_offsets(length: int) -> list[int]:
-    """Where to read eight-byte words so as to cover ``length`` bytes and no more."""
-    return [*range(0, length - _WORD_BYTES, _WORD_BYTES), length - _WORD_BYTES]
-
-
-def _differs_from_previous(data: np.ndarray, suffixes: np.ndarray, length: int) -> np.ndarray:
-    """Whether each suffix differs from the one before it within its first ``length`` bytes."""
-    words, alike = integers_at(data, "<u8"), np.arange(1, len(suffixes))
-    for offset in _word_offsets(length):
-        alike = alike[words[suffixes[alike] + offset] == words[suffixes[alike - 1] + offset]]
-    differs = np.ones(len(suffixes), bool)
-    differs[alike] = False
-    return differs
-
-
 def _among(values: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     return pc.is_in(pa.array(values), pa.array(wanted)).to_numpy(zero_copy_only=False)
 

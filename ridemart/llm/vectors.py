@@ -33,8 +33,8 @@ def binary_array(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
 
 
-def integers_at(data: np.ndarray, dtype: str) -> np.ndarray:
-    """A view whose element ``i`` is the integer that starts at byte ``i``."""
+def values_at(data: np.ndarray, dtype: str) -> np.ndarray:
+    """A view whose element ``i`` is the value of ``dtype`` that starts at byte ``i``."""
     return np.ndarray(len(data) - np.dtype(dtype).itemsize + 1, dtype, data, strides=(1,))
 
 
