@@ -8,8 +8,9 @@ import re
 import tempfile
 import threading
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from contextlib import closing
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +21,7 @@ _SKIP_COMMIT_LOG = "spark.sql.streaming.fileStreamSink.ignoreMetadata"
 
 _scratch_roots: dict[str, str] = {}
 _scratch_lock = threading.Lock()
+_interim_folders: ContextVar[list[str]] = ContextVar("interim_folders")
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
@@ -37,9 +39,25 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     folder = scratch_path(spark, "stage")
     rows.write.parquet(folder)
+    _interim_folders.get([]).append(folder)
     return spark.read.schema(rows.schema).parquet(escape_glob(folder))
 
 
+def materialize_result(compute: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what ``compute`` returns, then free whatever it materialized on the way."""
+    folders: list[str] = []
+    enclosing = _interim_folders.set(folders)
+    try:
+        result = materialize(compute())
+    finally:
+        _interim_folders.reset(enclosing)
+    _interim_folders.get([]).append(folders.pop())
+    for folder in folders:
+        file_system, path = _resolve(result.sparkSession, folder)
+        file_system.delete(path, True)
+    return result
+
+
 def list_files(spark: SparkSession, *patterns: str) -> DataFrame:
     """Path, URI, length and age of the data files at or below glob patterns; none is opened."""
     files = read_all(spark.read.format("binaryFile"), spark, patterns)

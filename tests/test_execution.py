@@ -132,6 +132,19 @@ def test_scratch_space_lies_in_the_folder_that_the_session_names(spark, tmp_path
     assert all(str(tmp_path) in file for file in stored.inputFiles())
 
 
+def test_only_what_a_result_stored_on_its_way_is_freed(spark):
+    earlier, interim = storage.materialize(spark.range(3)), []
+
+    def doubled():
+        inner = storage.materialize_result(lambda: storage.materialize(earlier))
+        interim.extend(inner.inputFiles())
+        return inner.union(earlier)
+
+    assert storage.materialize_result(doubled).count() == 6
+    assert interim and not any(storage.exists(spark, file) for file in interim)
+    assert earlier.count() == 3
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     cluster = SimpleNamespace(conf={}, sparkContext=context)
