@@ -3,6 +3,15 @@
 Every stage is a function of ``(spark, docs, sf_dir)``. Its result is written as Parquet below
 ``spark.checkpoint.dir`` and read back as the next stage's ``docs``, so a lost executor never costs
 more than its own tasks. All stages but the last return the columns that they were given.
+
+Odd rows do not stop a stage, whichever stage meets them first:
+
+- a null or empty text fails the quality rules, equals other blank texts, resembles no text, and is
+  neither mixed nor packed; a text of any length is read whole;
+- quality rules and packing take every row by itself, while the stages between them leave out rows
+  without an id and take rows that share one as a single document;
+- ties go to the smaller ``doc_id``, and a null source or language is a value like any other;
+- extra columns pass through whatever they are called, and an empty table stays empty.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +24,7 @@ from ridemart.llm.quality import drop_low_quality
 from ridemart.llm.queries import DOCUMENTS, standard_mix
 from ridemart.llm.tokenizer import Tokenizer
 from ridemart.sources.dataset import load_table
-from ridemart.storage import materialize
+from ridemart.storage import materialize_result
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,7 +63,12 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the ``documents`` table in ``sf_dir`` and return the batch plan."""
-    docs = load_table(spark, sf_dir, DOCUMENTS)
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+
+    def after(n_stages: int) -> DataFrame:
+        """Writing a stage frees the one before, so scratch space never holds more than two."""
+        if n_stages == 0:
+            return load_table(spark, sf_dir, DOCUMENTS)
+        _, stage = STAGES[n_stages - 1]
+        return materialize_result(lambda: stage(spark, after(n_stages - 1), sf_dir))
+
+    return after(len(STAGES))
