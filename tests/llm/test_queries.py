@@ -1,5 +1,6 @@
 import hashlib
 import os
+from collections import Counter
 
 import duckdb
 import pytest
@@ -10,7 +11,7 @@ from ridemart.llm.__main__ import main
 from ridemart.session import literal_frame
 from ridemart.sources.dataset import load_table, table_path
 from ridemart.storage import materialize
-from tests.llm import test_suffix_dedup
+from tests.llm import test_near_dedup, test_suffix_dedup
 from tests.llm.corpora import by_id, corpus, odd_rows, texts_by_id
 
 needs_vocabulary = pytest.mark.skipif(
@@ -87,6 +88,17 @@ def test_the_command_line_writes_a_whole_result(spark, tmp_path):
     assert set(by_id(spark.read.parquet(str(tmp_path / "result")))) == set(texts_by_id(odd_rows()))
 
 
+@needs_vocabulary
+def test_the_pipeline_packs_only_clean_distinct_documents(spark, sample_dir):
+    plan = corpus_pipeline.run(spark, sample_dir).where("token_start = 0")
+    uses = Counter(row.doc_id for row in plan.collect())
+    assert set(uses.values()) == {1, 2}
+    assert set(uses) <= set(by_id(queries.quality_rules(spark, sample_dir).where("kept")))
+    texts = texts_by_id(load_table(spark, sample_dir, "documents").collect())
+    groups = test_near_dedup.brute_force([(doc_id, texts[doc_id]) for doc_id in uses], 5)
+    assert all(stands_alone for *_, stands_alone in groups.values())
+
+
 @needs_vocabulary
 def test_each_pipeline_stage_acts_on_what_the_one_before_kept(spark):
     rows = [*odd_rows(), (1, dict(odd_rows())[9006].replace(" ", "  "))]
