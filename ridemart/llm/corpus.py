@@ -14,10 +14,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridemart.operators.joins import fits_broadcast
+from ridemart.session import temporary_settings
+from ridemart.storage import materialize
 
 WHITESPACE = " \t\n\x0b\x0c\r"
 WORD = r"[^\x20\x09-\x0D]+"
 
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "2m"}
+
 
 def documents(rows: DataFrame) -> DataFrame:
     """One row per ``doc_id``, with all columns. Texts are shuffled only if some id repeats."""
@@ -50,6 +54,15 @@ def words(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(WORD), 0)
 
 
+def materialize_python_pass(rows: DataFrame) -> DataFrame:
+    """Store what a Python function makes of whole texts, handing them over a few at a time.
+
+    Spark's usual batches of ten thousand texts would stay in the memory of both JVM and workers.
+    """
+    with temporary_settings(rows.sparkSession, _SMALL_BATCHES):
+        return materialize(rows)
+
+
 def only(rows: DataFrame, ids: DataFrame) -> DataFrame:
     """The rows whose ``doc_id`` is among ``ids``, which must be cheap to read twice."""
     return _filter_by_id(rows, ids, "left_semi")

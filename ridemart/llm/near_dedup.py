@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from ridemart.graph.components import connected_components
 from ridemart.llm.bottom_k import Resemblance
-from ridemart.llm.corpus import documents, only, texts, without
+from ridemart.llm.corpus import documents, materialize_python_pass, only, texts, without
 from ridemart.llm.tile_links import LINK_SCHEMA, spanning_links
 from ridemart.storage import materialize
 
@@ -39,7 +39,7 @@ def near_duplicates(docs: DataFrame, resemblance: Resemblance = Resemblance()) -
     no shingles and is linked with nothing. Odd rows are treated as :mod:`ridemart.llm.corpus` says.
     """
     corpus = texts(docs)
-    sketches = materialize(resemblance.sketches(corpus))
+    sketches = materialize_python_pass(resemblance.sketches(corpus))
     copies = _copies(sketches)
     postings = _postings(without(sketches, copies), resemblance)
     members = _family_members(_well_met(postings, resemblance))

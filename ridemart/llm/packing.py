@@ -14,7 +14,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ridemart.llm.corpus import text_or_empty, texts
+from ridemart.llm.corpus import materialize_python_pass, text_or_empty, texts
 from ridemart.llm.running import running_totals
 from ridemart.llm.tokenizer import Tokenizer
 from ridemart.storage import materialize
@@ -138,7 +138,7 @@ def fill_batches(plan: DataFrame, docs: DataFrame, tokenizer: Tokenizer, pad_id:
 
 def _sequences(lengths: DataFrame, max_length: int) -> DataFrame:
     """The pieces of every row. Counts are stored first, as a filter would compute them again."""
-    counted = materialize(lengths.select("doc_id", F.col("n_tokens").cast("long")))
+    counted = materialize_python_pass(lengths.select("doc_id", F.col("n_tokens").cast("long")))
     rows = counted.where("n_tokens > 0").groupBy("doc_id", "n_tokens").count()
     starts = F.sequence(F.lit(0), F.col("n_tokens") - 1, F.lit(max_length))
     return (

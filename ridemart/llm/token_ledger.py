@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ridemart.commit_log import CommitLog
-from ridemart.llm.corpus import only, texts, without
+from ridemart.llm.corpus import materialize_python_pass, only, texts, without
 from ridemart.llm.tokenizer import Tokenizer
 from ridemart.operators.joins import join_null_safe
 from ridemart.session import literal_frame
@@ -121,7 +121,7 @@ class _State:
 def _signed_entries(journal: DataFrame, counts: DataFrame, deleted: DataFrame) -> DataFrame:
     """A negative entry for each deleted or revised count, and a positive one for each new one."""
     greatest = F.max(F.struct(F.zeroifnull("n_tokens").alias("n_tokens"), "source", "lang"))
-    entered = materialize(
+    entered = materialize_python_pass(
         counts.to(StructType.fromDDL(_COUNTS))
         .where("doc_id IS NOT NULL")
         .groupBy("doc_id", "tokenizer")
