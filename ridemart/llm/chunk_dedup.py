@@ -116,10 +116,11 @@ def remove_repeated_chunks(
 ) -> DataFrame:
     """Keep the first occurrence of every chunk, by ``doc_id`` and then offset, and cut the others.
 
-    Returns, per document, ``doc_id``, ``n_bytes``, the maximal ``removed`` byte spans
-    ``[start, end)`` and the remaining ``text``. A run of repeated chunks under ``min_span_bytes``
-    is a common phrase rather than a copy, and stays. Null and empty texts come back empty. Odd
-    rows are treated as :mod:`ridemart.llm.corpus` says.
+    Returns, per document, ``doc_id``, ``n_bytes``, the maximal ``removed`` byte spans ``[start,
+    end)`` and the remaining ``text``. A run of repeated chunks under ``min_span_bytes`` is a common
+    phrase rather than a copy, and stays. Null and empty texts come back empty. Rows without an id
+    are left out, of rows that share one the greatest text counts, other columns play no role, and
+    an empty table gives no rows.
 
     Chunking twice is cheaper than storing the chunks. Only repeated digests are stored, so that
     Spark can split the join where one chunk is very common.

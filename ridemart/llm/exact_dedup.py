@@ -39,8 +39,8 @@ def exact_duplicates(
 
     Returns, per document, ``doc_id``, the ``keep_id`` of its group, ``group_size`` and whether it
     is ``kept``. The text with the most code points stays, and the smallest ``doc_id`` wins a tie.
-    Null, empty and blank texts form one group. Odd rows are treated as :mod:`ridemart.llm.corpus`
-    says.
+    Null, empty and blank texts form one group. Rows without an id are left out, of rows that share
+    one the greatest text counts, other columns play no role, and an empty table gives no rows.
 
     Blocks with more than ``frequent_copies`` copies are not gathered for sorting. Neither that
     nor ``block_bytes`` changes the result.

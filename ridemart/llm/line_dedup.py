@@ -27,7 +27,8 @@ def remove_repeated_lines(
     Returns, per document, ``doc_id``, ``n_lines``, the ``removed`` chunks as ranges ``[start,
     end)`` of line numbers from zero, and the remaining ``text``. Lines end at ``\\n``. A chunk with
     fewer than ``min_lines`` lines that hold a word always stays. A null or empty text is one empty
-    line and comes back empty. Odd rows are treated as :mod:`ridemart.llm.corpus` says.
+    line and comes back empty. Rows without an id are left out, of rows that share one the greatest
+    text counts, other columns play no role, and an empty table gives no rows.
 
     Chunks have ``mean_lines`` lines on average, and the hash rolls over ``window_lines`` lines.
     """

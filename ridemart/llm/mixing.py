@@ -84,8 +84,9 @@ def mix_sources(
     the budget is never exceeded. The same ``seed`` gives the same mix in any partitioning.
 
     Null is a source like any other. A source without a positive weight, and a document without
-    words, are never drawn. Ties go to the smaller ``doc_id``. Odd rows are treated as
-    :mod:`ridemart.llm.corpus` says.
+    words, are never drawn. Ties go to the smaller ``doc_id``. Rows without an id are left out, of
+    rows that share one the greatest text counts, other columns play no role, and an empty table
+    gives no rows.
     """
     if budget_share < 0 or max_epochs < 1:
         raise ValueError("budget_share must not be negative, and max_epochs must be positive")

@@ -35,8 +35,9 @@ def near_duplicates(docs: DataFrame, resemblance: Resemblance = Resemblance()) -
     """Group the documents that chains of resembling texts connect.
 
     Returns, per document, ``doc_id``, ``n_shingles``, the least id of its group as
-    ``component_id``, and whether it is that one and so ``kept``. A null, empty or blank text has
-    no shingles and is linked with nothing. Odd rows are treated as :mod:`ridemart.llm.corpus` says.
+    ``component_id``, and whether it is that one and so ``kept``. A null, empty or blank text has no
+    shingles and is linked with nothing. Rows without an id are left out, of rows that share one the
+    greatest text counts, other columns play no role, and an empty table gives no rows.
     """
     corpus = texts(docs)
     sketches = materialize_python_pass(resemblance.sketches(corpus))

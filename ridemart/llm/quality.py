@@ -74,8 +74,9 @@ def quality_report(
     - ``n_lines``: lines with a word, of which ``n_dup_lines`` equal an earlier one,
       ``n_bullet_lines`` start with a bullet and ``n_ellipsis_lines`` end in an ellipsis.
 
-    Each row is judged by itself, so repeated rows and rows without an id each get their verdict.
-    A null or empty text has no words. Other columns play no role, whatever they are called.
+    Each row is judged by itself, so repeated rows and rows without an id each get their verdict. A
+    null or empty text has no words. Other columns play no role, whatever they are called, and an
+    empty table gives no rows.
     """
     judged = _judged(docs, F.col("doc_id"), thresholds, stop_words)
     return judged.select(F.col("subject").alias("doc_id"), "counts.*", "failed_rules", "kept")

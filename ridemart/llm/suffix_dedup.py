@@ -61,9 +61,10 @@ def remove_repeated_strings(
 
     Returns, per document, ``doc_id``, ``n_bytes``, the maximal ``removed`` spans ``[start, end)``
     and the ``kept`` bytes. Texts are read as UTF-8 bytes, so a cut may fall inside a character.
-    Matches never cross documents and are judged on the input. A string that repeats only within
-    one document stays, as do null, empty and too short texts. Odd rows are treated as
-    :mod:`ridemart.llm.corpus` says.
+    Matches never cross documents and are judged on the input. A string that repeats only within one
+    document stays, as do null, empty and too short texts. Rows without an id are left out, of rows
+    that share one the greatest text counts, other columns play no role, and an empty table gives no
+    rows.
 
     ``block_bytes`` is the text per block, of which a task needs some twenty times in memory, and
     an anchor with more than ``crowded_segments`` segments is crowded. Neither changes the result.

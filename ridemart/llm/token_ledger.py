@@ -31,7 +31,8 @@ _ENTRIES = f"doc_id long, {_TOTALS}"
 def count_tokens(docs: DataFrame, tokenizers: Sequence[Tokenizer]) -> DataFrame:
     """``doc_id``, ``source``, ``lang``, ``tokenizer`` and ``n_tokens``, per document and tokenizer.
 
-    A null or empty text has no tokens. Odd rows are treated as :mod:`ridemart.llm.corpus` says.
+    A null or empty text has no tokens. Rows without an id are left out, of rows that share one the
+    greatest text counts, other columns play no role, and an empty table gives no rows.
     """
     corpus = texts(docs, "source", "lang")
     counts = (

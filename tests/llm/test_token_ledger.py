@@ -86,6 +86,11 @@ def test_odd_rows_are_counted_under_each_version(spark, byte_tokenizer, pair_tok
     ]
 
 
+def test_an_empty_table_commits_and_counts_nothing(spark, ledger, byte_tokenizer):
+    assert ledger.commit("first", count_tokens(corpus(spark, []), [byte_tokenizer]))
+    assert totals(ledger) == {}
+
+
 def test_a_text_of_one_endless_word_or_blank_is_counted(spark, pair_tokenizer):
     docs = corpus(spark, [(1, "ab" * 1_000_000), (2, " " * 2_000_000)]).orderBy("doc_id")
     counts = docs.select(pair_tokenizer.count(F.col("text")))
