@@ -55,7 +55,7 @@ def remove_repeated_strings(
     docs: DataFrame,
     min_bytes: int = 50,
     block_bytes: int = 4 * 2**20,
-    crowded_segments: int = 1000,
+    crowded_segments: int = 50_000,
 ) -> DataFrame:
     """Remove each byte covered by ``min_bytes`` bytes that a document with a smaller id also holds.
 
@@ -66,8 +66,9 @@ def remove_repeated_strings(
     that share one the greatest text counts, other columns play no role, and an empty table gives no
     rows.
 
-    ``block_bytes`` is the text per block, of which a task needs some twenty times in memory, and
-    an anchor with more than ``crowded_segments`` segments is crowded. Neither changes the result.
+    ``block_bytes`` is the text per block. A task needs some forty times that in memory, and larger
+    blocks make fewer, cheaper parcels. An anchor is crowded beyond ``crowded_segments``, which
+    should be about what a whole shard holds. Neither option changes the result.
     """
     if min_bytes < _WORD_BYTES:
         raise ValueError(f"min_bytes must be at least {_WORD_BYTES}")
@@ -80,6 +81,7 @@ def remove_repeated_strings(
     blocked = corpus.withColumn("block", F.pmod(F.xxhash64("doc_id"), parts).cast("int"))
     blocks = blocked.repartition("block").groupBy("block")
 
+    # Spark counts a function's parameters, and would take a method's ``self`` for the group key.
     def in_shards(parcels: DataFrame, step: Callable) -> DataFrame:
         return parcels.groupBy("destination").applyInArrow(lambda got: step(got), PARCEL_SCHEMA)
 
