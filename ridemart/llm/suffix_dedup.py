@@ -13,8 +13,8 @@ Documents are shuffled once, into blocks of bounded size. Blocks and shards then
    windows are neighbours, and answers with the spans that an earlier document holds too;
 4. blocks cut those spans out.
 
-Two things keep shards even. A block sends a segment for only the first of its documents that hold
-it, and the windows of a crowded anchor are dealt out singly, by a hash of all their bytes.
+Two things keep shards even. A block sends the text of a segment only for its first occurrence, and
+the windows of a crowded anchor are dealt out singly, by a hash of all their bytes.
 """
 
 from collections.abc import Callable, Iterator
@@ -39,6 +39,7 @@ from ridemart.llm.vectors import (
     run_starts,
     sliding_minimum,
     split_long_runs,
+    true_runs,
     values_at,
 )
 
@@ -48,7 +49,11 @@ _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 _ANCHOR_COUNT = np.dtype([("anchor", "i8"), ("block", "i4"), ("count", "i4")])
 _REPEATED_ANCHOR = np.dtype([("anchor", "i8"), ("crowded", "?")])
-_SPAN = np.dtype([("doc_id", "i8"), ("block", "i4"), ("start", "i4"), ("length", "i4")])
+
+# A span with an ``echo`` repeats the text so many bytes before it, and shares that text's fate.
+_SPAN = np.dtype(
+    [("doc_id", "i8"), ("block", "i4"), ("start", "i4"), ("length", "i4"), ("echo", "i4")]
+)
 
 
 def remove_repeated_strings(
@@ -93,7 +98,7 @@ def remove_repeated_strings(
     repeated = in_shards(counts, search.find_repeated)
     segments = in_blocks(repeated, search.send_segments, PARCEL_SCHEMA)
     spans = in_shards(segments, search.find_spans)
-    return in_blocks(spans, _cut_block, CUT_SCHEMA)
+    return in_blocks(spans, search.cut_block, CUT_SCHEMA)
 
 
 @dataclass(frozen=True)
@@ -159,6 +164,25 @@ class _Search:
         spans = np.concatenate([segments["span"][is_copy], self._later_spans(segments[~is_copy])])
         return pack(spans, spans["block"])
 
+    def cut_block(self, docs: pa.Table, parcels: pa.Table) -> pa.Table:
+        """Cut out of a block the windows that the shards have reported, and their echoes."""
+        docs, spans = docs.sort_by("doc_id"), unpack(parcels, _SPAN)
+        offsets = offsets_of(pc.binary_length(docs["text"]).to_numpy())
+        starts = offsets[np.searchsorted(docs["doc_id"], spans["doc_id"])] + spans["start"]
+        owner, place = enumerate_runs(spans["length"] - self.window + 1)
+        windows, echo = starts[owner] + place, spans["echo"][owner]
+
+        goes = np.zeros(offsets[-1], bool)
+        goes[windows] = echo == 0
+        # Twice, since a segment may echo one whose single windows are echoes themselves.
+        for _ in range(2):
+            goes[windows] = goes[windows - echo]
+
+        firsts, stops = true_runs(goes)
+        rows = np.searchsorted(offsets, firsts, "right") - 1
+        ends = stops + self.window - 1
+        return cut_spans(docs, rows, firsts - offsets[rows], ends - offsets[rows])
+
     def _segments(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
         """The row, first byte, length and anchor of every segment of texts laid end to end."""
         none = (np.empty(0, np.int64),) * 4
@@ -234,17 +258,11 @@ class _Search:
             earliest = np.minimum.reduceat(holders, np.flatnonzero(opens))
             is_later[suffixes[holders > earliest[np.cumsum(opens) - 1]]] = True
 
-        firsts, stops = np.flatnonzero(np.diff(is_later, prepend=False)).reshape(-1, 2).T
+        firsts, stops = true_runs(is_later)
         owner, lengths = owner_at[firsts], stops - firsts + self.window - 1
         return _subspans(segments["span"][owner], firsts - offsets[owner], lengths)
 
 
-def _cut_block(docs: pa.Table, parcels: pa.Table) -> pa.Table:
-    docs, spans = docs.sort_by("doc_id"), unpack(parcels, _SPAN)
-    rows = np.searchsorted(docs["doc_id"].to_numpy(), spans["doc_id"])
-    return cut_spans(docs, rows, spans["start"], spans["start"] + spans["length"])
-
-
 def _hashes(data: np.ndarray, length: int) -> np.ndarray:
     """A 64-bit hash of every ``length`` successive bytes."""
     words = values_at(data, "<u8").copy()
@@ -274,12 +292,15 @@ def _joined_text(segments: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _mark_copies(segments: np.ndarray) -> None:
-    """Mark and blank the segments whose exact text is among ``segments`` under a smaller id."""
-    unmarked = np.flatnonzero(~segments["copy"])
-    kinds = binary_array(*_joined_text(segments)).dictionary_encode().indices.to_numpy()[unmarked]
-    doc_ids = segments["span"]["doc_id"][unmarked]
-    earliest = np.full(len(segments), np.iinfo(np.int64).max)
-    np.minimum.at(earliest, kinds, doc_ids)
-    copies = unmarked[doc_ids > earliest[kinds]]
+    """Mark and blank all but the first segment with each text; those in its document are echoes."""
+    spans, rows = segments["span"], np.flatnonzero(~segments["copy"])
+    rows = rows[np.lexsort([spans["start"][rows], spans["doc_id"][rows]])]
+    kinds = binary_array(*_joined_text(segments)).take(rows).dictionary_encode().indices.to_numpy()
+    # Kinds are numbered as they first appear.
+    originals = rows[run_starts(np.maximum.accumulate(kinds))][kinds]
+    copies, originals = rows[rows != originals], originals[rows != originals]
+
+    is_echo = spans["doc_id"][copies] == spans["doc_id"][originals]
+    spans["echo"][copies] = is_echo * (spans["start"][copies] - spans["start"][originals])
     segments["copy"][copies] = True
     segments["text"][copies] = 0

@@ -56,6 +56,12 @@ def run_starts(values: np.ndarray) -> np.ndarray:
     return starts
 
 
+def true_runs(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each run of true flags starts, and where it has ended."""
+    edges = np.flatnonzero(np.diff(flags, prepend=False, append=False))
+    return edges[::2], edges[1::2]
+
+
 def split_long_runs(firsts: np.ndarray, end: int, longest: int) -> np.ndarray:
     """The starts of runs that reach up to ``end``, with a new run begun after every ``longest``."""
     run, piece = enumerate_runs((np.diff(firsts, append=end) + longest - 1) // longest)

@@ -77,6 +77,17 @@ def test_copies_passages_and_periodic_texts_match_brute_force(spark, length, opt
     assert by_id(result) == brute_force(rows, length)
 
 
+@pytest.mark.parametrize("crowded_segments", [1, 1000])
+def test_every_repeat_within_a_document_shares_the_fate_of_the_first(spark, crowded_segments):
+    rng = random.Random(3)
+    refrains = [prose(rng, 40) for _ in range(20)]
+    texts = [refrain[60:130] for refrain in refrains]
+    texts += [f"{refrain[50:125]}|{refrain}|{refrain}/{refrain}" for refrain in refrains]
+    rows = list(enumerate(texts))
+    result = remove_repeated_strings(corpus(spark, rows), crowded_segments=crowded_segments)
+    assert by_id(result) == brute_force(rows, 50)
+
+
 def test_odd_rows(spark):
     result = remove_repeated_strings(corpus(spark, odd_rows(), clashing=True))
     assert by_id(result) == brute_force(odd_rows(), 50)
