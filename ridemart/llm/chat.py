@@ -16,7 +16,7 @@ The input has a row per message: ``conv_id``, ``turn``, ``role`` and ``text``.
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridemart.llm.corpus import text_or_empty
@@ -24,7 +24,9 @@ from ridemart.llm.running import running_totals
 from ridemart.storage import materialize
 
 _ORDER = ["unnumbered", "turn", "role", "digest"]
+_PART = ["conv_id", "part"]
 _PREFIX_HASH = ["hash_low", "hash_high"]
+_DIGEST_BYTES = 16
 
 
 @dataclass(frozen=True)
@@ -81,20 +83,12 @@ def render_conversations(
     if part_turns < 1:
         raise ValueError("part_turns must be positive")
     logged = _standardised(messages)
-    prefixes = materialize(_prefix_hashes(logged))
-    placed = prefixes.join(_maximal(prefixes), "conv_id", "left_semi").select(
-        "conv_id", *_ORDER, F.expr(f"(position - 1) div {part_turns} AS part")
-    )
-    # Few messages lie beyond a first part. Stored, they are broadcast if their size allows it, and
-    # the texts are then shuffled only once.
-    parted = logged.join(materialize(placed.where("part > 0")), ["conv_id", *_ORDER], "left")
-    parts = parted.groupBy("conv_id", F.zeroifnull("part").alias("part")).agg(
-        F.sort_array(F.collect_set(F.struct(*_ORDER, "text"))).alias("turns")
-    )
-    kept = parts.join(placed, ["conv_id", "part"], "left_semi")
+    long = materialize(logged.groupBy("conv_id").count().where(F.col("count") > part_turns))
+    parted = _with_parts(logged, long, part_turns)
+    maximal = _maximal_parts(_across_parts(_hashes_within_parts(parted), long))
+    kept = _gathered(parted, "text").join(maximal, _PART, "left_semi")
     return kept.select(
-        "conv_id",
-        "part",
+        *_PART,
         F.size("turns").alias("n_turns"),
         template.render(F.col("turns")).alias("text"),
         template.trained_spans(F.col("turns")).alias("trained"),
@@ -108,30 +102,68 @@ def _standardised(messages: DataFrame) -> DataFrame:
         turn.isNull().alias("unnumbered"),
         F.zeroifnull(turn).alias("turn"),
         F.coalesce(F.col("role").cast("string"), F.lit("unknown")).alias("role"),
-        F.unhex(F.sha2(text_or_empty(), 256)).alias("digest"),
+        F.substring(F.unhex(F.sha2(text_or_empty(), 256)), 1, _DIGEST_BYTES).alias("digest"),
         text_or_empty().alias("text"),
     )
 
 
-def _prefix_hashes(logged: DataFrame) -> DataFrame:
-    """Each message's ``position`` from one, and a 128-bit hash of its conversation so far.
+def _with_parts(logged: DataFrame, long: DataFrame, part_turns: int) -> DataFrame:
+    """Add each message's ``part``. Only the ``long`` conversations have to be sorted for that.
+
+    Few messages lie beyond a first part. Stored, they are broadcast if their size allows it, and
+    the texts are then shuffled only once.
+    """
+    distinct = logged.join(long, "conv_id", "left_semi").select("conv_id", *_ORDER).distinct()
+    numbered = running_totals(materialize(distinct), _ORDER, {"position": F.lit(1)}, ["conv_id"])
+    placed = numbered.selectExpr("conv_id", *_ORDER, f"(position - 1) div {part_turns} AS part")
+    parted = logged.join(materialize(placed.where("part > 0")), ["conv_id", *_ORDER], "left")
+    return parted.withColumn("part", F.zeroifnull("part"))
+
+
+def _gathered(parted: DataFrame, *carried: str) -> DataFrame:
+    """A row per part, with its distinct messages in order as ``turns``."""
+    turns = F.sort_array(F.collect_set(F.struct(*_ORDER, *carried)))
+    return parted.groupBy(_PART).agg(turns.alias("turns"))
+
+
+def _hashes_within_parts(parted: DataFrame) -> DataFrame:
+    """Per message, a 128-bit hash of its part so far and whether it ``ends_part``.
 
-    The hash is a sum of one term per position and message, so it can roll on across tasks.
+    The hash is the exclusive or of one term per place and message, so parts can be hashed apart.
     """
-    distinct = materialize(logged.select("conv_id", *_ORDER).distinct())
-    numbered = running_totals(distinct, _ORDER, {"position": F.lit(1)}, ["conv_id"])
-    terms = {
-        half: F.xxhash64(F.lit(half), "position", "role", "digest").cast("decimal(38, 0)")
-        for half in _PREFIX_HASH
-    }
-    return running_totals(numbered, ["position"], terms, ["conv_id"])
-
-
-def _maximal(prefixes: DataFrame) -> DataFrame:
-    """``conv_id`` of the maximal conversations. Both sides of the anti-join have unique keys."""
-    lengths = materialize(prefixes.groupBy("conv_id").agg(F.max("position").alias("length")))
-    placed = prefixes.join(lengths, "conv_id")
-    equals = placed.where("position = length").groupBy(_PREFIX_HASH)
-    whole = equals.agg(F.min("conv_id").alias("conv_id"))
-    continued = placed.where("position < length").select(_PREFIX_HASH).distinct()
-    return materialize(whole.join(continued, _PREFIX_HASH, "left_anti").select("conv_id"))
+    turns = _gathered(parted).select(
+        *_PART, F.size("turns").alias("n_turns"), F.posexplode("turns").alias("index", "message")
+    )
+    so_far = Window.partitionBy(_PART).orderBy("index").rowsBetween(Window.unboundedPreceding, 0)
+
+    def rolled(half: str) -> Column:
+        term = F.xxhash64(F.lit(half), "part", "index", "message.role", "message.digest")
+        return F.bit_xor(term).over(so_far).alias(half)
+
+    ends_part = F.expr("index + 1 = n_turns AS ends_part")
+    return materialize(turns.select(*_PART, ends_part, *map(rolled, _PREFIX_HASH)))
+
+
+def _across_parts(hashes: DataFrame, long: DataFrame) -> DataFrame:
+    """Per message, the hash of its conversation so far and whether that ``is_whole``."""
+    in_order = Window.partitionBy("conv_id").orderBy("part")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    carry = F.struct(*(F.bit_xor(half).over(earlier).alias(half) for half in _PREFIX_HASH))
+    ends = hashes.where("ends_part").join(long, "conv_id", "left_semi")
+    carries = ends.select(*_PART, carry.alias("carry"), F.lead("part").over(in_order).alias("next"))
+
+    def carried(half: str) -> Column:
+        return F.col(half).bitwiseXOR(F.zeroifnull(F.col("carry")[half])).alias(half)
+
+    return hashes.join(materialize(carries), _PART, "left").select(
+        *_PART, F.expr("ends_part AND next IS NULL AS is_whole"), *map(carried, _PREFIX_HASH)
+    )
+
+
+def _maximal_parts(prefixes: DataFrame) -> DataFrame:
+    """The parts of the maximal conversations. Both sides of the anti-join have unique keys."""
+    equals = prefixes.where("is_whole").groupBy(_PREFIX_HASH)
+    whole = equals.agg(F.min("conv_id").alias("conv_id"), F.max("part").alias("last_part"))
+    continued = prefixes.where("NOT is_whole").select(_PREFIX_HASH).distinct()
+    maximal = whole.join(continued, _PREFIX_HASH, "left_anti")
+    return materialize(maximal.selectExpr("conv_id", "explode(sequence(0, last_part)) AS part"))

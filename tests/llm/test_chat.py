@@ -1,6 +1,7 @@
 """All chat turns here are made up for the tests."""
 
 import random
+from collections import defaultdict
 
 from ridemart.llm.chat import ChatTemplate, render_conversations
 from ridemart.session import literal_frame
@@ -44,6 +45,20 @@ def test_a_long_conversation_comes_in_parts_and_still_covers_its_snapshots(spark
     assert "".join(row.text for row in result) == written(turns)
 
 
+def test_the_size_of_parts_changes_neither_what_stays_nor_its_text(spark):
+    rng = random.Random(2)
+    messages = [("user", "hi"), ("assistant", "hello")]
+    logs = [rng.choices(messages, k=rng.randint(1, 7)) for _ in range(120)]
+    rows = [(i, at, *turn) for i, turns in enumerate(logs) for at, turn in enumerate(turns)]
+    rows += rng.sample(rows, 100)
+
+    joined = defaultdict(str)
+    for row in render(spark, rows, part_turns=2):
+        assert row.n_turns <= 2
+        joined[row.conv_id] += row.text
+    assert joined == {row.conv_id: row.text for row in render(spark, rows)}
+
+
 def test_odd_rows(spark):
     long_text = "word " * 200_000
     rows = [
