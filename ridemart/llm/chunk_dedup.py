@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from ridemart.llm.corpus import WHITESPACE, texts
 from ridemart.llm.spans import CUT_SCHEMA, cut_spans
 from ridemart.llm.vectors import (
+    enumerate_runs,
     offsets_of,
     run_starts,
     sliding_minimum,
@@ -83,7 +84,7 @@ class GearChunker:
         row = np.searchsorted(firsts, cuts, "right") - 1
         cuts = cuts[(cuts >= firsts[row] + self.radius) & (cuts <= stops[row] - self.radius)]
 
-        cuts = np.sort(np.concatenate([cuts, firsts, stops]))
+        cuts = np.sort(np.concatenate([self._thinned(cuts), firsts, stops]))
         cuts = split_long_runs(cuts, len(data), self.max_bytes)
         # A cut inside a character moves past its up to three continuation bytes.
         for _ in range(3):
@@ -95,12 +96,22 @@ class GearChunker:
         return row[in_text], start[in_text], end[in_text]
 
     def _local_minima(self, data: np.ndarray) -> np.ndarray:
-        """The bytes that score lowest within the radius; the first of them wins a tie."""
+        """The bytes that no other within the radius scores below."""
         score = gear_hashes(data) >> 1 | _MID_WORD.take(data)
         least, own = sliding_minimum(score, self.radius), score[self.radius : -self.radius]
-        is_minimum = (own < least[: len(own)]) & (own <= least[self.radius + 1 :])
+        is_minimum = (own <= least[: len(own)]) & (own <= least[self.radius + 1 :])
         return np.flatnonzero(is_minimum) + self.radius
 
+    def _thinned(self, cuts: np.ndarray) -> np.ndarray:
+        """Of cuts that follow closely, the first and then one whenever the radius is passed.
+
+        Minima tie where a text repeats a short phrase. A fixed number of repeats makes the same
+        chunk wherever the counting starts, so such a stretch too is cut alike in every document.
+        """
+        gaps = np.diff(cuts, prepend=-self.radius - 1)
+        _, place = enumerate_runs(np.diff(np.flatnonzero(gaps > self.radius), append=len(cuts)))
+        return cuts[place % (self.radius // gaps + 1) == 0]
+
 
 def gear_hashes(data: np.ndarray) -> np.ndarray:
     """``hash = (hash << 1) + GEAR[byte]`` after every byte, computed by doubling the window."""

@@ -62,6 +62,16 @@ def test_shifted_passages_go_and_other_documents_stay_whole(spark):
     assert all(len(result[doc_id][1]) == 1 for doc_id in range(300, 600))
 
 
+def test_a_passage_that_repeats_one_short_phrase_goes_without_a_chunk_per_word(spark):
+    rng = random.Random(5)
+    passages = [" ".join([prose(rng, n_words)] * (52 // n_words)) for n_words in [1, 2] * 50]
+    texts = [f"{prose(rng, rng.randint(1, 30))} {part} {prose(rng, 20)}" for part in passages * 2]
+    result = by_id(remove_repeated_chunks(corpus(spark, enumerate(texts))))
+    assert all(len(result[doc_id][1]) == 1 for doc_id in range(100, 200))
+    for chunks in chunks_of(spark, dict(enumerate(texts))).values():
+        assert min(map(len, chunks)) >= GearChunker().radius
+
+
 def test_copies_and_odd_rows_match_brute_force(spark):
     rng = random.Random(4)
     original, refrain = prose(rng, 300), prose(rng, 60)
