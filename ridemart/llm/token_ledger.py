@@ -2,7 +2,8 @@
 
 The ledger keeps a journal with one signed entry per change of a document's count. A batch retracts
 what the journal holds for the documents that it deletes or revises, enters the new counts, and adds
-the sum of those entries to the previous totals. No text is ever tokenised a second time.
+the sum of those entries to the previous totals. No text is ever tokenised a second time, and the
+journal is read only within the batch's range of ids, so a batch of new, higher ids skips all of it.
 """
 
 import uuid
@@ -85,10 +86,11 @@ class TokenLedger:
         return True
 
     def compact(self) -> None:
-        """Fold the journal into one entry per live count, so that later batches read less."""
+        """Fold the journal into one entry per live count, in order of id, so batches read less."""
         state = self._state()
         live = _net(self._read(state.journal, _ENTRIES), ["doc_id", *GROUP])
-        self._advance(state, journal=[self._write(live)])
+        ordered = live.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+        self._advance(state, journal=[self._write(ordered)])
 
     def _state(self) -> "_State":
         return _State(**self._log.read(self._log.last_number()))
@@ -131,7 +133,7 @@ def _signed_entries(journal: DataFrame, counts: DataFrame, deleted: DataFrame) -
     )
     deleted = materialize(deleted.select(F.col("doc_id").cast("long")).distinct())
 
-    touched = only(journal, entered.select("doc_id").union(deleted))
+    touched = _entries_of(journal, entered.select("doc_id").union(deleted))
     held = _net(touched, ["doc_id", *GROUP])
     revised = join_null_safe(without(held, deleted), entered, ["doc_id", "tokenizer"], "left_semi")
     retracted = revised.union(only(held, deleted))
@@ -139,6 +141,12 @@ def _signed_entries(journal: DataFrame, counts: DataFrame, deleted: DataFrame) -
     return negated.unionByName(entered)
 
 
+def _entries_of(journal: DataFrame, ids: DataFrame) -> DataFrame:
+    """The range filter reaches the scan, which skips the row groups that lie outside it."""
+    least, greatest = ids.agg(F.min("doc_id"), F.max("doc_id")).first()
+    return only(journal.where(F.col("doc_id").between(least, greatest)), ids)
+
+
 def _net(entries: DataFrame, keys: Sequence[str]) -> DataFrame:
     sums = (F.sum(name).alias(name) for name in ("n_docs", "n_tokens"))
     return entries.groupBy(*keys).agg(*sums).where("n_docs != 0")

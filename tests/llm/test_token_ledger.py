@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 
 from ridemart.commit_log import CommitLog
 from ridemart.llm.token_ledger import TokenLedger, count_tokens
-from ridemart.session import literal_frame
-from tests.llm.corpora import corpus, odd_rows, texts_by_id, with_clashing_columns
+from ridemart.session import literal_frame, temporary_settings
+from tests.llm.corpora import corpus, odd_rows, plan_of, texts_by_id, with_clashing_columns
 
 COUNTS = "doc_id long, tokenizer string, source string, lang string, n_tokens long"
 
@@ -68,6 +68,23 @@ def test_a_batch_that_fails_at_its_last_step_leaves_no_trace(spark, ledger, monk
     assert totals(ledger) == {("web", "en", "v1"): (1, 5)}
 
 
+def test_a_batch_reads_the_journal_only_within_its_range_of_ids(spark, ledger, monkeypatch):
+    def counts(ids, n_tokens):
+        return literal_frame(spark, [(i, "v1", "web", "en", n_tokens) for i in ids], COUNTS)
+
+    def noting_write(self, rows):
+        plans.append(plan_of(rows))
+        return write(self, rows)
+
+    ledger.commit("first", counts(range(100), 1))
+    plans, write = [], TokenLedger._write
+    monkeypatch.setattr(TokenLedger, "_write", noting_write)
+    with temporary_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        ledger.commit("second", counts([99, 105], 10))
+    assert "GreaterThanOrEqual(doc_id,99), LessThanOrEqual(doc_id,105)" in plans[0]
+    assert totals(ledger) == {("web", "en", "v1"): (101, 119)}
+
+
 def test_of_repeated_counts_the_greatest_wins(spark, ledger):
     rows = [(1, "v1", "a", "en", 5)] * 2 + [(1, "v1", "b", "en", 4), (None, "v1", "a", "en", 9)]
     counts = literal_frame(spark, [*rows, (2, "v1", "a", "en", None)], COUNTS)
