@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 
 from ridemart.functions import clock
 
+# Times have microseconds, so a task sorts at most ten million distinct instants per slot.
+SLOT_SECONDS = 10
+
 
 def trip_ends(trips: DataFrame) -> DataFrame:
     """Every pickup and dropoff in a known zone, as ``location_id``, ``time`` and ``is_pickup``."""
@@ -40,16 +43,16 @@ def reporting_gaps(trips: DataFrame, longer_than_minutes: int = 60) -> DataFrame
 def peak_concurrency(trips: DataFrame) -> DataFrame:
     """The greatest number of trips under way at once on each date, and when it was first reached.
 
-    A trip is under way from its pickup, inclusive, to its dropoff, exclusive. Each minute reports
-    its net change and its own highest point; a day's at most 1,440 reports then give the peak.
+    A trip is under way from its pickup, inclusive, to its dropoff, exclusive. Each slot reports
+    its net change and its own highest point; a day's few thousand reports then give the peak.
     """
-    in_minute = Window.partitionBy("minute").orderBy("time")
-    minutes = (
+    in_slot = Window.partitionBy("slot").orderBy("time")
+    slots = (
         _occupancy_changes(trips)
-        .withColumn("minute", clock.slot_number("time", clock.MINUTE))
-        .withColumn("rise", F.sum("change").over(in_minute))
-        .withColumn("highest", F.max("rise").over(Window.partitionBy("minute")))
-        .groupBy("minute", "highest")
+        .withColumn("slot", clock.slot_number("time", SLOT_SECONDS))
+        .withColumn("rise", F.sum("change").over(in_slot))
+        .withColumn("highest", F.max("rise").over(Window.partitionBy("slot")))
+        .groupBy("slot", "highest")
         .agg(
             F.sum("change").alias("change"),
             F.expr("min(time) FILTER (WHERE rise = highest) AS peak_at"),
@@ -57,10 +60,10 @@ def peak_concurrency(trips: DataFrame) -> DataFrame:
         .withColumn("trip_date", F.to_date("peak_at"))
     )
     day = Window.partitionBy("trip_date")
-    at_start = F.sum("change").over(day.orderBy("minute")) - F.col("change")
+    at_start = F.sum("change").over(day.orderBy("slot")) - F.col("change")
     return (
-        minutes.withColumn("peak_trips", at_start + F.col("highest"))
-        .withColumn("place", F.row_number().over(day.orderBy(F.desc("peak_trips"), "minute")))
+        slots.withColumn("peak_trips", at_start + F.col("highest"))
+        .withColumn("place", F.row_number().over(day.orderBy(F.desc("peak_trips"), "slot")))
         .where("place = 1")
         .select("trip_date", "peak_trips", "peak_at")
     )
@@ -85,16 +88,16 @@ def _occupancy_changes(trips: DataFrame) -> DataFrame:
 
 
 def next_pickup_waits(
-    trips: DataFrame, within_minutes: int = 60, slot_minutes: int = 10
+    trips: DataFrame, within_minutes: int = 60, slot_seconds: int = SLOT_SECONDS
 ) -> DataFrame:
     """Per dropoff zone and hour of day, how often and how soon the zone's next pickup follows.
 
     This is an as-of join without pairs: a zone's distinct instants are walked backward, carrying
     the nearest pickup. Each slot is walked on its own, after being lent the first pickup that comes
-    after it. ``slot_minutes`` sets how finely a busy zone is split, and never changes the result.
+    after it. ``slot_seconds`` sets how finely a busy zone is split, and never changes the result.
     """
     ends = trip_ends(trips).withColumn("pickup", F.when(F.col("is_pickup"), F.col("time")))
-    slot = clock.slot_number("time", slot_minutes * clock.MINUTE).alias("slot")
+    slot = clock.slot_number("time", slot_seconds).alias("slot")
     first_pickup = F.min("pickup").alias("pickup")
     instants = (
         ends.groupBy("time", "location_id")

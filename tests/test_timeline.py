@@ -24,13 +24,13 @@ def test_trips_overlap_from_pickup_to_just_before_dropoff_and_across_midnight(sp
     ]
 
 
-@pytest.mark.parametrize("slot_minutes", [1, 10, 1440])
-def test_the_next_pickup_comes_strictly_after_the_dropoff(spark, slot_minutes):
+@pytest.mark.parametrize("slot_seconds", [10, 60, 600, 86_400])
+def test_the_next_pickup_comes_strictly_after_the_dropoff(spark, slot_seconds):
     dropoffs = [row(at=later(minutes=-10), zone=None, to=zone) for zone in (1, 2, 3, 4)]
     waits = [(1, 0), (1, 30), (1, 900), (2, 3600), (3, 3600.000001), (4, -1)]
     pickups = [row(at=later(seconds=wait), zone=zone, to=None) for zone, wait in waits]
     trips = trips_of(spark, dropoffs + pickups)
-    assert sorted(tuples(timeline.next_pickup_waits(trips, slot_minutes=slot_minutes))) == [
+    assert sorted(tuples(timeline.next_pickup_waits(trips, slot_seconds=slot_seconds))) == [
         (1, 12, 1, 1, 0.5),
         (2, 12, 1, 1, 60.0),
         (3, 12, 1, 0, None),
