@@ -130,19 +130,33 @@ def append_unseen(
 
     The rows are picked up in ``hours`` by the clocks in ``zone``, and only those hours of the table
     are read. One aggregate removes both the copies in the batch and those already stored. If the
-    rows are known to count ``at_most`` so few that their hashes can be broadcast, only the stored
-    rows with such a hash are shuffled.
+    rows are known to count ``at_most`` so many, their hashes keep most stored rows out of it.
     """
     key = rows.columns
     stored = warehouse.read(table).where(periods.in_hours(hours)).select(key)
-    hashes = rows.select(F.xxhash64(*key).alias("hash"))
-    if at_most is not None and fits_broadcast(hashes, at_most):
-        stored = stored.join(F.broadcast(hashes), F.xxhash64(*key) == F.col("hash"), "left_semi")
+    if at_most is not None:
+        stored = _possible_copies(stored, rows, at_most)
     both = rows.withColumn("is_new", F.lit(True)).union(stored.withColumn("is_new", F.lit(False)))
     unseen = both.groupBy(key).agg(F.bool_and("is_new").alias("is_new")).where("is_new")
     warehouse.append(table, enrich(unseen, zone), hours)
 
 
+def _possible_copies(stored: DataFrame, rows: DataFrame, at_most: int) -> DataFrame:
+    """Narrow ``stored`` by a broadcast of hashes, keeping every row that is among ``rows``.
+
+    A batch with too many hashes for that first finds the few that are stored, which shuffles one
+    number per stored row. If even those are too many, all stored rows stay.
+    """
+    row_hash = F.xxhash64(*rows.columns)
+    hashes = rows.select(row_hash.alias("hash"))
+    if not fits_broadcast(hashes, at_most):
+        known = stored.select(row_hash.alias("hash"))
+        hashes = materialize(hashes.distinct().join(known, "hash", "left_semi"))
+        if not fits_broadcast(hashes, hashes.count()):
+            return stored
+    return stored.join(F.broadcast(hashes), row_hash == F.col("hash"), "left_semi")
+
+
 def _valid_hour(warehouse: Warehouse, rules: CleaningRules) -> Column:
     return F.when(rules.accepts(), pickup_hour(warehouse.reporting_zone()))
 

@@ -6,7 +6,7 @@ import pytest
 
 from ridemart.commit_log import CommitLog
 from ridemart.errors import LayoutError
-from ridemart.operators import activity, kpis
+from ridemart.operators import activity, joins, kpis
 from ridemart.plans import upkeep
 from ridemart.rules import CleaningRules
 from ridemart.schema import HOUR, MONTH
@@ -61,6 +61,17 @@ def test_a_merge_adds_only_unseen_trips_and_can_be_repeated(spark, warehouse):
         assert_same_rows(warehouse.trips(), trips_of(spark, loaded + new))
 
 
+@pytest.mark.parametrize("broadcast_bytes", [0, 100], ids=["no hash fits", "stored hashes fit"])
+def test_a_batch_too_large_to_broadcast_doubles_nothing(
+    spark, warehouse, monkeypatch, broadcast_bytes
+):
+    rows = [row(at=later(seconds=no), tip=NAN, VendorID=None) for no in range(40)]
+    merge(warehouse, [*rows[:20], row(tip=0.0)])
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", broadcast_bytes)
+    merge(warehouse, [*rows[17:], row(tip=-0.0)] * 2)
+    assert_same_rows(warehouse.trips(), trips_of(spark, [*rows, row(tip=0.0)]))
+
+
 @pytest.mark.parametrize("committed", [False, True], ids=["before commit", "during commit"])
 def test_a_merge_repeated_after_a_kill_doubles_nothing(spark, warehouse, committed):
     loaded, batch = [row()], [row(at=later(days=31)), row(at=later(days=32))]
