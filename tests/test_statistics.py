@@ -43,6 +43,18 @@ def test_clipping_stops_at_its_limit_also_with_too_many_zones_to_broadcast(spark
     assert_same_rows(found, list(clipped_one_zone_at_a_time(clean(rows), max_trims=3)))
 
 
+@pytest.mark.parametrize("max_trims", [0, 5])
+def test_zones_that_settle_at_different_trims_are_each_reported_once(spark, max_trims):
+    outliers = [10.0 + 0.01 * 5**power for power in range(8)]
+    rows = [
+        row(at=later(seconds=no), fare=fare, zone=zone)
+        for zone, n_outliers in [(1, 0), (2, 3), (3, 4), (None, 8)]
+        for no, fare in enumerate([10.0] * 30 + outliers[:n_outliers])
+    ]
+    found = clipped_fare_rates(trips_of(spark, rows), max_trims=max_trims)
+    assert_same_rows(found, list(clipped_one_zone_at_a_time(clean(rows), max_trims)))
+
+
 def test_a_fare_on_the_fence_is_no_outlier(spark):
     fares = [9.79, 9.8, *[10.1] * 4, *[10.3] * 4, 10.6, 10.61]
     rows = [row(at=later(seconds=no), fare=fare) for no, fare in enumerate(fares)]
