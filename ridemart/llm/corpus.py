@@ -74,8 +74,21 @@ def without(rows: DataFrame, ids: DataFrame) -> DataFrame:
 
 
 def _filter_by_id(rows: DataFrame, ids: DataFrame, how: str) -> DataFrame:
-    """Broadcasts the ids if their count allows it, and is a shuffle join otherwise."""
-    ids = ids.select("doc_id")
-    if fits_broadcast(ids, ids.count()):
-        ids = F.broadcast(ids)
-    return rows.alias("rows").join(ids.alias("ids"), F.expr("rows.doc_id = ids.doc_id"), how)
+    """Broadcasts the ids as a bitmap if its size allows it, and is a shuffle join otherwise.
+
+    The bitmap has a row per 64 neighbouring ids of which any is listed. For documents that are
+    numbered consecutively it stays small however many of them are listed.
+    """
+    ids = ids.select(F.col("doc_id").cast("long"))
+    bitmap = ids.groupBy(F.expr("shiftright(doc_id, 6) AS word")).agg(
+        F.expr("bit_or(shiftleft(1L, int(doc_id & 63))) AS bits")
+    )
+    if fits_broadcast(bitmap, bitmap.count()):
+        listed = F.broadcast(bitmap)
+        is_listed = (
+            "shiftright(bigint(rows.doc_id), 6) = ids.word"
+            " AND bit_get(ids.bits, int(bigint(rows.doc_id) & 63)) = 1"
+        )
+    else:
+        listed, is_listed = ids, "rows.doc_id = ids.doc_id"
+    return rows.alias("rows").join(listed.alias("ids"), F.expr(is_listed), how)
