@@ -11,7 +11,7 @@ from collections.abc import Iterator
 
 import numpy as np
 
-from ridemart.llm.vectors import values_at, run_starts
+from ridemart.llm.vectors import run_starts, values_at
 
 # Every remainder modulo the period is the difference of two members of the cover.
 PERIOD = 32
