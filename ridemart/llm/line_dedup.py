@@ -2,8 +2,10 @@
 
 Each line is hashed, a polynomial hash rolls over the line hashes, and a chunk of lines ends where
 that hash divides by the mean chunk length. A boundary depends on the last few lines only, so a
-block is cut alike wherever it stands. Fingerprints find the chunks that may repeat; only those are
-then shuffled with their text and compared byte for byte. Everything is a built-in Spark expression.
+block is cut alike wherever it stands. Repeated chunks go first. They leave short blocks and the
+edges of long ones, which a window finds that slides over the rest line by line. Fingerprints find
+the chunks and windows that may repeat; only those are then shuffled with their text and compared
+byte for byte. Everything is a built-in Spark expression.
 """
 
 from functools import reduce
@@ -11,7 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ridemart.llm.corpus import WORD, texts
+from ridemart.llm.corpus import WORD, only, texts
 from ridemart.llm.expressions import let
 from ridemart.storage import materialize
 
@@ -22,13 +24,15 @@ _BASE = 1_000_003
 def remove_repeated_lines(
     docs: DataFrame, mean_lines: int = 3, window_lines: int = 2, min_lines: int = 2
 ) -> DataFrame:
-    """Keep the first occurrence of each chunk of lines, by ``doc_id`` and line, and cut the others.
+    """Cut every run of lines that also stands earlier in the corpus, by ``doc_id`` and line.
 
-    Returns, per document, ``doc_id``, ``n_lines``, the ``removed`` chunks as ranges ``[start,
-    end)`` of line numbers from zero, and the remaining ``text``. Lines end at ``\\n``. A chunk with
-    fewer than ``min_lines`` lines that hold a word always stays. A null or empty text is one empty
-    line and comes back empty. Rows without an id are left out, of rows that share one the greatest
-    text counts, other columns play no role, and an empty table gives no rows.
+    A run counts if at least ``min_lines`` of its lines hold a word, wherever chunk borders fall.
+    The blank lines on either side go with it if an earlier copy has the very same ones there.
+
+    Returns, per document, ``doc_id``, ``n_lines``, the maximal ``removed`` ranges ``[start, end)``
+    of line numbers from zero, and the remaining ``text``. Lines end at ``\\n``. A null or empty text
+    is one empty line and comes back empty. Rows without an id are left out, of rows that share one
+    the greatest text counts, other columns play no role, and an empty table gives no rows.
 
     Chunks have ``mean_lines`` lines on average, and the hash rolls over ``window_lines`` lines.
     """
@@ -37,8 +41,11 @@ def remove_repeated_lines(
     corpus = texts(docs)
     lines = F.split("text", "\n")
     cut = let(lines, lambda bound: _chunks(bound, mean_lines, window_lines, min_lines))
-    suspects = _sharing_a_fingerprint(materialize(corpus.select("doc_id", F.inline(cut))))
-    removed = materialize(_ranges_by_document(_later_copies(suspects, corpus)))
+    chunks = _repeats(corpus.select("doc_id", F.inline(cut)), corpus)
+    slid = let(lines, lambda bound: _windows(bound, min_lines))
+    windows = _repeats(_not_within(corpus.select("doc_id", F.inline(slid)), chunks), corpus)
+    found = _ranges_by_document(chunks.unionByName(windows))
+    removed = materialize(found.withColumn("ranges", _merged(F.col("ranges"))))
 
     ranges = F.coalesce("ranges", F.array())
     return corpus.join(removed, "doc_id", "left").select(
@@ -62,43 +69,95 @@ def _chunks(lines: Column, mean_lines: int, window_lines: int, min_lines: int) -
         return F.filter(F.sequence(F.lit(0), F.size(hashes)), is_border)
 
     def chunk(start: Column, end: Column) -> Column:
-        content = _between(lines, start, end)
-        worded = F.size(F.filter(content, lambda line: line.rlike(WORD)))
-        fields = start.alias("start"), end.alias("end"), F.xxhash64(content).alias("fingerprint")
-        return F.when(end.isNotNull() & (worded >= min_lines), F.struct(*fields))
+        worded = F.size(F.filter(_between(lines, start, end), lambda line: line.rlike(WORD)))
+        return F.when(end.isNotNull() & (worded >= min_lines), _fingerprinted(lines, start, end))
 
     hashes = F.transform(lines, lambda line: F.pmod(F.xxhash64(line), _MODULUS))
     chunks = let(let(hashes, borders), lambda at: F.zip_with(at, F.slice(at, 2, F.size(at)), chunk))
     return F.array_compact(chunks)
 
 
-def _sharing_a_fingerprint(chunks: DataFrame) -> DataFrame:
-    shared = materialize(chunks.groupBy("fingerprint").count().where("count > 1"))
-    return chunks.join(shared, "fingerprint", "left_semi")
+def _windows(lines: Column, min_lines: int) -> Column:
+    """``start``, ``end`` and ``fingerprint`` of every ``min_lines`` successive lines with a word.
+
+    Where blank lines precede or follow a window, it is listed with them as well.
+    """
+
+    def windows_after(marks: Column, index: Column) -> Column:
+        first, last, following = (F.get(marks, index + n) for n in (1, min_lines, min_lines + 1))
+        top = marks[index] + 1
+        windows = F.array(
+            _fingerprinted(lines, first, last + 1),
+            F.when(top < first, _fingerprinted(lines, top, last + 1)),
+            F.when(following > last + 1, _fingerprinted(lines, first, following)),
+        )
+        return F.when(following.isNotNull(), F.array_compact(windows))
+
+    # The numbers of the lines with a word, and a mark beyond either end of the text.
+    numbers = F.sequence(F.lit(-1), F.size(lines))
+    marks = F.filter(numbers, lambda line: F.coalesce(F.get(lines, line).rlike(WORD), F.lit(True)))
+    listed = let(marks, lambda at: F.transform(at, lambda _, index: windows_after(at, index)))
+    return F.flatten(F.array_compact(listed))
+
+
+def _fingerprinted(lines: Column, start: Column, end: Column) -> Column:
+    fingerprint = F.xxhash64(_between(lines, start, end))
+    return F.struct(start.alias("start"), end.alias("end"), fingerprint.alias("fingerprint"))
+
+
+def _not_within(windows: DataFrame, chunks: DataFrame) -> DataFrame:
+    """Drop the windows inside a repeated chunk: they go with it, and its first copy holds them."""
+    line = F.explode(F.sequence("start", F.col("end") - 1)).alias("line")
+    gone = chunks.select(F.col("doc_id").alias("holder"), line, F.col("end").alias("border"))
+    is_inside = F.expr("doc_id = holder AND start = line AND `end` <= border")
+    return windows.join(gone.hint("merge"), is_inside, "left_anti")
+
+
+def _repeats(runs: DataFrame, corpus: DataFrame) -> DataFrame:
+    return materialize(_later_copies(_sharing_a_fingerprint(materialize(runs)), corpus))
+
+
+def _sharing_a_fingerprint(runs: DataFrame) -> DataFrame:
+    shared = materialize(runs.groupBy("fingerprint").count().where("count > 1"))
+    return runs.join(shared, "fingerprint", "left_semi")
 
 
 def _later_copies(suspects: DataFrame, corpus: DataFrame) -> DataFrame:
-    """The suspects whose very bytes occur earlier in the corpus."""
+    """The suspects whose very bytes occur earlier in the corpus. Their text is shuffled once."""
 
-    def with_content(lines: Column, chunk: Column) -> Column:
-        content = F.array_join(_between(lines, chunk["start"], chunk["end"]), "\n")
-        return chunk.withField("content", content)
+    def with_content(lines: Column, run: Column) -> Column:
+        content = F.array_join(_between(lines, run["start"], run["end"]), "\n")
+        return run.withField("content", content)
 
     filled = let(
         F.split("text", "\n"),
-        lambda lines: F.transform("ranges", lambda chunk: with_content(lines, chunk)),
+        lambda lines: F.transform("ranges", lambda run: with_content(lines, run)),
     )
-    holders = corpus.join(_ranges_by_document(suspects), "doc_id")
-    chunks = materialize(holders.select("doc_id", F.inline(filled)))
+    held = materialize(_ranges_by_document(suspects))
+    # The ranges grow with the corpus and are larger in memory than stored, so none is broadcast.
+    holders = only(corpus, held).join(held.hint("merge"), "doc_id")
+    runs = holders.select("doc_id", F.inline(filled))
 
-    position = F.struct("doc_id", "start")
-    firsts = materialize(chunks.groupBy("content").agg(F.min(position).alias("first")))
-    return chunks.join(firsts, "content").where(position > F.col("first"))
+    position = ["doc_id", "start", "end"]
+    firsts = runs.groupBy("content").agg(F.min(F.struct(*position)).alias("at")).select("at.*")
+    return held.select("doc_id", F.inline("ranges")).join(firsts, position, "left_anti")
 
 
-def _ranges_by_document(chunks: DataFrame) -> DataFrame:
+def _ranges_by_document(runs: DataFrame) -> DataFrame:
     ranges = F.sort_array(F.collect_list(F.struct("start", "end")))
-    return chunks.groupBy("doc_id").agg(ranges.alias("ranges"))
+    return runs.groupBy("doc_id").agg(ranges.alias("ranges"))
+
+
+def _merged(ranges: Column) -> Column:
+    """The ranges in order, with those that overlap or touch made one."""
+
+    def maximal(covered: Column) -> Column:
+        successors = F.transform(covered, lambda line: line + 1)
+        starts, ends = F.array_except(covered, successors), F.array_except(successors, covered)
+        return F.arrays_zip(starts.alias("start"), ends.alias("end"))
+
+    covered = F.transform(ranges, lambda each: F.sequence(each["start"], each["end"] - 1))
+    return let(F.sort_array(F.flatten(covered)), maximal)
 
 
 def _text_outside(lines: Column, ranges: Column) -> Column:

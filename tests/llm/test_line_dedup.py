@@ -6,28 +6,44 @@ from pyspark.sql import functions as F
 from ridemart.llm import line_dedup
 from ridemart.llm.line_dedup import remove_repeated_lines
 from ridemart.session import literal_frame
-from tests.llm.corpora import by_id, corpus, odd_rows, prose, texts_by_id
+from tests.llm.corpora import by_id, corpus, odd_rows, prose, runs, texts_by_id
 
 MODULUS = 2**31 - 1
 
 
+def lines_in_earlier_runs(lines, trie, ends):
+    """Flag the lines of repeated runs of any length that split no stretch of blank lines."""
+    worded = [bool(line.encode().strip()) for line in lines]
+    is_edge = [above or below for above, below in pairwise([True, *worded, True])]
+    gone = [False] * len(lines)
+    for start in filter(is_edge.__getitem__, range(len(lines))):
+        node, n_worded, reach = None, 0, start
+        for end in range(start + 1, len(lines) + 1):
+            node = trie.setdefault((node, lines[end - 1]), len(trie))
+            n_worded += worded[end - 1]
+            if is_edge[end] and n_worded >= 2:
+                reach = end if node in ends else reach
+                ends.add(node)
+        gone[start:reach] = [True] * (reach - start)
+    return gone
+
+
 def brute_force(spark, rows):
     lines_of = {doc_id: text.split("\n") for doc_id, text in texts_by_id(rows).items()}
     every = literal_frame(spark, zip(chain(*lines_of.values())), "line string")
     hash_of = dict(every.select("line", F.pmod(F.xxhash64("line"), MODULUS)).collect())
-    seen, expected = set(), {}
+    seen, trie, ends, expected = set(), {}, set(), {}
     for doc_id, lines in lines_of.items():
         hashes = pairwise([0, *(hash_of[line] for line in lines[:-1])])
         cuts = [at for at, (a, b) in enumerate(hashes, 1) if (a * 1_000_003 + b) % MODULUS % 3 == 0]
-        removed, kept = [], []
+        gone = lines_in_earlier_runs(lines, trie, ends)
         for start, end in pairwise([0, *cuts, len(lines)]):
             chunk = tuple(lines[start:end])
             if chunk in seen and sum(bool(line.encode().strip()) for line in chunk) >= 2:
-                removed.append((start, end))
-            else:
-                kept += chunk
+                gone[start:end] = [True] * len(chunk)
             seen.add(chunk)
-        expected[doc_id] = (len(lines), removed, "\n".join(kept))
+        kept = (line for line, is_gone in zip(lines, gone) if not is_gone)
+        expected[doc_id] = (len(lines), runs(gone), "\n".join(kept))
     return expected
 
 
@@ -51,6 +67,20 @@ def test_a_shifted_block_goes_from_all_but_its_first_document(spark):
         assert lost <= set(block)
 
 
+def test_shifted_blocks_of_two_to_six_lines_go_whole(spark):
+    rows, expected = [], {}
+    for number in range(50):
+        block = [f"block {number} line {line}" for line in range(2 + number % 5)]
+        for shift in range(4):
+            doc_id = len(rows)
+            own = [f"document {doc_id} line {line}" for line in range(3)]
+            text = "\n".join(own[:shift] + block + own[shift:])
+            rows.append((doc_id, text))
+            outcome = ([(shift, shift + len(block))], "\n".join(own)) if shift else ([], text)
+            expected[doc_id] = (len(own + block), *outcome)
+    assert by_id(remove_repeated_lines(corpus(spark, rows))) == expected
+
+
 def test_single_lines_and_blank_lines_stay(spark):
     rows = [(doc_id, text) for doc_id, text in enumerate(["one line", "\n\n \n\nword\n\n\n"] * 2)]
     result = by_id(remove_repeated_lines(corpus(spark, rows)))
