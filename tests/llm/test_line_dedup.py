@@ -81,6 +81,20 @@ def test_shifted_blocks_of_two_to_six_lines_go_whole(spark):
     assert by_id(remove_repeated_lines(corpus(spark, rows))) == expected
 
 
+def test_an_exact_copy_of_several_lines_comes_back_empty(spark):
+    rng = random.Random(3)
+    rows, expected = [], {}
+    for doc_id in range(60):
+        lines = [f"document {doc_id} line {line}" for line in range(2 + doc_id % 11)]
+        for blank in rng.choices(["", " ", "\r"], k=doc_id % 5):
+            lines.insert(rng.choice([0, 1, len(lines)]), blank)
+        text = "\n".join(lines)
+        rows += [(doc_id, text), (doc_id + 100, text)]
+        expected[doc_id] = (len(lines), [], text)
+        expected[doc_id + 100] = (len(lines), [(0, len(lines))], "")
+    assert by_id(remove_repeated_lines(corpus(spark, rows))) == expected
+
+
 def test_single_lines_and_blank_lines_stay(spark):
     rows = [(doc_id, text) for doc_id, text in enumerate(["one line", "\n\n \n\nword\n\n\n"] * 2)]
     result = by_id(remove_repeated_lines(corpus(spark, rows)))
