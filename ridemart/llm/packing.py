@@ -11,13 +11,13 @@ from collections.abc import Mapping
 from itertools import accumulate
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridemart.llm.corpus import materialize_python_pass, text_or_empty, texts
 from ridemart.llm.running import running_totals
 from ridemart.llm.tokenizer import Tokenizer
-from ridemart.storage import materialize
+from ridemart.storage import materialize, materialize_result
 
 
 def optimal_boundaries(histogram: Mapping[int, int], max_buckets: int) -> list[int]:
@@ -126,13 +126,54 @@ def fill_batches(plan: DataFrame, docs: DataFrame, tokenizer: Tokenizer, pad_id:
         return each.withField("ids", F.slice("ids", each["token_start"] + 1, each["n_tokens"]))
 
     pieces = encoded.select("doc_id", F.inline(F.transform("pieces", with_ids)))
+    return _padded_batches(plan.join(pieces, ["doc_id", *piece]), pad_id)
+
+
+def pack_and_fill(
+    docs: DataFrame, tokenizer: Tokenizer, pad_id: int, max_length: int = 4096, **options: int
+) -> tuple[DataFrame, DataFrame]:
+    """The plan of :func:`pack_documents` and its batches, in the form of :func:`fill_batches`.
+
+    Each text is tokenized once and never shuffled. As no text is looked up by ``doc_id``, rows
+    that lack or share an id are filled with their own tokens too.
+    """
+    tokens = docs.select("doc_id", tokenizer.encode(text_or_empty(), compact=True).alias("ids"))
+    labels = {
+        "row": F.monotonically_increasing_id(),
+        "n_tokens": F.size("ids").cast("long"),
+        "content": F.xxhash64("ids"),
+    }
+    encoded = materialize_python_pass(tokens.withColumns(labels))
+    plan = materialize_result(lambda: pack_batches(encoded, max_length, **options))
+
+    # The places grow with the corpus, so they are never broadcast.
+    places = _with_rows(plan, encoded.drop("ids"), max_length).hint("shuffle_hash")
+    own_ids = F.slice("ids", F.col("token_start") + 1, F.col("n_tokens"))
+    sequences = encoded.select("row", "ids").join(places, "row").withColumn("ids", own_ids)
+    gathered = sequences.repartition("batch_id").withColumn("ids", tokenizer.expand(F.col("ids")))
+    return plan, _padded_batches(gathered, pad_id)
+
+
+def _with_rows(plan: DataFrame, rows: DataFrame, max_length: int) -> DataFrame:
+    """Give each planned sequence the ``row`` it is cut from, pairing equal-looking ones in turn."""
+    identity = ["doc_id", "copy", "token_start", "n_tokens"]
+
+    def key(*order: str) -> Column:
+        turn = F.row_number().over(Window.partitionBy(*identity).orderBy(*order))
+        return F.struct(*identity, turn.alias("turn")).alias("key")
+
+    equal_rows = Window.partitionBy("doc_id", "n_tokens").orderBy("content", "row")
+    copies = rows.withColumn("copy", F.row_number().over(equal_rows).cast("long") - 1)
+    pieces = _pieces(copies, max_length).select(key("content", "row"), "row")
+    return plan.select("*", key("batch_id", "slot")).join(pieces, "key").drop("key")
+
+
+def _padded_batches(sequences: DataFrame, pad_id: int) -> DataFrame:
     padding = F.array_repeat(F.lit(pad_id), F.col("padded_length") - F.size("ids"))
     sequence = F.struct("slot", "n_tokens", F.concat("ids", padding).alias("ids"))
     in_order = F.sort_array(F.collect_list(sequence))
-    return (
-        plan.join(pieces, ["doc_id", *piece])
-        .groupBy("batch_id")
-        .agg(in_order["n_tokens"].alias("lengths"), in_order["ids"].alias("input_ids"))
+    return sequences.groupBy("batch_id").agg(
+        in_order["n_tokens"].alias("lengths"), in_order["ids"].alias("input_ids")
     )
 
 
@@ -140,12 +181,17 @@ def _sequences(lengths: DataFrame, max_length: int) -> DataFrame:
     """The pieces of every row. Counts are stored first, as a filter would compute them again."""
     counted = materialize_python_pass(lengths.select("doc_id", F.col("n_tokens").cast("long")))
     rows = counted.where("n_tokens > 0").groupBy("doc_id", "n_tokens").count()
+    copies = rows.withColumn("copy", F.explode(F.sequence(F.lit(0), F.col("count") - 1)))
+    return _pieces(copies.drop("count"), max_length)
+
+
+def _pieces(rows: DataFrame, max_length: int) -> DataFrame:
+    """Split the ``n_tokens`` of every row into pieces, each with its ``token_start``."""
     starts = F.sequence(F.lit(0), F.col("n_tokens") - 1, F.lit(max_length))
     return (
-        rows.withColumn("copy", F.explode(F.sequence(F.lit(0), F.col("count") - 1)))
+        rows.where("n_tokens > 0")
         .withColumn("token_start", F.explode(starts))
         .withColumn("n_tokens", F.least(F.expr("n_tokens - token_start"), F.lit(max_length)))
-        .drop("count")
     )
 
 

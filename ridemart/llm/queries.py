@@ -11,16 +11,18 @@ from ridemart.llm.exact_dedup import exact_duplicates, without_whitespace
 from ridemart.llm.line_dedup import remove_repeated_lines
 from ridemart.llm.mixing import Mix, mix_sources, repeating_weights
 from ridemart.llm.near_dedup import near_duplicates
-from ridemart.llm.packing import pack_documents
+from ridemart.llm.packing import pack_and_fill
 from ridemart.llm.quality import quality_report
 from ridemart.llm.suffix_dedup import remove_repeated_strings
 from ridemart.llm.tokenizer import Tokenizer
 from ridemart.sources.dataset import load_table
+from ridemart.storage import materialize
 
 DOCUMENTS = "documents"
 CONVERSATIONS = "conversations"
 
 BASE_RULES = ["too_few_words", "repeated_phrases"]
+PAD_ID = 0
 
 
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,8 +79,11 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def length_bucket_packing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The bucket, batch and slot of every sequence that the documents are cut into."""
-    return pack_documents(load_table(spark, data_dir, DOCUMENTS), Tokenizer.load())
+    """The bucket, batch and slot of every sequence, and a digest of its batch's padded tokens."""
+    docs = load_table(spark, data_dir, DOCUMENTS)
+    plan, batches = pack_and_fill(docs, Tokenizer.load(), PAD_ID)
+    digests = batches.select("batch_id", F.xxhash64("lengths", "input_ids").alias("batch_digest"))
+    return plan.join(materialize(digests), "batch_id").select(*plan.columns, "batch_digest")
 
 
 def chat_formatting(spark: SparkSession, data_dir: str) -> DataFrame:

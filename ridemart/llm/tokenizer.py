@@ -50,16 +50,30 @@ class Tokenizer:
 
         return count_tokens(text.cast("binary"))
 
-    def encode(self, text: Column) -> Column:
-        """The token ids of each text."""
+    def encode(self, text: Column, compact: bool = False) -> Column:
+        """The token ids of each text.
 
-        @F.arrow_udf("array<int>")
+        If ``compact``, they take 16 bits where the vocabulary allows; :meth:`expand` restores them.
+        """
+        name, kind = ("short", np.int16) if compact and self._fits_16_bits() else ("int", np.int32)
+
+        @F.arrow_udf(f"array<{name}>")
         def token_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            lists = pa.list_(pa.from_numpy_dtype(kind))
             for encoded in self._encode_batches(batches):
-                yield pa.array([ids.view("int32") for ids in encoded], pa.list_(pa.int32()))
+                yield pa.array([ids.astype(kind) for ids in encoded], lists)
 
         return token_ids(text.cast("binary"))
 
+    def expand(self, ids: Column) -> Column:
+        """The token ids that compact ones stand for."""
+        if not self._fits_16_bits():
+            return ids
+        return F.transform(ids, lambda each: each.cast("int").bitwiseAND(0xFFFF))
+
+    def _fits_16_bits(self) -> bool:
+        return all(int(rank) < 2**16 for rank in self.rank_file.split()[1::2])
+
     def _encode_batches(self, batches: Iterator[pa.Array]) -> Iterator[Iterator[np.ndarray]]:
         entries = map(bytes.split, self.rank_file.splitlines())
         ranks = {base64.b64decode(token): int(rank) for token, rank in entries}

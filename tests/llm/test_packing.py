@@ -4,9 +4,19 @@ from itertools import combinations
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
-from ridemart.llm.packing import fill_batches, optimal_boundaries, pack_batches, pack_documents
+from ridemart.llm import queries
+from ridemart.llm.packing import (
+    fill_batches,
+    optimal_boundaries,
+    pack_and_fill,
+    pack_batches,
+    pack_documents,
+)
+from ridemart.llm.tokenizer import Tokenizer
 from ridemart.session import literal_frame
+from ridemart.sources.dataset import table_path
 from tests.llm.corpora import corpus, odd_rows, prose
 
 
@@ -74,3 +84,46 @@ def test_filled_batches_give_back_every_text(spark, byte_tokenizer):
         assert ids[length:] == [-1] * (row.padded_length - row.n_tokens)
         restored[row.doc_id, row.copy] += bytes(ids[:length])
     assert [(i, text.decode()) for (i, _), text in restored.items()] == sorted(rows + rows[:5])
+
+
+def test_rows_that_lack_or_share_an_id_are_filled_with_their_own_tokens(spark, byte_tokenizer):
+    rows = [(None, "abcdef"), (None, "ghijkl"), (1, "mnopq"), (1, "rstuvwx"), (2, None)]
+    rows += [(3, "yz")] * 2
+    docs = corpus(spark, rows, clashing=True)
+    plan, filled = pack_and_fill(docs, byte_tokenizer, -1, 4, max_buckets=2, batch_tokens=8)
+    batches = {row.batch_id: row for row in filled.collect()}
+
+    found = Counter()
+    for row in plan.collect():
+        ids = batches[row.batch_id].input_ids[row.slot]
+        assert ids[row.n_tokens :] == [-1] * (row.padded_length - row.n_tokens)
+        found[row.doc_id, row.token_start, bytes(ids[: row.n_tokens]).decode()] += 1
+    pieces = ((i, at, text[at : at + 4]) for i, text in rows for at in range(0, len(text or ""), 4))
+    assert found == Counter(pieces)
+
+
+def test_the_query_digests_every_padded_batch(spark, byte_tokenizer, tmp_path, monkeypatch):
+    monkeypatch.setattr(Tokenizer, "load", lambda: byte_tokenizer)
+    rng = random.Random(3)
+    texts = {doc_id: prose(rng, rng.randint(1, 900)) for doc_id in range(40)}
+    corpus(spark, texts.items()).write.parquet(table_path(str(tmp_path), "documents"))
+    result = queries.length_bucket_packing(spark, str(tmp_path)).collect()
+    assert sum(row.n_tokens for row in result) == len("".join(texts.values()).encode())
+
+    lengths, padded = defaultdict(list), defaultdict(list)
+    for row in sorted(result, key=lambda row: row.slot):
+        ids = texts[row.doc_id].encode()[row.token_start :][: row.n_tokens]
+        lengths[row.batch_id].append(len(ids))
+        padded[row.batch_id].append([*ids, *[queries.PAD_ID] * (row.padded_length - len(ids))])
+    batches = zip(lengths, lengths.values(), padded.values())
+    expected = literal_frame(spark, batches, "id long, lengths array<long>, ids array<array<int>>")
+    digests = dict(expected.select("id", F.xxhash64("lengths", "ids")).collect())
+    assert all(row.batch_digest == digests[row.batch_id] for row in result)
+
+
+def test_compact_ids_expand_to_the_same_ids_in_any_vocabulary(spark, byte_tokenizer):
+    for rank in (2**15, 2**16 - 1, 2**16):
+        # The rank of the token 'ab' is made up for the test.
+        tokenizer = Tokenizer("wide", byte_tokenizer.rank_file + b"YWI= %d\n" % rank)
+        ids = tokenizer.expand(tokenizer.encode(F.col("text"), compact=True))
+        assert corpus(spark, [(1, "abc")]).select(ids).first()[0] == [rank, ord("c")]
