@@ -8,8 +8,8 @@ import re
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable, Sequence
-from contextlib import closing
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import closing, contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
@@ -29,6 +29,17 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{_scratch_root(spark)}/{label}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession) -> Iterator[str]:
+    """A new path in scratch space, which is freed when the block ends."""
+    folder = scratch_path(spark, "interim")
+    try:
+        yield folder
+    finally:
+        file_system, path = _resolve(spark, folder)
+        file_system.delete(path, True)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Write ``rows`` to scratch space and return them as read from there.
 

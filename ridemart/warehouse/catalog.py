@@ -2,6 +2,7 @@
 
 import json
 import logging
+import math
 import re
 import secrets
 from collections.abc import Collection, Mapping
@@ -22,6 +23,7 @@ from ridemart.errors import ConcurrentWriteError, LayoutError, TableExistsError
 from ridemart.schema import MONTH
 from ridemart.session import concurrently, literal_frame
 from ridemart.warehouse.registry import Registry
+from ridemart.warehouse.runs import join_runs
 from ridemart.warehouse.tables import CLEAN_TRIPS, CORE_TABLES, QUARANTINE, TRIP_ARCHIVE, Table
 from ridemart.warehouse.versions import VERSIONS_FOLDER, Snapshot, Version, month_partition
 
@@ -32,6 +34,9 @@ SAVE_MODES = ("error", "append", "ignore", "overwrite")
 
 REPORTING_ZONE = "reporting_zone"
 
+# A trip takes some 200 bytes while it is sorted, which is ten times its size in a file.
+SORT_ROWS = 1_000_000
+
 _NOT_FOUND = ("TABLE_OR_VIEW_NOT_FOUND", "SCHEMA_NOT_FOUND")
 _PREFIXED_NAME = re.compile(r"^(?:[A-Za-z_]\w*\.)+(\w+)$")
 
@@ -226,10 +231,17 @@ class Warehouse:
         """Write a new version of the table that no reader sees until it is published.
 
         ``ranges`` sets into how many pieces an ordered table's rows are cut; Spark decides if not.
+        Pieces of over ``SORT_ROWS`` rows are sorted as several runs in scratch space, then joined.
         """
         folder = _new_folder(table)
-        writer = _arranged(table, rows, ranges).write.partitionBy(list(table.partition_by))
-        writer.parquet(f"{self.location}/{folder}", compression="snappy")
+        target = f"{self.location}/{folder}"
+        runs = math.ceil(rows.count() / (ranges * SORT_ROWS)) if ranges and table.order_by else 1
+        if runs > 1:
+            with storage.scratch_folder(self.spark) as scratch:
+                _write_files(table, rows, scratch, ranges * runs)
+                join_runs(self.spark, table, scratch, target, runs)
+        else:
+            _write_files(table, rows, target, ranges)
         return self._version_in(table, folder)
 
     def stage_all(self, contents: Mapping[Table, DataFrame]) -> dict[Table, Version]:
@@ -302,6 +314,11 @@ def _new_folder(table: Table) -> str:
     return f"{VERSIONS_FOLDER}/{table.name}-{secrets.token_hex(8)}"
 
 
+def _write_files(table: Table, rows: DataFrame, folder: str, ranges: int | None) -> None:
+    writer = _arranged(table, rows, ranges).write.partitionBy(list(table.partition_by))
+    writer.parquet(folder, compression="snappy")
+
+
 def _arranged(table: Table, rows: DataFrame, ranges: int | None = None) -> DataFrame:
     """The table's columns, spread so that not every task writes a sliver of every partition."""
     rows = rows.to(StructType.fromDDL(table.schema))

@@ -2,7 +2,9 @@ from collections import Counter
 from datetime import date, datetime
 from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from ridemart.commit_log import CommitLog
 from ridemart.errors import LayoutError
@@ -11,11 +13,11 @@ from ridemart.plans import upkeep
 from ridemart.rules import CleaningRules
 from ridemart.schema import HOUR, MONTH
 from ridemart.sources.dataset import MONTHLY_FILES, table_path
-from ridemart.warehouse import summaries, tables
+from ridemart.warehouse import catalog, summaries, tables
 from ridemart.warehouse.archive import archive_trips
 from ridemart.warehouse.backfill import backfill_reissued_files
 from ridemart.warehouse.catalog import Warehouse
-from ridemart.warehouse.compaction import compact_trips
+from ridemart.warehouse.compaction import compact_trips, files_per_month
 from ridemart.warehouse.incremental import merge_records, upsert_revenue_summary
 from ridemart.warehouse.publish import publish_kpis_from_stored_trips
 from ridemart.warehouse.quarantine import quarantine_rejects, readmit_quarantined
@@ -285,6 +287,34 @@ def test_compaction_merges_the_files_of_scattered_months_and_changes_no_trip(spa
     assert not any(urlparse(superseded).path in file for file in warehouse.trips().inputFiles())
 
 
+@pytest.mark.parametrize("n_files", [1, 3])
+def test_compaction_fills_large_ordered_files_from_small_sorts(
+    spark, warehouse, monkeypatch, n_files
+):
+    rows = [row(at=later(minutes=no), tip=NAN, VendorID=None) for no in range(1160)]
+    rows += [row(at=later(days=31, minutes=no)) for no in range(40)]
+    for batch in range(7):
+        warehouse.write(CLEAN_TRIPS_BY_MONTH, trips_of(spark, rows[batch::7]), "append")
+    sorted_at_once, arranged = [], catalog._arranged
+
+    def measured(*arguments):
+        in_order = arranged(*arguments)
+        sorted_at_once.extend(Counter(in_order.select(F.spark_partition_id()).collect()).values())
+        return in_order
+
+    monkeypatch.setattr(catalog, "_arranged", measured)
+    monkeypatch.setattr(catalog, "SORT_ROWS", 100, raising=False)
+    [(stored_bytes,)] = files_per_month(warehouse).agg(F.sum("bytes")).collect()
+    assert compact_trips(warehouse, stored_bytes // n_files + 1) == [date(2025, 1, 1), FEBRUARY]
+
+    assert max(sorted_at_once) <= 150
+    assert (len(files_of(warehouse, 1)), len(files_of(warehouse, 2))) == (n_files, 1)
+    files = (pq.ParquetFile(urlparse(at).path) for at in sorted(warehouse.trips().inputFiles()))
+    pickups = [time for file in files for time in file.read()["pickup_datetime"].to_pylist()]
+    assert pickups == sorted(pickups)
+    assert_same_rows(warehouse.trips(), trips_of(spark, rows))
+
+
 def test_a_failed_compaction_loses_no_trip(spark, warehouse, monkeypatch):
     rows = [row(zone=zone) for zone in range(3)]
     for record in rows:
