@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ridemart.operators.joins import fits_broadcast
 from ridemart.session import temporary_settings
-from ridemart.storage import materialize
+from ridemart.storage import materialize, materialize_bucketed
 
 WHITESPACE = " \t\n\x0b\x0c\r"
 WORD = r"[^\x20\x09-\x0D]+"
@@ -54,13 +54,13 @@ def words(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(WORD), 0)
 
 
-def materialize_python_pass(rows: DataFrame) -> DataFrame:
+def materialize_python_pass(rows: DataFrame, bucket_by: str | None = None) -> DataFrame:
     """Store what a Python function makes of whole texts, handing them over a few at a time.
 
     Spark's usual batches of ten thousand texts would stay in the memory of both JVM and workers.
     """
     with temporary_settings(rows.sparkSession, _SMALL_BATCHES):
-        return materialize(rows)
+        return materialize_bucketed(rows, bucket_by) if bucket_by else materialize(rows)
 
 
 def only(rows: DataFrame, ids: DataFrame) -> DataFrame:

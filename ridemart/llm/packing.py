@@ -11,6 +11,7 @@ from collections.abc import Mapping
 from itertools import accumulate
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,6 +20,9 @@ from ridemart.llm.running import running_totals
 from ridemart.llm.tokenizer import Tokenizer
 from ridemart.storage import materialize, materialize_result
 
+_BLOCK_ROWS = 1024
+_BATCH_SCHEMA = "batch_id long, lengths array<long>, input_ids array<array<int>>"
+
 
 def optimal_boundaries(histogram: Mapping[int, int], max_buckets: int) -> list[int]:
     """The ascending upper lengths of at most ``max_buckets`` buckets that pad the fewest tokens."""
@@ -120,13 +124,10 @@ def fill_batches(plan: DataFrame, docs: DataFrame, tokenizer: Tokenizer, pad_id:
     """
     piece = ["token_start", "n_tokens"]
     wanted = plan.groupBy("doc_id").agg(F.collect_set(F.struct(*piece)).alias("pieces"))
-    encoded = texts(docs).join(wanted, "doc_id").withColumn("ids", tokenizer.encode(F.col("text")))
-
-    def with_ids(each: Column) -> Column:
-        return each.withField("ids", F.slice("ids", each["token_start"] + 1, each["n_tokens"]))
-
-    pieces = encoded.select("doc_id", F.inline(F.transform("pieces", with_ids)))
-    return _padded_batches(plan.join(pieces, ["doc_id", *piece]), pad_id)
+    ids = tokenizer.encode(F.col("text"), compact=True)
+    encoded = texts(docs).join(wanted, "doc_id").withColumn("ids", ids)
+    pieces = encoded.select("doc_id", _cut(F.col("pieces"), tokenizer))
+    return _padded_batches(plan.join(pieces, ["doc_id", *piece]), tokenizer, pad_id)
 
 
 def pack_and_fill(
@@ -134,24 +135,32 @@ def pack_and_fill(
 ) -> tuple[DataFrame, DataFrame]:
     """The plan of :func:`pack_documents` and its batches, in the form of :func:`fill_batches`.
 
-    Each text is tokenized once and never shuffled. As no text is looked up by ``doc_id``, rows
-    that lack or share an id are filled with their own tokens too.
+    Each text is tokenized once and never shuffled, and its ids are shuffled only into their batch.
+    As no text is looked up by ``doc_id``, rows that lack or share an id are filled with their own
+    tokens too.
     """
     tokens = docs.select("doc_id", tokenizer.encode(text_or_empty(), compact=True).alias("ids"))
-    labels = {
-        "row": F.monotonically_increasing_id(),
-        "n_tokens": F.size("ids").cast("long"),
-        "content": F.xxhash64("ids"),
-    }
-    encoded = materialize_python_pass(tokens.withColumns(labels))
+    labelled = tokens.withColumn("row", F.monotonically_increasing_id()).selectExpr(
+        "*",
+        f"row div {_BLOCK_ROWS} AS block",
+        f"length(ids) div {tokenizer.compact_type().itemsize} AS n_tokens",
+    )
+    encoded = materialize_python_pass(labelled, bucket_by="block")
     plan = materialize_result(lambda: pack_batches(encoded, max_length, **options))
 
-    # The places grow with the corpus, so they are never broadcast.
-    places = _with_rows(plan, encoded.drop("ids"), max_length).hint("shuffle_hash")
-    own_ids = F.slice("ids", F.col("token_start") + 1, F.col("n_tokens"))
-    sequences = encoded.select("row", "ids").join(places, "row").withColumn("ids", own_ids)
-    gathered = sequences.repartition("batch_id").withColumn("ids", tokenizer.expand(F.col("ids")))
-    return plan, _padded_batches(gathered, pad_id)
+    # The places grow with the corpus, so they are never broadcast. They travel to the stored ids.
+    places = _places_by_block(_with_rows(plan, _with_content(encoded, tokenizer), max_length))
+    placed = encoded.join(places.hint("shuffle_hash"), "block")
+    sequences = placed.select(_cut(F.col("places")[F.col("row")], tokenizer))
+    return plan, _padded_batches(sequences, tokenizer, pad_id)
+
+
+def _with_content(encoded: DataFrame, tokenizer: Tokenizer) -> DataFrame:
+    """Replace ``ids`` by ``content``, which orders rows with the same ``doc_id`` in every run."""
+    if encoded.groupBy("doc_id").count().where("count > 1").isEmpty():
+        return encoded.withColumn("content", F.lit(0)).drop("ids")
+    content = tokenizer.fingerprint(F.col("ids"))
+    return materialize_python_pass(encoded.withColumn("content", content).drop("ids"))
 
 
 def _with_rows(plan: DataFrame, rows: DataFrame, max_length: int) -> DataFrame:
@@ -168,13 +177,52 @@ def _with_rows(plan: DataFrame, rows: DataFrame, max_length: int) -> DataFrame:
     return plan.select("*", key("batch_id", "slot")).join(pieces, "key").drop("key")
 
 
-def _padded_batches(sequences: DataFrame, pad_id: int) -> DataFrame:
-    padding = F.array_repeat(F.lit(pad_id), F.col("padded_length") - F.size("ids"))
-    sequence = F.struct("slot", "n_tokens", F.concat("ids", padding).alias("ids"))
-    in_order = F.sort_array(F.collect_list(sequence))
-    return sequences.groupBy("batch_id").agg(
-        in_order["n_tokens"].alias("lengths"), in_order["ids"].alias("input_ids")
+def _places_by_block(places: DataFrame) -> DataFrame:
+    """For each ``block`` of neighbouring rows, a map from a row to the ``places`` of its pieces."""
+    place = F.struct("token_start", "n_tokens", "padded_length", "batch_id", "slot")
+    return (
+        places.groupBy("row")
+        .agg(F.collect_list(place).alias("places"))
+        .groupBy(F.expr(f"row div {_BLOCK_ROWS} AS block"))
+        .agg(F.map_from_entries(F.collect_list(F.struct("row", "places"))).alias("places"))
+    )
+
+
+def _cut(pieces: Column, tokenizer: Tokenizer) -> Column:
+    """A row for each of the ``pieces``, with its own part of the compact ``ids``."""
+    width = tokenizer.compact_type().itemsize
+
+    def with_ids(each: Column) -> Column:
+        own = F.substring("ids", each["token_start"] * width + 1, each["n_tokens"] * width)
+        return each.withField("ids", own)
+
+    return F.inline(F.transform(pieces, with_ids))
+
+
+def _padded_batches(sequences: DataFrame, tokenizer: Tokenizer, pad_id: int) -> DataFrame:
+    """Expand and pad compact ``ids``. A group is one batch, so the token budget bounds it."""
+    kind = tokenizer.compact_type()
+
+    def pad(batch: pa.Table) -> pa.Table:
+        batch = batch.sort_by("slot")
+        padded = np.full((len(batch), batch["padded_length"][0].as_py()), pad_id, np.int32)
+        for sequence, compact in zip(padded, batch["ids"].to_pylist()):
+            ids = np.frombuffer(compact, kind)
+            sequence[: len(ids)] = ids
+        starts = np.arange(0, padded.size + 1, padded.shape[1], np.int32)
+        rows = pa.ListArray.from_arrays(starts, padded.ravel())
+        return pa.table(
+            {
+                "batch_id": batch["batch_id"][:1],
+                "lengths": [batch["n_tokens"].to_numpy()],
+                "input_ids": pa.ListArray.from_arrays([0, len(rows)], rows),
+            }
+        )
+
+    used = sequences.selectExpr(
+        "bigint(batch_id)", "slot", "bigint(n_tokens)", "padded_length", "ids"
     )
+    return used.groupBy("batch_id").applyInArrow(pad, _BATCH_SCHEMA)
 
 
 def _sequences(lengths: DataFrame, max_length: int) -> DataFrame:

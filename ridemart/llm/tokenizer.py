@@ -53,26 +53,35 @@ class Tokenizer:
     def encode(self, text: Column, compact: bool = False) -> Column:
         """The token ids of each text.
 
-        If ``compact``, they take 16 bits where the vocabulary allows; :meth:`expand` restores them.
+        If ``compact``, they are the bytes of an array of :meth:`compact_type`, which Spark stores
+        and shuffles as one value instead of id by id; :meth:`expand` restores them.
         """
-        name, kind = ("short", np.int16) if compact and self._fits_16_bits() else ("int", np.int32)
+        kind = self.compact_type()
 
-        @F.arrow_udf(f"array<{name}>")
+        @F.arrow_udf("array<int>")
         def token_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            lists = pa.list_(pa.from_numpy_dtype(kind))
             for encoded in self._encode_batches(batches):
-                yield pa.array([ids.astype(kind) for ids in encoded], lists)
+                yield pa.array([ids.astype(np.int32) for ids in encoded], pa.list_(pa.int32()))
 
-        return token_ids(text.cast("binary"))
+        @F.arrow_udf("binary")
+        def token_bytes(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            for encoded in self._encode_batches(batches):
+                yield pa.array([ids.astype(kind).tobytes() for ids in encoded], pa.binary())
+
+        return (token_bytes if compact else token_ids)(text.cast("binary"))
 
     def expand(self, ids: Column) -> Column:
         """The token ids that compact ones stand for."""
-        if not self._fits_16_bits():
-            return ids
-        return F.transform(ids, lambda each: each.cast("int").bitwiseAND(0xFFFF))
+        return _integers(ids, self.compact_type())
+
+    def fingerprint(self, ids: Column) -> Column:
+        """The hash of compact ids as an array of Spark's own integers, which are signed."""
+        return F.xxhash64(_integers(ids, np.dtype(f"<i{self.compact_type().itemsize}")))
 
-    def _fits_16_bits(self) -> bool:
-        return all(int(rank) < 2**16 for rank in self.rank_file.split()[1::2])
+    def compact_type(self) -> np.dtype:
+        """The type of a compact id, which takes 16 bits where the vocabulary allows."""
+        fits_16_bits = all(int(rank) < 2**16 for rank in self.rank_file.split()[1::2])
+        return np.dtype("<u2" if fits_16_bits else "<u4")
 
     def _encode_batches(self, batches: Iterator[pa.Array]) -> Iterator[Iterator[np.ndarray]]:
         entries = map(bytes.split, self.rank_file.splitlines())
@@ -83,3 +92,12 @@ class Tokenizer:
         for batch in batches:
             decoded = ((text.as_py() or b"").decode(errors="replace") for text in batch)
             yield (encoding.encode_to_numpy(text, disallowed_special=()) for text in decoded)
+
+
+def _integers(packed: Column, kind: np.dtype) -> Column:
+    @F.arrow_udf("array<int>")
+    def unpack(batch: pa.Array) -> pa.Array:
+        arrays = (np.frombuffer(each.as_py() or b"", kind).astype(np.int32) for each in batch)
+        return pa.array(list(arrays), pa.list_(pa.int32()), mask=batch.is_null())
+
+    return unpack(packed)

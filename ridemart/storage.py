@@ -54,6 +54,23 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(escape_glob(folder))
 
 
+def materialize_bucketed(rows: DataFrame, key: str) -> DataFrame:
+    """Like :func:`materialize`, but a join on ``key`` alone leaves the stored rows unshuffled.
+
+    A task writes a file per bucket that it has rows for, so it should hold few values of ``key``.
+    """
+    spark = rows.sparkSession
+    folder, name = scratch_path(spark, "stage"), f"ridemart_scratch_{uuid.uuid4().hex}"
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # Only a catalog table can have buckets. The result keeps them when the table's name is gone.
+    rows.write.bucketBy(buckets, key).saveAsTable(name, "parquet", path=folder)
+    _interim_folders.get([]).append(folder)
+    try:
+        return spark.table(name)
+    finally:
+        spark.sql(f"DROP TABLE {name}")
+
+
 def materialize_result(compute: Callable[[], DataFrame]) -> DataFrame:
     """Materialize what ``compute`` returns, then free whatever it materialized on the way."""
     folders: list[str] = []

@@ -1,7 +1,9 @@
 import random
+import re
 from collections import Counter, defaultdict
 from itertools import combinations
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -102,6 +104,36 @@ def test_rows_that_lack_or_share_an_id_are_filled_with_their_own_tokens(spark, b
     assert found == Counter(pieces)
 
 
+def test_token_ids_are_shuffled_once_and_leave_no_table_behind(spark, byte_tokenizer, capsys):
+    texts = {doc_id: f"text {doc_id}" for doc_id in range(2500)}
+    tables = spark.catalog.listTables()
+    docs = corpus(spark, texts.items()).repartition(2)
+    plan, filled = pack_and_fill(docs, byte_tokenizer, -1, 8, batch_tokens=512)
+    assert spark.catalog.listTables() == tables
+
+    filled.explain("formatted")
+    shuffles = re.findall(r"\) Exchange\nInput .*", capsys.readouterr().out)
+    assert sum("ids#" in columns for columns in shuffles) == 1
+
+    batches, restored = {row.batch_id: row for row in filled.collect()}, defaultdict(str)
+    for row in sorted(plan.collect()):
+        ids = batches[row.batch_id].input_ids[row.slot]
+        restored[row.doc_id] += bytes(ids[: row.n_tokens]).decode()
+    assert restored == texts
+
+
+@pytest.mark.parametrize(("rank", "width"), [(2**16 - 1, 2), (2**16, 4)])
+def test_ids_travel_as_bytes_and_reach_their_batch_unchanged(spark, byte_tokenizer, rank, width):
+    # The rank of the token 'ab' is made up for the test.
+    tokenizer = Tokenizer("wide", byte_tokenizer.rank_file + b"YWI= %d\n" % rank)
+    docs, ids = corpus(spark, [(1, "abcab")]), [rank, ord("c"), rank]
+    compact = docs.select(tokenizer.encode(F.col("text"), compact=True)).first()[0]
+    assert compact == b"".join(each.to_bytes(width, "little") for each in ids)
+
+    [batch] = pack_and_fill(docs, tokenizer, -1, 2, max_buckets=1)[1].collect()
+    assert sorted(zip(batch.lengths, batch.input_ids)) == [(1, [rank, -1]), (2, ids[:2])]
+
+
 def test_the_query_digests_every_padded_batch(spark, byte_tokenizer, tmp_path, monkeypatch):
     monkeypatch.setattr(Tokenizer, "load", lambda: byte_tokenizer)
     rng = random.Random(3)
